@@ -1,0 +1,68 @@
+"""What a named query runs first, so that its job finds the inputs that earlier jobs would have stored."""
+
+import datetime
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flatcast.models.forecaster import FORECAST_TREES
+from flatcast.models.forecasting import train_on_first_towns
+from flatcast.models.price import PRICE_TREES, PriceModel
+from flatcast.operators.features import with_features
+from flatcast.operators.panel import monthly_panel
+from flatcast.plans.ingestion import build_feature_table
+from flatcast.queries.sql_parts import EXTRACTS
+from flatcast.sources.exports import write_csv
+from flatcast.sources.tables import read_table, table_path
+from flatcast.sources.workspace import materialize
+
+# The day that the named queries run as of: scenarios start on it and requests are sent on it.
+AS_OF = datetime.date(2025, 5, 1)
+
+# Queries that only need some model to work with grow these. The two training queries and all jobs use the full sizes.
+COMPACT_PRICE_TREES = replace(PRICE_TREES, trees=5, depth=8)
+COMPACT_FORECAST_TREES = replace(FORECAST_TREES, trees=5, depth=8)
+
+
+def sale_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cleaned sales with their features, derived while reading."""
+    return with_features(read_table(spark, sf_dir, "resales"))
+
+
+def town_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The monthly town panel, materialized so that the sales are read once however often it is used."""
+    return materialize(monthly_panel(sale_features(spark, sf_dir)))
+
+
+def stored_features(spark: SparkSession, sf_dir: str, workspace: str) -> str:
+    """Build the feature table and return its path."""
+    path = f"{workspace}/features"
+    build_feature_table(spark, table_path(sf_dir, "resales"), path)
+    return path
+
+
+def saved_price_model(spark: SparkSession, sf_dir: str, workspace: str) -> str:
+    """Train and save a compact price model and return its path."""
+    path = f"{workspace}/price_model"
+    PriceModel.fit(sale_features(spark, sf_dir), COMPACT_PRICE_TREES).save(path)
+    return path
+
+
+def saved_forecaster(spark: SparkSession, sf_dir: str, workspace: str) -> str:
+    """Train and save a compact forecaster and return its path."""
+    path = f"{workspace}/forecaster"
+    train_on_first_towns(town_panel(spark, sf_dir), COMPACT_FORECAST_TREES).forecaster.save(path)
+    return path
+
+
+def extract_paths(sf_dir: str) -> list[str]:
+    """The Parquet copies of the raw extracts."""
+    return [table_path(sf_dir, name) for name in EXTRACTS]
+
+
+def extracts_as_csv(spark: SparkSession, sf_dir: str, workspace: str) -> list[str]:
+    """Restore the extracts to the headed CSV that they came as, each in its own layout, and return the paths."""
+    paths = [f"{workspace}/{name}" for name in EXTRACTS]
+    for source, path in zip(extract_paths(sf_dir), paths):
+        write_csv(spark.read.parquet(source), path)
+    return paths
