@@ -10,8 +10,6 @@ AGE_YEAR = 2025
 MEDIUM_FROM_SQM = 70
 LARGE_FROM_SQM = 100
 
-_TWO_DIGIT_RUNS = "^[^0-9]*+([0-9]++)[^0-9]++([0-9]++)"
-
 
 def flat_age(lease_year: Column, age_year: int = AGE_YEAR) -> Column:
     """Years from the start of the lease to ``age_year``; null beyond 32 bits."""
@@ -19,9 +17,13 @@ def flat_age(lease_year: Column, age_year: int = AGE_YEAR) -> Column:
 
 
 def storey_ends(storey_range: Column) -> tuple[Column, Column]:
-    """The first two numbers of a label such as ``10 TO 12``, in written order; both null without two."""
-    low, high = (F.regexp_extract(storey_range, _TWO_DIGIT_RUNS, group) for group in (1, 2))
-    return _digits_to_int(low), _digits_to_int(high)
+    """The first two numbers of a label such as ``10 TO 12``, in written order.
+
+    Both are null unless there are two, and either is null beyond 32 bits.
+    """
+    numbers = F.regexp_extract_all(storey_range, F.lit("[0-9]+"), 0)
+    low, high = F.get(numbers, 0), F.get(numbers, 1)
+    return F.when(high.isNotNull(), low).try_cast("int"), high.try_cast("int")
 
 
 def storey_median(low: Column, high: Column) -> Column:
@@ -32,8 +34,3 @@ def storey_median(low: Column, high: Column) -> Column:
 def area_category(area: Column) -> Column:
     """``small``, ``medium`` or ``large``. An unknown area counts as large."""
     return F.when(area < MEDIUM_FROM_SQM, "small").when(area < LARGE_FROM_SQM, "medium").otherwise("large")
-
-
-def _digits_to_int(digits: Column) -> Column:
-    # A failed try_cast costs an exception inside Spark, so the common case of no match is settled first.
-    return F.nullif(digits, F.lit("")).try_cast("int")

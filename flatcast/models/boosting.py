@@ -40,18 +40,23 @@ class TreeSettings:
     seed: int = DEFAULT_SEED
 
 
-class TrainingSet:
-    """Complete feature rows, prepared once for any number of fits.
+def merge_copies(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Merge rows with equal features into one that has their mean price and their count as its weight.
 
-    Rows with equal features are merged into one with their mean price and their count as weight.
-    Squared error chooses the same splits either way, so a large group of copies costs one row
-    instead of being read at every level of every tree.
+    Squared error values a split the same either way, so a large group of copies costs one row
+    instead of being read at every level of every tree. The shuffle also evens out the tasks,
+    and the sort makes the trees independent of the input's order.
     """
+    merged = rows.groupBy(*features).agg(F.avg(TARGET).alias(TARGET), F.count("*").alias(WEIGHT))
+    return merged.sortWithinPartitions(*features)
+
+
+class TrainingSet:
+    """Complete, weighted feature rows, as ``merge_copies`` gives them, prepared once for any number of fits."""
 
     def __init__(self, rows: DataFrame, features: Sequence[str], categories: Mapping[str, int] | None = None) -> None:
         """``categories`` gives the number of values of each feature that is a code rather than a quantity."""
-        merged = rows.groupBy(*features).agg(F.avg(TARGET).alias(TARGET), F.count("*").alias(WEIGHT))
-        stored = materialize(merged.sortWithinPartitions(*features).select(feature_vector(features), TARGET, WEIGHT))
+        stored = materialize(rows.select(feature_vector(features), TARGET, WEIGHT))
         n_rows = stored.count()
         if n_rows == 0:
             raise ValueError("There are no complete rows to train on.")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flatcast.functions.conditions import all_present
 from flatcast.models import boosting
-from flatcast.models.boosting import VECTOR, TrainingSet, TreeSettings
+from flatcast.models.boosting import TrainingSet, TreeSettings
 from flatcast.schemas import FORECAST_FEATURES, TOWN_CODE
 from flatcast.sources.tables import read_parquet
 
@@ -36,7 +36,7 @@ class Forecaster:
     @classmethod
     def fit(cls, rows: DataFrame, town_codes: DataFrame, settings: TreeSettings = FORECAST_TREES) -> Self:
         """Learn one model for all series from materialized training rows. The town code counts as a number."""
-        trees = TrainingSet(rows, FORECAST_FEATURES).fit(settings)
+        trees = TrainingSet(boosting.merge_copies(rows, FORECAST_FEATURES), FORECAST_FEATURES).fit(settings)
         means = rows.agg(*(F.avg(name).alias(name) for name in _FILLED_FEATURES)).first().asDict()
         return cls(trees, town_codes, means)
 
@@ -51,8 +51,8 @@ class Forecaster:
         boosting.save_model(path, self.trees, self.town_codes, {"kind": _KIND, "means": self.means})
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add an unrounded ``prediction`` to rows that have their lags, whatever else they lack."""
-        return self.trees.transform(rows.select("*", self._vector)).drop(VECTOR)
+        """Add the ``features`` vector and an unrounded ``prediction`` to rows with lags, whatever else they lack."""
+        return self.trees.transform(rows.select("*", self._vector))
 
     def quote(self, requests: DataFrame, name: str = "predicted_resale_price") -> DataFrame:
         """Add the prediction at two decimals as ``name``. It is null for a request that lacks a feature."""

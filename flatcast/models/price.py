@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from flatcast.functions.conditions import all_present
 from flatcast.models import boosting
-from flatcast.models.boosting import VECTOR, TrainingSet, TreeSettings
+from flatcast.models.boosting import VECTOR, WEIGHT, TrainingSet, TreeSettings
 from flatcast.operators.frames import report_frame, select_once
 from flatcast.operators.labels import frequency_codes
 from flatcast.operators.lookups import as_lookup
 from flatcast.operators.splits import RandomSplit, side
 from flatcast.schemas import LABEL_CODE, LABEL_COLUMNS
 from flatcast.sources.tables import read_parquet
+from flatcast.sources.workspace import materialize
 
 CODE_FEATURES = tuple(f"{name}_index" for name in LABEL_COLUMNS)
 NUMBER_FEATURES = ("floor_area_sqm", "floor_area_log", "flat_age", "storey_median", "month_num", "year")
@@ -24,11 +25,12 @@ PRICE_FEATURES = (*CODE_FEATURES, *NUMBER_FEATURES)
 PRICE_TREES = TreeSettings(trees=100, depth=10, bins=64)
 
 _KIND = "price model"
+_GIVEN_NUMBERS = ("floor_area_sqm", "flat_age", "storey_median", "month_num", "year")
 
 
 def is_usable() -> Column:
     """Whether a flat has all six numbers. The logarithm of 1 + area needs an area above -1."""
-    return (F.col("floor_area_sqm") > -1) & all_present(["flat_age", "storey_median", "month_num", "year"])
+    return all_present(_GIVEN_NUMBERS) & (F.col("floor_area_sqm") > -1)
 
 
 def usable_sales(features: DataFrame) -> DataFrame:
@@ -37,6 +39,11 @@ def usable_sales(features: DataFrame) -> DataFrame:
     return select_once(features, others, {"storey_median": F.col("storey_median")}).where(is_usable())
 
 
+def weighted_sales(usable: DataFrame) -> DataFrame:
+    """Usable sales with their copies merged, kept so that codes and trees are both learned from one scan."""
+    return materialize(boosting.merge_copies(usable, [*LABEL_COLUMNS, *_GIVEN_NUMBERS]))
+
+
 class LabelCodes:
     """Codes for towns, flat types and flat models, by falling frequency. Null and unseen labels share the last."""
 
@@ -47,9 +54,9 @@ class LabelCodes:
         self._lookup = as_lookup(table)
 
     @classmethod
-    def learn(cls, sales: DataFrame) -> Self:
-        """Number the labels of some sales."""
-        table = frequency_codes(sales)
+    def learn(cls, sales: DataFrame, weight: str | None = None) -> Self:
+        """Number the labels of some sales, where a row stands for as many as its ``weight`` column says."""
+        table = frequency_codes(sales, weight=weight)
         return cls(table, dict(table.groupBy("column_name").count().collect()))
 
     def encode(self, flats: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ class LabelCodes:
         return self.encode(flats).select(*flats.columns, boosting.feature_vector(PRICE_FEATURES))
 
     def training_set(self, sales: DataFrame) -> TrainingSet:
-        """Usable sales, encoded for training."""
+        """Weighted sales, encoded for training."""
         categories = {code: self.sizes[label] for label, code in zip(LABEL_COLUMNS, CODE_FEATURES)}
         return TrainingSet(self.encode(sales), PRICE_FEATURES, categories)
 
@@ -82,8 +89,8 @@ class PriceModel:
     def fit(cls, features: DataFrame, settings: TreeSettings = PRICE_TREES) -> Self:
         """Learn codes and trees from a random 80% of the usable sales."""
         split = RandomSplit(seed=settings.seed)
-        train = side(split.apply(usable_sales(features)), "train")
-        codes = LabelCodes.learn(train)
+        train = weighted_sales(side(split.apply(usable_sales(features)), "train"))
+        codes = LabelCodes.learn(train, WEIGHT)
         return cls(codes.training_set(train).fit(settings), codes, split)
 
     @classmethod

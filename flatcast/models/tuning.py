@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flatcast.functions.draws import DEFAULT_SEED
 from flatcast.functions.metrics import variance
 from flatcast.models.boosting import TARGET, VECTOR, WEIGHT
-from flatcast.models.price import PRICE_TREES, LabelCodes, PriceModel, usable_sales
+from flatcast.models.price import PRICE_TREES, LabelCodes, PriceModel, usable_sales, weighted_sales
 from flatcast.operators.frames import report_frame
 from flatcast.operators.splits import RandomSplit, side
 from flatcast.sources.workspace import materialize
@@ -41,6 +41,12 @@ class Tuning(NamedTuple):
     scores: DataFrame
 
 
+def validation_folds(features: DataFrame, split: RandomSplit) -> DataFrame:
+    """The training sales of a split, split again: ``train`` to learn from and ``test`` to validate on."""
+    train = side(split.apply(usable_sales(features)), "train")
+    return RandomSplit(1 - VALIDATION_SHARE, split.seed, "validation").apply(train)
+
+
 def tune(
     features: DataFrame,
     depths: Sequence[int] = DEPTHS,
@@ -54,11 +60,11 @@ def tune(
     to the lower depth, then to fewer trees.
     """
     spark = features.sparkSession
-    usable = usable_sales(features)
     split = RandomSplit(seed=seed)
-    folds = RandomSplit(1 - VALIDATION_SHARE, seed, "validation").apply(side(split.apply(usable), "train"))
-    codes = LabelCodes.learn(side(folds, "train"))
-    training = codes.training_set(side(folds, "train"))
+    folds = validation_folds(features, split)
+    train = weighted_sales(side(folds, "train"))
+    codes = LabelCodes.learn(train, WEIGHT)
+    training = codes.training_set(train)
     validation = materialize(codes.vectorize(side(folds, "test")).select(VECTOR, TARGET, F.lit(1).alias(WEIGHT)))
     n_validation, price_variance = validation.agg(F.count("*"), variance(F.col(TARGET))).first()
     if n_validation == 0:
@@ -79,9 +85,9 @@ def tune(
     best_size = best_depth, best_count = min(sorted(mean_squares), key=mean_squares.get)
     best_trees = grown[best_depth][0] if best_count == max(tree_counts) else grow(best_depth, best_count)
 
-    n_usable = usable.count()
-    lines = [
-        (*size, n_usable, n_validation, math.sqrt(mse), 1 - mse / price_variance if price_variance else None, size == best_size)
-        for size, mse in mean_squares.items()
-    ]
+    n_usable = usable_sales(features).count()
+    lines = []
+    for size, mean_square in mean_squares.items():
+        r2 = 1 - mean_square / price_variance if price_variance else None
+        lines.append((*size, n_usable, n_validation, math.sqrt(mean_square), r2, size == best_size))
     return Tuning(PriceModel(best_trees, codes, split), report_frame(spark, lines, _SCORE_SCHEMA))

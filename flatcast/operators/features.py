@@ -1,5 +1,7 @@
 """The feature table: cleaned sales with the columns that all modelling reads."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,22 +29,27 @@ def normalize_types(table: DataFrame) -> DataFrame:
 
 def with_features(sales: DataFrame, age_year: int = flats.AGE_YEAR) -> DataFrame:
     """Add calendar, age, storey, size and unit-price features to every sale."""
+    direct, derived = _feature_columns(age_year)
+    return sales.withColumns(direct).withColumns(derived)
+
+
+@cache
+def _feature_columns(age_year: int) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The features in two layers, so that the storey label is parsed once. Built once, as nearly every job uses them."""
     low, high = flats.storey_ends(F.col("storey_range"))
-    return sales.withColumns(
-        {
-            "year": F.year("month"),
-            "month_num": F.month("month"),
-            "flat_age": flats.flat_age(F.col("lease_commence_date"), age_year),
-            "storey_low": low,
-            "storey_high": high,
-        }
-    ).withColumns(
-        {
-            "storey_median": flats.storey_median(F.col("storey_low"), F.col("storey_high")),
-            "area_category": flats.area_category(F.col("floor_area_sqm")),
-            "price_per_sqm": F.try_divide("resale_price", "floor_area_sqm"),
-        }
-    )
+    direct = {
+        "year": F.year("month"),
+        "month_num": F.month("month"),
+        "flat_age": flats.flat_age(F.col("lease_commence_date"), age_year),
+        "storey_low": low,
+        "storey_high": high,
+    }
+    derived = {
+        "storey_median": flats.storey_median(F.col("storey_low"), F.col("storey_high")),
+        "area_category": flats.area_category(F.col("floor_area_sqm")),
+        "price_per_sqm": F.try_divide("resale_price", "floor_area_sqm"),
+    }
+    return direct, derived
 
 
 def _flattened(field: T.StructField) -> Column:

@@ -17,8 +17,8 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 HORIZON_MONTHS = 24
 
-# Steps that are chained into one stage before the plan is cut.
-_STEPS_PER_STAGE = 24
+# Steps that are chained into one stage. Cutting the plan there keeps it quick to analyse and to compile.
+_STEPS_PER_STAGE = 8
 
 
 def lag_mean(rows: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def roll_forward(starts: DataFrame, scorer: Scorer, horizon: int = HORIZON_MONTH
     state = starts.select(*fixed, F.col("flat_age").alias("first_age"), F.array(*reversed(LAGS)).alias("prices"))
 
     next_inputs = _step_inputs(F.size("prices") - (len(LAGS) - 1))
-    advanced = [*map(F.col, fixed), F.col("first_age"), F.array_append("prices", F.col("prediction")).alias("prices")]
+    advanced = [*map(F.col, fixed), F.col("first_age"), F.concat("prices", F.array("prediction")).alias("prices")]
     for steps_done in range(horizon):
         if steps_done and steps_done % _STEPS_PER_STAGE == 0:
             state = materialize(state)

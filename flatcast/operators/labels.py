@@ -21,15 +21,17 @@ def label_frequencies(sales: DataFrame, columns: Sequence[str]) -> DataFrame:
     return label_counts(sales, columns).withColumn("share", F.col("n_sales") / _row_count(sales))
 
 
-def frequency_codes(sales: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+def frequency_codes(sales: DataFrame, columns: Sequence[str] = LABEL_COLUMNS, weight: str | None = None) -> DataFrame:
     """Number each column's labels from 0 by falling frequency, ties in code point order.
 
     Every column ends with a row for the null label, whose code also stands for unseen labels.
+    A row counts once, or as often as its ``weight`` column says.
     """
     null_labels = report_frame(
         sales.sparkSession, [(name, 0) for name in columns], {"column_name": "string", "n_sales": "bigint"}
     )
-    occurrences = sales.unpivot([], list(columns), "column_name", "label").withColumn("n_sales", F.lit(1))
+    counted = sales.withColumn("n_sales", F.col(weight) if weight else F.lit(1))
+    occurrences = counted.unpivot("n_sales", list(columns), "column_name", "label")
     counts = stack([occurrences, null_labels]).groupBy("column_name", "label").agg(F.sum("n_sales").alias("n_sales"))
     order = ["column_name", F.col("label").isNull(), F.desc("n_sales"), "label"]
     ranked = with_position(counts, order, "position").rows

@@ -34,5 +34,5 @@ def recorded_ids(feed: DataFrame, recorded: DataFrame) -> DataFrame:
 
     Ids grow with time, so the range keeps nearly all of a long history out of the scan and the shuffle.
     """
-    low, high = (feed.agg(bound("row_id")).scalar() for bound in (F.min, F.max))
-    return recorded.select("row_id").where(F.col("row_id").between(low, high))
+    low, high = feed.agg(F.min("row_id"), F.max("row_id")).first()
+    return recorded.select("row_id").where(F.col("row_id").between(F.lit(low), F.lit(high)))

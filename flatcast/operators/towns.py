@@ -16,8 +16,7 @@ def town_codes(rows: DataFrame, first_code: int = 0) -> DataFrame:
 def new_town_codes(codes: DataFrame, rows: DataFrame) -> DataFrame:
     """Codes for the towns that a dictionary lacks. They follow its last code, so that no known code shifts."""
     last_code = codes.agg(F.max("town_index")).first()[0]
-    # Catalyst would move an anti join below the distinct, where it meets every row of a hot town.
-    towns = rows.select("town").distinct().join(codes, "town", "left").where(F.col("town_index").isNull())
+    towns = rows.select("town").distinct().join(codes, "town", "left_anti")
     return town_codes(towns, 0 if last_code is None else last_code + 1)
 
 

@@ -109,9 +109,10 @@ def _town_panel(spark: SparkSession, features_path: str) -> DataFrame:
 
 
 def _town_forecast(panel: DataFrame, forecaster: Forecaster, horizon: int) -> DataFrame:
-    skipped = materialize(short_series(panel))
-    if names := [row.town for row in skipped.orderBy("town").take(_NAMES_IN_LOG)]:
-        log.warning("Skipping %d towns with too short a history, among them %s", skipped.count(), names)
+    skipped = [row.town for row in short_series(panel).orderBy("town").take(_NAMES_IN_LOG)]
+    if skipped:
+        n_skipped = len(skipped) if len(skipped) < _NAMES_IN_LOG else short_series(panel).count()
+        log.warning("Skipping %d towns with too short a history, starting with %s", n_skipped, skipped)
     return forecasting.forecast_prices(panel, forecaster, horizon)
 
 

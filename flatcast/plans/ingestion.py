@@ -11,7 +11,7 @@ from flatcast.functions.flats import AGE_YEAR
 from flatcast.operators import cleaning, deliveries
 from flatcast.operators.features import FEATURE_COLUMNS, normalize_types, with_features
 from flatcast.operators.sales import unrecorded
-from flatcast.sources import exports, tables
+from flatcast.sources import exports, files, tables
 from flatcast.sources.extracts import read_extracts
 from flatcast.sources.workspace import materialize
 
@@ -41,13 +41,15 @@ def quarantine_extract_rows(
     return tables.store(cleaning.rejected_rows(read_extracts(spark, extract_paths, multiline)), quarantine_path)
 
 
-def build_feature_table(spark: SparkSession, cleaned_path: str, features_path: str, age_year: int = AGE_YEAR) -> None:
-    """Derive the features of every cleaned sale and store them by year.
+def build_feature_table(
+    spark: SparkSession, cleaned_path: str, features_path: str, by_year: bool = False, age_year: int = AGE_YEAR
+) -> None:
+    """Derive the features of every cleaned sale and store them; ``by_year`` if new sales are to be merged in.
 
     Nothing is shuffled: the cleaned table is in month order, so each task writes to few years.
     """
     sales = normalize_types(spark.read.parquet(cleaned_path))
-    tables.write_parquet(with_features(sales, age_year), features_path, partition_by="year")
+    tables.write_parquet(with_features(sales, age_year), features_path, partition_by="year" if by_year else None)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -59,10 +61,13 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_new_sales(spark: SparkSession, new_sales_path: str, features_path: str, age_year: int = AGE_YEAR) -> None:
-    """Add the sales that the stored feature table lacks, by ``row_id``.
+    """Add the sales that a feature table stored by year lacks, by ``row_id``.
 
-    Files are only added, and only to years with a new sale. A rerun, also after a stop, adds just what is still missing.
+    Files are only added, and only to years with a new sale. A rerun, also after a stop, adds
+    just what is still missing.
     """
+    if files.any_match(spark, f"{features_path}/*.parquet"):
+        raise ValueError(f"The feature table at {features_path} isn't stored by year.")
     feed = tables.read_parquet(spark, new_sales_path, schemas.KEYED_SALE)
     fresh = unrecorded(feed, tables.read_parquet(spark, features_path, {"row_id": "bigint"}))
     tables.append_partitions(with_features(fresh, age_year), features_path, "year")
@@ -80,9 +85,9 @@ def replace_reissued_months(spark: SparkSession, files_path: str, lines_path: st
     A month is rewritten whole and from its delivery alone, so a rerun repairs whatever a stop
     left behind. Stored rows name their delivery, so an older file applied later changes nothing.
     """
-    files = tables.read_parquet(spark, files_path, schemas.DELIVERY_FILE)
+    listing = tables.read_parquet(spark, files_path, schemas.DELIVERY_FILE)
     lines = tables.read_parquet(spark, lines_path, schemas.DELIVERY_LINE)
-    sales = cleaning.clean_sales(deliveries.delivered_rows(files, lines))
+    sales = cleaning.clean_sales(deliveries.delivered_rows(listing, lines))
     delivered = materialize(sales.withColumn("sale_month", month_start("month")))
     stored = tables.read_partitions(spark, table_path, ISSUED_SALE, delivered.select("sale_month"))
     winners = deliveries.winning_rows(delivered, stored)

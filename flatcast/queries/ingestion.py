@@ -107,7 +107,8 @@ BUILD_FEATURE_TABLE_SQL = sql.featured("resales")
 
 def merge_new_sale_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored feature table after newly registered sales were merged into it by ``row_id``."""
-    features = setup.stored_features(spark, sf_dir, new_workspace(spark))
+    features = new_workspace(spark)
+    jobs.build_feature_table(spark, table_path(sf_dir, "resales"), features, by_year=True)
     jobs.merge_new_sales(spark, table_path(sf_dir, "new_resales"), features)
     return jobs.read_features(spark, features)
 

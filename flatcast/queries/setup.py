@@ -21,7 +21,7 @@ AS_OF = datetime.date(2025, 5, 1)
 
 # Queries that only need some model to work with grow these. The two training queries and all jobs use the full sizes.
 COMPACT_PRICE_TREES = replace(PRICE_TREES, trees=5, depth=8)
-COMPACT_FORECAST_TREES = replace(FORECAST_TREES, trees=5, depth=8)
+COMPACT_FORECAST_TREES = replace(FORECAST_TREES, trees=5)
 
 
 def sale_features(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tree training shuffles JVM objects at every level of every tree.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Recording a Python call site for every column expression slows the building of plans severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Long-running streams would otherwise pile up checkpoints that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -27,7 +27,7 @@ def read_extract(spark: SparkSession, path: str, multiline: bool = True) -> Data
         table = spark.read.parquet(path)
         return align_sale_columns(table, table.columns)
     header = spark.read.options(**CSV_DIALECT, multiLine=multiline).csv(path, header=False).first()
-    headers = [name or "" for name in header]
+    headers = [name or "" for name in header or SALE]
     positions = {f"_c{place}": "string" for place in range(len(headers))}
     return align_sale_columns(read_csv(spark, path, positions, keep_empty_text=True, multiline=multiline), headers)
 
