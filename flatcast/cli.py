@@ -90,7 +90,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flatcast").setLevel(logging.INFO)
-    job(job_session(f"flatcast {_dashed(job.__name__)}"), **options)
+    try:
+        job(job_session(f"flatcast {_dashed(job.__name__)}"), **options)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error
+    except KeyboardInterrupt as interrupt:
+        raise SystemExit("Interrupted.") from interrupt
 
 
 def _option_settings(parameter: inspect.Parameter) -> dict:

@@ -52,8 +52,5 @@ def number_value(value: Column) -> Column:
 
 def _has_foreign_number(text: Column) -> Column:
     """Whether the text spells infinity in a way that Spark's parser takes but no JSON writer uses."""
-
-    def mentions_one(part: Column) -> Column:
-        return part.contains("INF") | part.contains("+Infinity")
-
-    return mentions_one(text) & mentions_one(F.regexp_replace(text, _JSON_STRING, ""))
+    is_suspect = text.contains("INF") | text.contains("+Infinity")
+    return is_suspect & F.regexp_replace(text, _JSON_STRING, "").rlike(r"INF|\+Infinity")

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.functions.draws import DEFAULT_SEED
+from flatcast.operators.frames import report_frame
+from flatcast.session import run_together
 from flatcast.sources import files
 from flatcast.sources.tables import write_parquet
 from flatcast.sources.workspace import materialize
@@ -85,6 +87,17 @@ def feature_vector(features: Sequence[Column | str]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>")).alias(VECTOR)
 
 
+def importances(trees: GBTRegressionModel, features: Sequence[str]) -> list[tuple[str, float]]:
+    """Each feature's share of the trees' error reduction, highest first; ties keep the order of the inputs."""
+    return sorted(zip(features, trees.featureImportances.toArray().tolist()), key=lambda item: item[1], reverse=True)
+
+
+def importance_ranking(spark: SparkSession, trees: GBTRegressionModel, features: Sequence[str]) -> DataFrame:
+    """The importances as a table, ranked from 1."""
+    lines = [(feature, share, rank) for rank, (feature, share) in enumerate(importances(trees, features), 1)]
+    return report_frame(spark, lines, {"feature": "string", "importance": "double", "importance_rank": "int"})
+
+
 def save_model(path: str, trees: GBTRegressionModel, codes: DataFrame, details: Mapping) -> None:
     """Store trees with the codes and details they depend on.
 
@@ -93,8 +106,9 @@ def save_model(path: str, trees: GBTRegressionModel, codes: DataFrame, details:
     """
     spark = codes.sparkSession
     files.write_text(spark, f"{path}/manifest.json", "")
-    trees.write().overwrite().save(f"{path}/trees")
-    write_parquet(codes, codes_path(path))
+    run_together(
+        spark, lambda: trees.write().overwrite().save(f"{path}/trees"), lambda: write_parquet(codes, codes_path(path))
+    )
     files.write_text(spark, f"{path}/manifest.json", json.dumps(details, indent=2))
 
 

@@ -2,7 +2,8 @@
 
 It learns from monthly means. Scoring streams apply it to single flats, whose features range
 far more widely, so predictions there lean toward the town's level. And since a month's ``psm``
-times its area nearly gives away its price, hold-out scores flatter a true forecast; judge that by a backtest.
+times its area nearly gives away its price, hold-out scores flatter a true forecast. A backtest
+measures that fairly.
 """
 
 from dataclasses import dataclass

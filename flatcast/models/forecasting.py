@@ -1,4 +1,4 @@
-"""Training the forecaster on a panel, rolling it forward, and judging it on months it never saw.
+"""Training the forecaster on a panel, rolling it forward, and testing it on months it never saw.
 
 Every function takes a materialized or stored panel, which it reads several times.
 """
@@ -15,6 +15,7 @@ from flatcast.operators import splits
 from flatcast.operators.forecast import HORIZON_MONTHS, recent_price, roll_forward, with_actuals
 from flatcast.operators.panel import TOWN, lag_snapshot, training_rows
 from flatcast.operators.towns import extended_codes, town_codes, with_town_index
+from flatcast.session import run_together
 from flatcast.sources.workspace import materialize
 
 
@@ -40,9 +41,13 @@ def forecast_prices(
     Rows carry the series' ``last_price`` and ``recent_price``, the mean of its last three.
     Towns that are new to the forecaster get codes after those it knows.
     """
-    snapshot = materialize(lag_snapshot(panel, series))
-    codes = extended_codes(forecaster.town_codes, panel)
-    starts = with_town_index(snapshot, codes).withColumns({"last_price": F.col("lag_1"), "recent_price": recent_price()})
+    snapshot, codes = run_together(
+        panel.sparkSession,
+        lambda: materialize(lag_snapshot(panel, series)),
+        lambda: extended_codes(forecaster.town_codes, panel),
+    )
+    levels = {"last_price": F.col("lag_1"), "recent_price": recent_price()}
+    starts = with_town_index(snapshot, codes).withColumns(levels)
     return roll_forward(starts, forecaster.predict, horizon)
 
 

@@ -2,11 +2,10 @@
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from flatcast.models.boosting import TARGET, VECTOR, WEIGHT
 from flatcast.models.price import PRICE_TREES, LabelCodes, PriceModel, usable_sales, weighted_sales
 from flatcast.operators.frames import report_frame
 from flatcast.operators.splits import RandomSplit, side
+from flatcast.session import run_together
 from flatcast.sources.workspace import materialize
 
 DEPTHS = (4, 7, 10)
@@ -53,7 +53,7 @@ def tune(
     tree_counts: Sequence[int] = TREE_COUNTS,
     seed: int = DEFAULT_SEED,
 ) -> Tuning:
-    """Judge every depth and tree count on the same quarter of the training sales; the test sales stay unseen.
+    """Score every depth and tree count on the same quarter of the training sales; the test sales stay unseen.
 
     A boosted model's first trees are the smaller model, so each depth is grown once and measured
     after every tree. The depths are grown at the same time. The lowest error wins, and ties go
@@ -73,14 +73,11 @@ def tune(
     def grow(depth: int, n_trees: int) -> GBTRegressionModel:
         return training.fit(replace(PRICE_TREES, trees=n_trees, depth=depth, seed=seed))
 
-    @inheritable_thread_target(spark)
     def grow_and_measure(depth: int) -> tuple[GBTRegressionModel, list[float]]:
         trees = grow(depth, max(tree_counts))
         return trees, trees.evaluateEachIteration(validation, "squared")
 
-    with ThreadPoolExecutor(len(depths)) as pool:
-        grown = dict(zip(depths, pool.map(grow_and_measure, depths)))
-
+    grown = dict(zip(depths, run_together(spark, *(partial(grow_and_measure, depth) for depth in depths))))
     mean_squares = {(depth, n): curve[n - 1] for depth, (_, curve) in grown.items() for n in tree_counts}
     best_size = best_depth, best_count = min(sorted(mean_squares), key=mean_squares.get)
     best_trees = grown[best_depth][0] if best_count == max(tree_counts) else grow(best_depth, best_count)

@@ -35,7 +35,7 @@ def with_features(sales: DataFrame, age_year: int = flats.AGE_YEAR) -> DataFrame
 
 @cache
 def _feature_columns(age_year: int) -> tuple[dict[str, Column], dict[str, Column]]:
-    """The features in two layers, so that the storey label is parsed once. Built once, as nearly every job uses them."""
+    """The features in two layers, so that the storey label is parsed once. Kept, as nearly every job uses them."""
     low, high = flats.storey_ends(F.col("storey_range"))
     direct = {
         "year": F.year("month"),

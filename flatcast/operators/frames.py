@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from flatcast.schemas import Schema
 
+_MIN_ROWS_PER_TASK = 20_000
+_MAX_ROWS_PER_TASK = 10_000_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name. A column that a frame lacks is null."""
@@ -24,6 +27,12 @@ def select_once(rows: DataFrame, keep: Sequence[str], computed: dict[str, Column
     return rows.select(*keep, F.inline(F.array(record)))
 
 
+def counting_rows(spark: SparkSession, n_rows: int) -> DataFrame:
+    """Rows with an ``id`` from 0, in one task if they are few and in tasks of bounded size if they are many."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
+    return spark.range(n_rows, numPartitions=max(busy_cores, 1 + n_rows // _MAX_ROWS_PER_TASK))
+
+
 def report_frame(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:
     """A handful of report lines as a DataFrame, without starting Python workers."""
     records = (

@@ -8,8 +8,8 @@ from flatcast.functions.conditions import all_present
 # Quantile estimates are off by at most 1 / accuracy in rank.
 QUANTILE_ACCURACY = 1000
 
-# A sketch keeps 2^13 hashes: exact up to that many buildings, about 1.1% standard error beyond.
-_SKETCH_SIZE_LOG2 = 13
+# A sketch keeps 2^12 hashes: exact up to that many buildings, about 1.6% standard error beyond.
+_SKETCH_SIZE_LOG2 = 12
 
 
 def prices_by_size_class(features: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def prices_by_size_class(features: DataFrame) -> DataFrame:
 
 
 def price_range(price: str) -> list[Column]:
-    """``min_price``, ``mean_price`` and ``max_price``. Floating-point error never puts the mean outside the other two."""
+    """``min_price``, ``mean_price`` and ``max_price``, in that order despite floating-point error in the mean."""
     lowest, highest = F.min(price), F.max(price)
     mean = F.greatest(lowest, F.least(highest, F.avg(price)))
     return [lowest.alias("min_price"), mean.alias("mean_price"), highest.alias("max_price")]
@@ -41,7 +41,8 @@ def quantiles_by(
     """Per group, its row count and the named quantiles from one sketch. Each is a value that occurs in the group."""
     estimates = F.percentile_approx(value, list(levels.values()), QUANTILE_ACCURACY)
     groups = rows.groupBy(*keys).agg(F.count("*").alias(count_name), estimates.alias("estimates"))
-    return groups.select(*keys, count_name, *(F.get("estimates", place).alias(name) for place, name in enumerate(levels)))
+    named = (F.get("estimates", place).alias(name) for place, name in enumerate(levels))
+    return groups.select(*keys, count_name, *named)
 
 
 def blocks_traded(features: DataFrame) -> DataFrame:

@@ -25,6 +25,18 @@ def audit_town_codes(requests: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def audit_lags(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per town, the range of ``lag_1`` that its requests carry, and their mean's ratio to the snapshot's."""
+    sent = requests.groupBy("town").agg(
+        F.count("*").alias("n_messages"),
+        F.min("lag_1").alias("min_sent"),
+        F.avg("lag_1").alias("mean_sent"),
+        F.max("lag_1").alias("max_sent"),
+    )
+    current = snapshot.select("town", F.col("lag_1").alias("current_lag"))
+    return sent.join(current, "town", "left").withColumn("sent_ratio", F.try_divide("mean_sent", "current_lag"))
+
+
 def range_drift(requests: DataFrame, training_rows: DataFrame) -> DataFrame:
     """Per forecaster feature, its range and mean in training, and how many requests fall outside that range."""
     summaries = (F.array(F.min(name), F.max(name), F.avg(name)).alias(name) for name in FORECAST_FEATURES)
@@ -115,4 +127,8 @@ def error_bands(predictions: DataFrame) -> DataFrame:
 
 
 def _price_levels() -> list[Column]:
-    return [F.count("*").alias("n_priced"), F.avg(PRICE).alias("mean_price"), F.avg(PREDICTION).alias("mean_prediction")]
+    return [
+        F.count("*").alias("n_priced"),
+        F.avg(PRICE).alias("mean_price"),
+        F.avg(PREDICTION).alias("mean_prediction"),
+    ]

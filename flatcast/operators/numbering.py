@@ -56,4 +56,6 @@ def with_weight_before(rows: DataFrame, order_by: Sequence[Column | str], weight
 def _run_starts(runs: DataFrame, size: Column) -> tuple[Column, int]:
     sizes = dict(runs.groupBy(RUN).agg(size).collect())
     starts = [0, *accumulate(sizes.get(run, 0) for run in range(max(sizes, default=0) + 1))]
-    return F.get(F.lit(starts).cast("array<bigint>"), F.col(RUN)), starts[-1]
+    # One text literal, which Catalyst folds into an array; a list would take a call into the JVM per run.
+    by_run = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+    return F.get(by_run, F.col(RUN)), starts[-1]

@@ -71,8 +71,11 @@ def lag_snapshot(panel: DataFrame, series: Sequence[str] = TOWN) -> DataFrame:
 
 
 def short_series(panel: DataFrame, series: Sequence[str] = TOWN) -> DataFrame:
-    """The series with too few observed months to forecast, with their ``n_months``."""
-    return panel.groupBy(*series).agg(F.count("*").alias("n_months")).where(F.col("n_months") < len(LAGS))
+    """The series with too few observed months for lags, with how many months and sales they have and until when."""
+    histories = panel.groupBy(*series).agg(
+        F.count("*").alias("n_months"), F.sum("n_sales").alias("n_sales"), F.max("year_month").alias("last_month")
+    )
+    return histories.where(F.col("n_months") < len(LAGS))
 
 
 def calendar_gaps(panel: DataFrame, series: Sequence[str] = TOWN) -> DataFrame:

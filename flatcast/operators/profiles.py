@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatcast.operators.lookups import as_lookup
+from flatcast.session import run_together
 from flatcast.sources.workspace import materialize
 
 # What is assumed for a flat type without any area and for a town without any age.
@@ -39,8 +40,11 @@ def storey_bounds(features: DataFrame) -> DataFrame:
 
 def fill_defaults(flats: DataFrame, features: DataFrame) -> DataFrame:
     """Give flats without an area their type's mean and flats without an age their town's, and flag both."""
-    areas = as_lookup(materialize(area_by_flat_type(features).select("flat_type", "mean_area")))
-    ages = as_lookup(materialize(age_by_town(features).select("town", "avg_flat_age")))
+    areas, ages = run_together(
+        features.sparkSession,
+        lambda: as_lookup(materialize(area_by_flat_type(features).select("flat_type", "mean_area"))),
+        lambda: as_lookup(materialize(age_by_town(features).select("town", "avg_flat_age"))),
+    )
     return (
         flats.join(areas, "flat_type", "left")
         .join(ages, "town", "left")

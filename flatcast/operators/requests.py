@@ -35,9 +35,9 @@ def as_requests(sales: DataFrame, sent_on: Column, keep: Sequence[str] = ()) ->
     return dated.select(*keep, *SENT_REQUEST)
 
 
-def encode_requests(requests: DataFrame) -> DataFrame:
+def encode_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each request as one flat JSON ``payload``."""
-    return requests.select(json_text.encode_object(requests.columns).alias("payload"))
+    return requests.select(*keep, json_text.encode_object(requests.columns).alias("payload"))
 
 
 def sent_requests(messages: DataFrame, schema: Schema = SENT_REQUEST) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flatcast.functions.dates import month_start
 from flatcast.functions.draws import DEFAULT_SEED, Draws
+from flatcast.operators.frames import counting_rows
 from flatcast.operators.numbering import with_position
 
 
@@ -19,7 +20,7 @@ def latest_month(sales: DataFrame) -> DataFrame:
 def resample(sales: DataFrame, draws_per_sale: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``draws_per_sale`` times as many uniform draws with replacement as there are sales, by ``draw_no``."""
     numbered, n_sales = with_position(sales, ["row_id"], "position")
-    draws = sales.sparkSession.range(draws_per_sale * n_sales).toDF("draw_no")
+    draws = counting_rows(sales.sparkSession, draws_per_sale * n_sales).toDF("draw_no")
     picks = draws.withColumn("position", Draws(["draw_no"], seed).below("resample", n_sales))
     return picks.join(numbered, "position").drop("position")
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from flatcast.functions.dates import calendar_parts
 from flatcast.functions.draws import DEFAULT_SEED, Draws, clamp
 from flatcast.operators import profiles
-from flatcast.operators.frames import stack
+from flatcast.operators.frames import counting_rows, stack
 from flatcast.operators.labels import label_counts
 from flatcast.operators.lookups import as_lookup
 from flatcast.operators.numbering import with_weight_before
 from flatcast.schemas import WHAT_IF_FLAT
+from flatcast.session import run_together
 from flatcast.sources.workspace import materialize
 
 # Spread of drawn areas and ages around their profile's mean, and the ranges they are kept in.
@@ -48,9 +49,10 @@ def draw_flats(features: DataFrame, grid: ScenarioGrid, seed: int = DEFAULT_SEED
     storeys are uniform within the range ever sold. Areas and ages are normal around the mean
     of the drawn flat type and town.
     """
+    spark = features.sparkSession
     draws = Draws(["step", "slot"], seed)
-    urns = _LabelUrns(features)
-    flats = features.sparkSession.range(grid.steps * grid.flats_per_step).select(
+    urns, storey = run_together(spark, lambda: _LabelUrns(features), lambda: _draw_storey(features, draws))
+    flats = counting_rows(spark, grid.steps * grid.flats_per_step).select(
         F.expr(f"id div {grid.flats_per_step}").cast("int").alias("step"),
         (F.col("id") % grid.flats_per_step).alias("slot"),
     )
@@ -64,7 +66,7 @@ def draw_flats(features: DataFrame, grid: ScenarioGrid, seed: int = DEFAULT_SEED
         "month": F.date_format(day, "yyyy-MM"),
         **calendar_parts(day),
         "floor_area_sqm": F.bround(clamp(draws.normal("area", usual_area, AREA_DEVIATION_SQM), *AREA_RANGE_SQM), 1),
-        "storey_median": _draw_storey(features, draws).cast("int"),
+        "storey_median": storey.cast("int"),
         "flat_age": clamp(draws.normal("age", usual_age, AGE_DEVIATION_YEARS), *AGE_RANGE_YEARS).cast("int"),
     }
     return flats.withColumns(drawn).select("step", "slot", *WHAT_IF_FLAT)

@@ -77,7 +77,8 @@ def run_extracts_to_scenario_prices(
         "price_check": lambda: pricing.check_price_model(spark, features, model, project.price_report),
     }
     project.run(steps, resume)
-    return pricing.generate_and_price_scenarios(spark, features, model, project.scenarios, project.scenario_prices, start)
+    scenarios, prices = project.scenarios, project.scenario_prices
+    return pricing.generate_and_price_scenarios(spark, features, model, scenarios, prices, start)
 
 
 def run_extracts_to_forecast(

@@ -11,6 +11,7 @@ from flatcast.functions.flats import AGE_YEAR
 from flatcast.operators import cleaning, deliveries
 from flatcast.operators.features import FEATURE_COLUMNS, normalize_types, with_features
 from flatcast.operators.sales import unrecorded
+from flatcast.session import run_together
 from flatcast.sources import exports, files, tables
 from flatcast.sources.extracts import read_extracts
 from flatcast.sources.workspace import materialize
@@ -30,8 +31,9 @@ def ingest_extracts(
     # A row's place in its file breaks ties, so that one busy month or one much repeated sale spreads over many tasks.
     sales = cleaning.clean_sales(raw).withColumn("place", F.monotonically_increasing_id())
     ordered = materialize(sales.orderBy("month", "place").drop("place"))
-    tables.write_parquet(ordered, cleaned_path)
-    exports.write_csv(ordered, csv_path)
+    run_together(
+        spark, lambda: tables.write_parquet(ordered, cleaned_path), lambda: exports.write_csv(ordered, csv_path)
+    )
 
 
 def quarantine_extract_rows(

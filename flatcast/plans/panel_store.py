@@ -13,6 +13,7 @@ from flatcast.operators.features import with_features
 from flatcast.operators.panel import MEANS
 from flatcast.operators.sales import unrecorded
 from flatcast.plans.ingestion import read_features
+from flatcast.session import run_together
 from flatcast.sources import tables
 from flatcast.sources.workspace import materialize
 
@@ -45,13 +46,19 @@ class PanelStore:
     @classmethod
     def create(cls, features: DataFrame, path: str) -> Self:
         """Store the panel of a history of sales, replacing any that is there."""
-        store = cls(features.sparkSession, path)
         entries = _entries(features)
-        tables.write_parquet(entries.select(*_ROW_ID), f"{path}/opening_ids")
-        tables.write_parquet(entries.where(F.lit(False)), f"{path}/added", partition_by="year")
-        opening = tables.store(_totals(entries, is_added=False), f"{path}/opening")
-        tables.write_parquet(tables.by_partition(_means(opening), "year"), f"{path}/panel", partition_by="year")
-        return store
+
+        def write_totals_and_means() -> None:
+            opening = tables.store(_totals(entries, is_added=False), f"{path}/opening")
+            tables.write_parquet(tables.by_partition(_means(opening), "year"), f"{path}/panel", partition_by="year")
+
+        run_together(
+            features.sparkSession,
+            write_totals_and_means,
+            lambda: tables.write_parquet(entries.select(*_ROW_ID), f"{path}/opening_ids"),
+            lambda: tables.write_parquet(entries.where(F.lit(False)), f"{path}/added", partition_by="year"),
+        )
+        return cls(features.sparkSession, path)
 
     def upsert(self, sales: DataFrame) -> None:
         """Count each new sale in its own month, however late it is and however often it was sent."""

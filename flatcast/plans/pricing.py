@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from flatcast import schemas
 from flatcast.functions.draws import DEFAULT_SEED
 from flatcast.functions.metrics import error_metrics
-from flatcast.models import tuning, valuation
-from flatcast.models.price import PRICE_TREES, PriceModel
+from flatcast.models import boosting, tuning, valuation
+from flatcast.models.price import PRICE_FEATURES, PRICE_TREES, PriceModel
 from flatcast.operators.features import with_features
 from flatcast.operators.frames import report_frame
 from flatcast.operators.sales import unrecorded
@@ -52,7 +52,7 @@ def train_price_model(
     for sale in held_out.take(_SAMPLE_SIZE):
         log.info("Sold for %.0f, predicted %.0f", sale.resale_price, sale.prediction)
     _report_scores(held_out)
-    for feature, share in model.importances():
+    for feature, share in boosting.importances(model.trees, PRICE_FEATURES):
         log.info("Importance of %s: %.4f", feature, share)
     return scored
 

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.functions.metrics import error_metrics
-from flatcast.models import forecasting
+from flatcast.models import boosting, forecasting
 from flatcast.operators import forecast, panel, splits, towns
-from flatcast.plans import chains, panel_store
+from flatcast.plans import chains
 from flatcast.plans import forecasts as jobs
-from flatcast.queries import setup
+from flatcast.plans.panel_store import PanelStore
+from flatcast.queries import inputs
 from flatcast.queries import sql_parts as sql
 from flatcast.queries.panel import ORDERED_PANEL_SPLIT_SQL, forecaster_training_rows
-from flatcast.queries.setup import COMPACT_FORECAST_TREES
+from flatcast.queries.inputs import COMPACT_FORECAST_TREES
 from flatcast.schemas import FORECAST_FEATURES
 from flatcast.sources.tables import table_path
-from flatcast.sources.workspace import new_workspace
+from flatcast.sources.workspace import materialize, new_workspace
 
 _COMPACT_SIZE = {"trees": COMPACT_FORECAST_TREES.trees, "depth": COMPACT_FORECAST_TREES.depth}
 
@@ -22,32 +23,32 @@ _COMPACT_SIZE = {"trees": COMPACT_FORECAST_TREES.trees, "depth": COMPACT_FORECAS
 def train_town_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every training month with its split and its price by the full-size forecaster: 100 trees of depth 6."""
     workspace = new_workspace(spark)
-    features = setup.stored_features(spark, sf_dir, workspace)
+    features = inputs.stored_features(spark, sf_dir, workspace)
     return jobs.train_town_forecaster(spark, features, f"{workspace}/forecaster", f"{workspace}/report")
 
 
 def forecast_town_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each town's mean price for the 24 months after its own last, each prediction feeding the next."""
     workspace = new_workspace(spark)
-    features = setup.stored_features(spark, sf_dir, workspace)
-    model = setup.saved_forecaster(spark, sf_dir, workspace)
+    features = inputs.stored_features(spark, sf_dir, workspace)
+    model = inputs.saved_forecaster(spark, features, workspace)
     return jobs.forecast_town_prices(spark, features, model, f"{workspace}/forecast")
 
 
 def history_with_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each town's observed monthly prices followed by its forecast, as one series for charts."""
     workspace = new_workspace(spark)
-    model = setup.saved_forecaster(spark, sf_dir, workspace)
+    model = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace)
     return jobs.history_with_forecast(spark, table_path(sf_dir, "resales"), model, f"{workspace}/series")
 
 
 def refresh_forecast_with_new_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The town forecast renewed after new sales, with the saved forecaster and unchanged town codes."""
     workspace = new_workspace(spark)
-    model = setup.saved_forecaster(spark, sf_dir, workspace)
-    stored = f"{workspace}/panel"
-    panel_store.store_town_panel(spark, table_path(sf_dir, "resales"), stored)
-    return jobs.refresh_forecast(spark, table_path(sf_dir, "new_resales"), stored, model, f"{workspace}/forecast")
+    store = PanelStore.create(inputs.sale_features(spark, sf_dir), f"{workspace}/panel")
+    model = f"{workspace}/forecaster"
+    forecasting.train_on_first_towns(materialize(store.read()), COMPACT_FORECAST_TREES).forecaster.save(model)
+    return jobs.refresh_forecast(spark, table_path(sf_dir, "new_resales"), store.path, model, f"{workspace}/forecast")
 
 
 def forecast_street_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,25 +59,33 @@ def forecast_street_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_extracts_to_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The town forecast at the end of the whole forecasting chain, which starts from the raw extracts."""
     workspace = new_workspace(spark)
-    extracts = setup.extracts_as_csv(spark, sf_dir, workspace)
+    extracts = inputs.extracts_as_csv(spark, sf_dir, workspace)
     return chains.run_extracts_to_forecast(spark, extracts, f"{workspace}/project", **_COMPACT_SIZE)
 
 
+def forecaster_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The forecaster's ten features, ranked: how much it leans on the lags, and how much on what a forecast freezes."""
+    forecaster, _ = forecasting.train_on_first_towns(inputs.town_panel(spark, sf_dir), COMPACT_FORECAST_TREES)
+    return boosting.importance_ranking(spark, forecaster.trees, FORECAST_FEATURES)
+
+
 def forecaster_time_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest two years of every town, predicted by a forecaster that learned only from the years before."""
-    scored = forecasting.time_holdout(setup.town_panel(spark, sf_dir), COMPACT_FORECAST_TREES)
+    scored = forecasting.time_holdout(inputs.town_panel(spark, sf_dir), COMPACT_FORECAST_TREES)
     return scored.select("town", "year_month", "actual", "lag_1", "predicted")
 
 
 def backtest_town_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training and the 24-month forecast as of two years ago, beside the prices that followed."""
-    replayed = forecasting.backtest(setup.town_panel(spark, sf_dir), COMPACT_FORECAST_TREES)
-    return replayed.select("town", "step", "year_month", "last_price", F.col("resale_price").alias("forecast"), "actual")
+    replayed = forecasting.backtest(inputs.town_panel(spark, sf_dir), COMPACT_FORECAST_TREES)
+    price = F.col("resale_price").alias("forecast")
+    return replayed.select("town", "step", "year_month", "last_price", price, "actual")
 
 
 def last_price_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The error of repeating the last observed price, per split: the bar a forecaster has to beat."""
-    rows = splits.ordered_split(forecaster_training_rows(spark, sf_dir).select(*splits.BY_TOWN, "resale_price", "lag_1"))
+    prices = forecaster_training_rows(spark, sf_dir).select(*splits.BY_TOWN, "resale_price", "lag_1")
+    rows = splits.ordered_split(prices)
     return rows.groupBy("split").agg(F.count("*").alias("n_rows"), *error_metrics("resale_price", "lag_1"))
 
 
@@ -88,7 +97,7 @@ FROM training JOIN ({ORDERED_PANEL_SPLIT_SQL}) USING (town, year_month) GROUP BY
 
 def forecast_lag_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every town rolled 24 months forward by the mean of its last three prices, with the inputs of each step."""
-    months = setup.town_panel(spark, sf_dir)
+    months = inputs.town_panel(spark, sf_dir)
     starts = towns.with_town_index(panel.lag_snapshot(months), towns.town_codes(months))
     steps = forecast.roll_forward(starts, forecast.lag_mean)
     return steps.select("town", "step", "year_month", *FORECAST_FEATURES, "resale_price")
@@ -114,7 +123,7 @@ FROM steps s JOIN snapshot USING (town) JOIN codes USING (town)"""
 
 def backtest_lag_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model-free forecast replayed from every past month: its error per town and step."""
-    return forecast.errors_by_step(setup.town_panel(spark, sf_dir), forecast.lag_mean)
+    return forecast.errors_by_step(inputs.town_panel(spark, sf_dir), forecast.lag_mean)
 
 
 BACKTEST_LAG_MEAN_SQL = f"""

@@ -6,18 +6,18 @@ from flatcast import schemas
 from flatcast.operators import cleaning, deliveries
 from flatcast.operators.features import normalize_types
 from flatcast.plans import ingestion as jobs
-from flatcast.queries import setup
+from flatcast.queries import inputs
 from flatcast.queries import sql_parts as sql
 from flatcast.sources.exports import read_exports
 from flatcast.sources.extracts import read_extracts
-from flatcast.sources.tables import read_parquet, read_table, table_path
+from flatcast.sources.tables import EXTRACTS, read_parquet, read_table, table_path
 from flatcast.sources.workspace import new_workspace
 
 
 def ingest_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw CSV extracts, whose layouts differ, merged into one typed and cleaned table."""
     workspace = new_workspace(spark)
-    extracts = setup.extracts_as_csv(spark, sf_dir, workspace)
+    extracts = inputs.extracts_as_csv(spark, sf_dir, workspace)
     jobs.ingest_extracts(spark, extracts, f"{workspace}/cleaned", f"{workspace}/cleaned_csv")
     return read_parquet(spark, f"{workspace}/cleaned", schemas.SALE)
 
@@ -27,7 +27,7 @@ INGEST_EXTRACTS_SQL = f"WITH {sql.RAW_EXTRACTS} SELECT {sql.SALE_COLUMNS} FROM (
 
 def quarantine_bad_extract_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The extract rows that cleaning drops, unchanged and each with its reason."""
-    return jobs.quarantine_extract_rows(spark, setup.extract_paths(sf_dir), new_workspace(spark))
+    return jobs.quarantine_extract_rows(spark, inputs.extract_paths(sf_dir), new_workspace(spark))
 
 
 QUARANTINE_BAD_EXTRACT_ROWS_SQL = f"""
@@ -43,7 +43,7 @@ FROM raw WHERE reason IS NOT NULL"""
 
 def extract_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Missing and unreadable values per extract and column."""
-    return cleaning.quality_report(read_extracts(spark, setup.extract_paths(sf_dir)))
+    return cleaning.quality_report(read_extracts(spark, inputs.extract_paths(sf_dir)))
 
 
 EXTRACT_QUALITY_REPORT_SQL = " UNION ALL ".join(
@@ -51,14 +51,14 @@ EXTRACT_QUALITY_REPORT_SQL = " UNION ALL ".join(
         count(*) FILTER ({sql.is_missing(name)}) AS n_missing,
         count(*) FILTER (NOT {sql.is_missing(name)} AND {sql.parsed(name)} IS NULL) AS n_unreadable
     FROM {table}"""
-    for table in sql.EXTRACTS
+    for table in EXTRACTS
     for name in schemas.SALE
 )
 
 
 def repeated_extract_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sales that the merged extracts count more than once, within one extract or where two overlap."""
-    return cleaning.repeated_sales(read_extracts(spark, setup.extract_paths(sf_dir)))
+    return cleaning.repeated_sales(read_extracts(spark, inputs.extract_paths(sf_dir)))
 
 
 REPEATED_EXTRACT_SALES_SQL = f"""
@@ -99,7 +99,7 @@ WHERE date_trunc('month', month) NOT IN (SELECT date_trunc('month', month) FROM
 
 def build_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored feature table: every cleaned sale with its calendar, age, storey, size and unit-price features."""
-    return jobs.read_features(spark, setup.stored_features(spark, sf_dir, new_workspace(spark)))
+    return jobs.read_features(spark, inputs.stored_features(spark, sf_dir, new_workspace(spark)))
 
 
 BUILD_FEATURE_TABLE_SQL = sql.featured("resales")

@@ -2,6 +2,7 @@
 
 import datetime
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,17 +11,17 @@ from flatcast.models.forecasting import train_on_first_towns
 from flatcast.models.price import PRICE_TREES, PriceModel
 from flatcast.operators.features import with_features
 from flatcast.operators.panel import monthly_panel
-from flatcast.plans.ingestion import build_feature_table
-from flatcast.queries.sql_parts import EXTRACTS
+from flatcast.plans.ingestion import build_feature_table, read_features
+from flatcast.session import run_together
 from flatcast.sources.exports import write_csv
-from flatcast.sources.tables import read_table, table_path
+from flatcast.sources.tables import EXTRACTS, read_table, table_path
 from flatcast.sources.workspace import materialize
 
 # The day that the named queries run as of: scenarios start on it and requests are sent on it.
 AS_OF = datetime.date(2025, 5, 1)
 
 # Queries that only need some model to work with grow these. The two training queries and all jobs use the full sizes.
-COMPACT_PRICE_TREES = replace(PRICE_TREES, trees=5, depth=8)
+COMPACT_PRICE_TREES = replace(PRICE_TREES, trees=4, depth=8)
 COMPACT_FORECAST_TREES = replace(FORECAST_TREES, trees=5)
 
 
@@ -41,17 +42,18 @@ def stored_features(spark: SparkSession, sf_dir: str, workspace: str) -> str:
     return path
 
 
-def saved_price_model(spark: SparkSession, sf_dir: str, workspace: str) -> str:
-    """Train and save a compact price model and return its path."""
+def saved_price_model(spark: SparkSession, sales_path: str, workspace: str) -> str:
+    """Train and save a compact price model on a cleaned table or a feature table, and return its path."""
     path = f"{workspace}/price_model"
-    PriceModel.fit(sale_features(spark, sf_dir), COMPACT_PRICE_TREES).save(path)
+    PriceModel.fit(read_features(spark, sales_path), COMPACT_PRICE_TREES).save(path)
     return path
 
 
-def saved_forecaster(spark: SparkSession, sf_dir: str, workspace: str) -> str:
-    """Train and save a compact forecaster and return its path."""
+def saved_forecaster(spark: SparkSession, sales_path: str, workspace: str) -> str:
+    """Train and save a compact forecaster on a cleaned table or a feature table, and return its path."""
     path = f"{workspace}/forecaster"
-    train_on_first_towns(town_panel(spark, sf_dir), COMPACT_FORECAST_TREES).forecaster.save(path)
+    panel = materialize(monthly_panel(read_features(spark, sales_path)))
+    train_on_first_towns(panel, COMPACT_FORECAST_TREES).forecaster.save(path)
     return path
 
 
@@ -62,7 +64,9 @@ def extract_paths(sf_dir: str) -> list[str]:
 
 def extracts_as_csv(spark: SparkSession, sf_dir: str, workspace: str) -> list[str]:
     """Restore the extracts to the headed CSV that they came as, each in its own layout, and return the paths."""
-    paths = [f"{workspace}/{name}" for name in EXTRACTS]
-    for source, path in zip(extract_paths(sf_dir), paths):
-        write_csv(spark.read.parquet(source), path)
-    return paths
+
+    def restore(name: str) -> str:
+        write_csv(spark.read.parquet(table_path(sf_dir, name)), f"{workspace}/{name}")
+        return f"{workspace}/{name}"
+
+    return run_together(spark, *(partial(restore, name) for name in EXTRACTS))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatcast.operators import monitoring, requests, towns
 from flatcast.plans import log_reviews
-from flatcast.queries import setup
+from flatcast.queries import inputs
 from flatcast.queries import sql_parts as sql
-from flatcast.queries.panel import forecaster_training_rows
+from flatcast.queries.panel import forecaster_training_rows, lag_snapshot
 from flatcast.schemas import FORECAST_FEATURES
 from flatcast.sources.tables import read_table, table_path
 from flatcast.sources.workspace import new_workspace
@@ -27,6 +27,18 @@ SELECT town, r.town_index AS sent_index, c.town_index AS current_index,
 FROM requests r LEFT JOIN codes c USING (town) GROUP BY ALL"""
 
 
+def audit_request_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per town, the last monthly price that requests carry against the true one. Publishers fix theirs at start."""
+    return monitoring.audit_lags(requests.accepted(_checked_messages(spark, sf_dir)), lag_snapshot(spark, sf_dir))
+
+
+AUDIT_REQUEST_LAGS_SQL = f"""
+WITH {sql.REQUESTS}, {sql.SNAPSHOT}
+SELECT town, count(*) AS n_messages, min(r.lag_1) AS min_sent, avg(r.lag_1) AS mean_sent, max(r.lag_1) AS max_sent,
+    s.lag_1 AS current_lag, avg(r.lag_1) / nullif(s.lag_1, 0) AS sent_ratio
+FROM requests r LEFT JOIN snapshot s USING (town) GROUP BY town, s.lag_1"""
+
+
 def request_range_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per feature, how far served requests fall outside the range that the forecaster learned."""
     served = requests.accepted(_checked_messages(spark, sf_dir))
@@ -34,7 +46,8 @@ def request_range_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _feature_values(table: str) -> str:
-    return " UNION ALL ".join(f"SELECT '{name}' AS feature, {name}::DOUBLE AS x FROM {table}" for name in FORECAST_FEATURES)
+    selects = (f"SELECT '{name}' AS feature, {name}::DOUBLE AS x FROM {table}" for name in FORECAST_FEATURES)
+    return " UNION ALL ".join(selects)
 
 
 REQUEST_RANGE_DRIFT_SQL = f"""
@@ -110,7 +123,7 @@ def approx_error_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rescore_prediction_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All logged requests with a retrained forecaster's prediction beside the old one."""
     workspace = new_workspace(spark)
-    model = setup.saved_forecaster(spark, sf_dir, workspace)
+    model = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace)
     return log_reviews.rescore_log(spark, table_path(sf_dir, "prediction_log"), model, f"{workspace}/rescored")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flatcast.operators import panel, splits, towns
 from flatcast.plans import panel_store
-from flatcast.queries import setup
+from flatcast.queries import inputs
 from flatcast.queries import sql_parts as sql
 from flatcast.sources.tables import table_path
 from flatcast.sources.workspace import new_workspace
@@ -13,7 +13,7 @@ from flatcast.sources.workspace import new_workspace
 
 def monthly_town_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row of means per town and calendar month with a sale."""
-    return panel.monthly_panel(setup.sale_features(spark, sf_dir))
+    return panel.monthly_panel(inputs.sale_features(spark, sf_dir))
 
 
 MONTHLY_TOWN_PANEL_SQL = f"WITH {sql.PANEL} SELECT * FROM panel"
@@ -60,7 +60,7 @@ FROM towns"""
 
 def forecaster_training_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The forecaster's training table: complete panel months with three lags, calendar fields and a town code."""
-    months = setup.town_panel(spark, sf_dir)
+    months = inputs.town_panel(spark, sf_dir)
     return panel.training_rows(months, towns.town_codes(months))
 
 
@@ -90,9 +90,20 @@ def lag_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
 LAG_SNAPSHOT_SQL = f"WITH {sql.SNAPSHOT} SELECT * FROM snapshot"
 
 
+def short_history_towns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The towns that get neither a forecast nor scoring requests, because they have under three observed months."""
+    return panel.short_series(monthly_town_panel(spark, sf_dir))
+
+
+SHORT_HISTORY_TOWNS_SQL = """
+SELECT town, count(DISTINCT date_trunc('month', month)) AS n_months, count(*) AS n_sales,
+    date_trunc('month', max(month))::DATE AS last_month
+FROM resales GROUP BY town HAVING n_months < 3"""
+
+
 def one_town_series(spark: SparkSession, sf_dir: str, town: str | None = None) -> DataFrame:
     """One town's monthly prices with their lags; by default those of the town with most sales."""
-    features = setup.sale_features(spark, sf_dir)
+    features = inputs.sale_features(spark, sf_dir)
     sales = features.where(F.col("town") == (towns.busiest_town(features) if town is None else town))
     return panel.with_lags(panel.monthly_panel(sales).select("town", "year_month", "n_sales", "resale_price"))
 
@@ -111,7 +122,8 @@ def panel_calendar_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 PANEL_CALENDAR_GAPS_SQL = f"""
 WITH {sql.PANEL}
 SELECT *, (date_diff('month', previous_month, year_month) - 1)::INT AS months_skipped
-FROM (SELECT town, year_month, lag(year_month) OVER (PARTITION BY town ORDER BY year_month) AS previous_month FROM panel)
+FROM (
+    SELECT town, year_month, lag(year_month) OVER (PARTITION BY town ORDER BY year_month) AS previous_month FROM panel)
 WHERE months_skipped > 0"""
 
 

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatcast.models import valuation
+from flatcast.models import boosting, valuation
 from flatcast.models.price import PRICE_FEATURES, LabelCodes, PriceModel, usable_sales
 from flatcast.operators import labels, profiles, splits
 from flatcast.operators.features import with_features
 from flatcast.plans import chains
 from flatcast.plans import pricing as jobs
-from flatcast.queries import setup
+from flatcast.queries import inputs
 from flatcast.queries import sql_parts as sql
-from flatcast.queries.setup import COMPACT_PRICE_TREES
+from flatcast.queries.inputs import COMPACT_PRICE_TREES
 from flatcast.sources.tables import read_table, table_path
 from flatcast.sources.workspace import new_workspace
 
@@ -62,13 +62,13 @@ WHERE floor_area_sqm > -1 AND flat_age IS NOT NULL AND storey_median IS NOT NULL
 def train_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every usable sale with its split and its price by the full-size model: 100 trees of depth 10."""
     workspace = new_workspace(spark)
-    return jobs.train_price_model(spark, setup.stored_features(spark, sf_dir, workspace), f"{workspace}/price_model")
+    return jobs.train_price_model(spark, inputs.stored_features(spark, sf_dir, workspace), f"{workspace}/price_model")
 
 
 def check_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A reloaded price model's predictions for its held-out sales, with their RMSE and R-squared."""
     workspace = new_workspace(spark)
-    model = setup.saved_price_model(spark, sf_dir, workspace)
+    model = inputs.saved_price_model(spark, table_path(sf_dir, "resales"), workspace)
     return jobs.check_price_model(spark, table_path(sf_dir, "resales"), model, f"{workspace}/report")
 
 
@@ -79,19 +79,20 @@ def tune_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def price_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The price model's nine features, ranked by their share of its error reduction."""
-    return PriceModel.fit(setup.sale_features(spark, sf_dir), COMPACT_PRICE_TREES).importance_ranking()
+    model = PriceModel.fit(inputs.sale_features(spark, sf_dir), COMPACT_PRICE_TREES)
+    return boosting.importance_ranking(spark, model.trees, PRICE_FEATURES)
 
 
 def price_error_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The price model's error on sales it never saw, per town and size class."""
-    features = setup.sale_features(spark, sf_dir)
+    features = inputs.sale_features(spark, sf_dir)
     return valuation.error_by_segment(features, PriceModel.fit(features, COMPACT_PRICE_TREES))
 
 
 def price_new_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each newly registered sale's price beside the saved model's."""
     workspace = new_workspace(spark)
-    model = setup.saved_price_model(spark, sf_dir, workspace)
+    model = inputs.saved_price_model(spark, table_path(sf_dir, "resales"), workspace)
     feed, history = table_path(sf_dir, "new_resales"), table_path(sf_dir, "resales")
     return jobs.price_new_sales(spark, feed, history, model, f"{workspace}/priced")
 
@@ -99,13 +100,13 @@ def price_new_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 def price_candidate_flats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Users' what-if flats with the saved model's price, which is null where a number is missing."""
     workspace = new_workspace(spark)
-    model = setup.saved_price_model(spark, sf_dir, workspace)
+    model = inputs.saved_price_model(spark, table_path(sf_dir, "resales"), workspace)
     return jobs.price_flats(spark, table_path(sf_dir, "candidate_flats"), model, f"{workspace}/priced")
 
 
 def candidate_price_outlook(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted prices of what-if flats by year, town and flat type, after completing areas and ages."""
-    features = setup.sale_features(spark, sf_dir)
+    features = inputs.sale_features(spark, sf_dir)
     flats = profiles.fill_defaults(read_table(spark, sf_dir, "candidate_flats"), features)
     return valuation.price_outlook(flats, PriceModel.fit(features, COMPACT_PRICE_TREES))
 
@@ -113,16 +114,16 @@ def candidate_price_outlook(spark: SparkSession, sf_dir: str) -> DataFrame:
 def generate_and_price_scenarios(spark: SparkSession, sf_dir: str) -> DataFrame:
     """100 what-if flats for each of 24 steps of 30 days, drawn from all past sales, priced and exported."""
     workspace = new_workspace(spark)
-    features = setup.stored_features(spark, sf_dir, workspace)
-    model = setup.saved_price_model(spark, sf_dir, workspace)
+    features = inputs.stored_features(spark, sf_dir, workspace)
+    model = inputs.saved_price_model(spark, features, workspace)
     scenarios, exports = f"{workspace}/scenarios", f"{workspace}/prices"
-    return jobs.generate_and_price_scenarios(spark, features, model, scenarios, exports, setup.AS_OF)
+    return jobs.generate_and_price_scenarios(spark, features, model, scenarios, exports, inputs.AS_OF)
 
 
 def run_extracts_to_scenario_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The what-if prices at the end of the whole pricing chain, which starts from the raw extracts."""
     workspace = new_workspace(spark)
-    extracts = setup.extracts_as_csv(spark, sf_dir, workspace)
+    extracts = inputs.extracts_as_csv(spark, sf_dir, workspace)
     return chains.run_extracts_to_scenario_prices(
-        spark, extracts, f"{workspace}/project", setup.AS_OF, COMPACT_PRICE_TREES.trees, COMPACT_PRICE_TREES.depth
+        spark, extracts, f"{workspace}/project", inputs.AS_OF, COMPACT_PRICE_TREES.trees, COMPACT_PRICE_TREES.depth
     )

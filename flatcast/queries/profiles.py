@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatcast.operators import labels, market, profiles, sales
 from flatcast.plans import pricing
-from flatcast.queries import setup
+from flatcast.queries import inputs
 from flatcast.queries import sql_parts as sql
 from flatcast.sources.tables import read_table, table_path
 from flatcast.sources.workspace import new_workspace
@@ -61,7 +61,7 @@ FROM resales GROUP BY flat_type"""
 
 def age_by_town(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean age of the flats sold in each town, in whole years."""
-    return profiles.age_by_town(setup.sale_features(spark, sf_dir))
+    return profiles.age_by_town(inputs.sale_features(spark, sf_dir))
 
 
 AGE_BY_TOWN_SQL = f"""
@@ -71,7 +71,7 @@ SELECT town, count(flat_age) AS n_ages, trunc(avg(flat_age))::INT AS avg_flat_ag
 
 def storey_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lowest and highest middle storey ever sold."""
-    return profiles.storey_bounds(setup.sale_features(spark, sf_dir))
+    return profiles.storey_bounds(inputs.sale_features(spark, sf_dir))
 
 
 STOREY_BOUNDS_SQL = f"""
@@ -83,7 +83,7 @@ FROM features"""
 
 def fill_candidate_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The what-if flats with missing areas and ages completed from the profiles of past sales."""
-    return profiles.fill_defaults(read_table(spark, sf_dir, "candidate_flats"), setup.sale_features(spark, sf_dir))
+    return profiles.fill_defaults(read_table(spark, sf_dir, "candidate_flats"), inputs.sale_features(spark, sf_dir))
 
 
 FILL_CANDIDATE_DEFAULTS_SQL = f"""
@@ -99,7 +99,7 @@ def draw_scenarios(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A stored what-if table as large as the sales history, over the next 24 calendar months."""
     flats_per_month = math.ceil(read_table(spark, sf_dir, "resales").count() / SCENARIO_MONTHS)
     history = table_path(sf_dir, "resales")
-    return pricing.draw_scenarios(spark, history, new_workspace(spark), setup.AS_OF, SCENARIO_MONTHS, flats_per_month)
+    return pricing.draw_scenarios(spark, history, new_workspace(spark), inputs.AS_OF, SCENARIO_MONTHS, flats_per_month)
 
 
 def latest_month_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def resample_latest_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def prices_by_size_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Yearly volume and prices of small, medium and large flats in each town."""
-    return market.prices_by_size_class(setup.sale_features(spark, sf_dir))
+    return market.prices_by_size_class(inputs.sale_features(spark, sf_dir))
 
 
 PRICES_BY_SIZE_CLASS_SQL = f"""
@@ -130,9 +130,9 @@ FROM features GROUP BY ALL"""
 
 def approx_price_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated low, median and high prices per town and year."""
-    return market.price_quantiles(setup.sale_features(spark, sf_dir))
+    return market.price_quantiles(inputs.sale_features(spark, sf_dir))
 
 
 def approx_blocks_traded(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated number of buildings behind each town's prices, per year and over all years."""
-    return market.blocks_traded(setup.sale_features(spark, sf_dir))
+    return market.blocks_traded(inputs.sale_features(spark, sf_dir))

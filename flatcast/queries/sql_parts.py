@@ -1,9 +1,9 @@
 """Pieces of DuckDB SQL that several statements share. The constants are entries of a ``WITH`` list."""
 
 from flatcast.schemas import FORECAST_FEATURES, SALE
+from flatcast.sources.tables import EXTRACTS
 
 SALE_COLUMNS = ", ".join(SALE)
-EXTRACTS = ("extract_early", "extract_middle", "extract_recent")
 
 
 def is_missing(column: str) -> str:
@@ -103,7 +103,8 @@ _RECORD_FIELDS = """[nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '
     FOR f IN regexp_extract_all({} || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]"""
 
 DELIVERED = f"""headers AS (
-    SELECT file_id, [replace(lower(trim(name, ' ')), ' ', '_') FOR name IN {_RECORD_FIELDS.format("header_line")}] AS names
+    SELECT file_id,
+        [replace(lower(trim(name, ' ')), ' ', '_') FOR name IN {_RECORD_FIELDS.format("header_line")}] AS names
     FROM delivery_files),
 records AS (SELECT file_id, {_RECORD_FIELDS.format("line_text")} AS fields FROM delivery_lines WHERE line_text <> ''),
 delivered AS (

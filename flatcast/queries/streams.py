@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from flatcast import schemas
 from flatcast.operators.requests import sent_requests
 from flatcast.plans import chains, panel_store
-from flatcast.queries import setup
+from flatcast.queries import inputs
 from flatcast.queries import sql_parts as sql
-from flatcast.queries.setup import COMPACT_FORECAST_TREES
+from flatcast.queries.inputs import COMPACT_FORECAST_TREES
 from flatcast.sources.tables import read_parquet, read_table, table_path
 from flatcast.sources.workspace import new_workspace
 from flatcast.streaming import landing, monitors, publishing, scoring, town_prices
@@ -20,7 +20,8 @@ def publish_scoring_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields of the requests published for the latest month's sales."""
     workspace = new_workspace(spark)
     topic = FolderTopic(spark, f"{workspace}/requests")
-    publishing.publish_scoring_requests(spark, setup.stored_features(spark, sf_dir, workspace), topic.path, setup.AS_OF)
+    features = inputs.stored_features(spark, sf_dir, workspace)
+    publishing.publish_scoring_requests(spark, features, topic.path, inputs.AS_OF)
     return sent_requests(topic.read())
 
 
@@ -32,7 +33,7 @@ def _request_fields(sent_on: str) -> str:
 
 PUBLISH_SCORING_REQUESTS_SQL = f"""
 WITH {sql.SNAPSHOT}
-SELECT {_request_fields(f"(DATE '{setup.AS_OF}')")}
+SELECT {_request_fields(f"(DATE '{inputs.AS_OF}')")}
 FROM features f JOIN snapshot USING (town) JOIN codes USING (town)
 WHERE month >= (SELECT max(year_month) FROM panel)"""
 
@@ -76,7 +77,7 @@ WITH {sql.REQUESTS} SELECT message_id, reason, payload FROM checked WHERE reason
 def score_request_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A new prediction log after the saved forecaster has scored the whole message stream."""
     workspace = new_workspace(spark)
-    model = setup.saved_forecaster(spark, sf_dir, workspace)
+    model = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace)
     log = PredictionLog(spark, f"{workspace}/log")
     scoring.score_requests(spark, table_path(sf_dir, "request_messages"), model, log.path, once=True)
     return log.read()
@@ -88,7 +89,7 @@ def resume_prediction_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     The first finds the earlier half of the messages on the topic, the second the rest, and the third nothing new.
     """
     workspace = new_workspace(spark)
-    model, topic = setup.saved_forecaster(spark, sf_dir, workspace), f"{workspace}/requests"
+    model, topic = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace), f"{workspace}/requests"
     log = PredictionLog(spark, f"{workspace}/log")
     log.add_earlier_rows(read_table(spark, sf_dir, "prediction_log"))
 
@@ -104,7 +105,7 @@ def resume_prediction_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_sales_to_prediction_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The prediction log after the latest month's sales were published as requests and scored."""
     sales, size = table_path(sf_dir, "resales"), COMPACT_FORECAST_TREES
-    return chains.run_sales_to_prediction_log(spark, sales, new_workspace(spark), setup.AS_OF, size.trees, size.depth)
+    return chains.run_sales_to_prediction_log(spark, sales, new_workspace(spark), inputs.AS_OF, size.trees, size.depth)
 
 
 def stream_hourly_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,7 +125,7 @@ FROM requests GROUP BY ALL"""
 def stream_prediction_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved forecaster's running error per town at the end of the message stream."""
     workspace = new_workspace(spark)
-    model, table = setup.saved_forecaster(spark, sf_dir, workspace), f"{workspace}/errors"
+    model, table = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace), f"{workspace}/errors"
     monitors.track_prediction_error(spark, table_path(sf_dir, "request_messages"), model, table, once=True)
     return monitors.read_prediction_error(spark, table)
 
@@ -157,7 +158,7 @@ SELECT town, last_month, lag_1, lag_2, lag_3 FROM ({sql.newest_lags("panel")})""
 def stream_score_with_live_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each streamed sale, priced with town lags that count every sale streamed before it."""
     workspace = new_workspace(spark)
-    model, scores = setup.saved_forecaster(spark, sf_dir, workspace), f"{workspace}/live"
+    model, scores = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace), f"{workspace}/live"
     feed, history = table_path(sf_dir, "new_resales"), table_path(sf_dir, "resales")
     town_prices.score_with_live_lags(spark, feed, history, model, scores, once=True)
     return town_prices.read_live_scores(spark, scores)

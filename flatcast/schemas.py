@@ -19,6 +19,13 @@ SALE = {
 KEYED_SALE = {"row_id": "bigint", **SALE}
 REGISTERED_SALE = {**KEYED_SALE, "registered_at": "timestamp"}
 
+# What a scoring request needs of a registered sale. Spark can't prune the columns that it hands to a batch function.
+REQUESTED_SALE = {
+    name: data_type
+    for name, data_type in REGISTERED_SALE.items()
+    if name not in ("flat_type", "block", "street_name", "flat_model")
+}
+
 # The categorical columns of a flat.
 LABEL_COLUMNS = ("town", "flat_type", "flat_model")
 
@@ -74,4 +81,4 @@ LOGGED_PREDICTION = {**REQUEST, "predicted_resale_price": "double"}
 
 def ddl(schema: Schema) -> str:
     """Write a schema in the form that Spark's readers take."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {data_type}" for name, data_type in schema.items())

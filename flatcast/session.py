@@ -3,6 +3,12 @@
 The library runs in any session it is given; these are the settings it is tuned for.
 """
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 JOB_SETTINGS = {
@@ -35,3 +41,25 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("flatcast")
     return builder.config(map=JOB_SETTINGS | local_settings).getOrCreate()
+
+
+@contextmanager
+def shuffle_width(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Change the number of shuffle partitions for a moment. A stream that starts meanwhile keeps it."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent actions at the same time, so that each uses the cores that the others leave idle.
+
+    Returns their results in order. If one fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

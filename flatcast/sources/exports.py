@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flatcast.operators.frames import stack
 from flatcast.schemas import Schema, ddl
+from flatcast.session import run_together
 from flatcast.sources.tables import read_parquet, store
 
 log = logging.getLogger(__name__)
@@ -33,14 +34,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema, keep_empty_text: bool = False, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    keep_empty_text: bool = False,
+    multiline: bool = True,
+    check_headers: bool = True,
 ) -> DataFrame:
-    """Read headed CSV whose columns are in the schema's order.
+    """Read headed CSV whose columns are in the schema's order, and fail on a file whose header says otherwise.
 
     With ``keep_empty_text``, a quoted empty field is empty text and only a bare one is null.
     Without ``multiline``, values can't hold line breaks, and in return large files are split over tasks.
     """
-    reader = spark.read.schema(ddl(schema)).options(**CSV_DIALECT, multiLine=multiline)
+    reader = spark.read.schema(ddl(schema)).options(**CSV_DIALECT, multiLine=multiline, enforceSchema=not check_headers)
     return reader.csv(path, nullValue=_UNUSED_NULL_TEXT if keep_empty_text else None)
 
 
@@ -62,8 +68,11 @@ def export_formats(rows: DataFrame, folder: str, single_file: bool = False) -> N
     stored = store(rows, f"{folder}/parquet")
     if single_file:
         stored = as_one_file(stored)
-    write_csv(stored, f"{folder}/csv")
-    stored.write.json(f"{folder}/json", mode="overwrite", ignoreNullFields=False)
+    run_together(
+        rows.sparkSession,
+        lambda: write_csv(stored, f"{folder}/csv"),
+        lambda: stored.write.json(f"{folder}/json", mode="overwrite", ignoreNullFields=False),
+    )
 
 
 def read_exports(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:

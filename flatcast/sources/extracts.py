@@ -1,12 +1,14 @@
 """Raw extracts: sales as text, each extract in a layout of its own."""
 
 from collections.abc import Sequence
+from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.schemas import SALE
+from flatcast.session import run_together
 from flatcast.sources.exports import CSV_DIALECT, read_csv
 
 
@@ -14,22 +16,27 @@ def read_extracts(spark: SparkSession, paths: Sequence[str], multiline: bool = T
     """Read each extract by its own header and key it by its file name, or by its path where names clash."""
     names = [PurePosixPath(path).stem for path in paths]
     keys = names if len(set(names)) == len(names) else paths
-    return {key: read_extract(spark, path, multiline) for key, path in zip(keys, paths)}
+    return dict(zip(keys, run_together(spark, *(partial(read_extract, spark, path, multiline) for path in paths))))
 
 
 def read_extract(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The ten sale columns of one extract, as raw text.
 
-    An extract is a headed CSV file, a folder of such files with one header, or a Parquet copy
-    (a path ending in ``.parquet``).
+    An extract is a headed CSV file, a folder of such files, or a Parquet copy (a path ending in
+    ``.parquet``). Files of one folder that differ in their headers fail the read, where Spark
+    would otherwise put their values into the wrong columns.
     """
     if PurePosixPath(path).suffix == ".parquet":
         table = spark.read.parquet(path)
         return align_sale_columns(table, table.columns)
     header = spark.read.options(**CSV_DIALECT, multiLine=multiline).csv(path, header=False).first()
     headers = [name or "" for name in header or SALE]
-    positions = {f"_c{place}": "string" for place in range(len(headers))}
-    return align_sale_columns(read_csv(spark, path, positions, keep_empty_text=True, multiline=multiline), headers)
+    # Spark can hold every file's header against the schema only if the names are fit for one.
+    can_check = all(headers) and len({name.lower() for name in headers}) == len(headers)
+    names = headers if can_check else [f"_c{place}" for place in range(len(headers))]
+    schema = dict.fromkeys(names, "string")
+    table = read_csv(spark, path, schema, keep_empty_text=True, multiline=multiline, check_headers=can_check)
+    return align_sale_columns(table, headers)
 
 
 def align_sale_columns(table: DataFrame, headers: Sequence[str]) -> DataFrame:

@@ -16,24 +16,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder with few entries; none if the folder is absent."""
-    file_system, location = _locate(spark, path)
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)] if file_system.exists(location) else []
-
-
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a glob pattern."""
     file_system, location = _locate(spark, pattern)
     return bool(file_system.globStatus(location))
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents unless they exist."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, such as a manifest."""
     file_system, location = _locate(spark, path)

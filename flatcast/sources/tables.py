@@ -6,7 +6,8 @@ from flatcast import schemas
 from flatcast.schemas import Schema, ddl
 from flatcast.sources import files
 
-# Tables with a fixed layout. The extracts are absent because each has its own.
+# Each extract has a layout of its own; the other tables have fixed ones.
+EXTRACTS = ("extract_early", "extract_middle", "extract_recent")
 TABLE_SCHEMAS = {
     "resales": schemas.KEYED_SALE,
     "new_resales": schemas.REGISTERED_SALE,
@@ -33,18 +34,21 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read a table that has no rows until it is first written."""
+    paths = [path] if files.exists(spark, path) else []
+    return spark.read.schema(ddl(schema)).parquet(*paths).select(*schema)
+
+
 def read_partitions(spark: SparkSession, path: str, schema: Schema, wanted: DataFrame) -> DataFrame:
     """Read the partitions named by the one column of ``wanted``, without listing the files of any other.
 
     The column's distinct values are collected, so it must be bounded, as years and months are by the calendar.
     """
     (partition_by,) = wanted.columns
-    present = set(files.child_names(spark, path))
-    names = {f"{partition_by}={value}" for (value,) in wanted.distinct().collect()} & present
-    reader = spark.read.schema(ddl(schema))
-    if not names:
-        return reader.parquet().select(*schema)
-    return reader.option("basePath", path).parquet(*(f"{path}/{name}" for name in sorted(names))).select(*schema)
+    folders = (f"{path}/{partition_by}={value}" for (value,) in sorted(wanted.distinct().collect()))
+    present = [folder for folder in folders if files.exists(spark, folder)]
+    return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*present).select(*schema)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:

@@ -1,44 +1,61 @@
 """Streams that keep running aggregates of a topic of requests.
 
 No message is too late, so there is no watermark. The state is one row per town, or per town
-and hour: it grows with the calendar and not with the traffic.
+and hour: it grows with the calendar and not with the traffic. It is therefore kept in a few
+``state_partitions``, fixed at the first start, rather than in as many as a large batch job shuffles into.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.models.forecaster import Forecaster
 from flatcast.operators import monitoring
-from flatcast.streaming.running import progress_path, run_stream
+from flatcast.schemas import Schema
+from flatcast.session import shuffle_width
+from flatcast.sources.tables import read_parquet
+from flatcast.streaming.running import progress_path, start_stream, watch_stream
 from flatcast.streaming.scoring import report_skipped, valid_requests
 
+STATE_PARTITIONS = 8
+
+_HOUR_KEY = {"hour_start": "timestamp", "town": "string"}
+_HOUR_FIGURES = {"n_requests": "bigint", "n_priced": "bigint", "mean_price": "double", "mean_psm": "double"}
+_TOWN_KEY = {"town": "string"}
+_TOWN_FIGURES = {"n_priced": "bigint", **dict.fromkeys(("mean_price", "mean_prediction", "mae", "rmse"), "double")}
 
-def track_hourly_requests(spark: SparkSession, topic: str, table_path: str, once: bool = False) -> None:
+
+def track_hourly_requests(
+    spark: SparkSession, topic: str, table_path: str, once: bool = False, state_partitions: int = STATE_PARTITIONS
+) -> None:
     """Keep request counts and price levels per UTC hour and town."""
-    _track(monitoring.hourly_traffic(valid_requests(spark, topic)), table_path, once)
+    _track(monitoring.hourly_traffic(valid_requests(spark, topic)), table_path, once, state_partitions)
 
 
 def read_hourly_requests(spark: SparkSession, table_path: str) -> DataFrame:
     """The current figures of ``track_hourly_requests``."""
-    return _current(spark, table_path, ["hour_start", "town"])
+    return _current(spark, table_path, _HOUR_KEY, _HOUR_FIGURES)
 
 
 def track_prediction_error(
-    spark: SparkSession, topic: str, model_path: str, table_path: str, once: bool = False
+    spark: SparkSession,
+    topic: str,
+    model_path: str,
+    table_path: str,
+    once: bool = False,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> None:
     """Keep the saved forecaster's running error per town, over requests that report a positive price."""
     forecaster = Forecaster.load(spark, model_path)
-    _track(monitoring.error_by_town(forecaster.quote(valid_requests(spark, topic))), table_path, once)
+    errors = monitoring.error_by_town(forecaster.quote(valid_requests(spark, topic)))
+    _track(errors, table_path, once, state_partitions)
 
 
 def read_prediction_error(spark: SparkSession, table_path: str) -> DataFrame:
     """The current figures of ``track_prediction_error``."""
-    return _current(spark, table_path, ["town"])
+    return _current(spark, table_path, _TOWN_KEY, _TOWN_FIGURES)
 
 
-def _track(aggregate: DataFrame, table_path: str, once: bool) -> None:
+def _track(aggregate: DataFrame, table_path: str, once: bool, state_partitions: int) -> None:
     """Append the groups that each batch changes, with their new values.
 
     These are totals and not increments, so a batch that is written again after a stop changes nothing.
@@ -48,10 +65,11 @@ def _track(aggregate: DataFrame, table_path: str, once: bool) -> None:
         changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(table_path, mode="append")
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(append)
-    run_stream(writer, progress_path(table_path), once, report_skipped)
+    with shuffle_width(aggregate.sparkSession, state_partitions):
+        query = start_stream(writer, progress_path(table_path), once)
+    watch_stream(query, report_skipped)
 
 
-def _current(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
-    changes = spark.read.parquet(table_path)
-    values = F.struct(*(name for name in changes.columns if name not in (*keys, "batch_id")))
-    return changes.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("newest")).select(*keys, "newest.*")
+def _current(spark: SparkSession, table_path: str, key: Schema, figures: Schema) -> DataFrame:
+    changes = read_parquet(spark, table_path, {**key, **figures, "batch_id": "bigint"})
+    return changes.groupBy(*key).agg(*(F.max_by(name, "batch_id").alias(name) for name in figures))

@@ -30,7 +30,8 @@ class PredictionLog:
         """A writer that appends each row of a stream exactly once. An absent log is created with its header."""
         if not files.any_match(self.spark, self._earlier):
             files.write_text(self.spark, f"{self.path}/header.csv", ",".join(LOGGED_PREDICTION) + "\n")
-        return predictions.select(*LOGGED_PREDICTION).writeStream.format("csv").options(**CSV_DIALECT, path=self._appended)
+        writer = predictions.select(*LOGGED_PREDICTION).writeStream.format("csv")
+        return writer.options(**CSV_DIALECT, path=self._appended)
 
     def read(self) -> DataFrame:
         """All rows of the log."""

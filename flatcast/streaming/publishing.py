@@ -12,10 +12,10 @@ from flatcast.operators.features import with_features
 from flatcast.operators.panel import latest_months, monthly_panel
 from flatcast.operators.sales import latest_month
 from flatcast.plans.ingestion import read_features
-from flatcast.schemas import REGISTERED_SALE, TOWN_CODE
+from flatcast.schemas import REQUESTED_SALE, TOWN_CODE
 from flatcast.sources.tables import read_parquet
 from flatcast.sources.workspace import materialize
-from flatcast.streaming.running import read_parquet_stream, run_stream, state_on_disk
+from flatcast.streaming.running import progress_path, read_parquet_stream, run_stream
 from flatcast.streaming.topics import open_topic
 
 
@@ -41,20 +41,26 @@ def enrich_new_sales(
     new_sales_path: str,
     features_path: str,
     topic: str,
-    checkpoint_path: str,
+    state_path: str,
     model_path: str | None = None,
     once: bool = False,
 ) -> None:
     """Publish one request for each sale of a stream, dated by its registration, with lags and codes fixed at start.
 
-    A sale that is sent again gives no second request however late it comes, so the stream
-    remembers every ``row_id``. The message carries the id as an extra key.
+    A sale that is sent again gives no second request however late it comes. The published ids
+    are therefore kept in a table rather than in stream state, where a much repeated sale would
+    also swamp one task. The message carries its ``row_id`` as an extra key.
     """
     context = _town_context(read_features(spark, features_path), model_path)
-    sales = with_features(read_parquet_stream(spark, new_sales_path, REGISTERED_SALE)).join(context, "town")
-    dated = requests.as_requests(sales, utc_date("registered_at"), keep=["row_id"]).dropDuplicates(["row_id"])
-    with state_on_disk(spark):
-        run_stream(open_topic(spark, topic).publisher(requests.encode_requests(dated)), checkpoint_path, once)
+    destination = open_topic(spark, topic)
+
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        sales = with_features(batch).join(context, "town")
+        dated = requests.as_requests(sales, utc_date("registered_at"), keep=["row_id"])
+        destination.publish_unsent(requests.encode_requests(dated, keep=["row_id"]), f"{state_path}/sent")
+
+    arriving = read_parquet_stream(spark, new_sales_path, REQUESTED_SALE)
+    run_stream(arriving.writeStream.foreachBatch(publish), progress_path(state_path), once)
 
 
 def _town_context(features: DataFrame, model_path: str | None) -> DataFrame:

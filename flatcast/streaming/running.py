@@ -4,21 +4,22 @@ Every stream keeps its progress inside its own output folder, so the two are mov
 lost together, and a restart with the same arguments goes on where the last run stopped.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from flatcast.schemas import Schema, ddl
 from flatcast.sources import files
 
+OnBatch = Callable[[StreamingQueryProgress], None]
+
 # Seconds from the start of one micro-batch to the next, in a stream that keeps running.
 TRIGGER_SECONDS = 10
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_POLL_SECONDS = 0.05
 
 
 def read_parquet_stream(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -35,35 +36,35 @@ def progress_path(output_path: str) -> str:
     return f"{output_path}/_progress"
 
 
-def run_stream(
-    writer: DataStreamWriter,
-    checkpoint_path: str,
-    once: bool,
-    on_batch: Callable[[StreamingQueryProgress], None] | None = None,
-) -> None:
+def run_stream(writer: DataStreamWriter, checkpoint_path: str, once: bool, on_batch: OnBatch | None = None) -> None:
     """Run a stream until it is interrupted or, with ``once``, until it has taken in all that is there."""
+    watch_stream(start_stream(writer, checkpoint_path, once), on_batch)
+
+
+def start_stream(writer: DataStreamWriter, checkpoint_path: str, once: bool) -> StreamingQuery:
+    """Start a stream from its kept progress, if it has any."""
     trigger = {"availableNow": True} if once else {"processingTime": f"{TRIGGER_SECONDS} seconds"}
-    query = writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
+
+
+def watch_stream(query: StreamingQuery, on_batch: OnBatch | None = None) -> None:
+    """Wait for a stream to end, passing on the progress of each batch. An interrupt stops it, and a failure raises."""
     try:
         last_batch, has_ended = -1, False
         while not has_ended:
-            has_ended = query.awaitTermination(TRIGGER_SECONDS)
+            has_ended = _ends_within(query, TRIGGER_SECONDS)
             for progress in query.recentProgress if on_batch else ():
                 if progress.batchId > last_batch and progress.numInputRows:
                     on_batch(progress)
                     last_batch = progress.batchId
+        query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started here in RocksDB rather than on the heap, unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+def _ends_within(query: StreamingQuery, seconds: float) -> bool:
+    """Wait in Python, because an interrupt that arrives during a call into the JVM breaks the connection."""
+    deadline = time.monotonic() + seconds
+    while query.isActive and time.monotonic() < deadline:
+        time.sleep(_POLL_SECONDS)
+    return not query.isActive

@@ -8,10 +8,11 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from flatcast.operators.sales import unrecorded
 from flatcast.schemas import MESSAGE, ddl
-from flatcast.sources import files
+from flatcast.sources.tables import read_if_present
+from flatcast.sources.workspace import materialize
 from flatcast.streaming.running import read_parquet_stream
 
 # A Kafka message's id holds its offset in these low bits and its partition above them.
@@ -35,9 +36,14 @@ class KafkaTopic:
         """Send a batch of messages. Kafka takes each at least once: a retried task sends its messages again."""
         to_kafka_records(payloads).write.format("kafka").options(**self._connection(), topic=self.name).save()
 
-    def publisher(self, payloads: DataFrame) -> DataStreamWriter:
-        """A writer that sends a stream of messages, each at least once."""
-        return to_kafka_records(payloads).writeStream.format("kafka").options(**self._connection(), topic=self.name)
+    def publish_unsent(self, payloads: DataFrame, record_path: str) -> None:
+        """Send the messages whose ``row_id`` the table at ``record_path`` lacks, and then add them to it.
+
+        A stop between the two steps sends them again, which readers can tell by the id.
+        """
+        unsent = materialize(_unsent(payloads, record_path))
+        self.publish(unsent)
+        unsent.select("row_id").write.parquet(record_path, mode="append")
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers}
@@ -45,7 +51,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet files of messages, or one such file. It takes either batches or one stream."""
+    """A folder of Parquet files of messages, or one such file."""
 
     spark: SparkSession
     path: str
@@ -59,19 +65,12 @@ class FolderTopic:
         return _with_message_ids(self.spark.read.schema(ddl(MESSAGE)).parquet(self.path))
 
     def publish(self, payloads: DataFrame) -> None:
-        """Add a batch of messages."""
-        if self._is_fed_by_stream():
-            raise ValueError(f"{self.path} is fed by a stream, so its readers wouldn't see a batch.")
-        _stamped(payloads).write.parquet(self.path, mode="append")
-
-    def publisher(self, payloads: DataFrame) -> DataStreamWriter:
-        """A writer that adds a stream of messages, each exactly once."""
-        if not self._is_fed_by_stream() and files.any_match(self.spark, f"{self.path}/*.parquet"):
-            raise ValueError(f"{self.path} holds batches, which a stream's manifest would hide from its readers.")
-        return _stamped(payloads).writeStream.format("parquet").option("path", self.path)
+        """Add a batch of messages. Columns other than ``payload`` are stored with them but not passed to readers."""
+        payloads.withColumn("received_at", F.current_timestamp()).write.parquet(self.path, mode="append")
 
-    def _is_fed_by_stream(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+    def publish_unsent(self, payloads: DataFrame, _record_path: str) -> None:
+        """Add the messages whose ``row_id`` the folder lacks. It is its own record, so no stop can double one."""
+        self.publish(_unsent(payloads, self.path))
 
 
 def open_topic(spark: SparkSession, address: str) -> KafkaTopic | FolderTopic:
@@ -98,8 +97,8 @@ def to_kafka_records(payloads: DataFrame) -> DataFrame:
     return payloads.select(F.col("payload").cast("binary").alias("value"))
 
 
-def _stamped(payloads: DataFrame) -> DataFrame:
-    return payloads.select(F.current_timestamp().alias("received_at"), "payload")
+def _unsent(payloads: DataFrame, record_path: str) -> DataFrame:
+    return unrecorded(payloads, read_if_present(payloads.sparkSession, record_path, {"row_id": "bigint"}))
 
 
 def _with_message_ids(stored: DataFrame) -> DataFrame:

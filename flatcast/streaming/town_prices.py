@@ -11,12 +11,12 @@ from flatcast.operators.features import with_features
 from flatcast.operators.lookups import as_lookup
 from flatcast.operators.panel import lag_snapshot
 from flatcast.operators.requests import as_requests
-from flatcast.operators.sales import recorded_ids
+from flatcast.operators.sales import recorded_ids, unrecorded
 from flatcast.plans.panel_store import PanelStore
-from flatcast.schemas import KEYED_SALE, LAGS, REGISTERED_SALE, SENT_REQUEST
-from flatcast.sources.tables import read_parquet, write_parquet
+from flatcast.schemas import KEYED_SALE, LAGS, REQUESTED_SALE, SENT_REQUEST
+from flatcast.sources.tables import read_if_present, read_parquet, write_parquet
 from flatcast.sources.workspace import materialize
-from flatcast.streaming.running import progress_path, read_parquet_stream, run_stream, state_on_disk
+from flatcast.streaming.running import progress_path, read_parquet_stream, run_stream
 
 PRICE_SNAPSHOT = {"town": "string", "last_month": "date", **dict.fromkeys(LAGS, "double")}
 LIVE_SCORE = {
@@ -72,21 +72,20 @@ def score_with_live_lags(
         return f"{scores_path}/totals_{batch_id % 2}"
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        feed = materialize(batch)
-        known = recorded_ids(feed, history).withColumn("is_new", F.lit(False))
-        sales = materialize(feed.join(known, "row_id", "left").fillna({"is_new": True}))
         if batch_id == 0:
             opening = materialize(live_lags.recent_totals(history))
         else:
             opening = read_parquet(spark, totals_path(batch_id - 1), live_lags.MONTHLY_TOTAL)
+        scored = read_if_present(spark, f"{scores_path}/scores", {"row_id": "bigint", "batch_id": "bigint"})
+        unseen = unrecorded(batch, scored.where(F.col("batch_id") < batch_id))
+        known = recorded_ids(batch, history).withColumn("is_new", F.lit(False))
+        sales = materialize(unseen.join(known, "row_id", "left").fillna({"is_new": True}))
         lagged = with_features(live_lags.with_live_lags(sales, opening)).join(codes, "town", "left")
         write_parquet(_priced(lagged, forecaster), f"{scores_path}/scores/batch_id={batch_id}")
         write_parquet(live_lags.recent_totals(sales.where("is_new"), opening), totals_path(batch_id))
 
-    arriving = read_parquet_stream(spark, new_sales_path, REGISTERED_SALE).drop("block", "street_name")
-    with state_on_disk(spark):
-        writer = arriving.dropDuplicates(["row_id"]).writeStream.foreachBatch(score)
-        run_stream(writer, progress_path(scores_path), once)
+    arriving = read_parquet_stream(spark, new_sales_path, REQUESTED_SALE)
+    run_stream(arriving.writeStream.foreachBatch(score), progress_path(scores_path), once)
 
 
 def read_live_scores(spark: SparkSession, scores_path: str) -> DataFrame:

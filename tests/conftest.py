@@ -4,16 +4,17 @@ import os
 
 import pytest
 
-from flatcast.queries import setup
+from flatcast.queries import inputs
 from flatcast.session import local_session
+from flatcast.sources.tables import table_path
 from tests.odd_tables import write_odd_tables
+from tests.support import LARGE_TABLE_SETTINGS
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, memory="4g")
+    session = local_session(memory="4g")
     session.sparkContext.setLogLevel("ERROR")
-    session.conf.set("spark.sql.shuffle.partitions", "4")
     return session
 
 
@@ -31,18 +32,18 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def price_model_path(spark, sample_dir, tmp_path_factory):
-    return setup.saved_price_model(spark, sample_dir, str(tmp_path_factory.mktemp("price")))
+    return inputs.saved_price_model(spark, table_path(sample_dir, "resales"), str(tmp_path_factory.mktemp("price")))
 
 
 @pytest.fixture(scope="session")
 def forecaster_path(spark, sample_dir, tmp_path_factory):
-    return setup.saved_forecaster(spark, sample_dir, str(tmp_path_factory.mktemp("forecaster")))
+    return inputs.saved_forecaster(spark, table_path(sample_dir, "resales"), str(tmp_path_factory.mktemp("forecaster")))
 
 
 @pytest.fixture
 def shared_forecaster(monkeypatch, forecaster_path):
     """Let queries load the forecaster that the tests share instead of growing one again."""
-    monkeypatch.setattr(setup, "saved_forecaster", lambda *_: forecaster_path)
+    monkeypatch.setattr(inputs, "saved_forecaster", lambda *_: forecaster_path)
     return forecaster_path
 
 
@@ -66,13 +67,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Plan small tables as if they were large: many partitions and no broadcasts, in a time zone far from UTC."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "5",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.flatcast.broadcastLimitBytes": "-1",
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        }
-    )
+    configure(LARGE_TABLE_SETTINGS)

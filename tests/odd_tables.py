@@ -11,7 +11,7 @@ from flatcast import schemas
 from tests.support import arrow_table, instant, message, request, sale
 
 # The last two sort one way by code point and the other way in UTF-16.
-TOWNS = ["NORTH", "NORTH ", "north", "T10", "T2", "UPPER, EAST", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{HOUSE BUILDING}"]
+TOWNS = ["NORTH", "NORTH ", "north", "T10", "T2", "UPPER, EAST", "\N{FULLWIDTH TILDE}", "\N{HOUSE BUILDING}"]
 STOREYS = ["10 TO 12", "01 TO 04", "05 TO 00", "07", "GROUND", None, "12-10", "03 TO 99999999999", "99999999999 TO 03"]
 AREAS = [69.9, 70.0, 99.9, 100.0, 45.0, 130.5, 0.0, -1.0, -0.5, None]
 LEASE_YEARS = [1990, 1975, 2010, 1900, 2031, -(2**31), None]
@@ -130,7 +130,7 @@ def _deliveries(draw):
     issues = [
         (1, "2024-08-03", columns, columns),
         (2, "2024-08-03", [f" {name.replace('_', ' ').title()} " for name in reversed(columns)], columns[::-1]),
-        (3, "2024-07-03", ["note, free", *columns[:3], "RESALE_PRICE", "town"], ["block", *columns[:3], "resale_price"]),
+        (3, "2024-07-03", ["a, note", *columns[:3], "RESALE_PRICE", "town"], ["block", *columns[:3], "resale_price"]),
     ]
     files = [(file_id, f"issue_{file_id}.csv", instant(at), _csv_line(header)) for file_id, at, header, _ in issues]
     files.append((4, "empty.csv", instant("2024-09-03"), _csv_line(columns)))

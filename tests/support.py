@@ -4,6 +4,8 @@ import datetime
 import json
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from flatcast import schemas
+from flatcast.queries.catalog import named_queries
+
+# Plan small tables as if they were large: many partitions and no broadcasts, in a time zone far from UTC.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.flatcast.broadcastLimitBytes": "-1",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -101,6 +113,23 @@ def forget_last_commit(output_path):
     newest.with_name(f".{newest.name}.crc").unlink(missing_ok=True)
 
 
+@contextmanager
+def running_queries(spark, folder, names, settings=None):
+    """Run named queries a few at a time, each in a session of its own, and give their future Arrow tables by name."""
+
+    def run(name):
+        session = spark.newSession()
+        for key, value in (settings or {}).items():
+            session.conf.set(key, value)
+        return named_queries()[name](session, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(folder, statement):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -24,7 +24,8 @@ def test_options_take_the_types_and_defaults_of_the_job():
     line = "run-extracts-to-scenario-prices --extract-paths a b --project-path p --start 2025-05-01 --depth 3 --resume"
     options = vars(cli.build_parser().parse_args(line.split()))
     assert options.pop("job").__name__ == "run_extracts_to_scenario_prices"
-    assert options == dict(extract_paths=["a", "b"], project_path="p", start=day("2025-05"), trees=100, depth=3, resume=True)
+    given = {"extract_paths": ["a", "b"], "project_path": "p", "start": day("2025-05"), "depth": 3, "resume": True}
+    assert options == given | {"trees": 100}
 
 
 def test_a_job_runs_from_its_options(spark, run, tmp_path):

@@ -42,4 +42,5 @@ def test_too_many_rows_for_one_file_become_ordered_parts(spark, tmp_path, monkey
     exports.write_csv(exports.as_one_file(spark.range(50).repartition(3), ["id"]), str(tmp_path))
     parts = part_files(tmp_path)
     assert len(parts) > 1
-    assert [int(row["id"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())] == list(range(50))
+    written = [int(row["id"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    assert written == list(range(50))

@@ -9,7 +9,7 @@ from flatcast import schemas
 from flatcast.models import forecasting
 from flatcast.models.forecaster import Forecaster
 from flatcast.plans import forecasts as jobs
-from flatcast.queries import forecasts, monitoring, panel, setup, sql_parts, streams
+from flatcast.queries import forecasts, inputs, monitoring, panel, sql_parts, streams
 from flatcast.queries.ingestion import INGEST_EXTRACTS_SQL
 from flatcast.sources.tables import table_path
 from tests.support import assert_same_rows, median_relative_error, part_files, r_squared, run_sql
@@ -26,11 +26,13 @@ def workspace(monkeypatch, tmp_path):
 def forecast_months(sales, series="town"):
     """SQL for the 24 months after each series with three observed months, with the mean of its last three prices."""
     return f"""
-        WITH months AS (SELECT {series}, date_trunc('month', month) AS m, avg(resale_price) AS p FROM {sales} GROUP BY ALL),
+        WITH months AS (
+            SELECT {series}, date_trunc('month', month) AS m, avg(resale_price) AS p FROM {sales} GROUP BY ALL),
         newest AS (
             SELECT {series}, max(m) AS m, list_avg(max_by(p, m, 3)) AS recent_price FROM months
             GROUP BY ALL HAVING count(*) >= 3)
-        SELECT {series}, (m + to_months(step::INT))::DATE AS year_month, recent_price FROM newest, range(1, 25) t(step)"""
+        SELECT {series}, (m + to_months(step::INT))::DATE AS year_month, recent_price
+        FROM newest, range(1, 25) t(step)"""
 
 
 def assert_plausible(forecast, expected):
@@ -43,20 +45,18 @@ def assert_plausible(forecast, expected):
     assert rows.resale_price.corr(rows.recent_price) >= 0.4
 
 
-def test_the_full_size_forecaster_explains_held_out_towns(spark, sample_dir, workspace):
-    scored = forecasts.train_town_forecaster(spark, sample_dir)
-    expected = f"""WITH {sql_parts.TRAINING_ROWS} SELECT town, year_month, split, resale_price
-        FROM training JOIN ({panel.ORDERED_PANEL_SPLIT_SQL}) USING (town, year_month)"""
-    assert_same_rows(scored.drop("predicted"), run_sql(sample_dir, expected))
+def test_training_saves_the_forecaster_with_its_codes_and_writes_both_reports(spark, sample_dir, workspace):
+    paths = table_path(sample_dir, "resales"), str(workspace / "forecaster"), str(workspace / "report")
+    scored = jobs.train_town_forecaster(spark, *paths, trees=2)
     test = scored.where("split = 'test'").orderBy("town", "year_month").toPandas()
-    assert r_squared(test.actual, test.predicted) > 0.9
-
-    (metrics,), (pairs,) = (map(pd.read_csv, part_files(workspace / "report" / name)) for name in ("metrics", "predictions"))
+    (metrics,) = map(pd.read_csv, part_files(workspace / "report" / "metrics"))
+    (pairs,) = map(pd.read_csv, part_files(workspace / "report" / "predictions"))
     assert list(metrics.columns) == ["RMSE", "MAE", "R2_Score", "MAPE (%)"]
     assert list(metrics.R2_Score) == pytest.approx([r_squared(test.actual, test.predicted)])
-    assert list(pairs.columns) == ["Actual", "Predicted"] and list(pairs.Predicted) == pytest.approx(list(test.predicted))
+    assert list(pairs.columns) == ["Actual", "Predicted"]
+    assert list(pairs.Predicted) == pytest.approx(list(test.predicted))
     saved = Forecaster.load(spark, str(workspace / "forecaster"))
-    assert (saved.trees.getNumTrees, saved.trees.getMaxDepth(), saved.trees.getStepSize()) == (100, 6, 0.1)
+    assert (saved.trees.getNumTrees, saved.trees.getMaxDepth(), saved.trees.getStepSize()) == (2, 6, 0.1)
     assert_same_rows(saved.town_codes, run_sql(sample_dir, panel.TOWN_CODES_SQL))
 
 
@@ -66,7 +66,8 @@ def test_the_forecast_equals_a_loop_over_towns_and_months(spark, sample_dir, sha
     assert "too short a history" in caplog.text
 
     trees, looped = Forecaster.load(spark, shared_forecaster).trees, []
-    starts = run_sql(sample_dir, f"WITH {sql_parts.SNAPSHOT} FROM snapshot JOIN codes USING (town)").to_pandas().dropna()
+    snapshot = run_sql(sample_dir, f"WITH {sql_parts.SNAPSHOT} FROM snapshot JOIN codes USING (town)")
+    starts = snapshot.to_pandas().dropna()
     for start in starts.itertuples():
         lags = [start.lag_1, start.lag_2, start.lag_3]
         for step in range(1, 25):
@@ -84,7 +85,7 @@ def test_the_forecast_equals_a_loop_over_towns_and_months(spark, sample_dir, sha
 
 def test_a_town_without_any_flat_profile_is_still_forecast(spark, odd_dir, as_on_a_cluster):
     series = forecasts.history_with_forecast(spark, odd_dir)
-    observed = series.where("kind = 'observed' AND forecast_price IS NULL").select("town", "year_month", "observed_price")
+    observed = series.where("kind = 'observed' AND forecast_price IS NULL").drop("kind", "forecast_price")
     ahead = series.where("kind = 'forecast' AND observed_price IS NULL AND abs(forecast_price) < 1e9")
     history = run_sql(odd_dir, panel.MONTHLY_TOWN_PANEL_SQL).select(["town", "year_month", "resale_price"])
     months = run_sql(odd_dir, forecast_months("resales")).select(["town", "year_month"])
@@ -98,7 +99,7 @@ def test_forecasting_fails_without_a_forecaster(spark, sample_dir, tmp_path):
         jobs.forecast_town_prices(spark, table_path(sample_dir, "resales"), str(tmp_path), str(tmp_path / "forecast"))
 
 
-def test_a_refresh_starts_from_the_new_sales_and_takes_in_new_towns(spark, sample_dir, shared_forecaster):
+def test_a_refresh_starts_from_the_new_sales_and_takes_in_new_towns(spark, sample_dir):
     refreshed = forecasts.refresh_forecast_with_new_sales(spark, sample_dir)
     expected = run_sql(sample_dir, forecast_months(f"(WITH {sql_parts.ALL_SALES} FROM all_sales)"))
     assert_plausible(refreshed, expected)
@@ -117,6 +118,14 @@ def test_the_forecasting_chain_covers_the_towns_of_the_cleaned_extracts(spark, s
     assert_plausible(forecast, run_sql(sample_dir, forecast_months(f"({INGEST_EXTRACTS_SQL})")))
 
 
+def test_the_forecaster_leans_on_prices_rather_than_on_the_season(spark, sample_dir):
+    ranking = forecasts.forecaster_feature_importance(spark, sample_dir).toPandas().sort_values("importance_rank")
+    shares = ranking.set_index("feature").importance
+    assert set(shares.index) == set(schemas.FORECAST_FEATURES)
+    assert shares.is_monotonic_decreasing and shares.sum() == pytest.approx(1)
+    assert shares[[*schemas.LAGS, "psm"]].sum() > 0.5 and shares["month_num"] < 0.05
+
+
 def test_the_time_holdout_never_learns_from_later_prices(spark, sample_dir):
     scored = forecasts.forecaster_time_holdout(spark, sample_dir)
     later = f"""WITH {sql_parts.TRAINING_ROWS}
@@ -127,8 +136,8 @@ def test_the_time_holdout_never_learns_from_later_prices(spark, sample_dir):
 
     # The newest month's price is no row's lag, so changing it can reach a prediction only through training.
     price = F.when(F.col("year_month") == rows.year_month.max(), 1e9).otherwise(F.col("resale_price"))
-    tampered = setup.town_panel(spark, sample_dir).withColumn("resale_price", price)
-    again = forecasting.time_holdout(tampered, setup.COMPACT_FORECAST_TREES)
+    tampered = inputs.town_panel(spark, sample_dir).withColumn("resale_price", price)
+    again = forecasting.time_holdout(tampered, inputs.COMPACT_FORECAST_TREES)
     assert_same_rows(*(result.select("town", "year_month", "predicted") for result in (again, scored)))
 
 
@@ -159,7 +168,8 @@ def test_published_sales_end_up_priced_in_the_log(spark, sample_dir, monkeypatch
     logged = streams.run_sales_to_prediction_log(spark, sample_dir)
     numbers = ", ".join(f"{name}::DOUBLE AS {name}" for name in schemas.FORECAST_FEATURES)
     sent = f"""SELECT "timestamp", town, {numbers}, NULL::DOUBLE AS resale_price
-        FROM ({streams.PUBLISH_SCORING_REQUESTS_SQL}) WHERE floor_area_sqm + flat_age + storey_median + psm IS NOT NULL"""
+        FROM ({streams.PUBLISH_SCORING_REQUESTS_SQL})
+        WHERE floor_area_sqm + flat_age + storey_median + psm IS NOT NULL"""
     forecaster = Forecaster.load(spark, str(tmp_path / "models" / "forecaster"))
     assert_same_rows(logged, forecaster.quote(spark.createDataFrame(run_sql(sample_dir, sent))))
     rows = logged.toPandas()

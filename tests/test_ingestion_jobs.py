@@ -8,12 +8,15 @@ import pytest
 
 from flatcast import schemas
 from flatcast.plans import ingestion
+from flatcast.sources.extracts import read_extract
 from flatcast.sources.tables import read_parquet
 from tests.support import add_part, assert_same_rows, day, instant, part_files, sale
 
 
 def test_extracts_are_aligned_by_their_own_headers(spark, tmp_path):
-    (tmp_path / "old.csv").write_text('month,town,flat_type,resale_price\n2001-05,"UPPER,\nEAST",3 ROOM,1e5\n2001-13,A,B,1\n')
+    (tmp_path / "old.csv").write_text(
+        'month,town,flat_type,resale_price\n2001-05,"UPPER,\nEAST",3 ROOM,1e5\n2001-13,A,B,1\n'
+    )
     (tmp_path / "new.csv").write_bytes(
         "\N{BYTE ORDER MARK} Resale Price ,Remaining Lease,TOWN,Flat Type,Month,Block,town\r\n"
         "5,70 years,NORTH,4 ROOM,2020-01,0012,IGNORED\r\n".encode()
@@ -29,6 +32,16 @@ def test_extracts_are_aligned_by_their_own_headers(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_files_of_one_extract_must_share_their_header(spark, tmp_path, multiline):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\N{BYTE ORDER MARK}Month, Town ,Clerk `Note`.1\n2020-01,NORTH,x\n")
+    assert_same_rows(read_extract(spark, str(tmp_path), multiline).select("town"), [("NORTH",)] * 2)
+    (tmp_path / "c.csv").write_text(" Town ,Month,Clerk `Note`.1\nNORTH,2020-01,x\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_extract(spark, str(tmp_path), multiline).collect()
+
+
 def test_both_copies_are_in_month_order_and_a_hot_month_spans_files(spark, tmp_path, as_on_a_cluster):
     months = [f"{2020 - place % 20}-01" for place in range(100)] + ["2010-06"] * 200
     (tmp_path / "raw.csv").write_text("month,town,flat_type,resale_price\n" + "".join(f"{m},A,B,1\n" for m in months))

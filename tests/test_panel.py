@@ -13,7 +13,7 @@ from flatcast.plans.panel_store import PanelStore
 from flatcast.sources.tables import read_parquet
 from tests.support import add_part, assert_same_rows, day, frame, part_files, sale
 
-GAPPED = [sale(1, "2024-01", "A", 1), sale(2, "2024-02", "A", 2), sale(3, "2024-05", "A", 3), sale(4, "2024-06", "A", 4)]
+GAPPED = [sale(place, f"2024-{month:02}", "A", place) for place, month in enumerate([1, 2, 5, 6], 1)]
 
 
 def panel_of(spark, sales):
@@ -33,7 +33,7 @@ def test_lags_skip_calendar_gaps(spark):
 
 
 def test_the_ordered_split_holds_out_the_last_town(spark):
-    months = frame(spark, [(town, day(m)) for town in "EDCBA" for m in ("2024-01", "2024-02")], {"town": "string", "year_month": "date"})
+    months = panel_of(spark, [sale(month=month, town=town) for town in "EDCBA" for month in ("2024-01", "2024-02")])
     assert_same_rows(splits.side(splits.ordered_split(months), "test").select("town", "row_no"), [("E", 9), ("E", 10)])
 
 
@@ -82,7 +82,8 @@ def test_the_stored_panel_counts_each_sale_once_across_batches_and_stops(spark,
 
 def test_extending_the_dictionary_shifts_no_code(spark, tmp_path):
     codes = str(tmp_path / "codes")
-    panel_store.store_town_codes(spark, add_part(tmp_path / "old", [sale(town=town) for town in ("T2", "a", "T10")]), codes)
+    history = add_part(tmp_path / "old", [sale(town=town) for town in ("T2", "a", "T10")])
+    panel_store.store_town_codes(spark, history, codes)
     feed = add_part(tmp_path / "new", [sale(town=town) for town in ("Z", "A", "T2", "A")])
     assert panel_store.extend_town_codes(spark, feed, codes).count() == 2
     assert panel_store.extend_town_codes(spark, feed, codes).count() == 0

@@ -31,7 +31,7 @@ def test_a_day_must_be_written_in_full(spark):
 
 def test_numbers_are_finite_ascii_decimals(spark):
     good = {"450000": 450000.0, " +4.5e+05 ": 450000.0, "-1": -1.0, ".5": 0.5, "5.": 5.0, "1e-999": 0.0}
-    bad = ["1,000", "5d", "5f", "inf", "Infinity", "nan", "1e999", "0x10", ".", "e5", "1 0", "\t1", "\N{FULLWIDTH DIGIT ONE}"]
+    bad = ["1,000", "5d", "5f", "inf", "Infinity", "nan", "1e999", "0x10", ".", "e5", "1 0", "\t1", "１"]
     assert_parses(spark, parsing.parse_number, good | dict.fromkeys(bad))
 
 
@@ -51,7 +51,8 @@ def fields(line):
 
 def test_records_split_back_into_the_fields_they_were_written_from(spark):
     draw = random.Random(1)
-    records = [["".join(draw.choices('a ,"\\#é', k=draw.randrange(5))) for _ in range(draw.randint(2, 6))] for _ in range(500)]
+    texts = ["".join(draw.choices('a ,"\\#é', k=draw.randrange(5))) for _ in range(2000)]
+    records = [draw.choices(texts, k=draw.randint(2, 6)) for _ in range(500)]
     records.append(['long "note", ' * 5000, "end"])
     lines = []
     for record in records:

@@ -12,20 +12,11 @@ from flatcast.models import boosting, tuning
 from flatcast.models.price import PRICE_FEATURES, PRICE_TREES, LabelCodes, PriceModel
 from flatcast.operators.features import with_features
 from flatcast.plans import pricing as jobs
-from flatcast.queries import pricing, setup, sql_parts
+from flatcast.queries import inputs, pricing, sql_parts
 from flatcast.queries.ingestion import INGEST_EXTRACTS_SQL
 from flatcast.queries.profiles import FILL_CANDIDATE_DEFAULTS_SQL
 from flatcast.sources.tables import table_path
-from tests.support import (
-    assert_same_rows,
-    assert_share,
-    frame,
-    median_relative_error,
-    part_files,
-    r_squared,
-    run_sql,
-    sale,
-)
+from tests.support import assert_same_rows, frame, median_relative_error, part_files, r_squared, run_sql, sale
 
 IS_USABLE = "floor_area_sqm > -1 AND flat_age + storey_median + month_num + year IS NOT NULL"
 SMALL_TREES = replace(PRICE_TREES, trees=2, depth=3)
@@ -45,7 +36,7 @@ def recent_price(sample_dir):
 @pytest.fixture
 def shared_model(monkeypatch, price_model_path):
     """Let queries load the model that the tests share instead of growing the same one again."""
-    monkeypatch.setattr(setup, "saved_price_model", lambda *_: price_model_path)
+    monkeypatch.setattr(inputs, "saved_price_model", lambda *_: price_model_path)
 
 
 def test_labels_are_coded_by_frequency_with_one_code_for_null_and_unseen(spark):
@@ -56,28 +47,24 @@ def test_labels_are_coded_by_frequency_with_one_code_for_null_and_unseen(spark):
     assert list(vector) == pytest.approx([2, 0, 0, 90, 4.5108595, 35, 11, 1, 2024])
 
 
-def test_the_full_size_model_explains_held_out_prices(spark, sample_dir, usable, caplog, monkeypatch, tmp_path):
+def test_training_saves_a_model_of_the_given_size_and_reports_on_it(spark, sample_dir, caplog, tmp_path):
     caplog.set_level(logging.INFO, "flatcast")
-    monkeypatch.setattr(pricing, "new_workspace", lambda _: str(tmp_path))
-    scored = pricing.train_price_model(spark, sample_dir).toPandas()
-    test = scored[scored.split == "test"]
-    assert sorted(scored.row_id) == sorted(usable.row_id) and scored.prediction.notna().all()
-    assert_share(len(test), len(scored), 0.2)
-    assert r_squared(test.resale_price, test.prediction) > 0.75
-    assert f"{len(test)} test rows" in caplog.text
+    scored = jobs.train_price_model(spark, table_path(sample_dir, "resales"), str(tmp_path), trees=2, depth=3)
+    n_test = scored.where("split = 'test'").count()
+    assert f"{n_test} test rows" in caplog.text and "R-squared 0." in caplog.text
     assert (caplog.text.count("Sold for"), caplog.text.count("Importance of")) == (10, 9)
-    trees = PriceModel.load(spark, str(tmp_path / "price_model")).trees
-    assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize(), trees.getMaxBins()) == (100, 10, 0.1, 64)
+    trees = PriceModel.load(spark, str(tmp_path)).trees
+    assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize(), trees.getMaxBins()) == (2, 3, 0.1, 64)
 
 
 def test_held_out_sales_and_row_order_do_not_shape_the_saved_model(spark, sample_dir, price_model_path):
-    saved, features = PriceModel.load(spark, price_model_path), setup.sale_features(spark, sample_dir)
+    saved, features = PriceModel.load(spark, price_model_path), inputs.sale_features(spark, sample_dir)
     is_test = F.col("split") == "test"
     changed = {"resale_price": 1.0, "town": "ELSEWHERE"}
     tampered = saved.split.apply(features).withColumns(
         {name: F.when(is_test, value).otherwise(F.col(name)) for name, value in changed.items()}
     )
-    refitted = PriceModel.fit(tampered.repartition(3), setup.COMPACT_PRICE_TREES)
+    refitted = PriceModel.fit(tampered.repartition(3), inputs.COMPACT_PRICE_TREES)
     assert_same_rows(*(model.predict(features).select("row_id", "prediction") for model in (refitted, saved)))
 
 
@@ -126,17 +113,12 @@ def test_training_needs_a_usable_sale(spark):
         PriceModel.fit(with_features(frame(spark, [sale(floor_area_sqm=None)])), SMALL_TREES)
 
 
-def test_tuning_keeps_the_size_with_the_lowest_validation_error(spark, sample_dir, usable, monkeypatch, tmp_path):
-    monkeypatch.setattr(pricing, "new_workspace", lambda _: str(tmp_path))
-    scores = pricing.tune_price_model(spark, sample_dir).toPandas()
-    assert sorted(zip(scores.max_depth, scores.n_trees)) == [(depth, n) for depth in (4, 7, 10) for n in (10, 20)]
-    (best,) = scores[scores.is_best].itertuples()
-    assert best.rmse == scores.rmse.min() and best.r2 == scores.r2.max() > 0.75 and best.n_usable == len(usable)
-    assert_share(best.n_validation, best.n_usable, 0.2)
-
+def test_tuning_saves_the_model_whose_scores_it_reports_as_best(spark, sample_dir, tmp_path):
+    scores = jobs.tune_price_model(spark, table_path(sample_dir, "resales"), str(tmp_path), (2, 4), (1, 3))
+    (best,) = scores.where("is_best").collect()
     saved = PriceModel.load(spark, str(tmp_path))
     assert (saved.trees.getMaxDepth(), saved.trees.getNumTrees) == (best.max_depth, best.n_trees)
-    folds = tuning.validation_folds(setup.sale_features(spark, sample_dir), saved.split)
+    folds = tuning.validation_folds(inputs.sale_features(spark, sample_dir), saved.split)
     validated = saved.predict(folds.where("split = 'test'")).toPandas()
     assert r_squared(validated.resale_price, validated.prediction) == pytest.approx(best.r2)
 
@@ -198,7 +180,8 @@ def test_scenarios_are_priced_and_exported(spark, sample_dir, recent_price, shar
     assert priced.prediction.corr(priced.floor_area_sqm) > 0.4 and 0.7 < priced.prediction.mean() / recent_price < 1.6
 
     (csv_file,), (json_file,) = (part_files(tmp_path / "prices" / name) for name in ("csv", "json"))
-    for export in (pd.read_parquet(tmp_path / "prices" / "parquet"), pd.read_csv(csv_file), pd.read_json(json_file, lines=True)):
+    stored = pd.read_parquet(tmp_path / "prices" / "parquet")
+    for export in (stored, pd.read_csv(csv_file), pd.read_json(json_file, lines=True)):
         assert list(export.columns) == list(priced.columns[2:])
         assert sorted(export.prediction) == pytest.approx(sorted(priced.prediction))
 

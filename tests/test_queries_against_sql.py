@@ -5,29 +5,39 @@ import inspect
 import pytest
 
 from flatcast.queries.catalog import named_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import LARGE_TABLE_SETTINGS, assert_same_rows, run_sql, running_queries
 
-STATED = [
-    pytest.param(query, statement, id=name)
+STATEMENTS = {
+    name: statement
     for name, query in named_queries().items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 
 
-def assert_agree(spark, folder, query, statement):
-    actual, expected = query(spark, folder).toArrow(), run_sql(folder, statement)
+@pytest.fixture(scope="module")
+def sample_results(spark, sample_dir):
+    with running_queries(spark, sample_dir, STATEMENTS) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_dir):
+    with running_queries(spark, odd_dir, STATEMENTS, LARGE_TABLE_SETTINGS) as results:
+        yield results
+
+
+def assert_agree(actual, expected):
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert actual.num_rows > 0
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_on_the_sample_tables(spark, sample_dir, query, statement):
-    assert_agree(spark, sample_dir, query, statement)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_the_sample_tables(sample_results, sample_dir, name):
+    assert_agree(sample_results[name].result(), run_sql(sample_dir, STATEMENTS[name]))
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_on_odd_rows_planned_as_large_tables(spark, odd_dir, query, statement):
-    assert_agree(spark, odd_dir, query, statement)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_rows_planned_as_large_tables(odd_results, odd_dir, name):
+    assert_agree(odd_results[name].result(), run_sql(odd_dir, STATEMENTS[name]))

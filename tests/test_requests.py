@@ -34,7 +34,8 @@ def assert_decoded_like_python(spark, payloads):
     checked = requests.check_messages(messages).collect()
     assert len(checked) == len(payloads)
     for row in checked:
-        assert (row.reason or {name: row[name] for name in schemas.REQUEST}) == decoded_by_python(row.payload), row.payload
+        decoded = row.reason or {name: row[name] for name in schemas.REQUEST}
+        assert decoded == decoded_by_python(row.payload), row.payload
 
 
 def with_member(member):
@@ -52,7 +53,8 @@ def test_a_repeated_key_counts_last_with_any_kind_of_value(spark):
     words = ["NaN", "Infinity", "-Infinity", "+Infinity", "+INF", "-INF", "nan", "true", "null", "None"]
     texts = ['"5"', '"NaN"', '""', '"+INF"', '"\\u00e9\\n\\"INF"', '"\\q"', '"a\nb"', "'a'", "[1]", '{"town": "a"}']
     keys = ["town", "psm", "resale_price", "Town", "extra", "\\u0070sm"]
-    assert_decoded_like_python(spark, [with_member(f'"{key}": {text}') for key in keys for text in numbers + words + texts])
+    values = numbers + words + texts
+    assert_decoded_like_python(spark, [with_member(f'"{key}": {value}') for key in keys for value in values])
 
 
 def test_randomly_damaged_payloads(spark):

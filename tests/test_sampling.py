@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, assert_share, day, frame, run_sql, s
 
 # One town has most sales, one has no ages, one flat type has no areas, and a model is null.
 HISTORY = [
-    *(sale(row_id, town="BUSY", flat_type="BIG", floor_area_sqm=120.0, storey_range="01 TO 04") for row_id in range(14)),
+    *(sale(row_id, town="BUSY", flat_type="BIG", floor_area_sqm=120.0, storey_range="01-04") for row_id in range(14)),
     *(sale(row_id, town="OLD", flat_type="TINY", floor_area_sqm=10.0, lease_commence_date=1900) for row_id in (20, 21)),
     *(
         sale(row_id, town="BLANK", flat_type="UNKNOWN", flat_model=None, floor_area_sqm=None, lease_commence_date=None)
@@ -104,7 +104,8 @@ def test_a_fifth_of_every_town_is_held_out_whatever_the_layout(spark, sample_dir
     sales = split.toPandas()
     for group in [sales, *(town for _, town in sales.groupby("town") if len(town) >= 100)]:
         assert_share((group.split == "test").sum(), len(group), 0.2)
-    assert_same_rows(RandomSplit().apply(split.drop("split").repartition(7).sortWithinPartitions(F.desc("town"))), split)
+    reordered = split.drop("split").repartition(7).sortWithinPartitions(F.desc("town"))
+    assert_same_rows(RandomSplit().apply(reordered), split)
 
 
 def test_equal_sales_split_independently_only_if_they_have_ids(spark):

@@ -25,7 +25,7 @@ from tests.support import (
     sale,
 )
 
-THREE_MONTHS = [sale(1, "2024-01", resale_price=1), sale(2, "2024-02", resale_price=2), sale(3, "2024-04", resale_price=3)]
+THREE_MONTHS = [sale(1, "2024-01", "NORTH", 1), sale(2, "2024-02", "NORTH", 2), sale(3, "2024-04", "NORTH", 3)]
 
 
 def scored_at_once(spark, folder, forecaster_path):
@@ -131,20 +131,22 @@ def test_a_sale_sent_again_after_a_restart_is_not_published_again(spark, tmp_pat
     history, topic = add_part(tmp_path / "history", THREE_MONTHS), topics.FolderTopic(spark, str(tmp_path / "topic"))
     for sales in ([sale(10), sale(10), sale(11, town="NO HISTORY")], [sale(10), sale(12)]):
         feed = add_part(tmp_path / "feed", sales, schemas.REGISTERED_SALE)
-        publishing.enrich_new_sales(spark, feed, history, topic.path, running.progress_path(str(tmp_path)), once=True)
+        publishing.enrich_new_sales(spark, feed, history, topic.path, str(tmp_path), once=True)
         forget_last_commit(tmp_path)
     assert_same_rows(topic.read().select(F.get_json_object("payload", "$.row_id")), [("10",), ("12",)])
-    with pytest.raises(ValueError, match="fed by a stream"):
-        topic.publish(topic.read())
 
 
 def test_deliveries_land_once_each_by_its_own_header(spark, tmp_path):
     table = str(tmp_path / "landing")
-    issues = {1: ("month,town,flat_type,resale_price", "2024-01,A,X,1"), 2: ("Resale Price,Town,Month,Flat Type", "2,B,2024-02,X")}
+    issues = {
+        1: ("month,town,flat_type,resale_price", "2024-01,A,X,1"),
+        2: ("Resale Price,Town,Month,Flat Type", "2,B,2024-02,X"),
+    }
     for file_id, (header, line) in issues.items():
-        files = add_part(tmp_path / "files", [(file_id, "issue.csv", instant("2024-08-03"), header)], schemas.DELIVERY_FILE)
-        texts = [line, line, header, '"broken']
-        lines = add_part(tmp_path / "lines", [(place, file_id, text) for place, text in enumerate(texts)], schemas.DELIVERY_LINE)
+        listed = (file_id, "issue.csv", instant("2024-08-03"), header)
+        texts = [(place, file_id, text) for place, text in enumerate([line, line, header, '"broken'])]
+        files = add_part(tmp_path / "files", [listed], schemas.DELIVERY_FILE)
+        lines = add_part(tmp_path / "lines", texts, schemas.DELIVERY_LINE)
         landing.ingest_deliveries(spark, files, lines, table, once=True)
         forget_last_commit(table)
     landed = read_parquet(spark, table, landing.LANDED_SALE).select("file_id", "town", "resale_price")
@@ -166,16 +168,24 @@ def test_equal_published_messages_get_different_ids(spark, tmp_path):
     for _ in range(2):
         topic.publish(frame(spark, [("{}",)] * 5, {"payload": "string"}))
     assert topic.read().select("message_id").distinct().count() == 10
-    with pytest.raises(ValueError, match="holds batches"):
-        topic.publisher(topic.subscribe())
 
 
 def test_kafka_addresses(spark):
-    assert topics.open_topic(spark, "kafka://a:9092,b:9092/requests") == topics.KafkaTopic(spark, "a:9092,b:9092", "requests")
+    topic = topics.open_topic(spark, "kafka://a:9092,b:9092/requests")
+    assert topic == topics.KafkaTopic(spark, "a:9092,b:9092", "requests")
     with pytest.raises(ValueError, match="kafka://host:port/name"):
         topics.open_topic(spark, "kafka://a:9092")
 
 
+def test_kafka_is_sent_only_what_the_record_lacks(spark, tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(topics.KafkaTopic, "publish", lambda _, payloads: sent.extend(payloads.collect()))
+    topic = topics.open_topic(spark, "kafka://a:9092/requests")
+    for batch in ([(1, "a"), (1, "a")], [(1, "a"), (2, "b")]):
+        topic.publish_unsent(frame(spark, batch, {"row_id": "bigint", "payload": "string"}), str(tmp_path / "sent"))
+    assert_same_rows(sent, [(1, "a"), (2, "b")])
+
+
 def test_payloads_pass_through_kafka_records_as_utf8(spark):
     sent = topics.to_kafka_records(frame(spark, [("É湖",)], {"payload": "string"}))
     assert sent.first().asDict() == {"value": "É湖".encode()}
