@@ -33,6 +33,7 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     ingestion.quarantine_extract_rows,
     ingestion.build_feature_table,
     ingestion.merge_new_sales,
+    ingestion.register_deliveries,
     ingestion.store_sales_by_month,
     ingestion.replace_reissued_months,
     ingestion.export_table,

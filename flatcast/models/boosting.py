@@ -83,8 +83,9 @@ class TrainingSet:
 
 
 def feature_vector(features: Sequence[Column | str]) -> Column:
-    """The features as one dense vector, in the given order."""
-    return array_to_vector(F.array(*features).cast("array<double>")).alias(VECTOR)
+    """The features as one dense vector, in the given order. A vector can't hold a null, so that becomes NaN."""
+    unknown = F.lit(math.nan)
+    return array_to_vector(F.array(*(F.coalesce(feature, unknown) for feature in features))).alias(VECTOR)
 
 
 def importances(trees: GBTRegressionModel, features: Sequence[str]) -> list[tuple[str, float]]:

@@ -1,24 +1,14 @@
 """The feature table: cleaned sales with the columns that all modelling reads."""
 
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatcast.functions import flats
 
-FEATURE_COLUMNS = (
-    "year",
-    "month_num",
-    "flat_age",
-    "storey_low",
-    "storey_high",
-    "storey_median",
-    "area_category",
-    "price_per_sqm",
-)
-
 _SCALAR_TYPES = (T.NumericType, T.StringType, T.BinaryType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -29,13 +19,16 @@ def normalize_types(table: DataFrame) -> DataFrame:
 
 def with_features(sales: DataFrame, age_year: int = flats.AGE_YEAR) -> DataFrame:
     """Add calendar, age, storey, size and unit-price features to every sale."""
-    direct, derived = _feature_columns(age_year)
+    direct, derived = _feature_columns(sales.sparkSession.sparkContext, age_year)
     return sales.withColumns(direct).withColumns(derived)
 
 
-@cache
-def _feature_columns(age_year: int) -> tuple[dict[str, Column], dict[str, Column]]:
-    """The features in two layers, so that the storey label is parsed once. Kept, as nearly every job uses them."""
+@lru_cache(maxsize=4)
+def _feature_columns(_context: SparkContext, age_year: int) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The features in two layers, so that the storey label is parsed once.
+
+    Nearly every job needs them and they take hundreds of calls into the JVM, so they are built once per context.
+    """
     low, high = flats.storey_ends(F.col("storey_range"))
     direct = {
         "year": F.year("month"),

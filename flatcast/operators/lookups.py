@@ -1,6 +1,6 @@
 """Lookup tables that are broadcast only after their size has been measured."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.flatcast.broadcastLimitBytes"
@@ -17,12 +17,12 @@ def as_lookup(table: DataFrame) -> DataFrame:
     shuffled and its hot keys don't matter. Beyond that it is joined by sort and merge, where
     adaptive execution splits the partitions of hot keys.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = table.agg(F.sum(_row_bytes(table))).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table.hint("merge")
+    texts = (F.sum(F.octet_length(name)) for name, data_type in table.dtypes if data_type == "string")
+    n_rows, *text_bytes = table.agg(F.count("*"), *texts).first()
+    return F.broadcast(table) if fits_broadcast(table, n_rows, sum(filter(None, text_bytes))) else table.hint("merge")
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, data_type in table.dtypes if data_type == "string")
-    return sum(texts, fixed)
+def fits_broadcast(table: DataFrame, n_rows: int, text_bytes: int = 0) -> bool:
+    """Whether a table of flat columns, with so many rows and so much text, is within the broadcast limit."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return n_rows * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)) + text_bytes <= limit

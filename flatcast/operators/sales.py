@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flatcast.functions.dates import month_start
 from flatcast.functions.draws import DEFAULT_SEED, Draws
 from flatcast.operators.frames import counting_rows
+from flatcast.operators.lookups import fits_broadcast
 from flatcast.operators.numbering import with_position
 
 
@@ -31,9 +32,12 @@ def unrecorded(feed: DataFrame, recorded: DataFrame) -> DataFrame:
 
 
 def recorded_ids(feed: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The recorded ids that a feed could repeat: those within its own range of ids.
+    """The recorded ids that a feed may repeat: all that it does, and as few others as can be had without a shuffle.
 
-    Ids grow with time, so the range keeps nearly all of a long history out of the scan and the shuffle.
+    Ids grow with time, so the feed's range of ids keeps most of a long history out of the scan.
+    A feed that is small enough to broadcast filters the rest where it lies.
     """
-    low, high = feed.agg(F.min("row_id"), F.max("row_id")).first()
-    return recorded.select("row_id").where(F.col("row_id").between(F.lit(low), F.lit(high)))
+    ids = feed.select("row_id")
+    low, high, n_ids = ids.agg(F.min("row_id"), F.max("row_id"), F.count("*")).first()
+    in_range = recorded.select("row_id").where(F.col("row_id").between(F.lit(low), F.lit(high)))
+    return in_range.join(F.broadcast(ids), "row_id", "left_semi") if fits_broadcast(ids, n_ids) else in_range

@@ -13,10 +13,12 @@ from flatcast.operators.frames import counting_rows, stack
 from flatcast.operators.labels import label_counts
 from flatcast.operators.lookups import as_lookup
 from flatcast.operators.numbering import with_weight_before
-from flatcast.schemas import WHAT_IF_FLAT
+from flatcast.schemas import WHAT_IF_FLAT, ddl
 from flatcast.session import run_together
 from flatcast.sources.workspace import materialize
 
+SCENARIO = {"step": "int", "slot": "bigint", **WHAT_IF_FLAT}
+
 # Spread of drawn areas and ages around their profile's mean, and the ranges they are kept in.
 AREA_DEVIATION_SQM = 5
 AREA_RANGE_SQM = (35.0, 160.0)
@@ -50,6 +52,8 @@ def draw_flats(features: DataFrame, grid: ScenarioGrid, seed: int = DEFAULT_SEED
     of the drawn flat type and town.
     """
     spark = features.sparkSession
+    if grid.steps * grid.flats_per_step == 0:
+        return spark.createDataFrame([], ddl(SCENARIO))
     draws = Draws(["step", "slot"], seed)
     urns, storey = run_together(spark, lambda: _LabelUrns(features), lambda: _draw_storey(features, draws))
     flats = counting_rows(spark, grid.steps * grid.flats_per_step).select(
@@ -69,7 +73,7 @@ def draw_flats(features: DataFrame, grid: ScenarioGrid, seed: int = DEFAULT_SEED
         "storey_median": storey.cast("int"),
         "flat_age": clamp(draws.normal("age", usual_age, AGE_DEVIATION_YEARS), *AGE_RANGE_YEARS).cast("int"),
     }
-    return flats.withColumns(drawn).select("step", "slot", *WHAT_IF_FLAT)
+    return flats.withColumns(drawn).select(*SCENARIO)
 
 
 class _LabelUrns:

@@ -9,10 +9,11 @@ from flatcast import schemas
 from flatcast.functions.dates import month_start
 from flatcast.functions.flats import AGE_YEAR
 from flatcast.operators import cleaning, deliveries
-from flatcast.operators.features import FEATURE_COLUMNS, normalize_types, with_features
+from flatcast.operators.features import normalize_types, with_features
 from flatcast.operators.sales import unrecorded
 from flatcast.session import run_together
 from flatcast.sources import exports, files, tables
+from flatcast.sources.delivery_folder import read_delivery_folder
 from flatcast.sources.extracts import read_extracts
 from flatcast.sources.workspace import materialize
 
@@ -57,9 +58,7 @@ def build_feature_table(
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """A stored feature table. Given a cleaned table instead, derive the features while reading it."""
     table = spark.read.parquet(path)
-    if not set(FEATURE_COLUMNS) <= set(table.columns):
-        return with_features(table)
-    return table.select(*(name for name in table.columns if name not in FEATURE_COLUMNS), *FEATURE_COLUMNS)
+    return table if set(schemas.SALE_FEATURES) <= set(table.columns) else with_features(table)
 
 
 def merge_new_sales(spark: SparkSession, new_sales_path: str, features_path: str, age_year: int = AGE_YEAR) -> None:
@@ -75,6 +74,13 @@ def merge_new_sales(spark: SparkSession, new_sales_path: str, features_path: str
     tables.append_partitions(with_features(fresh, age_year), features_path, "year")
 
 
+def register_deliveries(spark: SparkSession, folder_path: str, files_path: str, lines_path: str) -> None:
+    """Store a folder of delivered CSV files as the listing and the table of lines that the delivery jobs read."""
+    listing, lines = read_delivery_folder(spark, folder_path)
+    tables.write_parquet(listing, files_path)
+    tables.write_parquet(lines, lines_path)
+
+
 def store_sales_by_month(spark: SparkSession, cleaned_path: str, table_path: str) -> None:
     """Lay a cleaned table out by month, so that deliveries can replace single months of it."""
     sales = tables.read_parquet(spark, cleaned_path, schemas.SALE).withColumn("sale_month", month_start("month"))

@@ -1,6 +1,7 @@
 """Jobs that train, check and apply the price model."""
 
 import datetime
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
@@ -19,7 +20,7 @@ from flatcast.operators.sales import unrecorded
 from flatcast.operators.scenarios import ScenarioGrid, draw_flats
 from flatcast.operators.splits import report_sizes, side
 from flatcast.plans.ingestion import read_features
-from flatcast.sources import exports, tables
+from flatcast.sources import exports, files, tables
 from flatcast.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ def train_price_model(
     depth: int = PRICE_TREES.depth,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train and save the price model, and log how it does on the held-out sales.
+    """Train and save the price model, and report on it in the log and in its folder's ``training_report.json``.
 
     Returns every usable sale's ``split``, price and prediction.
     """
@@ -47,13 +48,18 @@ def train_price_model(
     model.save(model_path)
 
     scored = _keep_scores(model.predict(model.split_sales(features)), "split")
-    report_sizes(scored)
     held_out = side(scored, "test")
-    for sale in held_out.take(_SAMPLE_SIZE):
-        log.info("Sold for %.0f, predicted %.0f", sale.resale_price, sale.prediction)
-    _report_scores(held_out)
-    for feature, share in boosting.importances(model.trees, PRICE_FEATURES):
+    report = {
+        "rows": report_sizes(scored),
+        "sample": [sale.asDict() for sale in held_out.select("resale_price", "prediction").take(_SAMPLE_SIZE)],
+        "scores": _report_scores(held_out),
+        "importances": dict(boosting.importances(model.trees, PRICE_FEATURES)),
+    }
+    for sale in report["sample"]:
+        log.info("Sold for %(resale_price).0f, predicted %(prediction).0f", sale)
+    for feature, share in report["importances"].items():
         log.info("Importance of %s: %.4f", feature, share)
+    files.write_text(spark, f"{model_path}/training_report.json", json.dumps(report, indent=2))
     return scored
 
 

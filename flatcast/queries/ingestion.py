@@ -13,6 +13,8 @@ from flatcast.sources.extracts import read_extracts
 from flatcast.sources.tables import EXTRACTS, read_parquet, read_table, table_path
 from flatcast.sources.workspace import new_workspace
 
+_FEATURE_TABLE = schemas.KEYED_SALE | schemas.SALE_FEATURES
+
 
 def ingest_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw CSV extracts, whose layouts differ, merged into one typed and cleaned table."""
@@ -99,7 +101,7 @@ WHERE date_trunc('month', month) NOT IN (SELECT date_trunc('month', month) FROM
 
 def build_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored feature table: every cleaned sale with its calendar, age, storey, size and unit-price features."""
-    return jobs.read_features(spark, inputs.stored_features(spark, sf_dir, new_workspace(spark)))
+    return read_parquet(spark, inputs.stored_features(spark, sf_dir, new_workspace(spark)), _FEATURE_TABLE)
 
 
 BUILD_FEATURE_TABLE_SQL = sql.featured("resales")
@@ -110,7 +112,7 @@ def merge_new_sale_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     features = new_workspace(spark)
     jobs.build_feature_table(spark, table_path(sf_dir, "resales"), features, by_year=True)
     jobs.merge_new_sales(spark, table_path(sf_dir, "new_resales"), features)
-    return jobs.read_features(spark, features)
+    return read_parquet(spark, features, _FEATURE_TABLE)
 
 
 MERGE_NEW_SALE_FEATURES_SQL = f"WITH {sql.ALL_SALES} SELECT * FROM all_features"

@@ -26,6 +26,18 @@ REQUESTED_SALE = {
     if name not in ("flat_type", "block", "street_name", "flat_model")
 }
 
+# The columns that the feature table adds to a sale.
+SALE_FEATURES = {
+    "year": "int",
+    "month_num": "int",
+    "flat_age": "int",
+    "storey_low": "int",
+    "storey_high": "int",
+    "storey_median": "double",
+    "area_category": "string",
+    "price_per_sqm": "double",
+}
+
 # The categorical columns of a flat.
 LABEL_COLUMNS = ("town", "flat_type", "flat_model")
 

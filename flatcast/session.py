@@ -1,4 +1,4 @@
-"""Spark sessions for the command line and for work on one machine.
+"""Spark sessions for the command line and for work on one machine, and ways to use a session.
 
 The library runs in any session it is given; these are the settings it is tuned for.
 """
@@ -24,6 +24,8 @@ JOB_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_ACTIONS_AT_ONCE = 8
+
 
 def job_session(app_name: str) -> SparkSession:
     """Session for a submitted job. Master, memory and shuffle width are the cluster's to choose."""
@@ -60,6 +62,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
     Returns their results in order. If one fails, its error is raised once the others have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -19,6 +19,9 @@ OnBatch = Callable[[StreamingQueryProgress], None]
 # Seconds from the start of one micro-batch to the next, in a stream that keeps running.
 TRIGGER_SECONDS = 10
 
+# A backlog of files is taken in batches of about this size, so that a stop loses little work.
+BATCH_BYTES = 64 * 1024**3
+
 _POLL_SECONDS = 0.05
 
 
@@ -28,7 +31,7 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: Schema) -> DataF
         # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(ddl(schema)).parquet(path)
+    return spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
 
 def progress_path(output_path: str) -> str:

@@ -15,6 +15,9 @@ from flatcast.sources.tables import read_if_present
 from flatcast.sources.workspace import materialize
 from flatcast.streaming.running import read_parquet_stream
 
+# A backlog on Kafka is taken in batches of this many messages.
+BATCH_MESSAGES = 200_000_000
+
 # A Kafka message's id holds its offset in these low bits and its partition above them.
 _OFFSET_BITS = 48
 
@@ -29,8 +32,8 @@ class KafkaTopic:
 
     def subscribe(self) -> DataFrame:
         """Stream the messages, from the earliest on a first start."""
-        options = {**self._connection(), "subscribe": self.name, "startingOffsets": "earliest"}
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        reader = self.spark.readStream.format("kafka").options(**self._connection(), subscribe=self.name)
+        return from_kafka_records(reader.load(startingOffsets="earliest", maxOffsetsPerTrigger=BATCH_MESSAGES))
 
     def publish(self, payloads: DataFrame) -> None:
         """Send a batch of messages. Kafka takes each at least once: a retried task sends its messages again."""

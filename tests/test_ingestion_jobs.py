@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flatcast import schemas
+from flatcast.operators.deliveries import delivered_rows
 from flatcast.plans import ingestion
 from flatcast.sources.extracts import read_extract
 from flatcast.sources.tables import read_parquet
@@ -55,6 +56,22 @@ def test_both_copies_are_in_month_order_and_a_hot_month_spans_files(spark, tmp_p
     assert [day(row["month"]) for copy in copies for row in copy] == in_order
 
 
+def test_a_folder_of_deliveries_is_read_by_each_files_own_header_across_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+    (folder / "large.csv").write_text("town,block\n" + "".join(f"A,{block}\n" for block in range(999)) + "town,block\n")
+    (folder / "small.csv").write_bytes(b'Block,Town\r\n7,"B, EAST"\r\n\r\n')
+    (folder / "bare.csv").write_text("town\n")
+    paths = str(tmp_path / "files"), str(tmp_path / "lines")
+    ingestion.register_deliveries(spark, str(folder), *paths)
+
+    files, lines = map(spark.read.parquet, paths)
+    assert (dict(files.dtypes), dict(lines.dtypes), files.count()) == (schemas.DELIVERY_FILE, schemas.DELIVERY_LINE, 3)
+    expected = [("A", str(block)) for block in range(999)] + [("town", "block"), ("B, EAST", "7")]
+    assert_same_rows(delivered_rows(files, lines).select("town", "block"), expected)
+
+
 def test_merging_adds_each_new_sale_once_and_leaves_other_years_alone(spark, tmp_path):
     features = str(tmp_path / "features")
     history = add_part(tmp_path / "history", [sale(1, "2020-01"), sale(2, "2024-01")])

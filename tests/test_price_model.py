@@ -1,5 +1,6 @@
 """The price model: held-out accuracy, saving and loading, odd flats, and the queries built on it."""
 
+import json
 import logging
 from dataclasses import replace
 
@@ -53,6 +54,7 @@ def test_training_saves_a_model_of_the_given_size_and_reports_on_it(spark, sampl
     n_test = scored.where("split = 'test'").count()
     assert f"{n_test} test rows" in caplog.text and "R-squared 0." in caplog.text
     assert (caplog.text.count("Sold for"), caplog.text.count("Importance of")) == (10, 9)
+    assert json.loads((tmp_path / "training_report.json").read_text())["rows"]["test"] == n_test
     trees = PriceModel.load(spark, str(tmp_path)).trees
     assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize(), trees.getMaxBins()) == (2, 3, 0.1, 64)
 

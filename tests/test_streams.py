@@ -117,6 +117,16 @@ def test_hourly_figures_take_in_late_messages_and_survive_a_replayed_batch(spark
     assert_same_rows(figures, [(3, 2, 150.0), (1, 1, 455000.0)])
 
 
+def test_a_backlog_is_taken_in_several_batches_and_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "BATCH_BYTES", 1)
+    for message_id in range(3):
+        topic = send(tmp_path / "topic", message(message_id, request()))
+    table = str(tmp_path / "hourly")
+    monitors.track_hourly_requests(spark, topic, table, once=True, state_partitions=2)
+    assert_same_rows(spark.read.parquet(table).select("batch_id", "n_requests"), [(0, 1), (1, 2), (2, 3)])
+    assert_same_rows(monitors.read_hourly_requests(spark, table).select("n_requests"), [(3,)])
+
+
 def test_the_running_error_equals_that_of_all_messages_at_once(spark, sample_dir, shared_forecaster):
     scored = scored_at_once(spark, sample_dir, shared_forecaster).where("resale_price > 0").toPandas()
     expected = []
