@@ -27,9 +27,6 @@ MAX_CATEGORIES = 1024
 # Every task ships whole histograms at each tree level, which only pays with enough rows behind them.
 _MIN_ROWS_PER_TASK = 30_000
 
-# Tasks carry every tree grown since the last checkpoint, so checkpoints also keep them small.
-_TREES_PER_CHECKPOINT = 4
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -41,6 +38,11 @@ class TreeSettings:
     rate: float = 0.1
     seed: int = DEFAULT_SEED
 
+    @property
+    def trees_per_checkpoint(self) -> int:
+        """Every task carries all trees grown since the last checkpoint, so deep trees call for frequent ones."""
+        return 2 if self.depth > 8 else 5
+
 
 def merge_copies(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Merge rows with equal features into one that has their mean price and their count as its weight.
@@ -78,7 +80,7 @@ class TrainingSet:
             maxBins=max([settings.bins, *self._categories.values()]),
             stepSize=settings.rate,
             seed=settings.seed,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
+            checkpointInterval=settings.trees_per_checkpoint,
         ).fit(self._rows)
 
 

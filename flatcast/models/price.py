@@ -113,7 +113,3 @@ class PriceModel:
     def split_sales(self, features: DataFrame) -> DataFrame:
         """The usable sales, each with the ``split`` that it had in training."""
         return self.split.apply(usable_sales(features))
-
-    def score_held_out(self, features: DataFrame) -> DataFrame:
-        """The usable sales that were held out from training, each with its prediction."""
-        return self.predict(side(self.split_sales(features), "test"))

@@ -27,6 +27,15 @@ def select_once(rows: DataFrame, keep: Sequence[str], computed: dict[str, Column
     return rows.select(*keep, F.inline(F.array(record)))
 
 
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal the rows of a scan with few splits out to all cores, ahead of work that costs far more than a shuffle.
+
+    Splits follow bytes and row groups, not work. A large table has enough of them and is left as it is.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned if scanned.rdd.getNumPartitions() >= 2 * cores else scanned.repartition(cores)
+
+
 def counting_rows(spark: SparkSession, n_rows: int) -> DataFrame:
     """Rows with an ``id`` from 0, in one task if they are few and in tasks of bounded size if they are many."""
     busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)

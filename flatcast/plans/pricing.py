@@ -15,7 +15,7 @@ from flatcast.functions.metrics import error_metrics
 from flatcast.models import boosting, tuning, valuation
 from flatcast.models.price import PRICE_FEATURES, PRICE_TREES, PriceModel
 from flatcast.operators.features import with_features
-from flatcast.operators.frames import report_frame
+from flatcast.operators.frames import on_all_cores, report_frame
 from flatcast.operators.sales import unrecorded
 from flatcast.operators.scenarios import ScenarioGrid, draw_flats
 from flatcast.operators.splits import report_sizes, side
@@ -47,7 +47,7 @@ def train_price_model(
     model = PriceModel.fit(features, replace(PRICE_TREES, trees=trees, depth=depth, seed=seed))
     model.save(model_path)
 
-    scored = _keep_scores(model.predict(model.split_sales(features)), "split")
+    scored = _keep_scores(model.predict(on_all_cores(model.split_sales(features))), "split")
     held_out = side(scored, "test")
     report = {
         "rows": report_sizes(scored),
@@ -69,7 +69,8 @@ def check_price_model(spark: SparkSession, features_path: str, model_path: str,
     Returns each held-out sale's price and prediction, with the ``rmse`` and ``r2`` of them all.
     """
     model = PriceModel.load(spark, model_path)
-    scored = _keep_scores(model.score_held_out(read_features(spark, features_path)))
+    held_out = side(model.split_sales(read_features(spark, features_path)), "test")
+    scored = _keep_scores(model.predict(on_all_cores(held_out)))
     scores = _report_scores(scored)
     exports.write_csv(scored.select("resale_price", "prediction"), f"{report_path}/predictions")
     metrics = report_frame(spark, [list(scores.values())], dict.fromkeys(scores, "double"))
@@ -131,7 +132,8 @@ def generate_and_price_scenarios(
 def price_flats(spark: SparkSession, flats_path: str, model_path: str, output_path: str) -> DataFrame:
     """Store a batch of what-if flats with the saved model's price for each."""
     model = PriceModel.load(spark, model_path)
-    return tables.store(model.predict(tables.read_parquet(spark, flats_path, schemas.WHAT_IF_FLAT)), output_path)
+    flats = tables.read_parquet(spark, flats_path, schemas.WHAT_IF_FLAT)
+    return tables.store(model.predict(on_all_cores(flats)), output_path)
 
 
 def price_new_sales(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatcast.operators import numbering
+from flatcast.operators.frames import on_all_cores
 from flatcast.operators.lookups import BROADCAST_LIMIT_SETTING, as_lookup
 from flatcast.sources.workspace import new_workspace, shared_folder
 from tests.support import assert_same_rows, frame
@@ -44,6 +45,13 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, configure, caps
     assert join in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("splits_per_core", "tasks_per_core"), [(0, 1), (3, 3)])
+def test_only_a_scan_with_few_splits_is_dealt_out(spark, splits_per_core, tasks_per_core):
+    cores = spark.sparkContext.defaultParallelism
+    scanned = spark.range(1000, numPartitions=max(1, splits_per_core * cores))
+    assert on_all_cores(scanned).rdd.getNumPartitions() == tasks_per_core * cores
+
+
 def test_workspaces_lie_in_the_folder_that_the_session_names(spark):
     first, second = new_workspace(spark), new_workspace(spark)
     assert first != second
