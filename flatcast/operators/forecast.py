@@ -59,7 +59,7 @@ def roll_forward(starts: DataFrame, scorer: Scorer, horizon: int = HORIZON_MONTH
 def with_actuals(forecast: DataFrame, panel: DataFrame, series: Sequence[str] = TOWN) -> DataFrame:
     """Add the mean price observed in each forecast month as ``actual``, null if it had no sale."""
     observed = panel.select(*series, "year_month", F.col("resale_price").alias("actual"))
-    return forecast.join(observed, [*series, "year_month"], "left")
+    return forecast.join(observed.hint("merge"), [*series, "year_month"], "left")
 
 
 def errors_by_step(

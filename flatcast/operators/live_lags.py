@@ -55,7 +55,7 @@ def with_live_lags(sales: DataFrame, opening: DataFrame) -> DataFrame:
     lags = answers.groupBy(sale).agg(
         *(F.max(F.when(F.col("lag_no") == lag_no, F.col("mean"))).alias(lag) for lag_no, lag in enumerate(LAGS))
     )
-    return runs.join(lags, sale, "left").drop(RUN, PLACE_IN_RUN)
+    return runs.join(lags.hint("merge"), sale, "left").drop(RUN, PLACE_IN_RUN)
 
 
 def _carried_in(runs: DataFrame, arrivals: DataFrame, opening: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def resample(sales: DataFrame, draws_per_sale: int, seed: int = DEFAULT_SEED) ->
     numbered, n_sales = with_position(sales, ["row_id"], "position")
     draws = counting_rows(sales.sparkSession, draws_per_sale * n_sales).toDF("draw_no")
     picks = draws.withColumn("position", Draws(["draw_no"], seed).below("resample", n_sales))
-    return picks.join(numbered, "position").drop("position")
+    return picks.join(numbered.hint("merge"), "position").drop("position")
 
 
 def unrecorded(feed: DataFrame, recorded: DataFrame) -> DataFrame:

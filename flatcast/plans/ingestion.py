@@ -10,9 +10,10 @@ from flatcast.functions.dates import month_start
 from flatcast.functions.flats import AGE_YEAR
 from flatcast.operators import cleaning, deliveries
 from flatcast.operators.features import normalize_types, with_features
+from flatcast.operators.numbering import with_position
 from flatcast.operators.sales import unrecorded
 from flatcast.session import run_together
-from flatcast.sources import exports, files, tables
+from flatcast.sources import exports, tables
 from flatcast.sources.delivery_folder import read_delivery_folder
 from flatcast.sources.extracts import read_extracts
 from flatcast.sources.workspace import materialize
@@ -22,16 +23,25 @@ ISSUED_SALE = {**schemas.SALE, "file_id": "bigint", "delivered_at": "timestamp",
 
 
 def ingest_extracts(
-    spark: SparkSession, extract_paths: Sequence[str], cleaned_path: str, csv_path: str, multiline: bool = True
+    spark: SparkSession,
+    extract_paths: Sequence[str],
+    cleaned_path: str,
+    csv_path: str,
+    multiline: bool = True,
+    row_ids: bool = False,
 ) -> None:
     """Merge raw extracts into one cleaned table, stored as Parquet and as headed CSV, both in month order.
 
     Turn ``multiline`` off if no value holds a line break, so that large files are read in parallel.
+    ``row_ids`` numbers the sales from 0, which the jobs that add new sales later need.
     """
     raw = cleaning.stack_extracts(read_extracts(spark, extract_paths, multiline)).drop("source_table")
     # A row's place in its file breaks ties, so that one busy month or one much repeated sale spreads over many tasks.
     sales = cleaning.clean_sales(raw).withColumn("place", F.monotonically_increasing_id())
-    ordered = materialize(sales.orderBy("month", "place").drop("place"))
+    if row_ids:
+        ordered = with_position(sales, ["month", "place"], "row_id").rows.select(*schemas.KEYED_SALE)
+    else:
+        ordered = materialize(sales.orderBy("month", "place").select(*schemas.SALE))
     run_together(
         spark, lambda: tables.write_parquet(ordered, cleaned_path), lambda: exports.write_csv(ordered, csv_path)
     )
@@ -62,13 +72,11 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_new_sales(spark: SparkSession, new_sales_path: str, features_path: str, age_year: int = AGE_YEAR) -> None:
-    """Add the sales that a feature table stored by year lacks, by ``row_id``.
+    """Add the sales that a feature table lacks. The table must have row ids and be stored by year.
 
     Files are only added, and only to years with a new sale. A rerun, also after a stop, adds
     just what is still missing.
     """
-    if files.any_match(spark, f"{features_path}/*.parquet"):
-        raise ValueError(f"The feature table at {features_path} isn't stored by year.")
     feed = tables.read_parquet(spark, new_sales_path, schemas.KEYED_SALE)
     fresh = unrecorded(feed, tables.read_parquet(spark, features_path, {"row_id": "bigint"}))
     tables.append_partitions(with_features(fresh, age_year), features_path, "year")

@@ -43,7 +43,7 @@ def stream_enrich_new_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = new_workspace(spark)
     topic = FolderTopic(spark, f"{workspace}/requests")
     feed, history = table_path(sf_dir, "new_resales"), table_path(sf_dir, "resales")
-    publishing.enrich_new_sales(spark, feed, history, topic.path, f"{workspace}/progress", once=True)
+    publishing.enrich_new_sales(spark, feed, history, topic.path, f"{workspace}/state", once=True)
     return sent_requests(topic.read(), {"row_id": "bigint", **schemas.SENT_REQUEST})
 
 
@@ -89,7 +89,8 @@ def resume_prediction_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     The first finds the earlier half of the messages on the topic, the second the rest, and the third nothing new.
     """
     workspace = new_workspace(spark)
-    model, topic = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace), f"{workspace}/requests"
+    model = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace)
+    topic = f"{workspace}/requests"
     log = PredictionLog(spark, f"{workspace}/log")
     log.add_earlier_rows(read_table(spark, sf_dir, "prediction_log"))
 
@@ -125,7 +126,8 @@ FROM requests GROUP BY ALL"""
 def stream_prediction_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved forecaster's running error per town at the end of the message stream."""
     workspace = new_workspace(spark)
-    model, table = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace), f"{workspace}/errors"
+    model = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace)
+    table = f"{workspace}/errors"
     monitors.track_prediction_error(spark, table_path(sf_dir, "request_messages"), model, table, once=True)
     return monitors.read_prediction_error(spark, table)
 
@@ -158,7 +160,8 @@ SELECT town, last_month, lag_1, lag_2, lag_3 FROM ({sql.newest_lags("panel")})""
 def stream_score_with_live_lags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each streamed sale, priced with town lags that count every sale streamed before it."""
     workspace = new_workspace(spark)
-    model, scores = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace), f"{workspace}/live"
+    model = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace)
+    scores = f"{workspace}/live"
     feed, history = table_path(sf_dir, "new_resales"), table_path(sf_dir, "resales")
     town_prices.score_with_live_lags(spark, feed, history, model, scores, once=True)
     return town_prices.read_live_scores(spark, scores)

@@ -64,11 +64,13 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def append_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Add files to the partitions that the rows fall in."""
+    _require_partitioned(rows.sparkSession, path, partition_by)
     by_partition(rows, partition_by).write.parquet(path, mode="append", partitionBy=partition_by)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions that the rows fall in and leave all others untouched."""
+    _require_partitioned(rows.sparkSession, path, partition_by)
     writer = by_partition(rows, partition_by).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 
@@ -76,3 +78,9 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
 def by_partition(rows: DataFrame, partition_by: str) -> DataFrame:
     """Gather rows for a partitioned write: few files per small partition, many tasks for a large one."""
     return rows.hint("rebalance", partition_by)
+
+
+def _require_partitioned(spark: SparkSession, path: str, partition_by: str) -> None:
+    """Partition folders beside a table's plain files would hide those files from every reader."""
+    if files.any_match(spark, f"{path}/*.parquet"):
+        raise ValueError(f"The table at {path} isn't stored by {partition_by}.")

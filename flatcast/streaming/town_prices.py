@@ -64,7 +64,7 @@ def score_with_live_lags(
     the monthly totals that the next one opens with, so a batch that runs again starts from the same state.
     """
     forecaster = Forecaster.load(spark, model_path)
-    codes = as_lookup(forecaster.town_codes)
+    codes = as_lookup(materialize(forecaster.town_codes))
     history = read_parquet(spark, history_path, KEYED_SALE)
 
     def totals_path(batch_id: int) -> str:

@@ -43,17 +43,20 @@ def test_files_of_one_extract_must_share_their_header(spark, tmp_path, multiline
         read_extract(spark, str(tmp_path), multiline).collect()
 
 
-def test_both_copies_are_in_month_order_and_a_hot_month_spans_files(spark, tmp_path, as_on_a_cluster):
+@pytest.mark.parametrize("row_ids", [False, True])
+def test_both_copies_are_in_month_order_and_a_hot_month_spans_files(spark, tmp_path, as_on_a_cluster, row_ids):
     months = [f"{2020 - place % 20}-01" for place in range(100)] + ["2010-06"] * 200
     (tmp_path / "raw.csv").write_text("month,town,flat_type,resale_price\n" + "".join(f"{m},A,B,1\n" for m in months))
-    ingestion.ingest_extracts(spark, [str(tmp_path / "raw.csv")], str(tmp_path / "cleaned"), str(tmp_path / "copy"))
+    outputs = str(tmp_path / "cleaned"), str(tmp_path / "copy")
+    ingestion.ingest_extracts(spark, [str(tmp_path / "raw.csv")], *outputs, row_ids=row_ids)
 
     in_order = sorted(map(day, months))
     parts = [pq.read_table(part)["month"].to_pylist() for part in part_files(tmp_path / "cleaned")]
     assert [month for part in parts for month in part] == in_order
     assert max(map(len, parts)) < 100
-    copies = (csv.DictReader(part.read_text().splitlines()) for part in part_files(tmp_path / "copy"))
-    assert [day(row["month"]) for copy in copies for row in copy] == in_order
+    copied = [row for part in part_files(tmp_path / "copy") for row in csv.DictReader(part.read_text().splitlines())]
+    assert [day(row["month"]) for row in copied] == in_order
+    assert [row.get("row_id") for row in copied] == [str(place) if row_ids else None for place in range(300)]
 
 
 def test_a_folder_of_deliveries_is_read_by_each_files_own_header_across_splits(spark, tmp_path, configure):
