@@ -7,8 +7,9 @@ import pytest
 from flatcast.queries import inputs
 from flatcast.session import local_session
 from flatcast.sources.tables import table_path
-from tests.odd_tables import write_odd_tables
-from tests.support import LARGE_TABLE_SETTINGS
+from tests.market_tables import market_tables
+from tests.odd_tables import odd_tables
+from tests.support import LARGE_TABLE_SETTINGS, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -25,19 +26,22 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(folder)
-    return str(folder)
+    return write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
 @pytest.fixture(scope="session")
-def price_model_path(spark, sample_dir, tmp_path_factory):
-    return inputs.saved_price_model(spark, table_path(sample_dir, "resales"), str(tmp_path_factory.mktemp("price")))
+def market_dir(tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("market"), market_tables())
 
 
 @pytest.fixture(scope="session")
-def forecaster_path(spark, sample_dir, tmp_path_factory):
-    return inputs.saved_forecaster(spark, table_path(sample_dir, "resales"), str(tmp_path_factory.mktemp("forecaster")))
+def price_model_path(spark, market_dir, tmp_path_factory):
+    return inputs.saved_price_model(spark, table_path(market_dir, "resales"), str(tmp_path_factory.mktemp("price")))
+
+
+@pytest.fixture(scope="session")
+def forecaster_path(spark, market_dir, tmp_path_factory):
+    return inputs.saved_forecaster(spark, table_path(market_dir, "resales"), str(tmp_path_factory.mktemp("forecaster")))
 
 
 @pytest.fixture

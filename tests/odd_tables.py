@@ -5,10 +5,8 @@ import io
 import json
 import random
 
-import pyarrow.parquet as pq
-
 from flatcast import schemas
-from tests.support import arrow_table, instant, message, request, sale
+from tests.support import instant, message, request, sale
 
 # The last two sort one way by code point and the other way in UTF-16.
 TOWNS = ["NORTH", "NORTH ", "north", "T10", "T2", "UPPER, EAST", "\N{FULLWIDTH TILDE}", "\N{HOUSE BUILDING}"]
@@ -33,8 +31,8 @@ RAW_VALUES = {
 }
 
 
-def write_odd_tables(folder):
-    """Write all ten tables into a folder."""
+def odd_tables():
+    """The rows and schema of all ten tables."""
     draw = random.Random(7)
     history = _sales(draw)
     feed_schema = schemas.REGISTERED_SALE | {
@@ -43,7 +41,7 @@ def write_odd_tables(folder):
         "origin": "struct<office:string,counter_no:int>",
     }
     files, lines = _deliveries(draw)
-    tables = {
+    return {
         "resales": (history, schemas.KEYED_SALE),
         "new_resales": (_new_sales(draw, history), feed_schema),
         "candidate_flats": (_flats(draw), schemas.WHAT_IF_FLAT),
@@ -53,8 +51,6 @@ def write_odd_tables(folder):
         "prediction_log": (_logged_predictions(draw), schemas.LOGGED_PREDICTION),
         **_extracts(draw),
     }
-    for name, (rows, schema) in tables.items():
-        pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
 
 
 def _odd_sale(draw, row_id, month, town):

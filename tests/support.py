@@ -94,6 +94,13 @@ def add_part(folder, rows, schema=schemas.KEYED_SALE):
     return str(folder)
 
 
+def write_data_folder(folder, tables):
+    """Write tables, given as rows and schema by name, into a folder and return its path."""
+    for name, (rows, schema) in tables.items():
+        pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def evaluate(spark, expression, values, data_type="string"):
     """A function of one column, applied to each value."""
     table = frame(spark, [(value,) for value in values], {"value": data_type})

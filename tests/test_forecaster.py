@@ -45,8 +45,8 @@ def assert_plausible(forecast, expected):
     assert rows.resale_price.corr(rows.recent_price) >= 0.4
 
 
-def test_training_saves_the_forecaster_with_its_codes_and_writes_both_reports(spark, sample_dir, workspace):
-    paths = table_path(sample_dir, "resales"), str(workspace / "forecaster"), str(workspace / "report")
+def test_training_saves_the_forecaster_with_its_codes_and_writes_both_reports(spark, market_dir, workspace):
+    paths = table_path(market_dir, "resales"), str(workspace / "forecaster"), str(workspace / "report")
     scored = jobs.train_town_forecaster(spark, *paths, trees=2)
     test = scored.where("split = 'test'").orderBy("town", "year_month").toPandas()
     (metrics,) = map(pd.read_csv, part_files(workspace / "report" / "metrics"))
@@ -57,16 +57,16 @@ def test_training_saves_the_forecaster_with_its_codes_and_writes_both_reports(sp
     assert list(pairs.Predicted) == pytest.approx(list(test.predicted))
     saved = Forecaster.load(spark, str(workspace / "forecaster"))
     assert (saved.trees.getNumTrees, saved.trees.getMaxDepth(), saved.trees.getStepSize()) == (2, 6, 0.1)
-    assert_same_rows(saved.town_codes, run_sql(sample_dir, panel.TOWN_CODES_SQL))
+    assert_same_rows(saved.town_codes, run_sql(market_dir, panel.TOWN_CODES_SQL))
 
 
-def test_the_forecast_equals_a_loop_over_towns_and_months(spark, sample_dir, shared_forecaster, workspace, caplog):
-    forecast = forecasts.forecast_town_prices(spark, sample_dir)
-    assert_plausible(forecast, run_sql(sample_dir, forecast_months("resales")))
+def test_the_forecast_equals_a_loop_over_towns_and_months(spark, market_dir, shared_forecaster, workspace, caplog):
+    forecast = forecasts.forecast_town_prices(spark, market_dir)
+    assert_plausible(forecast, run_sql(market_dir, forecast_months("resales")))
     assert "too short a history" in caplog.text
 
     trees, looped = Forecaster.load(spark, shared_forecaster).trees, []
-    snapshot = run_sql(sample_dir, f"WITH {sql_parts.SNAPSHOT} FROM snapshot JOIN codes USING (town)")
+    snapshot = run_sql(market_dir, f"WITH {sql_parts.SNAPSHOT} FROM snapshot JOIN codes USING (town)")
     starts = snapshot.to_pandas().dropna()
     for start in starts.itertuples():
         lags = [start.lag_1, start.lag_2, start.lag_3]
@@ -94,14 +94,14 @@ def test_a_town_without_any_flat_profile_is_still_forecast(spark, odd_dir, as_on
     assert series.count() == history.num_rows + months.num_rows
 
 
-def test_forecasting_fails_without_a_forecaster(spark, sample_dir, tmp_path):
+def test_forecasting_fails_without_a_forecaster(spark, market_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="forecaster"):
-        jobs.forecast_town_prices(spark, table_path(sample_dir, "resales"), str(tmp_path), str(tmp_path / "forecast"))
+        jobs.forecast_town_prices(spark, table_path(market_dir, "resales"), str(tmp_path), str(tmp_path / "forecast"))
 
 
-def test_a_refresh_starts_from_the_new_sales_and_takes_in_new_towns(spark, sample_dir):
-    refreshed = forecasts.refresh_forecast_with_new_sales(spark, sample_dir)
-    expected = run_sql(sample_dir, forecast_months(f"(WITH {sql_parts.ALL_SALES} FROM all_sales)"))
+def test_a_refresh_starts_from_the_new_sales_and_takes_in_new_towns(spark, market_dir):
+    refreshed = forecasts.refresh_forecast_with_new_sales(spark, market_dir)
+    expected = run_sql(market_dir, forecast_months(f"(WITH {sql_parts.ALL_SALES} FROM all_sales)"))
     assert_plausible(refreshed, expected)
     assert_same_rows(refreshed.select(expected.column_names), expected)
 
@@ -113,9 +113,19 @@ def test_every_street_with_three_months_is_forecast(spark, sample_dir):
     assert_same_rows(forecast.select(expected.column_names), expected)
 
 
-def test_the_forecasting_chain_covers_the_towns_of_the_cleaned_extracts(spark, sample_dir):
-    forecast = forecasts.run_extracts_to_forecast(spark, sample_dir)
-    assert_plausible(forecast, run_sql(sample_dir, forecast_months(f"({INGEST_EXTRACTS_SQL})")))
+def test_streets_with_absurd_flats_are_forecast_too_and_do_not_spoil_the_others(spark, market_dir):
+    forecast = forecasts.forecast_street_prices(spark, market_dir).where("abs(resale_price) < 1e9")
+    every, ordinary = (
+        run_sql(market_dir, forecast_months(f"(FROM resales WHERE street_name LIKE '{name}')", "town, street_name"))
+        for name in ("%", "ST _")
+    )
+    assert_same_rows(forecast.select(every.column_names), every)
+    assert_plausible(forecast.where("street_name LIKE 'ST _'"), ordinary)
+
+
+def test_the_forecasting_chain_covers_the_towns_of_the_cleaned_extracts(spark, market_dir):
+    forecast = forecasts.run_extracts_to_forecast(spark, market_dir)
+    assert_plausible(forecast, run_sql(market_dir, forecast_months(f"({INGEST_EXTRACTS_SQL})")))
 
 
 def test_the_forecaster_leans_on_prices_rather_than_on_the_season(spark, sample_dir):
@@ -126,27 +136,32 @@ def test_the_forecaster_leans_on_prices_rather_than_on_the_season(spark, sample_
     assert shares[[*schemas.LAGS, "psm"]].sum() > 0.5 and shares["month_num"] < 0.05
 
 
-def test_the_time_holdout_never_learns_from_later_prices(spark, sample_dir):
-    scored = forecasts.forecaster_time_holdout(spark, sample_dir)
+def test_features_that_prices_do_not_follow_rank_low(spark, market_dir):
+    shares = dict(forecasts.forecaster_feature_importance(spark, market_dir).select("feature", "importance").collect())
+    assert shares["flat_age"] + shares["storey_median"] < 0.05 < shares["floor_area_sqm"]
+
+
+def test_the_time_holdout_never_learns_from_later_prices(spark, market_dir):
+    scored = forecasts.forecaster_time_holdout(spark, market_dir)
     later = f"""WITH {sql_parts.TRAINING_ROWS}
         SELECT town, year_month, resale_price, lag_1 FROM training WHERE year_month > {CUTOFF}"""
-    assert_same_rows(scored.drop("predicted"), run_sql(sample_dir, later))
+    assert_same_rows(scored.drop("predicted"), run_sql(market_dir, later))
     rows = scored.toPandas()
     assert median_relative_error(rows.actual, rows.predicted) < 0.15
 
     # The newest month's price is no row's lag, so changing it can reach a prediction only through training.
     price = F.when(F.col("year_month") == rows.year_month.max(), 1e9).otherwise(F.col("resale_price"))
-    tampered = inputs.town_panel(spark, sample_dir).withColumn("resale_price", price)
+    tampered = inputs.town_panel(spark, market_dir).withColumn("resale_price", price)
     again = forecasting.time_holdout(tampered, inputs.COMPACT_FORECAST_TREES)
     assert_same_rows(*(result.select("town", "year_month", "predicted") for result in (again, scored)))
 
 
-def test_the_backtest_starts_at_the_cutoff_and_keeps_up_with_the_last_price(spark, sample_dir):
-    replayed = forecasts.backtest_town_forecaster(spark, sample_dir).toArrow()
+def test_the_backtest_starts_at_the_cutoff_and_keeps_up_with_the_last_price(spark, market_dir):
+    replayed = forecasts.backtest_town_forecaster(spark, market_dir).toArrow()
     expected = f"""WITH {sql_parts.PANEL} SELECT town, year_month, resale_price
         FROM ({forecast_months(f"(FROM resales WHERE date_trunc('month', month) <= {CUTOFF})")})
         LEFT JOIN panel USING (town, year_month)"""
-    assert_same_rows(replayed.select(["town", "year_month", "actual"]), run_sql(sample_dir, expected))
+    assert_same_rows(replayed.select(["town", "year_month", "actual"]), run_sql(market_dir, expected))
     rows = replayed.to_pandas()
     assert median_relative_error(rows.actual, rows.forecast) <= 2 * median_relative_error(rows.actual, rows.last_price)
 
@@ -157,20 +172,20 @@ def test_rescoring_keeps_every_log_row_and_skips_incomplete_ones(spark, odd_dir,
     assert_same_rows(rescored.withColumn("new_prediction", F.isnull("new_prediction")), run_sql(odd_dir, expected))
 
 
-def test_rescored_prices_are_close_to_the_reported_ones(spark, sample_dir, shared_forecaster):
-    rescored = monitoring.rescore_prediction_log(spark, sample_dir).toPandas()
+def test_rescored_prices_are_close_to_the_reported_ones(spark, market_dir, shared_forecaster):
+    rescored = monitoring.rescore_prediction_log(spark, market_dir).toPandas()
     assert median_relative_error(rescored.resale_price, rescored.new_prediction) < 0.25
     assert rescored.new_prediction.equals(rescored.new_prediction.round(2))
 
 
-def test_published_sales_end_up_priced_in_the_log(spark, sample_dir, monkeypatch, tmp_path):
+def test_published_sales_end_up_priced_in_the_log(spark, market_dir, monkeypatch, tmp_path):
     monkeypatch.setattr(streams, "new_workspace", lambda _: str(tmp_path))
-    logged = streams.run_sales_to_prediction_log(spark, sample_dir)
+    logged = streams.run_sales_to_prediction_log(spark, market_dir)
     numbers = ", ".join(f"{name}::DOUBLE AS {name}" for name in schemas.FORECAST_FEATURES)
     sent = f"""SELECT "timestamp", town, {numbers}, NULL::DOUBLE AS resale_price
         FROM ({streams.PUBLISH_SCORING_REQUESTS_SQL})
         WHERE floor_area_sqm + flat_age + storey_median + psm IS NOT NULL"""
     forecaster = Forecaster.load(spark, str(tmp_path / "models" / "forecaster"))
-    assert_same_rows(logged, forecaster.quote(spark.createDataFrame(run_sql(sample_dir, sent))))
+    assert_same_rows(logged, forecaster.quote(spark.createDataFrame(run_sql(market_dir, sent))))
     rows = logged.toPandas()
     assert median_relative_error(rows.psm * rows.floor_area_sqm, rows.predicted_resale_price) < 0.3

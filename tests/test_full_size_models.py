@@ -13,36 +13,36 @@ USABLE_SALES = f"""WITH {sql_parts.FEATURES}
 
 
 @pytest.fixture(scope="module")
-def results(spark, sample_dir):
+def results(spark, market_dir):
     names = ["train_price_model", "train_town_forecaster", "tune_price_model"]
-    with running_queries(spark, sample_dir, names) as running:
+    with running_queries(spark, market_dir, names) as running:
         yield running
 
 
-def test_the_price_model_explains_held_out_prices(results, sample_dir):
+def test_the_price_model_explains_held_out_prices(results, market_dir):
     assert (PRICE_TREES.trees, PRICE_TREES.depth) == (100, 10)
     scored = results["train_price_model"].result()
-    assert_same_rows(scored.select(["row_id", "resale_price"]), run_sql(sample_dir, USABLE_SALES))
+    assert_same_rows(scored.select(["row_id", "resale_price"]), run_sql(market_dir, USABLE_SALES))
     assert scored["prediction"].null_count == 0
     test = scored.to_pandas().query("split == 'test'")
     assert_share(len(test), len(scored), 0.2)
     assert r_squared(test.resale_price, test.prediction) > 0.75
 
 
-def test_the_forecaster_explains_held_out_towns(results, sample_dir):
+def test_the_forecaster_explains_held_out_towns(results, market_dir):
     assert (FORECAST_TREES.trees, FORECAST_TREES.depth) == (100, 6)
     scored = results["train_town_forecaster"].result()
     expected = f"""WITH {sql_parts.TRAINING_ROWS} SELECT town, year_month, split, resale_price
         FROM training JOIN ({ORDERED_PANEL_SPLIT_SQL}) USING (town, year_month)"""
-    assert_same_rows(scored.drop_columns("predicted"), run_sql(sample_dir, expected))
+    assert_same_rows(scored.drop_columns("predicted"), run_sql(market_dir, expected))
     test = scored.to_pandas().query("split == 'test'")
     assert r_squared(test.actual, test.predicted) > 0.9
 
 
-def test_tuning_marks_the_size_with_the_lowest_validation_error(results, sample_dir):
+def test_tuning_marks_the_size_with_the_lowest_validation_error(results, market_dir):
     scores = results["tune_price_model"].result().to_pandas()
     assert sorted(zip(scores.max_depth, scores.n_trees)) == [(depth, n) for depth in (4, 7, 10) for n in (10, 20)]
     (best,) = scores[scores.is_best].itertuples()
     assert best.rmse == scores.rmse.min() and best.r2 == scores.r2.max() > 0.75
-    assert best.n_usable == len(run_sql(sample_dir, USABLE_SALES))
+    assert best.n_usable == len(run_sql(market_dir, USABLE_SALES))
     assert_share(best.n_validation, best.n_usable, 0.2)

@@ -64,9 +64,9 @@ def test_a_hot_town_over_many_runs_and_batches_with_replays(spark, forecaster_pa
     assert_same_rows(lags_and_whether_priced(scored), walked_lags(history, [first, second]))
 
 
-def test_the_sample_feed_is_priced_close_to_what_was_paid(spark, sample_dir, shared_forecaster):
-    history, feed = (pq.read_table(table_path(sample_dir, name)).to_pylist() for name in ("resales", "new_resales"))
-    scored = streams.stream_score_with_live_lags(spark, sample_dir)
+def test_a_whole_feed_is_priced_close_to_what_was_paid(spark, market_dir, shared_forecaster):
+    history, feed = (pq.read_table(table_path(market_dir, name)).to_pylist() for name in ("resales", "new_resales"))
+    scored = streams.stream_score_with_live_lags(spark, market_dir)
     assert_same_rows(lags_and_whether_priced(scored), walked_lags(history, [feed]))
     rows = scored.toPandas()
     assert median_relative_error(rows.resale_price, rows.predicted_resale_price) < 0.25

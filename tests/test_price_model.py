@@ -24,14 +24,14 @@ SMALL_TREES = replace(PRICE_TREES, trees=2, depth=3)
 
 
 @pytest.fixture(scope="module")
-def usable(sample_dir):
-    return run_sql(sample_dir, f"WITH {sql_parts.FEATURES} FROM features WHERE {IS_USABLE}").to_pandas()
+def usable(market_dir):
+    return run_sql(market_dir, f"WITH {sql_parts.FEATURES} FROM features WHERE {IS_USABLE}").to_pandas()
 
 
 @pytest.fixture(scope="module")
-def recent_price(sample_dir):
+def recent_price(market_dir):
     last_year = "month >= (SELECT date_trunc('month', max(month)) - INTERVAL 11 MONTH FROM resales)"
-    return run_sql(sample_dir, f"SELECT avg(resale_price) FROM resales WHERE {last_year}")[0][0].as_py()
+    return run_sql(market_dir, f"SELECT avg(resale_price) FROM resales WHERE {last_year}")[0][0].as_py()
 
 
 @pytest.fixture
@@ -48,9 +48,9 @@ def test_labels_are_coded_by_frequency_with_one_code_for_null_and_unseen(spark):
     assert list(vector) == pytest.approx([2, 0, 0, 90, 4.5108595, 35, 11, 1, 2024])
 
 
-def test_training_saves_a_model_of_the_given_size_and_reports_on_it(spark, sample_dir, caplog, tmp_path):
+def test_training_saves_a_model_of_the_given_size_and_reports_on_it(spark, market_dir, caplog, tmp_path):
     caplog.set_level(logging.INFO, "flatcast")
-    scored = jobs.train_price_model(spark, table_path(sample_dir, "resales"), str(tmp_path), trees=2, depth=3)
+    scored = jobs.train_price_model(spark, table_path(market_dir, "resales"), str(tmp_path), trees=2, depth=3)
     n_test = scored.where("split = 'test'").count()
     assert f"{n_test} test rows" in caplog.text and "R-squared 0." in caplog.text
     assert (caplog.text.count("Sold for"), caplog.text.count("Importance of")) == (10, 9)
@@ -59,8 +59,8 @@ def test_training_saves_a_model_of_the_given_size_and_reports_on_it(spark, sampl
     assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize(), trees.getMaxBins()) == (2, 3, 0.1, 64)
 
 
-def test_held_out_sales_and_row_order_do_not_shape_the_saved_model(spark, sample_dir, price_model_path):
-    saved, features = PriceModel.load(spark, price_model_path), inputs.sale_features(spark, sample_dir)
+def test_held_out_sales_and_row_order_do_not_shape_the_saved_model(spark, market_dir, price_model_path):
+    saved, features = PriceModel.load(spark, price_model_path), inputs.sale_features(spark, market_dir)
     is_test = F.col("split") == "test"
     changed = {"resale_price": 1.0, "town": "ELSEWHERE"}
     tampered = saved.split.apply(features).withColumns(
@@ -70,10 +70,10 @@ def test_held_out_sales_and_row_order_do_not_shape_the_saved_model(spark, sample
     assert_same_rows(*(model.predict(features).select("row_id", "prediction") for model in (refitted, saved)))
 
 
-def test_the_check_reports_agree_with_the_held_out_rows(spark, sample_dir, usable, shared_model, monkeypatch, tmp_path):
+def test_the_check_reports_agree_with_the_held_out_rows(spark, market_dir, usable, shared_model, monkeypatch, tmp_path):
     monkeypatch.setattr(pricing, "new_workspace", lambda _: str(tmp_path))
-    checked = pricing.check_price_model(spark, sample_dir).toPandas()
-    held_out = pricing.random_sale_split(spark, sample_dir).where("split = 'test'").toPandas()
+    checked = pricing.check_price_model(spark, market_dir).toPandas()
+    held_out = pricing.random_sale_split(spark, market_dir).where("split = 'test'").toPandas()
     assert set(checked.row_id) == set(held_out.row_id) & set(usable.row_id)
     rmse = ((checked.prediction - checked.resale_price) ** 2).mean() ** 0.5
     scores = pytest.approx({"rmse": rmse, "r2": r_squared(checked.resale_price, checked.prediction)})
@@ -83,10 +83,10 @@ def test_the_check_reports_agree_with_the_held_out_rows(spark, sample_dir, usabl
     assert sum(len(pd.read_csv(part)) for part in part_files(tmp_path / "report" / "predictions")) == len(checked)
 
 
-def test_jobs_fail_without_a_price_model(spark, sample_dir, forecaster_path, tmp_path):
+def test_jobs_fail_without_a_price_model(spark, market_dir, forecaster_path, tmp_path):
     for path in (str(tmp_path / "absent"), forecaster_path):
         with pytest.raises(FileNotFoundError, match="price model"):
-            jobs.check_price_model(spark, table_path(sample_dir, "resales"), path, str(tmp_path / "report"))
+            jobs.check_price_model(spark, table_path(market_dir, "resales"), path, str(tmp_path / "report"))
 
 
 def test_odd_flats_are_priced_unless_a_number_is_missing(spark, odd_dir, as_on_a_cluster):
@@ -115,12 +115,12 @@ def test_training_needs_a_usable_sale(spark):
         PriceModel.fit(with_features(frame(spark, [sale(floor_area_sqm=None)])), SMALL_TREES)
 
 
-def test_tuning_saves_the_model_whose_scores_it_reports_as_best(spark, sample_dir, tmp_path):
-    scores = jobs.tune_price_model(spark, table_path(sample_dir, "resales"), str(tmp_path), (2, 4), (1, 3))
+def test_tuning_saves_the_model_whose_scores_it_reports_as_best(spark, market_dir, tmp_path):
+    scores = jobs.tune_price_model(spark, table_path(market_dir, "resales"), str(tmp_path), (2, 4), (1, 3))
     (best,) = scores.where("is_best").collect()
     saved = PriceModel.load(spark, str(tmp_path))
     assert (saved.trees.getMaxDepth(), saved.trees.getNumTrees) == (best.max_depth, best.n_trees)
-    folds = tuning.validation_folds(inputs.sale_features(spark, sample_dir), saved.split)
+    folds = tuning.validation_folds(inputs.sale_features(spark, market_dir), saved.split)
     validated = saved.predict(folds.where("split = 'test'")).toPandas()
     assert r_squared(validated.resale_price, validated.prediction) == pytest.approx(best.r2)
 
@@ -132,16 +132,16 @@ def test_tuning_ties_go_to_the_smallest_model(spark):
     assert best.trees.getNumTrees == 1
 
 
-def test_year_and_size_matter_most(spark, sample_dir):
-    ranking = pricing.price_feature_importance(spark, sample_dir).toPandas().sort_values("importance_rank")
+def test_year_and_size_matter_most(spark, market_dir):
+    ranking = pricing.price_feature_importance(spark, market_dir).toPandas().sort_values("importance_rank")
     shares = ranking.set_index("feature").importance
     assert set(shares.index) == set(PRICE_FEATURES) and list(ranking.importance_rank) == list(range(1, 10))
     assert shares.is_monotonic_decreasing and shares.sum() == pytest.approx(1)
     assert "year" in shares.index[:3] and shares[["flat_type_index", "floor_area_sqm", "floor_area_log"]].sum() > 0.05
 
 
-def test_errors_by_segment(spark, sample_dir, usable):
-    segments = pricing.price_error_by_segment(spark, sample_dir)
+def test_errors_by_segment(spark, market_dir, usable):
+    segments = pricing.price_error_by_segment(spark, market_dir)
     expected = usable.groupby(["town", "area_category"]).resale_price.agg(["size", "mean"]).reset_index()
     assert_same_rows(segments.select("town", "area_category", "n_usable", "mean_price"), expected.values.tolist())
     errors = segments.toPandas()
@@ -151,33 +151,33 @@ def test_errors_by_segment(spark, sample_dir, usable):
     assert 0 < (tested.mae * tested.n_test).sum() / tested.n_test.sum() < 0.25 * usable.resale_price.mean()
 
 
-def test_new_sales_are_priced_close_to_what_was_paid(spark, sample_dir, shared_model):
-    priced = pricing.price_new_sales(spark, sample_dir).toPandas()
-    fresh = run_sql(sample_dir, f"WITH {sql_parts.ALL_SALES} FROM ({sql_parts.featured('added')}) WHERE {IS_USABLE}")
+def test_new_sales_are_priced_close_to_what_was_paid(spark, market_dir, shared_model):
+    priced = pricing.price_new_sales(spark, market_dir).toPandas()
+    fresh = run_sql(market_dir, f"WITH {sql_parts.ALL_SALES} FROM ({sql_parts.featured('added')}) WHERE {IS_USABLE}")
     assert sorted(priced.row_id) == sorted(fresh["row_id"].to_pylist())
     assert priced.residual.equals(priced.resale_price - priced.prediction)
     assert median_relative_error(priced.resale_price, priced.prediction) < 0.2
 
 
-def test_what_if_flats_are_priced_at_recent_levels(spark, sample_dir, recent_price, shared_model):
-    priced = pricing.price_candidate_flats(spark, sample_dir).toPandas()
+def test_what_if_flats_are_priced_at_recent_levels(spark, market_dir, recent_price, shared_model):
+    priced = pricing.price_candidate_flats(spark, market_dir).toPandas()
     assert priced.prediction.corr(priced.floor_area_sqm) > 0.4
     assert 0.7 < priced.prediction.mean() / recent_price < 1.6
 
 
-def test_the_outlook_covers_the_completed_flats(spark, sample_dir):
-    outlook = pricing.candidate_price_outlook(spark, sample_dir).toArrow()
+def test_the_outlook_covers_the_completed_flats(spark, market_dir):
+    outlook = pricing.candidate_price_outlook(spark, market_dir).toArrow()
     groups = f"""SELECT year, town, flat_type, count(*), avg(floor_area_sqm) FROM ({FILL_CANDIDATE_DEFAULTS_SQL})
         WHERE {IS_USABLE} AND town IS NOT NULL AND flat_type IS NOT NULL GROUP BY ALL"""
-    assert_same_rows(outlook.select(range(5)), run_sql(sample_dir, groups))
+    assert_same_rows(outlook.select(range(5)), run_sql(market_dir, groups))
     prices = outlook.to_pandas()
     assert prices.mean_price.between(prices.min_price, prices.max_price).all()
     assert prices.mean_price.corr(prices.mean_area) > 0.4
 
 
-def test_scenarios_are_priced_and_exported(spark, sample_dir, recent_price, shared_model, monkeypatch, tmp_path):
+def test_scenarios_are_priced_and_exported(spark, market_dir, recent_price, shared_model, monkeypatch, tmp_path):
     monkeypatch.setattr(pricing, "new_workspace", lambda _: str(tmp_path))
-    priced = pricing.generate_and_price_scenarios(spark, sample_dir).toPandas()
+    priced = pricing.generate_and_price_scenarios(spark, market_dir).toPandas()
     assert sorted(zip(priced.step, priced.slot)) == [(step, slot) for step in range(24) for slot in range(100)]
     assert priced.prediction.corr(priced.floor_area_sqm) > 0.4 and 0.7 < priced.prediction.mean() / recent_price < 1.6
 
@@ -188,9 +188,9 @@ def test_scenarios_are_priced_and_exported(spark, sample_dir, recent_price, shar
         assert sorted(export.prediction) == pytest.approx(sorted(priced.prediction))
 
 
-def test_the_pricing_chain_draws_only_labels_of_cleaned_sales(spark, sample_dir):
-    priced = pricing.run_extracts_to_scenario_prices(spark, sample_dir).toPandas()
-    cleaned = run_sql(sample_dir, INGEST_EXTRACTS_SQL).to_pandas()
+def test_the_pricing_chain_draws_only_labels_of_cleaned_sales(spark, market_dir):
+    priced = pricing.run_extracts_to_scenario_prices(spark, market_dir).toPandas()
+    cleaned = run_sql(market_dir, INGEST_EXTRACTS_SQL).to_pandas()
     assert len(priced) == 2400 and priced.prediction.notna().all()
     for name in schemas.LABEL_COLUMNS:
         assert set(priced[name]) <= set(cleaned[name])

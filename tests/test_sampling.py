@@ -77,9 +77,9 @@ def test_steps_of_30_days_can_share_a_month_and_storeys_can_be_unknown(spark):
     assert_same_rows(drawn.select("step", "month", "storey_median"), [(step, m, None) for step, m in enumerate(months)])
 
 
-def test_the_scenario_table_is_as_large_as_the_history(spark, sample_dir):
-    slots = math.ceil(run_sql(sample_dir, "FROM resales").num_rows / 24)
-    drawn = profiles.draw_scenarios(spark, sample_dir).select("step", "slot", "year", "month_num")
+def test_the_scenario_table_is_as_large_as_the_history(spark, market_dir):
+    slots = math.ceil(run_sql(market_dir, "FROM resales").num_rows / 24)
+    drawn = profiles.draw_scenarios(spark, market_dir).select("step", "slot", "year", "month_num")
     months = {step: (2025 + (step + 4) // 12, (step + 4) % 12 + 1) for step in range(24)}
     assert_same_rows(drawn, [(step, slot, *months[step]) for step in range(24) for slot in range(slots)])
 
@@ -93,14 +93,14 @@ def test_resampling_is_uniform_with_replacement_in_any_input_order(spark, as_on_
     assert_same_rows(resample(frame(spark, sales[::-1]).repartition(3), 10), drawn)
 
 
-def test_the_resample_holds_only_whole_sales_of_the_latest_month(spark, sample_dir):
-    latest, drawn = profiles.latest_month_sales(spark, sample_dir), profiles.resample_latest_month(spark, sample_dir)
+def test_the_resample_holds_only_whole_sales_of_the_latest_month(spark, market_dir):
+    latest, drawn = profiles.latest_month_sales(spark, market_dir), profiles.resample_latest_month(spark, market_dir)
     assert drawn.count() == 10 * latest.count()
     assert drawn.drop("draw_no").subtract(latest).isEmpty()
 
 
-def test_a_fifth_of_every_town_is_held_out_whatever_the_layout(spark, sample_dir):
-    split = pricing.random_sale_split(spark, sample_dir)
+def test_a_fifth_of_every_town_is_held_out_whatever_the_layout(spark, market_dir):
+    split = pricing.random_sale_split(spark, market_dir)
     sales = split.toPandas()
     for group in [sales, *(town for _, town in sales.groupby("town") if len(town) >= 100)]:
         assert_share((group.split == "test").sum(), len(group), 0.2)

@@ -37,9 +37,9 @@ def send(topic, *messages):
     return add_part(topic, messages, schemas.MESSAGE)
 
 
-def test_the_log_holds_what_scoring_all_messages_at_once_gives(spark, sample_dir, shared_forecaster, caplog):
-    logged = streams.score_request_stream(spark, sample_dir)
-    assert_same_rows(logged, scored_at_once(spark, sample_dir, shared_forecaster))
+def test_the_log_holds_what_scoring_all_messages_at_once_gives(spark, market_dir, shared_forecaster, caplog):
+    logged = streams.score_request_stream(spark, market_dir)
+    assert_same_rows(logged, scored_at_once(spark, market_dir, shared_forecaster))
     assert "skipped" in caplog.text
     rows = logged.toPandas()
     assert median_relative_error(rows.resale_price, rows.predicted_resale_price) < 0.25
@@ -127,14 +127,14 @@ def test_a_backlog_is_taken_in_several_batches_and_whole(spark, tmp_path, monkey
     assert_same_rows(monitors.read_hourly_requests(spark, table).select("n_requests"), [(3,)])
 
 
-def test_the_running_error_equals_that_of_all_messages_at_once(spark, sample_dir, shared_forecaster):
-    scored = scored_at_once(spark, sample_dir, shared_forecaster).where("resale_price > 0").toPandas()
+def test_the_running_error_equals_that_of_all_messages_at_once(spark, market_dir, shared_forecaster):
+    scored = scored_at_once(spark, market_dir, shared_forecaster).where("resale_price > 0").toPandas()
     expected = []
     for town, rows in scored.groupby("town"):
         prices, predictions = rows.resale_price, rows.predicted_resale_price
         errors = (predictions - prices).abs()
         expected.append((town, len(rows), prices.mean(), predictions.mean(), errors.mean(), (errors**2).mean() ** 0.5))
-    assert_same_rows(streams.stream_prediction_error(spark, sample_dir), expected)
+    assert_same_rows(streams.stream_prediction_error(spark, market_dir), expected)
 
 
 def test_a_sale_sent_again_after_a_restart_is_not_published_again(spark, tmp_path):
