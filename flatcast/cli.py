@@ -87,8 +87,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     job = options.pop("job")
+    paths = [path.rstrip("/") for name, path in options.items() if name.endswith("_path") and path]
+    paths += {path.rstrip("/") for path in options.get("extract_paths", ())}
+    if len(set(paths)) < len(paths):
+        parser.error("two options name the same path, so one would overwrite the other")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flatcast").setLevel(logging.INFO)
     try:

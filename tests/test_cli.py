@@ -28,6 +28,19 @@ def test_options_take_the_types_and_defaults_of_the_job():
     assert options == given | {"trees": 100}
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "rescore-log --log-path log --model-path model --output-path log/",
+        "ingest-extracts --extract-paths old new --cleaned-path cleaned --csv-path new",
+    ],
+)
+def test_an_output_may_not_be_an_input(line, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(line.split())
+    assert "same path" in capsys.readouterr().err
+
+
 def test_a_job_runs_from_its_options(spark, run, tmp_path):
     cleaned = add_part(tmp_path / "cleaned", [sale()])
     run("build-feature-table", "--cleaned-path", cleaned, "--features-path", tmp_path / "features", "--age-year", 2000)
