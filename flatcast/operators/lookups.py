@@ -1,11 +1,18 @@
-"""Lookup tables that are broadcast only after their size has been measured."""
+"""Lookup tables that are broadcast only after their size has been measured, and joins that no hot key can swamp."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatcast.sources.workspace import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.flatcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+# A key is hot if it has more than so many rows, and more than one in so many of all. The second bounds their number.
+HOT_ROWS_SETTING = "spark.flatcast.hotKeyRows"
+DEFAULT_HOT_ROWS = 100
+_MAX_HOT_KEYS = 10_000
+
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
@@ -17,12 +24,46 @@ def as_lookup(table: DataFrame) -> DataFrame:
     shuffled and its hot keys don't matter. Beyond that it is joined by sort and merge, where
     adaptive execution splits the partitions of hot keys.
     """
-    texts = (F.sum(F.octet_length(name)) for name, data_type in table.dtypes if data_type == "string")
-    n_rows, *text_bytes = table.agg(F.count("*"), *texts).first()
-    return F.broadcast(table) if fits_broadcast(table, n_rows, sum(filter(None, text_bytes))) else table.hint("merge")
+    return F.broadcast(table) if _measures_small(table) else table.hint("merge")
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", uses: str | None = None) -> DataFrame:
+    """Join a stored or materialized table: broadcast if it is within the limit, else by ``join_hot_apart``."""
+    if _measures_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    return join_hot_apart(rows, table, key, how, uses)
+
+
+def join_hot_apart(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", uses: str | None = None
+) -> DataFrame:
+    """Join a stored or materialized table of any size, ``left`` or ``inner``, without shuffling the rows of hot keys.
+
+    The few hot entries are broadcast, and only the other rows meet the table in a shuffle. ``uses``
+    names a column of the table that says how many rows ask for each key; without it they are counted.
+    """
+    if uses is None:
+        counts = materialize(rows.groupBy(key).agg(F.count("*").alias("uses")))
+    else:
+        counts = table.select(key, F.col(uses).alias("uses"))
+    total, most = counts.agg(F.sum("uses"), F.max("uses")).fillna(0).first()
+    limit = max(int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), total // _MAX_HOT_KEYS)
+    if most <= limit:
+        return rows.join(table.hint("merge"), key, how)
+    hot_keys = F.broadcast(materialize(counts.where(F.col("uses") > limit).select(key)))
+    hot_rows = rows.join(hot_keys, key, "left_semi").join(as_lookup(table.join(hot_keys, key, "left_semi")), key, how)
+    return hot_rows.unionByName(rows.join(hot_keys, key, "left_anti").join(table.hint("merge"), key, how))
 
 
 def fits_broadcast(table: DataFrame, n_rows: int, text_bytes: int = 0) -> bool:
     """Whether a table of flat columns, with so many rows and so much text, is within the broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return n_rows * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)) + text_bytes <= limit
+
+
+def _measures_small(table: DataFrame) -> bool:
+    """Measure a table of flat columns and arrays of numbers."""
+    texts = [F.octet_length(name) for name, data_type in table.dtypes if data_type == "string"]
+    arrays = [_FIELD_BYTES * F.array_size(name) for name, data_type in table.dtypes if data_type.startswith("array")]
+    n_rows, *sizes = table.agg(F.count("*"), *map(F.sum, texts + arrays)).first()
+    return fits_broadcast(table, n_rows, sum(filter(None, sizes)))

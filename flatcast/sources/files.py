@@ -22,12 +22,24 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder if it is absent, and return its full address, with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.resolvePath(location).toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, such as a manifest."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
