@@ -15,15 +15,23 @@ import flatcast
 from flatcast.sources import files
 from flatcast.sources.workspace import new_workspace
 
-# Working arrays take some fifty times the bytes of the text that they describe.
-CHUNK_BYTES = 2 * 1024 * 1024
+# Working arrays take up to a hundred times the bytes of the text that they describe.
+CHUNK_BYTES = 1024 * 1024
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipping = threading.Lock()
 _applications_with_library: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this library, even where it is installed only on this machine."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, even where it is installed only on this machine.
+
+    Unless the session has chosen a size for Arrow batches, it gets that of a chunk. Spark's own
+    limit of 10,000 rows is tens of megabytes of text, held several times over for each task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
     context = spark.sparkContext
     package = Path(flatcast.__file__).parent
     with _shipping:
@@ -41,8 +49,8 @@ def ship_library(spark: SparkSession) -> None:
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts with about ``CHUNK_BYTES`` each."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1).tolist(), len(texts)]
+    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = [0, *(np.flatnonzero(np.diff(starts // CHUNK_BYTES)) + 1).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatcast.llm.batches import ship_library
+from flatcast.llm.batches import prepare_workers
 from flatcast.operators.lookups import join_hot_apart
 from flatcast.sources.workspace import materialize
 
@@ -40,7 +40,7 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def lowest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each ``node`` that reaches a lower one by links (``a``, ``b``) between integers, the lowest as ``root``."""
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arriving = ((batch["node"].to_numpy(), batch["root"].to_numpy()) for batch in batches)

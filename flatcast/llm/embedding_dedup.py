@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flatcast.functions.draws import DEFAULT_SEED
 from flatcast.llm import hnsw
-from flatcast.llm.batches import offsets_of, ship_library
+from flatcast.llm.batches import offsets_of, prepare_workers
 from flatcast.llm.components import LINKS_PER_TASK, Pairs, gathered, unite, with_components
 from flatcast.operators.frames import stack
 from flatcast.operators.lookups import join_hot_apart
@@ -91,7 +91,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: SearchSettings = Sea
 
 def build_index(distinct: DataFrame, n_shards: int, settings: SearchSettings) -> DataFrame:
     """Materialize each shard's graph, one row per vector, with the shard's audited ``beam`` and ``recall``."""
-    ship_library(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("content")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatcast.functions.draws import DEFAULT_SEED
-from flatcast.llm.batches import chunks, owners, ship_library, to_bytes
+from flatcast.llm.batches import chunks, owners, prepare_workers, to_bytes
 from flatcast.llm.columns import packed, unpacked
 from flatcast.llm.lattice import Lattice, Vocabulary, read_model, vocabulary_of
 from flatcast.llm.sampling import sample_classes
@@ -57,7 +57,7 @@ class LanguageModel:
         Rows without a language or without a letter teach nothing. Without any other row, no language is learned.
         """
         pieces = read_model(model_path)
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         labelled = documents.select("doc_id", "lang", F.make_valid_utf8("text")).toDF("key", "label", "text")
         sample = sample_classes(labelled, sample_rows, seed)
         unit_counts = materialize(_unit_counts(sample.rows.where(F.col("text").rlike(r"\p{L}")), pieces))
@@ -75,7 +75,7 @@ class LanguageModel:
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language
         was learned. A tie goes to the first language in order.
         """
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatcast.functions.draws import DEFAULT_SEED
-from flatcast.llm.batches import chunks, offsets_of, owners, ship_library
+from flatcast.llm.batches import chunks, offsets_of, owners, prepare_workers
 from flatcast.llm.lattice import Lattice, Units, Vocabulary, read_model, vocabulary_of
 
 SAMPLES = 3
@@ -65,7 +65,7 @@ def sample_segmentations(
     if samples < 1:
         raise ValueError("Ask for at least one sample.")
     model = read_model(model_path)
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(model)
@@ -85,7 +85,7 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
     the replacement character, and an id outside the vocabulary is an error.
     """
     model = read_model(model_path)
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
 
     @F.arrow_udf("binary")
     def spell(piece_ids: pa.Array) -> pa.Array:

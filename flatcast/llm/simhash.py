@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatcast.llm.batches import ship_library
+from flatcast.llm.batches import prepare_workers
 from flatcast.llm.columns import ROW, packed, unpacked
 from flatcast.llm.components import with_components
 from flatcast.operators.lookups import join_hot_apart, join_lookup
@@ -86,7 +86,7 @@ def drop_near_duplicates(
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:

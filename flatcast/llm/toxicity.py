@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flatcast.functions.draws import DEFAULT_SEED
 from flatcast.llm import ordinal
-from flatcast.llm.batches import chunks, offsets_of, ship_library
+from flatcast.llm.batches import chunks, offsets_of, prepare_workers
 from flatcast.llm.columns import packed, unpacked
 from flatcast.llm.sampling import sample_classes
 from flatcast.operators.lookups import as_lookup
@@ -61,7 +61,7 @@ class SeverityModel:
         A document with several labels has the highest, and a null grade or id labels nothing.
         With one grade the model always predicts it, and with none grade 0.
         """
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         graded = labels.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("key"))
         graded = materialize(graded.agg(F.max(F.col("grade").cast("int")).alias("label")))
         sample = sample_classes(graded, settings.rows_per_grade, settings.seed)
@@ -91,7 +91,7 @@ class SeverityModel:
         A text is toxic if its median grade is above the lowest. Null and empty texts have no feature, and so the least
         severity that the model gives.
         """
-        ship_library(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
 
         @F.arrow_udf("expected_severity double, grade int")
         def assess(texts: pa.Array) -> pa.Array:

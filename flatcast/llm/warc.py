@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flatcast.llm.batches import CHUNK_BYTES, chunks, ship_library
+from flatcast.llm.batches import CHUNK_BYTES, chunks, prepare_workers
 from flatcast.operators.lookups import join_lookup
 from flatcast.sources import files
 from flatcast.sources.workspace import materialize
@@ -76,7 +76,7 @@ def write_archives(
         raise FileExistsError(f"The folder {folder} isn't empty.")
     address = files.make_folder(spark, folder)
     date = f"{(captured_at or datetime.datetime.now()).astimezone(datetime.UTC):%Y-%m-%dT%H:%M:%SZ}"
-    ship_library(spark)
+    prepare_workers(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -103,7 +103,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None
     for a revisit, which has none, it is the declared one. A damaged archive is an error, never a silent gap.
     """
     split_bytes = split_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    ship_library(spark)
+    prepare_workers(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
