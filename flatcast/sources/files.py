@@ -29,6 +29,16 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.resolvePath(location).toString()
 
 
+def move_into(spark: SparkSession, pattern: str, folder: str) -> None:
+    """Move the files that match a glob pattern into a folder, each in one step."""
+    file_system, target = _locate(spark, folder)
+    file_system.mkdirs(target)
+    for status in file_system.globStatus(_locate(spark, pattern)[1]) or ():
+        source = status.getPath()
+        if not file_system.rename(source, target.suffix(f"/{source.getName()}")):
+            raise OSError(f"Couldn't move {source.toString()} into {folder}.")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, such as a manifest."""
     write_bytes(spark, path, text.encode())
