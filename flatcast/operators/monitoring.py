@@ -105,16 +105,17 @@ def error_by_town_month(predictions: DataFrame) -> DataFrame:
 def worst_predictions(predictions: DataFrame, per_town: int = 10) -> DataFrame:
     """Each town's largest distinct misses, ties included.
 
-    Spark applies the rank limit within every partition before it shuffles by town, so a hot
-    town sends on only its local leaders.
+    Spark applies the limit on distinct errors within every partition before anything is shuffled,
+    so a hot town sends on only its local leaders. Only those are rid of copies and ranked.
     """
-    rank = F.rank().over(Window.partitionBy("town").orderBy(F.desc("abs_error")))
+    by_error = Window.partitionBy("town").orderBy(F.desc("abs_error"))
     return (
         predictions.where(all_present(["town", PRICE]))
-        .select("town", "timestamp", PRICE, PREDICTION)
+        .select("town", "timestamp", PRICE, PREDICTION, F.abs(F.col(PRICE) - F.col(PREDICTION)).alias("abs_error"))
+        .withColumn("error_rank", F.dense_rank().over(by_error))
+        .where(F.col("error_rank") <= per_town)
         .distinct()
-        .withColumn("abs_error", F.abs(F.col(PRICE) - F.col(PREDICTION)))
-        .withColumn("error_rank", rank)
+        .withColumn("error_rank", F.rank().over(by_error))
         .where(F.col("error_rank") <= per_town)
     )
 

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from flatcast.functions.dates import calendar_parts
 from flatcast.functions.draws import DEFAULT_SEED, Draws, clamp
 from flatcast.operators import profiles
-from flatcast.operators.frames import counting_rows, stack
-from flatcast.operators.labels import label_counts
+from flatcast.operators.frames import counting_rows
 from flatcast.operators.lookups import as_lookup
 from flatcast.operators.numbering import with_weight_before
-from flatcast.schemas import WHAT_IF_FLAT, ddl
-from flatcast.session import run_together
+from flatcast.schemas import LABEL_COLUMNS, WHAT_IF_FLAT, ddl
 from flatcast.sources.workspace import materialize
 
 SCENARIO = {"step": "int", "slot": "bigint", **WHAT_IF_FLAT}
@@ -55,12 +53,12 @@ def draw_flats(features: DataFrame, grid: ScenarioGrid, seed: int = DEFAULT_SEED
     if grid.steps * grid.flats_per_step == 0:
         return spark.createDataFrame([], ddl(SCENARIO))
     draws = Draws(["step", "slot"], seed)
-    urns, storey = run_together(spark, lambda: _LabelUrns(features), lambda: _draw_storey(features, draws))
+    urns = _LabelUrns(features)
     flats = counting_rows(spark, grid.steps * grid.flats_per_step).select(
         F.expr(f"id div {grid.flats_per_step}").cast("int").alias("step"),
         (F.col("id") % grid.flats_per_step).alias("slot"),
     )
-    for column in ("town", "flat_type", "flat_model"):
+    for column in LABEL_COLUMNS:
         flats = urns.draw(flats, column, draws)
 
     day = grid.date_of(F.col("step"))
@@ -70,12 +68,25 @@ def draw_flats(features: DataFrame, grid: ScenarioGrid, seed: int = DEFAULT_SEED
         "month": F.date_format(day, "yyyy-MM"),
         **calendar_parts(day),
         "floor_area_sqm": F.bround(clamp(draws.normal("area", usual_area, AREA_DEVIATION_SQM), *AREA_RANGE_SQM), 1),
-        "storey_median": storey.cast("int"),
+        "storey_median": urns.draw_storey(draws).cast("int"),
         "flat_age": clamp(draws.normal("age", usual_age, AGE_DEVIATION_YEARS), *AGE_RANGE_YEARS).cast("int"),
     }
     return flats.withColumns(drawn).select(*SCENARIO)
 
 
+def label_profile(features: DataFrame) -> DataFrame:
+    """Every label with its weight, its storeys and its mean, a town's age or a flat type's area, from one scan."""
+    is_town, is_type = F.grouping("town") == 0, F.grouping("flat_type") == 0
+    profile = features.groupingSets([[name] for name in LABEL_COLUMNS], *LABEL_COLUMNS).agg(
+        F.when(is_town, "town").when(is_type, "flat_type").otherwise("flat_model").alias("column_name"),
+        F.when(is_town, 1).otherwise(F.count("*")).alias("weight"),
+        F.when(is_town, F.avg("flat_age").cast("int")).when(is_type, F.avg("floor_area_sqm")).alias("mean"),
+        F.min("storey_median").cast("int").alias("min_storey"),
+        F.max("storey_median").cast("int").alias("max_storey"),
+    )
+    return profile.withColumn("label", F.coalesce(*LABEL_COLUMNS)).drop(*LABEL_COLUMNS)
+
+
 class _LabelUrns:
     """Weighted choice of towns, flat types and flat models by an equi-join.
 
@@ -85,15 +96,24 @@ class _LabelUrns:
     """
 
     def __init__(self, features: DataFrame) -> None:
-        weights = _label_weights(features)
+        weights = materialize(label_profile(features))
         tickets = materialize(with_weight_before(weights, ["column_name", "label"], "weight", "first_ticket").rows)
         extents = tickets.groupBy("column_name").agg(
-            F.min("first_ticket").alias("first_ticket"), F.sum("weight").alias("weight"), F.count("*").alias("n_labels")
+            F.min("first_ticket").alias("first_ticket"),
+            F.sum("weight").alias("weight"),
+            F.count("*").alias("n_labels"),
+            F.min("min_storey").alias("min_storey"),
+            F.max("max_storey").alias("max_storey"),
         )
         self._extents: dict[str, Row] = {extent.column_name: extent for extent in extents.collect()}
         if not self._extents:
             raise ValueError("There are no sales to draw flats from.")
-        self._tickets = as_lookup(tickets)
+        self._tickets = tickets
+
+    def draw_storey(self, draws: Draws) -> Column:
+        """A storey within the range ever sold; null if none is known."""
+        lowest, highest = self._extents["town"].min_storey, self._extents["town"].max_storey
+        return F.lit(None) if lowest is None else draws.below("storey", highest - lowest + 1) + lowest
 
     def draw(self, flats: DataFrame, column: str, draws: Draws) -> DataFrame:
         """Add a drawn label as ``column`` and its profile's mean as ``<column>_mean``."""
@@ -111,32 +131,7 @@ class _LabelUrns:
         drawn = flats.withColumn("ticket", draws.below(column, extent.weight) + extent.first_ticket)
         return (
             drawn.withColumn("cell", F.expr(f"ticket div {cell_width}"))
-            .join(cells, "cell")
+            .join(as_lookup(cells), "cell")
             .where(F.col("ticket").between(F.col("first_ticket"), F.col("last_ticket")))
             .drop("ticket", "cell", "first_ticket", "last_ticket")
         )
-
-
-def _label_weights(features: DataFrame) -> DataFrame:
-    """Every label with its weight and its profile's mean: a town's age or a flat type's area."""
-
-    def urn(profile: DataFrame, column: str, weight: Column, mean: str) -> DataFrame:
-        return profile.select(
-            F.lit(column).alias("column_name"),
-            F.col(column).alias("label"),
-            weight.cast("bigint").alias("weight"),
-            F.col(mean).cast("double").alias("mean"),
-        )
-
-    return stack(
-        [
-            urn(profiles.age_by_town(features), "town", F.lit(1), "avg_flat_age"),
-            urn(profiles.area_by_flat_type(features), "flat_type", F.col("n_sales"), "mean_area"),
-            label_counts(features, ["flat_model"], "weight"),
-        ]
-    )
-
-
-def _draw_storey(features: DataFrame, draws: Draws) -> Column:
-    lowest, highest, _ = profiles.storey_bounds(features).first()
-    return F.lit(None) if lowest is None else draws.below("storey", highest - lowest + 1) + lowest
