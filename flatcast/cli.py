@@ -35,6 +35,7 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     ingestion.merge_new_sales,
     ingestion.register_deliveries,
     ingestion.store_sales_by_month,
+    ingestion.reconcile_reissued_months,
     ingestion.replace_reissued_months,
     ingestion.export_table,
     panel_store.store_town_panel,
@@ -44,6 +45,7 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     pricing.train_price_model,
     pricing.check_price_model,
     pricing.tune_price_model,
+    pricing.export_price_model,
     pricing.draw_scenarios,
     pricing.generate_and_price_scenarios,
     pricing.price_flats,
@@ -64,6 +66,7 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
     town_prices.score_with_live_lags,
     landing.ingest_deliveries,
     log_reviews.report_log_metrics,
+    log_reviews.export_log,
     log_reviews.rescore_log,
     chains.run_extracts_to_scenario_prices,
     chains.run_extracts_to_forecast,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.functions.draws import DEFAULT_SEED
-from flatcast.operators.frames import report_frame
+from flatcast.operators.frames import report_frame, stack
 from flatcast.session import run_together
 from flatcast.sources import files
 from flatcast.sources.tables import write_parquet
@@ -21,9 +21,6 @@ TARGET = "resale_price"
 VECTOR = "features"
 WEIGHT = "n_copies"
 
-# A code with more values than this is split as a number, since every category takes a histogram bin.
-MAX_CATEGORIES = 1024
-
 # Every task ships whole histograms at each tree level, which only pays with enough rows behind them.
 _MIN_ROWS_PER_TASK = 30_000
 
@@ -49,10 +46,10 @@ def merge_copies(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     Squared error values a split the same either way, so a large group of copies costs one row
     instead of being read at every level of every tree. The shuffle also evens out the tasks,
-    and the sort makes the trees independent of the input's order.
+    and the sort makes the trees independent of the input's order. The result is materialized.
     """
     merged = rows.groupBy(*features).agg(F.avg(TARGET).alias(TARGET), F.count("*").alias(WEIGHT))
-    return merged.sortWithinPartitions(*features)
+    return materialize(merged.sortWithinPartitions(*features))
 
 
 class TrainingSet:
@@ -60,13 +57,14 @@ class TrainingSet:
 
     def __init__(self, rows: DataFrame, features: Sequence[str], categories: Mapping[str, int] | None = None) -> None:
         """``categories`` gives the number of values of each feature that is a code rather than a quantity."""
-        stored = materialize(rows.select(feature_vector(features), TARGET, WEIGHT))
-        n_rows = stored.count()
+        n_rows = rows.count()
         if n_rows == 0:
             raise ValueError("There are no complete rows to train on.")
-        most = min(MAX_CATEGORIES, n_rows)
-        self._categories = {name: size for name, size in (categories or {}).items() if 2 <= size <= most}
-        described = stored.withMetadata(VECTOR, _vector_metadata(features, self._categories))
+        self._categories = {name: size for name, size in (categories or {}).items() if size > 1}
+        # MLlib wants as many rows as a code has values, used or not. Repeating all rows changes no split.
+        repeats = math.ceil(max(self._categories.values(), default=1) / n_rows)
+        vectors = stack([rows.select(feature_vector(features), TARGET, WEIGHT)] * repeats)
+        described = vectors.withMetadata(VECTOR, _vector_metadata(features, self._categories))
         self._rows = described.coalesce(math.ceil(n_rows / _MIN_ROWS_PER_TASK))
 
     def fit(self, settings: TreeSettings) -> GBTRegressionModel:

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from flatcast.functions.conditions import all_present
 from flatcast.models import boosting
 from flatcast.models.boosting import TrainingSet, TreeSettings
+from flatcast.operators.towns import extend_stored_codes, extended_codes
 from flatcast.schemas import FORECAST_FEATURES, TOWN_CODE
+from flatcast.sources import files
 from flatcast.sources.tables import read_parquet
 
 FORECAST_TREES = TreeSettings(trees=100, depth=6, bins=256)
@@ -28,11 +30,16 @@ _FILLED_FEATURES = ("floor_area_sqm", "flat_age", "storey_median", "town_index")
 
 @dataclass(frozen=True)
 class Forecaster:
-    """Trees, the town codes they were grown on, and the training means that stand in for unknown inputs."""
+    """Trees, the town codes they were grown on, and the training means that stand in for unknown inputs.
+
+    ``dictionary_path`` names the stored town dictionary that the forecaster shares with every job
+    that uses it. A forecaster that was trained without one gets its own when it is saved.
+    """
 
     trees: GBTRegressionModel
     town_codes: DataFrame
     means: dict[str, float]
+    dictionary_path: str | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, town_codes: DataFrame, settings: TreeSettings = FORECAST_TREES) -> Self:
@@ -45,11 +52,22 @@ class Forecaster:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Load a saved forecaster; raises ``FileNotFoundError`` if there is none."""
         trees, details = boosting.load_model(spark, path, _KIND)
-        return cls(trees, read_parquet(spark, boosting.codes_path(path), TOWN_CODE), details["means"])
+        own_path = boosting.codes_path(path)
+        dictionary_path = details.get("dictionary") or own_path
+        if not files.exists(spark, dictionary_path):
+            raise FileNotFoundError(f"The forecaster's town dictionary at {dictionary_path} is gone.")
+        return cls(trees, read_parquet(spark, own_path, TOWN_CODE), details["means"], dictionary_path)
 
     def save(self, path: str) -> None:
         """Store the forecaster with its town codes, replacing any that is there."""
-        boosting.save_model(path, self.trees, self.town_codes, {"kind": _KIND, "means": self.means})
+        details = {"kind": _KIND, "means": self.means, "dictionary": self.dictionary_path}
+        boosting.save_model(path, self.trees, self.town_codes, details)
+
+    def codes_for(self, rows: DataFrame) -> DataFrame:
+        """The town codes, with new ones for the towns of the rows that need them. A stored dictionary keeps those."""
+        if self.dictionary_path is None:
+            return extended_codes(self.town_codes, rows)
+        return extend_stored_codes(self.dictionary_path, rows)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector and an unrounded ``prediction`` to rows with lags, whatever else they lack."""

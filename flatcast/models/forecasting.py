@@ -4,6 +4,7 @@ Every function takes a materialized or stored panel, which it reads several time
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from flatcast.models.forecaster import FORECAST_TREES, Forecaster
 from flatcast.operators import splits
 from flatcast.operators.forecast import HORIZON_MONTHS, recent_price, roll_forward, with_actuals
 from flatcast.operators.panel import TOWN, lag_snapshot, training_rows
-from flatcast.operators.towns import extended_codes, town_codes, with_town_index
+from flatcast.operators.towns import extend_stored_codes, town_codes, with_town_index
 from flatcast.session import run_together
 from flatcast.sources.workspace import materialize
 
@@ -26,11 +27,17 @@ class Training(NamedTuple):
     rows: DataFrame
 
 
-def train_on_first_towns(panel: DataFrame, settings: TreeSettings = FORECAST_TREES) -> Training:
-    """Learn from the first 80% of the training rows in town order, which holds out the last towns."""
-    codes = town_codes(panel)
+def train_on_first_towns(
+    panel: DataFrame, settings: TreeSettings = FORECAST_TREES, dictionary_path: str | None = None
+) -> Training:
+    """Learn from the first 80% of the training rows in town order, which holds out the last towns.
+
+    Towns are coded by the stored dictionary, if one is named, and else alphabetically.
+    """
+    codes = extend_stored_codes(dictionary_path, panel) if dictionary_path else town_codes(panel)
     rows = splits.ordered_split(training_rows(panel, codes))
-    return Training(Forecaster.fit(splits.side(rows, "train"), codes, settings), rows)
+    forecaster = Forecaster.fit(splits.side(rows, "train"), codes, settings)
+    return Training(replace(forecaster, dictionary_path=dictionary_path), rows)
 
 
 def forecast_prices(
@@ -44,7 +51,7 @@ def forecast_prices(
     snapshot, codes = run_together(
         panel.sparkSession,
         lambda: materialize(lag_snapshot(panel, series)),
-        lambda: extended_codes(forecaster.town_codes, panel),
+        lambda: forecaster.codes_for(panel),
     )
     levels = {"last_price": F.col("lag_1"), "recent_price": recent_price()}
     starts = with_town_index(snapshot, codes).withColumns(levels)

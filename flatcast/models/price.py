@@ -1,8 +1,11 @@
 """The model that prices a single flat from its labels, size, age, storey and month of sale."""
 
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Self
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +15,11 @@ from flatcast.models import boosting
 from flatcast.models.boosting import VECTOR, WEIGHT, TrainingSet, TreeSettings
 from flatcast.operators.frames import select_once
 from flatcast.operators.labels import frequency_codes
-from flatcast.operators.lookups import as_lookup
+from flatcast.operators.lookups import Lookup
 from flatcast.operators.splits import RandomSplit, side
 from flatcast.schemas import LABEL_CODE, LABEL_COLUMNS
+from flatcast.session import run_together
 from flatcast.sources.tables import read_parquet
-from flatcast.sources.workspace import materialize
 
 CODE_FEATURES = tuple(f"{name}_index" for name in LABEL_COLUMNS)
 NUMBER_FEATURES = ("floor_area_sqm", "floor_area_log", "flat_age", "storey_median", "month_num", "year")
@@ -41,7 +44,7 @@ def usable_sales(features: DataFrame) -> DataFrame:
 
 def weighted_sales(usable: DataFrame) -> DataFrame:
     """Usable sales with their copies merged, kept so that codes and trees are both learned from one scan."""
-    return materialize(boosting.merge_copies(usable, [*LABEL_COLUMNS, *_GIVEN_NUMBERS]))
+    return boosting.merge_copies(usable, [*LABEL_COLUMNS, *_GIVEN_NUMBERS])
 
 
 class LabelCodes:
@@ -51,7 +54,7 @@ class LabelCodes:
         """``sizes`` gives the number of codes of each label column."""
         self.table = table
         self.sizes = sizes
-        self._lookup = as_lookup(table)
+        self._lookups = run_together(table.sparkSession, *(partial(Lookup, self.of(name), name) for name in LABEL_COLUMNS))
 
     @classmethod
     def learn(cls, sales: DataFrame, weight: str | None = None) -> Self:
@@ -59,12 +62,16 @@ class LabelCodes:
         table = frequency_codes(sales, weight=weight)
         return cls(table, dict(table.groupBy("column_name").count().collect()))
 
+    def of(self, label: str) -> DataFrame:
+        """The known values of one label column, with their codes."""
+        known = self.table.where((F.col("column_name") == label) & F.col("label").isNotNull())
+        return known.select("label", "label_index").toDF(label, f"{label}_index")
+
     def encode(self, flats: DataFrame) -> DataFrame:
         """Add the model inputs that a flat doesn't have yet: its three codes and ``floor_area_log``."""
         encoded = flats
-        for label, code in zip(LABEL_COLUMNS, CODE_FEATURES):
-            known = self._lookup.where(F.col("column_name") == label).select("label", "label_index").toDF(label, code)
-            encoded = encoded.join(known, label, "left").fillna({code: self.sizes[label] - 1})
+        for label, code, lookup in zip(LABEL_COLUMNS, CODE_FEATURES, self._lookups):
+            encoded = lookup.join(encoded).fillna({code: self.sizes[label] - 1})
         return encoded.select(*flats.columns, *CODE_FEATURES, F.log1p("floor_area_sqm").alias("floor_area_log"))
 
     def vectorize(self, flats: DataFrame) -> DataFrame:
@@ -105,6 +112,14 @@ class PriceModel:
         details = {"kind": _KIND, "code_sizes": self.codes.sizes, "split": asdict(self.split)}
         boosting.save_model(path, self.trees, self.codes.table, details)
 
+    def as_pipeline(self) -> PipelineModel:
+        """The same model in stock MLlib stages. They hold the labels, as the trees hold their codes, in memory."""
+        indexers = []
+        for label, code in zip(LABEL_COLUMNS, CODE_FEATURES):
+            in_order = self.codes.of(label).toArrow().sort_by(code)[label].to_pylist()
+            indexers.append(StringIndexerModel.from_labels(in_order, label, code, handleInvalid="keep"))
+        return PipelineModel([*indexers, VectorAssembler(inputCols=list(PRICE_FEATURES), outputCol=VECTOR), self.trees])
+
     def predict(self, flats: DataFrame) -> DataFrame:
         """Add ``prediction`` to every flat. It is null for a flat that isn't usable."""
         scored = self.trees.transform(self.codes.vectorize(flats)).drop(VECTOR)

@@ -1,11 +1,12 @@
 """Deliveries: CSV files, held as a listing and a table of lines, that restate whole months of sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatcast.functions.csv_text import field_text, header_names, split_record
+from flatcast.functions.dates import month_start
 from flatcast.operators.frames import select_once
-from flatcast.operators.lookups import as_lookup
+from flatcast.operators.lookups import as_lookup, join_lookup
 from flatcast.schemas import SALE
 from flatcast.sources.workspace import materialize
 
@@ -16,7 +17,7 @@ def delivered_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     Each header is resolved to field positions once, and the lines are split where they lie,
     so neither a large file nor a large number of layouts gathers work in one task.
     """
-    records = lines.where(F.col("line_text") != "").join(as_lookup(_layouts(files)), "file_id")
+    records = join_lookup(lines.where(F.col("line_text") != ""), _layouts(files), "file_id", "inner")
     records = records.withColumn("fields", split_record(F.col("line_text")))
     picked = records.withColumns({name: F.get("fields", F.col(name)) for name in SALE})
     return picked.select("file_id", "delivered_at", *(field_text(F.col(name)).alias(name) for name in SALE))
@@ -37,6 +38,36 @@ def winning_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     return delivered.join(as_lookup(winners), ["sale_month", "file_id"], "left_semi")
 
 
+def reconcile_issues(sales: DataFrame) -> DataFrame:
+    """Per month and file, how many of the cleaned, delivered sales it adds to or withdraws from the file before.
+
+    Copies match one to one. They are counted before anything else, so no window has more rows than there are files.
+    """
+    issue = ["delivered_at", "file_id"]
+    same_sale = Window.partitionBy(*SALE).orderBy(*issue)
+    copies = sales.groupBy(*SALE, *issue).count()
+    shared = copies.select(
+        month_start("month").alias("year_month"),
+        *issue,
+        "count",
+        F.lag("file_id").over(same_sale).alias("last_seen_in"),
+        F.least("count", F.lag("count").over(same_sale)).alias("n_shared"),
+    )
+    by_origin = materialize(shared.groupBy("year_month", *issue, "last_seen_in").sum("count", "n_shared"))
+    by_origin = by_origin.toDF("year_month", *issue, "previous_file_id", "n_sales", "n_shared")
+
+    same_month = Window.partitionBy("year_month").orderBy(*issue)
+    issues = by_origin.groupBy("year_month", *issue).agg(F.sum("n_sales").alias("n_sales"))
+    previous = {"previous_file_id": F.lag("file_id"), "n_before": F.lag("n_sales", default=0)}
+    key = ["year_month", "file_id", "previous_file_id"]
+    return (
+        issues.withColumns({name: value.over(same_month) for name, value in previous.items()})
+        .join(by_origin.select(*key, "n_shared"), key, "left")
+        .fillna({"n_shared": 0})
+        .selectExpr(*key, "n_sales", "n_sales - n_shared AS n_added", "n_before - n_shared AS n_withdrawn")
+    )
+
+
 def _layouts(files: DataFrame) -> DataFrame:
     """Per file, the position of each sale column from 0, or -1 if the file lacks it."""
     named = select_once(files, ["file_id", "delivered_at"], {"names": header_names(F.col("header_line"))})

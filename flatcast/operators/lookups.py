@@ -17,21 +17,28 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
 
-def as_lookup(table: DataFrame) -> DataFrame:
-    """Prepare a stored or materialized table of flat columns for the small side of joins.
+class Lookup:
+    """A stored or materialized table, measured once, for joins to rows among which a key may be hot."""
 
-    Within ``spark.flatcast.broadcastLimitBytes`` it is broadcast, so the large side isn't
-    shuffled and its hot keys don't matter. Beyond that it is joined by sort and merge, where
-    adaptive execution splits the partitions of hot keys.
-    """
-    return F.broadcast(table) if _measures_small(table) else table.hint("merge")
+    def __init__(self, table: DataFrame, key: str) -> None:
+        self._table, self._key = table, key
+        self._is_small = _measures_small(table)
+
+    def join(self, rows: DataFrame, how: str = "left", uses: str | None = None) -> DataFrame:
+        """Broadcast the table if it is within ``spark.flatcast.broadcastLimitBytes``, else ``join_hot_apart``."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), self._key, how)
+        return join_hot_apart(rows, self._table, self._key, how, uses)
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", uses: str | None = None) -> DataFrame:
-    """Join a stored or materialized table: broadcast if it is within the limit, else by ``join_hot_apart``."""
-    if _measures_small(table):
-        return rows.join(F.broadcast(table), key, how)
-    return join_hot_apart(rows, table, key, how, uses)
+    """Join a ``Lookup`` that is needed only once."""
+    return Lookup(table, key).join(rows, how, uses)
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Mark a stored or materialized table for a broadcast if it is within the limit, else for a sort-merge join."""
+    return F.broadcast(table) if _measures_small(table) else table.hint("merge")
 
 
 def join_hot_apart(
@@ -50,9 +57,11 @@ def join_hot_apart(
     limit = max(int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), total // _MAX_HOT_KEYS)
     if most <= limit:
         return rows.join(table.hint("merge"), key, how)
-    hot_keys = F.broadcast(materialize(counts.where(F.col("uses") > limit).select(key)))
-    hot_rows = rows.join(hot_keys, key, "left_semi").join(as_lookup(table.join(hot_keys, key, "left_semi")), key, how)
-    return hot_rows.unionByName(rows.join(hot_keys, key, "left_anti").join(table.hint("merge"), key, how))
+    hot_keys = F.broadcast(materialize(counts.where(F.col("uses") > limit).select(F.col(key).alias("_hot_key"))))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    hot_entries = as_lookup(table.join(hot_keys, is_hot, "left_semi"))
+    hot_rows = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, key, how)
+    return hot_rows.unionByName(rows.join(hot_keys, is_hot, "left_anti").join(table.hint("merge"), key, how))
 
 
 def fits_broadcast(table: DataFrame, n_rows: int, text_bytes: int = 0) -> bool:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatcast.operators.lookups import as_lookup
+from flatcast.operators.lookups import Lookup
 from flatcast.session import run_together
 from flatcast.sources.workspace import materialize
 
@@ -42,12 +42,11 @@ def fill_defaults(flats: DataFrame, features: DataFrame) -> DataFrame:
     """Give flats without an area their type's mean and flats without an age their town's, and flag both."""
     areas, ages = run_together(
         features.sparkSession,
-        lambda: as_lookup(materialize(area_by_flat_type(features).select("flat_type", "mean_area"))),
-        lambda: as_lookup(materialize(age_by_town(features).select("town", "avg_flat_age"))),
+        lambda: Lookup(materialize(area_by_flat_type(features).select("flat_type", "mean_area")), "flat_type"),
+        lambda: Lookup(materialize(age_by_town(features).select("town", "avg_flat_age")), "town"),
     )
     return (
-        flats.join(areas, "flat_type", "left")
-        .join(ages, "town", "left")
+        ages.join(areas.join(flats))
         .withColumns(
             {
                 "area_filled": F.col("floor_area_sqm").isNull(),

@@ -9,7 +9,7 @@ from flatcast.functions import json_text
 from flatcast.functions.conditions import first_absent
 from flatcast.functions.dates import calendar_parts
 from flatcast.operators.frames import select_once
-from flatcast.operators.lookups import as_lookup
+from flatcast.operators.lookups import Lookup
 from flatcast.operators.panel import lag_snapshot
 from flatcast.operators.towns import with_town_index
 from flatcast.schemas import FORECAST_FEATURES, LAGS, REQUEST, SENT_REQUEST, Schema, ddl
@@ -22,9 +22,9 @@ REASONS = ("empty", "malformed", *REQUIRED_FIELDS)
 _READERS = {"string": json_text.string_value, "double": json_text.number_value}
 
 
-def town_context(panel: DataFrame, codes: DataFrame) -> DataFrame:
+def town_context(panel: DataFrame, codes: DataFrame) -> Lookup:
     """A lookup of the lags and the code of each town with three observed months."""
-    return as_lookup(materialize(with_town_index(lag_snapshot(panel).select("town", *LAGS), codes)))
+    return Lookup(materialize(with_town_index(lag_snapshot(panel).select("town", *LAGS), codes)), "town")
 
 
 def as_requests(sales: DataFrame, sent_on: Column, keep: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from flatcast.operators.lookups import as_lookup
 from flatcast.operators.numbering import with_position
+from flatcast.schemas import TOWN_CODE
+from flatcast.sources.tables import read_if_present
 
 
 def town_codes(rows: DataFrame, first_code: int = 0) -> DataFrame:
@@ -25,10 +27,20 @@ def extended_codes(codes: DataFrame, rows: DataFrame) -> DataFrame:
     return codes.unionByName(new_town_codes(codes, rows))
 
 
-def compared_with_refit(known: DataFrame, added: DataFrame) -> DataFrame:
-    """Known and added codes, told apart by ``is_new``, beside the ``refit_index`` of numbering all towns afresh."""
-    codes = known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
-    return codes.join(town_codes(codes).withColumnRenamed("town_index", "refit_index"), "town")
+def extend_stored_codes(path: str, rows: DataFrame) -> DataFrame:
+    """Append the codes of the towns that the dictionary at a path lacks, and return it whole, as stored."""
+    spark = rows.sparkSession
+    known = read_if_present(spark, path, TOWN_CODE)
+    if rows.select("town").distinct().join(known, "town", "left_anti").isEmpty():
+        return known
+    new_town_codes(known, rows).write.parquet(path, mode="append")
+    return read_if_present(spark, path, TOWN_CODE)
+
+
+def compared_with_refit(codes: DataFrame, n_known: int) -> DataFrame:
+    """A dictionary whose codes from ``n_known`` on are marked ``is_new``, beside the ``refit_index`` of a fresh one."""
+    refit = town_codes(codes).withColumnRenamed("town_index", "refit_index")
+    return codes.withColumn("is_new", F.col("town_index") >= n_known).join(refit, "town")
 
 
 def with_town_index(rows: DataFrame, codes: DataFrame) -> DataFrame:

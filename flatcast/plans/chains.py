@@ -1,8 +1,9 @@
 """Whole chains of jobs. Each job works on what the earlier ones stored in one project folder."""
 
 import datetime
+import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,8 @@ from flatcast.streaming.prediction_log import PredictionLog
 
 log = logging.getLogger(__name__)
 
-Steps = Mapping[str, Callable[[], object]]
+# A job, and the arguments that follow the session.
+Step = tuple[Callable[..., object], *tuple[object, ...]]
 
 
 class Project:
@@ -28,6 +30,7 @@ class Project:
         self.cleaned = f"{path}/cleaned"
         self.cleaned_csv = f"{path}/cleaned_csv"
         self.features = f"{path}/features"
+        self.town_codes = f"{path}/town_codes"
         self.price_model = f"{path}/models/price"
         self.forecaster = f"{path}/models/forecaster"
         self.price_report = f"{path}/reports/price"
@@ -36,27 +39,33 @@ class Project:
         self.scenario_prices = f"{path}/scenario_prices"
         self.forecast = f"{path}/forecast"
         self.requests = f"{path}/requests"
+        self.published = f"{path}/published"
         self.prediction_log = f"{path}/prediction_log"
 
-    def ingestion_steps(self, extract_paths: Sequence[str]) -> Steps:
+    def ingestion_steps(self, extract_paths: Sequence[str], multiline: bool) -> list[Step]:
         """The steps from raw extracts to the feature table."""
-        return {
-            "ingest": lambda: ingestion.ingest_extracts(self._spark, extract_paths, self.cleaned, self.cleaned_csv),
-            "features": lambda: ingestion.build_feature_table(self._spark, self.cleaned, self.features),
-        }
-
-    def run(self, steps: Steps, resume: bool) -> None:
-        """Run the steps in order. With ``resume``, start at the first that the last run didn't finish."""
-        finished_before = files.read_text(self._spark, self._progress).split() if resume else []
-        names = list(steps)
-        for place, name in enumerate(names):
-            if finished_before[: place + 1] == names[: place + 1]:
-                log.info("Step %s is already done", name)
+        return [
+            (ingestion.ingest_extracts, list(extract_paths), self.cleaned, self.cleaned_csv, multiline),
+            (ingestion.build_feature_table, self.cleaned, self.features),
+        ]
+
+    def forecaster_step(self, features_path: str, trees: int, depth: int) -> Step:
+        """The step that trains the forecaster on the project's town dictionary."""
+        outputs = self.forecaster, self.forecaster_report
+        return forecasts.train_town_forecaster, features_path, *outputs, trees, depth, self.town_codes
+
+    def run(self, steps: Sequence[Step], resume: bool) -> None:
+        """Run the steps in order. With ``resume``, start at the first that didn't finish with the same arguments."""
+        finished_before = files.read_text(self._spark, self._progress).splitlines() if resume else []
+        calls = [json.dumps([job.__name__, *arguments], default=str) for job, *arguments in steps]
+        for place, (job, *arguments) in enumerate(steps):
+            if finished_before[: place + 1] == calls[: place + 1]:
+                log.info("Step %s is already done", job.__name__)
                 continue
-            log.info("Running step %s", name)
-            files.write_text(self._spark, self._progress, "\n".join(names[:place]))
-            steps[name]()
-            files.write_text(self._spark, self._progress, "\n".join(names[: place + 1]))
+            log.info("Running step %s", job.__name__)
+            files.write_text(self._spark, self._progress, "\n".join(calls[:place]))
+            job(self._spark, *arguments)
+            files.write_text(self._spark, self._progress, "\n".join(calls[: place + 1]))
 
 
 def run_extracts_to_scenario_prices(
@@ -67,15 +76,16 @@ def run_extracts_to_scenario_prices(
     trees: int = PRICE_TREES.trees,
     depth: int = PRICE_TREES.depth,
     resume: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Ingest extracts, derive features, train and check the price model, and export what-if prices."""
     project = Project(spark, project_path)
     features, model = project.features, project.price_model
-    steps = {
-        **project.ingestion_steps(extract_paths),
-        "price_model": lambda: pricing.train_price_model(spark, features, model, trees, depth),
-        "price_check": lambda: pricing.check_price_model(spark, features, model, project.price_report),
-    }
+    steps = [
+        *project.ingestion_steps(extract_paths, multiline),
+        (pricing.train_price_model, features, model, trees, depth),
+        (pricing.check_price_model, features, model, project.price_report),
+    ]
     project.run(steps, resume)
     scenarios, prices = project.scenarios, project.scenario_prices
     return pricing.generate_and_price_scenarios(spark, features, model, scenarios, prices, start)
@@ -89,16 +99,13 @@ def run_extracts_to_forecast(
     trees: int = FORECAST_TREES.trees,
     depth: int = FORECAST_TREES.depth,
     resume: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Ingest extracts, derive features, train the forecaster and write the town forecast."""
     project = Project(spark, project_path)
-    features, model, report = project.features, project.forecaster, project.forecaster_report
-    steps = {
-        **project.ingestion_steps(extract_paths),
-        "forecaster": lambda: forecasts.train_town_forecaster(spark, features, model, report, trees, depth),
-    }
-    project.run(steps, resume)
-    return forecasts.forecast_town_prices(spark, features, model, project.forecast, horizon)
+    training = project.forecaster_step(project.features, trees, depth)
+    project.run([*project.ingestion_steps(extract_paths, multiline), training], resume)
+    return forecasts.forecast_town_prices(spark, project.features, project.forecaster, project.forecast, horizon)
 
 
 def run_sales_to_prediction_log(
@@ -110,13 +117,13 @@ def run_sales_to_prediction_log(
     depth: int = FORECAST_TREES.depth,
     resume: bool = False,
 ) -> DataFrame:
-    """Train the forecaster, publish the latest month's sales with its town codes, and score them into the log."""
+    """Train the forecaster, publish the latest month's sales with its town codes, and score them into the log.
+
+    Each send date is published once, so neither a rerun nor a stop doubles a row of the log.
+    """
     project = Project(spark, project_path)
-    model, report = project.forecaster, project.forecaster_report
-    steps = {
-        "forecaster": lambda: forecasts.train_town_forecaster(spark, features_path, model, report, trees, depth),
-        "publish": lambda: publishing.publish_scoring_requests(spark, features_path, project.requests, sent_on, model),
-    }
-    project.run(steps, resume)
+    model, sent_on = project.forecaster, sent_on or datetime.date.today()
+    publish = (publishing.publish_scoring_requests, features_path, project.requests, sent_on, model, project.published)
+    project.run([project.forecaster_step(features_path, trees, depth), publish], resume)
     scoring.score_requests(spark, project.requests, model, project.prediction_log, once=True)
     return PredictionLog(spark, project.prediction_log).read()

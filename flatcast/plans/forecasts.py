@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 METRIC_HEADINGS = {"rmse": "RMSE", "mae": "MAE", "r2": "R2_Score", "mape": "MAPE (%)"}
 PREDICTION_HEADINGS = {"actual": "Actual", "predicted": "Predicted"}
 
-_NAMES_IN_LOG = 20
+# The folder, inside a forecast's own, that lists the towns with too short a history. Readers of the forecast skip it.
+SKIPPED_TOWNS = "_skipped_towns"
 
 
 def train_town_forecaster(
@@ -33,13 +34,16 @@ def train_town_forecaster(
     report_path: str,
     trees: int = FORECAST_TREES.trees,
     depth: int = FORECAST_TREES.depth,
+    codes_path: str | None = None,
 ) -> DataFrame:
     """Train and save the forecaster, and write its test ``metrics`` and ``predictions`` as CSV.
 
+    With ``codes_path``, it and all jobs that use it share the town dictionary there, so that retraining shifts no code.
     Returns the ``split``, the actual and the predicted price of every training row.
     """
     panel = _town_panel(spark, features_path)
-    forecaster, rows = forecasting.train_on_first_towns(panel, replace(FORECAST_TREES, trees=trees, depth=depth))
+    settings = replace(FORECAST_TREES, trees=trees, depth=depth)
+    forecaster, rows = forecasting.train_on_first_towns(panel, settings, codes_path)
     forecaster.save(model_path)
 
     scored = forecasting.actual_and_predicted(forecaster, rows)
@@ -56,10 +60,18 @@ def train_town_forecaster(
 def forecast_town_prices(
     spark: SparkSession, features_path: str, model_path: str, forecast_path: str, horizon: int = HORIZON_MONTHS
 ) -> DataFrame:
-    """Forecast every town's mean price with the saved forecaster and write one ordered CSV file."""
+    """Forecast every town's mean price with the saved forecaster and write one ordered CSV file.
+
+    All towns with too short a history are listed beside it, under ``_skipped_towns``.
+    """
     forecaster = Forecaster.load(spark, model_path)
-    forecast = _town_forecast(_town_panel(spark, features_path), forecaster, horizon)
-    return _publish(forecast.select("year_month", "town", "resale_price"), forecast_path)
+    return write_forecast(_town_panel(spark, features_path), forecaster, forecast_path, horizon)
+
+
+def write_forecast(panel: DataFrame, forecaster: Forecaster, path: str, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """``forecast_town_prices`` for a materialized panel that is at hand."""
+    forecast = forecasting.forecast_prices(panel, forecaster, horizon)
+    return _publish(forecast.select("year_month", "town", "resale_price"), panel, path)
 
 
 def history_with_forecast(
@@ -67,8 +79,12 @@ def history_with_forecast(
 ) -> DataFrame:
     """Write every town's observed monthly prices, followed by its forecast, as one ordered CSV file."""
     forecaster = Forecaster.load(spark, model_path)
-    panel = _town_panel(spark, features_path)
-    return _publish(joined_to_history(_town_forecast(panel, forecaster, horizon), panel), series_path)
+    return write_series(_town_panel(spark, features_path), forecaster, series_path, horizon)
+
+
+def write_series(panel: DataFrame, forecaster: Forecaster, path: str, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """``history_with_forecast`` for a materialized panel that is at hand."""
+    return _publish(joined_to_history(forecasting.forecast_prices(panel, forecaster, horizon), panel), panel, path)
 
 
 def refresh_forecast(
@@ -82,8 +98,8 @@ def refresh_forecast(
     """Add new sales to the stored panel and forecast from it again, without retraining or reading the history."""
     forecaster = Forecaster.load(spark, model_path)
     panel = materialize(upsert_town_panel(spark, new_sales_path, panel_path))
-    forecast = _town_forecast(panel, forecaster, horizon)
-    return _publish(forecast.select("year_month", "town", "recent_price", "resale_price"), forecast_path)
+    forecast = forecasting.forecast_prices(panel, forecaster, horizon)
+    return _publish(forecast.select("year_month", "town", "recent_price", "resale_price"), panel, forecast_path)
 
 
 def forecast_street_prices(
@@ -108,15 +124,10 @@ def _town_panel(spark: SparkSession, features_path: str) -> DataFrame:
     return materialize(monthly_panel(read_features(spark, features_path)))
 
 
-def _town_forecast(panel: DataFrame, forecaster: Forecaster, horizon: int) -> DataFrame:
-    skipped = [row.town for row in short_series(panel).orderBy("town").take(_NAMES_IN_LOG)]
-    if skipped:
-        n_skipped = len(skipped) if len(skipped) < _NAMES_IN_LOG else short_series(panel).count()
-        log.warning("Skipping %d towns with too short a history, starting with %s", n_skipped, skipped)
-    return forecasting.forecast_prices(panel, forecaster, horizon)
-
-
-def _publish(series: DataFrame, path: str) -> DataFrame:
-    kept = materialize(series)
+def _publish(series: DataFrame, panel: DataFrame, path: str) -> DataFrame:
+    kept, skipped = materialize(series), short_series(panel)
     exports.write_csv(exports.as_one_file(kept, BY_TOWN), path)
+    exports.write_csv(exports.as_one_file(skipped, ["town"]), f"{path}/{SKIPPED_TOWNS}")
+    if n_skipped := skipped.count():
+        log.warning("Skipped %d towns with too short a history; see %s/%s", n_skipped, path, SKIPPED_TOWNS)
     return kept

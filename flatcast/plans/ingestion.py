@@ -1,5 +1,6 @@
 """Jobs that bring sales in and keep the cleaned table and the feature table current."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,10 @@ from flatcast.operators import cleaning, deliveries
 from flatcast.operators.features import normalize_types, with_features
 from flatcast.operators.numbering import with_position
 from flatcast.operators.sales import unrecorded
-from flatcast.session import run_together
 from flatcast.sources import exports, tables
-from flatcast.sources.delivery_folder import read_delivery_folder
+from flatcast.sources.delivery_folder import read_new_deliveries
 from flatcast.sources.extracts import read_extracts
+from flatcast.sources.state import Appender
 from flatcast.sources.workspace import materialize
 
 # The cleaned table as it is kept for reissues: by month, each sale with the delivery it came from.
@@ -32,19 +33,21 @@ def ingest_extracts(
 ) -> None:
     """Merge raw extracts into one cleaned table, stored as Parquet and as headed CSV, both in month order.
 
-    Turn ``multiline`` off if no value holds a line break, so that large files are read in parallel.
+    Every file is read once. With ``multiline``, one task decodes a file and deals its rows out to
+    be cleaned. Turn it off if no value holds a line break, and large files are decoded in parallel too.
     ``row_ids`` numbers the sales from 0, which the jobs that add new sales later need.
     """
     raw = cleaning.stack_extracts(read_extracts(spark, extract_paths, multiline)).drop("source_table")
     # A row's place in its file breaks ties, so that one busy month or one much repeated sale spreads over many tasks.
-    sales = cleaning.clean_sales(raw).withColumn("place", F.monotonically_increasing_id())
+    placed = raw.withColumn("place", F.monotonically_increasing_id())
+    sales = materialize(cleaning.clean_sales(placed.repartition("place") if multiline else placed))
     if row_ids:
         ordered = with_position(sales, ["month", "place"], "row_id").rows.select(*schemas.KEYED_SALE)
     else:
-        ordered = materialize(sales.orderBy("month", "place").select(*schemas.SALE))
-    run_together(
-        spark, lambda: tables.write_parquet(ordered, cleaned_path), lambda: exports.write_csv(ordered, csv_path)
-    )
+        ordered = sales.orderBy("month", "place").select(*schemas.SALE)
+    stored = tables.store(ordered, cleaned_path)
+    as_stored = ["month", F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    exports.write_csv(stored.orderBy(*as_stored), csv_path)
 
 
 def quarantine_extract_rows(
@@ -83,16 +86,24 @@ def merge_new_sales(spark: SparkSession, new_sales_path: str, features_path: str
 
 
 def register_deliveries(spark: SparkSession, folder_path: str, files_path: str, lines_path: str) -> None:
-    """Store a folder of delivered CSV files as the listing and the table of lines that the delivery jobs read."""
-    listing, lines = read_delivery_folder(spark, folder_path)
-    tables.write_parquet(listing, files_path)
-    tables.write_parquet(lines, lines_path)
+    """Add a folder's new CSV files to the listing and the table of lines that the delivery jobs read.
+
+    Each file is added once, also across a stop, and files that are listed already aren't opened.
+    """
+    appender = Appender(spark, f"{lines_path}/_registering", lines_path, files_path)
+    new = read_new_deliveries(spark, folder_path, tables.read_if_present(spark, files_path, {"file_id": "bigint"}))
+    appender.append(uuid.uuid4().hex, new.lines, new.files)
 
 
 def store_sales_by_month(spark: SparkSession, cleaned_path: str, table_path: str) -> None:
     """Lay a cleaned table out by month, so that deliveries can replace single months of it."""
     sales = tables.read_parquet(spark, cleaned_path, schemas.SALE).withColumn("sale_month", month_start("month"))
-    tables.write_parquet(tables.by_partition(sales, "sale_month"), table_path, partition_by="sale_month")
+    tables.write_parquet(tables.by_salted_partition(sales, "sale_month"), table_path, partition_by="sale_month")
+
+
+def reconcile_reissued_months(spark: SparkSession, files_path: str, lines_path: str, report_path: str) -> DataFrame:
+    """Store how many sales each delivery adds to or withdraws from each month, to be reviewed before it is replaced."""
+    return tables.store(deliveries.reconcile_issues(_delivered_sales(spark, files_path, lines_path)), report_path)
 
 
 def replace_reissued_months(spark: SparkSession, files_path: str, lines_path: str, table_path: str) -> None:
@@ -101,9 +112,7 @@ def replace_reissued_months(spark: SparkSession, files_path: str, lines_path: st
     A month is rewritten whole and from its delivery alone, so a rerun repairs whatever a stop
     left behind. Stored rows name their delivery, so an older file applied later changes nothing.
     """
-    listing = tables.read_parquet(spark, files_path, schemas.DELIVERY_FILE)
-    lines = tables.read_parquet(spark, lines_path, schemas.DELIVERY_LINE)
-    sales = cleaning.clean_sales(deliveries.delivered_rows(listing, lines))
+    sales = _delivered_sales(spark, files_path, lines_path)
     delivered = materialize(sales.withColumn("sale_month", month_start("month")))
     stored = tables.read_partitions(spark, table_path, ISSUED_SALE, delivered.select("sale_month"))
     winners = deliveries.winning_rows(delivered, stored)
@@ -113,3 +122,9 @@ def replace_reissued_months(spark: SparkSession, files_path: str, lines_path: st
 def export_table(spark: SparkSession, table_path: str, export_path: str, single_file: bool = False) -> None:
     """Export any Parquet table as Parquet, headed CSV and JSON Lines, with nested columns as text."""
     exports.export_formats(normalize_types(spark.read.parquet(table_path)), export_path, single_file)
+
+
+def _delivered_sales(spark: SparkSession, files_path: str, lines_path: str) -> DataFrame:
+    listing = tables.read_parquet(spark, files_path, schemas.DELIVERY_FILE)
+    lines = tables.read_parquet(spark, lines_path, schemas.DELIVERY_LINE)
+    return cleaning.clean_sales(deliveries.delivered_rows(listing, lines))

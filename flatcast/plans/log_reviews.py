@@ -12,21 +12,31 @@ from flatcast.sources.workspace import materialize
 from flatcast.streaming.prediction_log import PredictionLog
 
 
-def report_log_metrics(spark: SparkSession, log_path: str, report_path: str) -> DataFrame:
+def report_log_metrics(spark: SparkSession, log_path: str, report_path: str, multiline: bool = True) -> DataFrame:
     """Write RMSE, MAE, R-squared and MAPE of all logged predictions as a one-row CSV."""
-    metrics = materialize(overall_error(_read_log(spark, log_path)))
+    metrics = materialize(overall_error(_read_log(spark, log_path, multiline)))
     exports.write_csv(metrics, report_path)
     return metrics
 
 
-def rescore_log(spark: SparkSession, log_path: str, model_path: str, output_path: str) -> DataFrame:
+def export_log(
+    spark: SparkSession, log_path: str, export_path: str, single_file: bool = False, multiline: bool = True
+) -> None:
+    """Export the whole log, without unfinished appends, as plain headed CSV that any tool reads."""
+    rows = _read_log(spark, log_path, multiline)
+    exports.write_csv(exports.as_one_file(rows) if single_file else rows, export_path)
+
+
+def rescore_log(
+    spark: SparkSession, log_path: str, model_path: str, output_path: str, multiline: bool = True
+) -> DataFrame:
     """Store every logged request with another forecaster's ``new_prediction`` beside the old one."""
     forecaster = Forecaster.load(spark, model_path)
-    return tables.store(forecaster.quote(_read_log(spark, log_path), "new_prediction"), output_path)
+    return tables.store(forecaster.quote(_read_log(spark, log_path, multiline), "new_prediction"), output_path)
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame:
+def _read_log(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     """A live log folder, or a Parquet archive of one (a path ending in ``.parquet``)."""
     if PurePosixPath(path).suffix == ".parquet":
         return tables.read_parquet(spark, path, LOGGED_PREDICTION)
-    return PredictionLog(spark, path).read()
+    return PredictionLog(spark, path).read(multiline)

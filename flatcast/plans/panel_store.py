@@ -11,10 +11,10 @@ from flatcast.functions.dates import month_start
 from flatcast.operators import towns
 from flatcast.operators.features import with_features
 from flatcast.operators.panel import MEANS
-from flatcast.operators.sales import unrecorded
 from flatcast.plans.ingestion import read_features
-from flatcast.session import run_together
 from flatcast.sources import tables
+from flatcast.sources.id_sets import IdSet
+from flatcast.sources.state import PART, State, parts_of
 from flatcast.sources.workspace import materialize
 
 _TOWN_MONTH = {"year": "int", "town": "string", "year_month": "date"}
@@ -24,20 +24,15 @@ _AMOUNTS = {
     **{f"{mean}_sum": "double" for mean in MEANS},
     **{f"{mean}_count": "bigint" for mean in MEANS},
 }
-_ROW_ID = {"row_id": "bigint"}
-_ENTRY = {**_ROW_ID, **_TOWN_MONTH, **dict.fromkeys(MEANS, "double")}
-_PANEL = {**_TOWN_MONTH, "n_sales": "bigint", **dict.fromkeys(MEANS, "double"), "n_added": "bigint"}
+_TOTAL = _TOWN_MONTH | _AMOUNTS
 
 
 @dataclass(frozen=True)
 class PanelStore:
-    """A folder of four Parquet tables from which the panel's rows follow.
+    """The sums and counts of each town and month, by year, and the ids of the sales that they count.
 
-    ``opening`` holds the sums and counts of the history that the panel began with, and
-    ``opening_ids`` that history's ids. ``added`` holds each later sale once. ``panel`` holds
-    the means, by year. An update appends unseen sales to ``added`` and then recomputes the
-    years that the feed touches. Neither step adds to a stored total, so repeating an update,
-    or finishing one that was cut short, counts no sale twice. One writer at a time.
+    An update adds the unseen sales to the totals of their years and to the ids in one change, so
+    repeating it, or finishing one that was cut short, counts no sale twice. It never reads an earlier sale.
     """
 
     spark: SparkSession
@@ -46,39 +41,31 @@ class PanelStore:
     @classmethod
     def create(cls, features: DataFrame, path: str) -> Self:
         """Store the panel of a history of sales, replacing any that is there."""
-        entries = _entries(features)
-
-        def write_totals_and_means() -> None:
-            opening = tables.store(_totals(entries, is_added=False), f"{path}/opening")
-            tables.write_parquet(tables.by_partition(_means(opening), "year"), f"{path}/panel", partition_by="year")
-
-        run_together(
-            features.sparkSession,
-            write_totals_and_means,
-            lambda: tables.write_parquet(entries.select(*_ROW_ID), f"{path}/opening_ids"),
-            lambda: tables.write_parquet(entries.where(F.lit(False)), f"{path}/added", partition_by="year"),
-        )
+        state, entries = State(features.sparkSession, path), _entries(features)
+        totals = _totals(entries, is_added=False).withColumn(PART, F.col("year"))
+        state.replace({"totals": totals} | IdSet(state, "ids").adding(entries, afresh=True), afresh=True)
         return cls(features.sparkSession, path)
 
     def upsert(self, sales: DataFrame) -> None:
         """Count each new sale in its own month, however late it is and however often it was sent."""
-        feed = materialize(_entries(with_features(sales)))
-        counted = self._read("opening_ids", _ROW_ID).unionByName(self._read("added", _ROW_ID))
-        tables.append_partitions(unrecorded(feed, counted), f"{self.path}/added", "year")
-
-        years = feed.select("year")
-        added = tables.read_partitions(self.spark, f"{self.path}/added", _ENTRY, years)
-        opening = self._read("opening", _TOWN_MONTH | _AMOUNTS).join(years.distinct(), "year", "left_semi")
-        months = opening.unionByName(_totals(added, is_added=True)).groupBy(*_TOWN_MONTH)
-        totals = months.agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
-        tables.replace_partitions(_means(totals), f"{self.path}/panel", "year")
+        state = self._open()
+        counted = IdSet(state, "ids")
+        fresh = materialize(counted.unseen(_entries(with_features(sales))))
+        earlier = state.read("totals", _TOTAL, parts_of(fresh, F.col("year")))
+        months = earlier.unionByName(_totals(fresh, is_added=True)).groupBy(*_TOWN_MONTH)
+        totals = months.agg(*(F.sum(name).alias(name) for name in _AMOUNTS)).withColumn(PART, F.col("year"))
+        state.replace({"totals": totals} | counted.adding(fresh))
 
     def read(self) -> DataFrame:
         """The monthly town panel, with the number of sales added since it began as ``n_added``."""
-        return self._read("panel", _PANEL).drop("year")
+        means = (F.try_divide(f"{mean}_sum", f"{mean}_count").alias(mean) for mean in MEANS)
+        return self._open().read("totals", _TOTAL).select("town", "year_month", "n_sales", *means, "n_added")
 
-    def _read(self, table: str, schema: schemas.Schema) -> DataFrame:
-        return tables.read_parquet(self.spark, f"{self.path}/{table}", schema)
+    def _open(self) -> State:
+        state = State(self.spark, self.path)
+        if state.version < 0:
+            raise FileNotFoundError(f"There is no stored panel at {self.path}.")
+        return state
 
 
 def store_town_panel(spark: SparkSession, features_path: str, panel_path: str) -> None:
@@ -99,11 +86,8 @@ def store_town_codes(spark: SparkSession, sales_path: str, codes_path: str) -> D
 
 
 def extend_town_codes(spark: SparkSession, new_sales_path: str, codes_path: str) -> DataFrame:
-    """Append codes for new towns to the stored dictionary, and return the added rows."""
-    known = tables.read_parquet(spark, codes_path, schemas.TOWN_CODE)
-    added = towns.new_town_codes(known, tables.read_parquet(spark, new_sales_path, {"town": "string"}))
-    added.write.parquet(codes_path, mode="append")
-    return added
+    """Append codes for new towns to the stored dictionary, and return it whole."""
+    return towns.extend_stored_codes(codes_path, tables.read_parquet(spark, new_sales_path, {"town": "string"}))
 
 
 def _entries(features: DataFrame) -> DataFrame:
@@ -118,7 +102,3 @@ def _totals(entries: DataFrame, is_added: bool) -> DataFrame:
         *(F.sum(mean).alias(f"{mean}_sum") for mean in MEANS),
         *(F.count(mean).alias(f"{mean}_count") for mean in MEANS),
     )
-
-
-def _means(totals: DataFrame) -> DataFrame:
-    return totals.withColumns({mean: F.try_divide(f"{mean}_sum", f"{mean}_count") for mean in MEANS}).select(*_PANEL)

@@ -120,15 +120,27 @@ def generate_and_price_scenarios(
     flats_per_step: int = ScenarioGrid.flats_per_step,
     calendar_months: bool = False,
     seed: int = DEFAULT_SEED,
+    single_file: bool = True,
 ) -> DataFrame:
-    """Draw and store what-if flats, price them, and export the prices as Parquet, CSV and JSON Lines."""
+    """Draw and store what-if flats, price them, and export the prices as Parquet, CSV and JSON Lines.
+
+    Turn ``single_file`` off for a large grid, so that the two text exports are written in parallel.
+    """
     model = PriceModel.load(spark, model_path)
     flats = draw_scenarios(spark, features_path, scenarios_path, start, steps, flats_per_step, calendar_months, seed)
     priced = materialize(model.predict(flats).drop("year", "month_num"))
-    exports.export_formats(priced.drop("step", "slot"), export_path, single_file=True)
+    exports.export_formats(priced.drop("step", "slot"), export_path, single_file)
     return priced
 
 
+def export_price_model(spark: SparkSession, model_path: str, export_path: str) -> None:
+    """Save the price model as one MLlib pipeline that Spark loads and applies without this library.
+
+    It takes the three labels as text and the six numbers, among them ``floor_area_log``, and adds ``prediction``.
+    """
+    PriceModel.load(spark, model_path).as_pipeline().write().overwrite().save(export_path)
+
+
 def price_flats(spark: SparkSession, flats_path: str, model_path: str, output_path: str) -> DataFrame:
     """Store a batch of what-if flats with the saved model's price for each."""
     model = PriceModel.load(spark, model_path)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from flatcast.functions.metrics import error_metrics
 from flatcast.models import boosting, forecasting
+from flatcast.models.forecaster import Forecaster
 from flatcast.operators import forecast, panel, splits, towns
 from flatcast.plans import chains
 from flatcast.plans import forecasts as jobs
 from flatcast.plans.panel_store import PanelStore
 from flatcast.queries import inputs
 from flatcast.queries import sql_parts as sql
-from flatcast.queries.panel import ORDERED_PANEL_SPLIT_SQL, forecaster_training_rows
 from flatcast.queries.inputs import COMPACT_FORECAST_TREES
+from flatcast.queries.panel import ORDERED_PANEL_SPLIT_SQL, forecaster_training_rows
 from flatcast.schemas import FORECAST_FEATURES
 from flatcast.sources.tables import table_path
 from flatcast.sources.workspace import materialize, new_workspace
@@ -30,24 +31,24 @@ def train_town_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
 def forecast_town_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each town's mean price for the 24 months after its own last, each prediction feeding the next."""
     workspace = new_workspace(spark)
-    features = inputs.stored_features(spark, sf_dir, workspace)
-    model = inputs.saved_forecaster(spark, features, workspace)
-    return jobs.forecast_town_prices(spark, features, model, f"{workspace}/forecast")
+    months = inputs.stored_sales_panel(spark, inputs.stored_features(spark, sf_dir, workspace))
+    forecaster = Forecaster.load(spark, inputs.saved_panel_forecaster(months, workspace))
+    return jobs.write_forecast(months, forecaster, f"{workspace}/forecast")
 
 
 def history_with_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each town's observed monthly prices followed by its forecast, as one series for charts."""
     workspace = new_workspace(spark)
-    model = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace)
-    return jobs.history_with_forecast(spark, table_path(sf_dir, "resales"), model, f"{workspace}/series")
+    months = inputs.town_panel(spark, sf_dir)
+    forecaster = Forecaster.load(spark, inputs.saved_panel_forecaster(months, workspace))
+    return jobs.write_series(months, forecaster, f"{workspace}/series")
 
 
 def refresh_forecast_with_new_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The town forecast renewed after new sales, with the saved forecaster and unchanged town codes."""
     workspace = new_workspace(spark)
     store = PanelStore.create(inputs.sale_features(spark, sf_dir), f"{workspace}/panel")
-    model = f"{workspace}/forecaster"
-    forecasting.train_on_first_towns(materialize(store.read()), COMPACT_FORECAST_TREES).forecaster.save(model)
+    model = inputs.saved_panel_forecaster(materialize(store.read()), workspace)
     return jobs.refresh_forecast(spark, table_path(sf_dir, "new_resales"), store.path, model, f"{workspace}/forecast")
 
 
@@ -64,8 +65,8 @@ def run_extracts_to_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def forecaster_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The forecaster's ten features, ranked: how much it leans on the lags, and how much on what a forecast freezes."""
-    forecaster, _ = forecasting.train_on_first_towns(inputs.town_panel(spark, sf_dir), COMPACT_FORECAST_TREES)
+    """The full-size forecaster's features, ranked: how much it leans on the lags, and on what a forecast freezes."""
+    forecaster, _ = forecasting.train_on_first_towns(inputs.town_panel(spark, sf_dir))
     return boosting.importance_ranking(spark, forecaster.trees, FORECAST_FEATURES)
 
 

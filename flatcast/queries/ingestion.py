@@ -78,6 +78,29 @@ def read_headed_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
 READ_HEADED_DELIVERIES_SQL = f"WITH {sql.DELIVERED} SELECT * FROM delivered"
 
 
+def reconcile_reissued_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per month and delivery, the sales that it adds and withdraws against the delivery before."""
+    files, lines = table_path(sf_dir, "delivery_files"), table_path(sf_dir, "delivery_lines")
+    return jobs.reconcile_reissued_months(spark, files, lines, new_workspace(spark))
+
+
+RECONCILE_REISSUED_MONTHS_SQL = f"""
+WITH {sql.DELIVERED},
+clean AS (SELECT *, date_trunc('month', month)::DATE AS year_month FROM ({sql.cleaned("delivered", "file_id")})),
+issues AS (
+    SELECT year_month, file_id,
+        lag(file_id) OVER (PARTITION BY year_month ORDER BY delivered_at, file_id) AS previous_file_id, n_sales
+    FROM (SELECT year_month, file_id, count(*) AS n_sales FROM clean GROUP BY ALL) JOIN delivery_files USING (file_id)),
+stated AS (SELECT year_month, file_id, {sql.SALE_COLUMNS} FROM clean),
+before AS (
+    SELECT i.year_month, i.file_id, {sql.SALE_COLUMNS}
+    FROM issues i JOIN clean c ON c.year_month = i.year_month AND c.file_id = i.previous_file_id),
+added AS (SELECT year_month, file_id, count(*) AS n FROM (FROM stated EXCEPT ALL FROM before) GROUP BY ALL),
+withdrawn AS (SELECT year_month, file_id, count(*) AS n FROM (FROM before EXCEPT ALL FROM stated) GROUP BY ALL)
+SELECT issues.*, coalesce(added.n, 0) AS n_added, coalesce(withdrawn.n, 0) AS n_withdrawn
+FROM issues LEFT JOIN added USING (year_month, file_id) LEFT JOIN withdrawn USING (year_month, file_id)"""
+
+
 def replace_reissued_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cleaned table after each restated month was replaced from its newest delivery, named by ``file_id``."""
     table = new_workspace(spark)

@@ -20,9 +20,9 @@ from flatcast.sources.workspace import materialize
 # The day that the named queries run as of: scenarios start on it and requests are sent on it.
 AS_OF = datetime.date(2025, 5, 1)
 
-# Queries that only need some model to work with grow these. The two training queries and all jobs use the full sizes.
-COMPACT_PRICE_TREES = replace(PRICE_TREES, trees=4, depth=8)
-COMPACT_FORECAST_TREES = replace(FORECAST_TREES, trees=5)
+# Queries that only apply a model grow these, whose results are close to those of the full sizes that all jobs use.
+COMPACT_PRICE_TREES = replace(PRICE_TREES, trees=15, depth=8)
+COMPACT_FORECAST_TREES = replace(FORECAST_TREES, trees=40)
 
 
 def sale_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,8 +51,17 @@ def saved_price_model(spark: SparkSession, sales_path: str, workspace: str) -> s
 
 def saved_forecaster(spark: SparkSession, sales_path: str, workspace: str) -> str:
     """Train and save a compact forecaster on a cleaned table or a feature table, and return its path."""
+    return saved_panel_forecaster(stored_sales_panel(spark, sales_path), workspace)
+
+
+def stored_sales_panel(spark: SparkSession, sales_path: str) -> DataFrame:
+    """The materialized monthly town panel of a cleaned table or a feature table."""
+    return materialize(monthly_panel(read_features(spark, sales_path)))
+
+
+def saved_panel_forecaster(panel: DataFrame, workspace: str) -> str:
+    """Train and save a compact forecaster on a materialized panel, and return its path."""
     path = f"{workspace}/forecaster"
-    panel = materialize(monthly_panel(read_features(spark, sales_path)))
     train_on_first_towns(panel, COMPACT_FORECAST_TREES).forecaster.save(path)
     return path
 

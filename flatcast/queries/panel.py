@@ -44,9 +44,9 @@ TOWN_CODES_SQL = f"WITH {sql.TOWN_CODES} SELECT * FROM codes"
 def extend_town_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored dictionary after new towns were added, beside the codes that numbering afresh would give."""
     stored = new_workspace(spark)
-    known = panel_store.store_town_codes(spark, table_path(sf_dir, "resales"), stored)
-    added = panel_store.extend_town_codes(spark, table_path(sf_dir, "new_resales"), stored)
-    return towns.compared_with_refit(known, added)
+    n_known = panel_store.store_town_codes(spark, table_path(sf_dir, "resales"), stored).count()
+    extended = panel_store.extend_town_codes(spark, table_path(sf_dir, "new_resales"), stored)
+    return towns.compared_with_refit(extended, n_known)
 
 
 EXTEND_TOWN_CODES_SQL = """

@@ -1,9 +1,11 @@
 """Queries that train, check and apply the price model."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatcast.models import boosting, valuation
-from flatcast.models.price import PRICE_FEATURES, LabelCodes, PriceModel, usable_sales
+from flatcast.models.price import PRICE_FEATURES, LabelCodes, PriceModel, is_usable, usable_sales
 from flatcast.operators import labels, profiles, splits
 from flatcast.operators.features import with_features
 from flatcast.plans import chains
@@ -104,6 +106,20 @@ def price_candidate_flats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.price_flats(spark, table_path(sf_dir, "candidate_flats"), model, f"{workspace}/priced")
 
 
+def export_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Usable what-if flats, priced by the full-size model and by its export as a stock MLlib pipeline."""
+    workspace = new_workspace(spark)
+    model = PriceModel.fit(inputs.sale_features(spark, sf_dir))
+    model.save(f"{workspace}/price_model")
+    jobs.export_price_model(spark, f"{workspace}/price_model", f"{workspace}/export")
+
+    exported = PipelineModel.load(f"{workspace}/export")
+    exported.stages[-1].setPredictionCol("exported_prediction")
+    priced = model.predict(read_table(spark, sf_dir, "candidate_flats").where(is_usable()))
+    priced_twice = exported.transform(priced.withColumn("floor_area_log", F.log1p("floor_area_sqm")))
+    return priced_twice.select(*priced.columns, "exported_prediction")
+
+
 def candidate_price_outlook(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted prices of what-if flats by year, town and flat type, after completing areas and ages."""
     features = inputs.sale_features(spark, sf_dir)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from flatcast import schemas
 from flatcast.operators.requests import sent_requests
-from flatcast.plans import chains, panel_store
+from flatcast.plans import chains, log_reviews, panel_store
 from flatcast.queries import inputs
 from flatcast.queries import sql_parts as sql
 from flatcast.queries.inputs import COMPACT_FORECAST_TREES
+from flatcast.sources.exports import read_csv
 from flatcast.sources.tables import read_parquet, read_table, table_path
 from flatcast.sources.workspace import new_workspace
 from flatcast.streaming import landing, monitors, publishing, scoring, town_prices
@@ -103,6 +104,17 @@ def resume_prediction_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return log.read()
 
 
+def export_prediction_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The existing log and the newly scored messages, as they read back from an export in plain CSV."""
+    workspace = new_workspace(spark)
+    model = inputs.saved_forecaster(spark, table_path(sf_dir, "resales"), workspace)
+    log = PredictionLog(spark, f"{workspace}/log")
+    log.add_earlier_rows(read_table(spark, sf_dir, "prediction_log"))
+    scoring.score_requests(spark, table_path(sf_dir, "request_messages"), model, log.path, once=True)
+    log_reviews.export_log(spark, log.path, f"{workspace}/export")
+    return read_csv(spark, f"{workspace}/export", schemas.LOGGED_PREDICTION)
+
+
 def run_sales_to_prediction_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The prediction log after the latest month's sales were published as requests and scored."""
     sales, size = table_path(sf_dir, "resales"), COMPACT_FORECAST_TREES

@@ -3,9 +3,8 @@
 The library runs in any session it is given; these are the settings it is tuned for.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -45,16 +44,13 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     return builder.config(map=JOB_SETTINGS | local_settings).getOrCreate()
 
 
-@contextmanager
-def shuffle_width(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Change the number of shuffle partitions for a moment. A stream that starts meanwhile keeps it."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def with_shuffle_width(spark: SparkSession, partitions: int) -> SparkSession:
+    """A separate session with the settings of this one, but another number of shuffle partitions."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -17,16 +17,21 @@ class Deliveries(NamedTuple):
     lines: DataFrame
 
 
-def read_delivery_folder(spark: SparkSession, path: str) -> Deliveries:
-    """Read all files in one scan that splits large ones over tasks, so no value may hold a line break.
+def read_new_deliveries(spark: SparkSession, path: str, listed: DataFrame) -> Deliveries:
+    """Read the files whose ``file_id`` isn't listed yet. Large ones are split, so no value may hold a line break.
 
     A file was delivered when it was last modified. Its id follows from that time and its name,
     so it is the same on every read and new for a file that is sent again.
     """
+    file_id = F.xxhash64("_metadata.file_name", "_metadata.file_modification_time")
+    present = spark.read.format("binaryFile").load(path).select(file_id.alias("file_id"))
+    # One id for each new file, whose name Spark holds anyway. As constants they keep the other files out of the scan.
+    new_ids = [row.file_id for row in present.join(listed, "file_id", "left_anti").collect()]
+    unread = spark.read.text(path).where(file_id.isin(new_ids))
     texts = materialize(
-        spark.read.text(path).select(
+        unread.select(
             F.monotonically_increasing_id().alias("line_id"),
-            F.xxhash64("_metadata.file_name", "_metadata.file_modification_time").alias("file_id"),
+            file_id.alias("file_id"),
             F.col("value").alias("line_text"),
             F.col("_metadata.file_name"),
             F.col("_metadata.file_modification_time").alias("delivered_at"),

@@ -1,6 +1,5 @@
 """Headed CSV and JSON Lines, written so that every value reads back unchanged."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,6 @@ from flatcast.schemas import Schema, ddl
 from flatcast.session import run_together
 from flatcast.sources.tables import read_parquet, store
 
-log = logging.getLogger(__name__)
-
 # RFC 4180: a quote inside a field is doubled, a backslash is plain text and spaces count.
 CSV_DIALECT = {
     "header": "true",
@@ -21,9 +18,6 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# One task writes a single file, so larger outputs are written in parts instead.
-SINGLE_FILE_MAX_ROWS = 5_000_000
-
 # Spark reads both an empty field and "" as null unless its null text is something else.
 _UNUSED_NULL_TEXT = "\uffff\u0000"
 
@@ -51,16 +45,9 @@ def read_csv(
 
 
 def as_one_file(rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
-    """Arrange stored or materialized rows so that they are written as one ordered file.
-
-    Beyond ``SINGLE_FILE_MAX_ROWS`` they become several files, which are in order by name.
-    """
-    n_rows = rows.count()
-    if n_rows <= SINGLE_FILE_MAX_ROWS:
-        gathered = rows.repartition(1)
-        return gathered.sortWithinPartitions(*order_by) if order_by else gathered
-    log.warning("%d rows are too many for one file; writing parts", n_rows)
-    return rows.orderBy(*order_by) if order_by else rows
+    """Arrange rows so that they are written as one ordered file. They are computed in parallel, but one task writes."""
+    gathered = rows.repartition(1)
+    return gathered.sortWithinPartitions(*order_by) if order_by else gathered
 
 
 def export_formats(rows: DataFrame, folder: str, single_file: bool = False) -> None:

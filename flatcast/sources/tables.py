@@ -1,6 +1,9 @@
 """The Parquet tables of a data folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatcast import schemas
 from flatcast.schemas import Schema, ddl
@@ -80,6 +83,23 @@ def by_partition(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.hint("rebalance", partition_by)
 
 
+def by_salted_partition(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Like ``by_partition``, but a partition with more than one task's share of the rows is dealt to several.
+
+    Adaptive execution goes by shuffled bytes, and so overlooks a partition of well-compressed copies.
+    The column is read twice and its values are collected, so it must be bounded, as months are.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = dict(rows.groupBy(partition_by).count().collect())
+    share = sum(counts.values()) / n_tasks
+    large = {value: math.ceil(count / share) for value, count in counts.items() if count > share and value is not None}
+    if not large:
+        return by_partition(rows, partition_by)
+    n_salts = F.create_map(*(F.lit(item) for pair in large.items() for item in pair))[F.col(partition_by)]
+    salted = rows.withColumn("salt", F.monotonically_increasing_id() % n_salts)
+    return salted.hint("rebalance", partition_by, "salt").drop("salt")
+
+
 def _require_partitioned(spark: SparkSession, path: str, partition_by: str) -> None:
     """Partition folders beside a table's plain files would hide those files from every reader."""
     if files.any_match(spark, f"{path}/*.parquet"):

@@ -1,14 +1,16 @@
 """The stream that cleans deliveries as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flatcast import schemas
 from flatcast.operators.cleaning import clean_sales
 from flatcast.operators.deliveries import delivered_rows
+from flatcast.operators.lookups import as_lookup
+from flatcast.schemas import DELIVERY_FILE, DELIVERY_LINE, SALE
 from flatcast.sources.tables import read_parquet, write_parquet
 from flatcast.streaming.running import progress_path, read_parquet_stream, run_stream
 
-LANDED_SALE = {"file_id": "bigint", **schemas.SALE}
+LANDED_SALE = {"file_id": "bigint", **SALE}
 
 
 def ingest_deliveries(
@@ -16,14 +18,23 @@ def ingest_deliveries(
 ) -> None:
     """Clean streamed delivery lines, each by its own file's header, into a Parquet landing table.
 
-    The listing of files is read anew for every batch, so a file only has to be listed before
-    its lines land. Each batch owns a partition, which it replaces if it has to run again.
+    Lines that arrive before their file is listed wait, and land with the batch that the listing
+    starts. Each batch owns a partition, which it replaces if it has to run again.
     """
 
-    def land(lines: DataFrame, batch_id: int) -> None:
-        files = read_parquet(lines.sparkSession, files_path, schemas.DELIVERY_FILE)
+    def waiting_path(batch_id: int) -> str:
+        # Only the newest batch ever runs again, so two alternating copies are enough.
+        return f"{landing_path}/_waiting/after_{batch_id % 2}"
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        files = read_parquet(batch.sparkSession, files_path, DELIVERY_FILE)
+        lines = batch.where(F.col("line_text").isNotNull())
+        if batch_id > 0:
+            lines = lines.unionByName(read_parquet(batch.sparkSession, waiting_path(batch_id - 1), DELIVERY_LINE))
         sales = clean_sales(delivered_rows(files, lines)).select(*LANDED_SALE)
         write_parquet(sales, f"{landing_path}/batch_id={batch_id}")
+        write_parquet(lines.join(as_lookup(files.select("file_id")), "file_id", "left_anti"), waiting_path(batch_id))
 
-    arriving = read_parquet_stream(spark, lines_path, schemas.DELIVERY_LINE)
+    listed = read_parquet_stream(spark, files_path, {"file_id": "bigint"})
+    arriving = read_parquet_stream(spark, lines_path, DELIVERY_LINE).unionByName(listed, allowMissingColumns=True)
     run_stream(arriving.writeStream.foreachBatch(land), progress_path(landing_path), once)

@@ -5,15 +5,17 @@ and hour: it grows with the calendar and not with the traffic. It is therefore k
 ``state_partitions``, fixed at the first start, rather than in as many as a large batch job shuffles into.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatcast.functions.dates import utc_date
 from flatcast.models.forecaster import Forecaster
 from flatcast.operators import monitoring
 from flatcast.schemas import Schema
-from flatcast.session import shuffle_width
-from flatcast.sources.tables import read_parquet
-from flatcast.streaming.running import progress_path, start_stream, watch_stream
+from flatcast.session import with_shuffle_width
+from flatcast.sources.state import PART, State, parts_of
+from flatcast.sources.workspace import materialize
+from flatcast.streaming.running import progress_path, run_stream
 from flatcast.streaming.scoring import report_skipped, valid_requests
 
 STATE_PARTITIONS = 8
@@ -28,12 +30,13 @@ def track_hourly_requests(
     spark: SparkSession, topic: str, table_path: str, once: bool = False, state_partitions: int = STATE_PARTITIONS
 ) -> None:
     """Keep request counts and price levels per UTC hour and town."""
-    _track(monitoring.hourly_traffic(valid_requests(spark, topic)), table_path, once, state_partitions)
+    hours = monitoring.hourly_traffic(valid_requests(with_shuffle_width(spark, state_partitions), topic))
+    _track(hours, _HOUR_KEY, F.coalesce(F.unix_date(utc_date("hour_start")), F.lit(0)), table_path, once)
 
 
 def read_hourly_requests(spark: SparkSession, table_path: str) -> DataFrame:
     """The current figures of ``track_hourly_requests``."""
-    return _current(spark, table_path, _HOUR_KEY, _HOUR_FIGURES)
+    return State(spark, table_path).read("figures", _HOUR_KEY | _HOUR_FIGURES)
 
 
 def track_prediction_error(
@@ -46,30 +49,26 @@ def track_prediction_error(
 ) -> None:
     """Keep the saved forecaster's running error per town, over requests that report a positive price."""
     forecaster = Forecaster.load(spark, model_path)
-    errors = monitoring.error_by_town(forecaster.quote(valid_requests(spark, topic)))
-    _track(errors, table_path, once, state_partitions)
+    quoted = forecaster.quote(valid_requests(with_shuffle_width(spark, state_partitions), topic))
+    _track(monitoring.error_by_town(quoted), _TOWN_KEY, F.lit(0), table_path, once)
 
 
 def read_prediction_error(spark: SparkSession, table_path: str) -> DataFrame:
     """The current figures of ``track_prediction_error``."""
-    return _current(spark, table_path, _TOWN_KEY, _TOWN_FIGURES)
+    return State(spark, table_path).read("figures", _TOWN_KEY | _TOWN_FIGURES)
 
 
-def _track(aggregate: DataFrame, table_path: str, once: bool, state_partitions: int) -> None:
-    """Append the groups that each batch changes, with their new values.
+def _track(aggregate: DataFrame, key: Schema, part: Column, table_path: str, once: bool) -> None:
+    """Rewrite the parts that hold the groups which each batch changes.
 
     These are totals and not increments, so a batch that is written again after a stop changes nothing.
     """
 
-    def append(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(table_path, mode="append")
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        state, changed = State(batch.sparkSession, table_path), materialize(batch)
+        stored = state.read("figures", dict(changed.dtypes), parts_of(changed, part))
+        unchanged = stored.join(changed, [stored[name].eqNullSafe(changed[name]) for name in key], "left_anti")
+        state.replace({"figures": unchanged.unionByName(changed).withColumn(PART, part)})
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(append)
-    with shuffle_width(aggregate.sparkSession, state_partitions):
-        query = start_stream(writer, progress_path(table_path), once)
-    watch_stream(query, report_skipped)
-
-
-def _current(spark: SparkSession, table_path: str, key: Schema, figures: Schema) -> DataFrame:
-    changes = read_parquet(spark, table_path, {**key, **figures, "batch_id": "bigint"})
-    return changes.groupBy(*key).agg(*(F.max_by(name, "batch_id").alias(name) for name in figures))
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(update)
+    run_stream(writer, progress_path(table_path), once, report_skipped)

@@ -33,12 +33,13 @@ class PredictionLog:
         writer = predictions.select(*LOGGED_PREDICTION).writeStream.format("csv")
         return writer.options(**CSV_DIALECT, path=self._appended)
 
-    def read(self) -> DataFrame:
-        """All rows of the log."""
+    def read(self, multiline: bool = True) -> DataFrame:
+        """All rows of the log. Turn ``multiline`` off if no text holds a line break, and large files are split."""
         parts = [self._earlier]
         if files.exists(self.spark, f"{self._appended}/_spark_metadata"):
             parts.append(self._appended)
-        return stack(read_csv(self.spark, part, LOGGED_PREDICTION, keep_empty_text=True) for part in parts)
+        options = {"keep_empty_text": True, "multiline": multiline}
+        return stack(read_csv(self.spark, part, LOGGED_PREDICTION, **options) for part in parts)
 
     @property
     def _earlier(self) -> str:

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.functions.dates import utc_date
-from flatcast.models.boosting import codes_path
+from flatcast.models.forecaster import Forecaster
 from flatcast.operators import requests, towns
 from flatcast.operators.features import with_features
+from flatcast.operators.lookups import Lookup
 from flatcast.operators.panel import latest_months, monthly_panel
 from flatcast.operators.sales import latest_month
 from flatcast.plans.ingestion import read_features
-from flatcast.schemas import REQUESTED_SALE, TOWN_CODE
-from flatcast.sources.tables import read_parquet
+from flatcast.schemas import REQUESTED_SALE
+from flatcast.sources.id_sets import IdSet
+from flatcast.sources.state import State
 from flatcast.sources.workspace import materialize
 from flatcast.streaming.running import progress_path, read_parquet_stream, run_stream
 from flatcast.streaming.topics import open_topic
@@ -25,15 +27,21 @@ def publish_scoring_requests(
     topic: str,
     sent_on: datetime.date | None = None,
     model_path: str | None = None,
+    record_path: str | None = None,
 ) -> None:
     """Publish a request, dated ``sent_on`` or today, for each sale of the latest month whose town has three months.
 
     Give the forecaster's ``model_path`` to send its town codes rather than numbering the towns afresh.
+    With a ``record_path`` on the topic's file system, each date is published once however often the job runs.
     """
+    sent_on = sent_on or datetime.date.today()
     features = read_features(spark, features_path)
-    sales = latest_month(features).join(_town_context(features, model_path), "town")
-    dated = requests.as_requests(sales, F.lit(sent_on or datetime.date.today()))
-    open_topic(spark, topic).publish(requests.encode_requests(dated))
+    sales = _town_context(features, model_path).join(latest_month(features), "inner")
+    payloads = requests.encode_requests(requests.as_requests(sales, F.lit(sent_on)))
+    if record_path:
+        open_topic(spark, topic).publish_once(payloads, str(sent_on), f"{record_path}/{sent_on}")
+    else:
+        open_topic(spark, topic).publish(payloads)
 
 
 def enrich_new_sales(
@@ -48,24 +56,27 @@ def enrich_new_sales(
     """Publish one request for each sale of a stream, dated by its registration, with lags and codes fixed at start.
 
     A sale that is sent again gives no second request however late it comes. The published ids
-    are therefore kept in a table rather than in stream state, where a much repeated sale would
-    also swamp one task. The message carries its ``row_id`` as an extra key.
+    are therefore kept by range at ``state_path``, on the topic's file system, and a batch reads only
+    its own ranges. The message carries its ``row_id`` as an extra key.
     """
     context = _town_context(read_features(spark, features_path), model_path)
     destination = open_topic(spark, topic)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        sales = with_features(batch).join(context, "town")
+        state = State(spark, f"{state_path}/sent")
+        sent = IdSet(state, "ids")
+        sales = materialize(context.join(with_features(sent.unseen(batch)), "inner"))
         dated = requests.as_requests(sales, utc_date("registered_at"), keep=["row_id"])
-        destination.publish_unsent(requests.encode_requests(dated, keep=["row_id"]), f"{state_path}/sent")
+        # A batch that runs again finds either the same state, and so has the same name, or nothing left to send.
+        name = f"after {state.version}"
+        destination.publish_once(requests.encode_requests(dated, keep=["row_id"]), name, f"{state_path}/sending")
+        state.replace(sent.adding(sales))
 
     arriving = read_parquet_stream(spark, new_sales_path, REQUESTED_SALE)
     run_stream(arriving.writeStream.foreachBatch(publish), progress_path(state_path), once)
 
 
-def _town_context(features: DataFrame, model_path: str | None) -> DataFrame:
+def _town_context(features: DataFrame, model_path: str | None) -> Lookup:
+    codes_for = Forecaster.load(features.sparkSession, model_path).codes_for if model_path else towns.town_codes
     prices = materialize(latest_months(monthly_panel(features).select("town", "year_month", "resale_price")))
-    if model_path is None:
-        return requests.town_context(prices, towns.town_codes(prices))
-    known = read_parquet(features.sparkSession, codes_path(model_path), TOWN_CODE)
-    return requests.town_context(prices, towns.extended_codes(known, prices))
+    return requests.town_context(prices, codes_for(prices))

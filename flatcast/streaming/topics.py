@@ -9,10 +9,9 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatcast.operators.sales import unrecorded
 from flatcast.schemas import MESSAGE, ddl
-from flatcast.sources.tables import read_if_present
-from flatcast.sources.workspace import materialize
+from flatcast.sources import files
+from flatcast.sources.state import Appender
 from flatcast.streaming.running import read_parquet_stream
 
 # A backlog on Kafka is taken in batches of this many messages.
@@ -39,14 +38,14 @@ class KafkaTopic:
         """Send a batch of messages. Kafka takes each at least once: a retried task sends its messages again."""
         to_kafka_records(payloads).write.format("kafka").options(**self._connection(), topic=self.name).save()
 
-    def publish_unsent(self, payloads: DataFrame, record_path: str) -> None:
-        """Send the messages whose ``row_id`` the table at ``record_path`` lacks, and then add them to it.
+    def publish_once(self, payloads: DataFrame, name: str, record_path: str) -> None:
+        """Send a batch unless the last one recorded at ``record_path`` had this name.
 
-        A stop between the two steps sends them again, which readers can tell by the id.
+        A stop between sending and recording sends it again.
         """
-        unsent = materialize(_unsent(payloads, record_path))
-        self.publish(unsent)
-        unsent.select("row_id").write.parquet(record_path, mode="append")
+        if files.read_text(self.spark, f"{record_path}/last_sent.txt") != name:
+            self.publish(payloads)
+            files.write_text(self.spark, f"{record_path}/last_sent.txt", name)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers}
@@ -69,11 +68,11 @@ class FolderTopic:
 
     def publish(self, payloads: DataFrame) -> None:
         """Add a batch of messages. Columns other than ``payload`` are stored with them but not passed to readers."""
-        payloads.withColumn("received_at", F.current_timestamp()).write.parquet(self.path, mode="append")
+        _stamped(payloads).write.parquet(self.path, mode="append")
 
-    def publish_unsent(self, payloads: DataFrame, _record_path: str) -> None:
-        """Add the messages whose ``row_id`` the folder lacks. It is its own record, so no stop can double one."""
-        self.publish(_unsent(payloads, self.path))
+    def publish_once(self, payloads: DataFrame, name: str, record_path: str) -> None:
+        """Add a batch unless the last one recorded at ``record_path`` had this name. No stop can double a message."""
+        Appender(self.spark, record_path, self.path).append(name, _stamped(payloads))
 
 
 def open_topic(spark: SparkSession, address: str) -> KafkaTopic | FolderTopic:
@@ -100,8 +99,8 @@ def to_kafka_records(payloads: DataFrame) -> DataFrame:
     return payloads.select(F.col("payload").cast("binary").alias("value"))
 
 
-def _unsent(payloads: DataFrame, record_path: str) -> DataFrame:
-    return unrecorded(payloads, read_if_present(payloads.sparkSession, record_path, {"row_id": "bigint"}))
+def _stamped(payloads: DataFrame) -> DataFrame:
+    return payloads.withColumn("received_at", F.current_timestamp())
 
 
 def _with_message_ids(stored: DataFrame) -> DataFrame:

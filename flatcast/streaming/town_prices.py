@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatcast.functions.conditions import all_present
 from flatcast.functions.dates import utc_date
 from flatcast.models.forecaster import Forecaster
 from flatcast.operators import live_lags
 from flatcast.operators.features import with_features
-from flatcast.operators.lookups import as_lookup
+from flatcast.operators.lookups import join_lookup
 from flatcast.operators.panel import lag_snapshot
 from flatcast.operators.requests import as_requests
-from flatcast.operators.sales import recorded_ids, unrecorded
 from flatcast.plans.panel_store import PanelStore
 from flatcast.schemas import KEYED_SALE, LAGS, REQUESTED_SALE, SENT_REQUEST
-from flatcast.sources.tables import read_if_present, read_parquet, write_parquet
+from flatcast.sources.id_sets import IdSet
+from flatcast.sources.state import PART, State
+from flatcast.sources.tables import read_parquet, write_parquet
 from flatcast.sources.workspace import materialize
 from flatcast.streaming.running import progress_path, read_parquet_stream, run_stream
 
@@ -34,10 +34,12 @@ def track_lag_snapshot(
     """Add streamed sales to the stored panel and keep each town's last three monthly prices current.
 
     The panel counts every sale once by itself, so a batch that runs again after a stop does no harm.
+    Readers see one whole snapshot until the next is whole.
     """
 
     def write_snapshot(store: PanelStore) -> None:
-        write_parquet(lag_snapshot(store.read()).select(*PRICE_SNAPSHOT), f"{snapshot_path}/current")
+        snapshot = lag_snapshot(store.read()).select(*PRICE_SNAPSHOT, F.lit(0).alias(PART))
+        State(store.spark, snapshot_path).replace({"snapshot": snapshot}, afresh=True)
 
     def update(sales: DataFrame, _batch_id: int) -> None:
         store = PanelStore(sales.sparkSession, panel_path)
@@ -51,7 +53,7 @@ def track_lag_snapshot(
 
 def read_lag_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The current snapshot of ``track_lag_snapshot``."""
-    return read_parquet(spark, f"{snapshot_path}/current", PRICE_SNAPSHOT)
+    return State(spark, snapshot_path).read("snapshot", PRICE_SNAPSHOT)
 
 
 def score_with_live_lags(
@@ -59,30 +61,30 @@ def score_with_live_lags(
 ) -> None:
     """Price each streamed sale once, with town lags that count the history and every sale streamed before it.
 
-    A sale never counts toward its own lags, unless the history already holds it. A sale whose
-    town has fewer than three observed months is kept, without a prediction. Each batch stores
-    the monthly totals that the next one opens with, so a batch that runs again starts from the same state.
+    A sale never counts toward its own lags, unless the history already holds it. A sale that lacks
+    a feature, or whose town has fewer than three observed months, is kept without a prediction.
+    New towns are added to the forecaster's dictionary. The history is read at the first start only.
     """
     forecaster = Forecaster.load(spark, model_path)
-    codes = as_lookup(materialize(forecaster.town_codes))
-    history = read_parquet(spark, history_path, KEYED_SALE)
-
-    def totals_path(batch_id: int) -> str:
-        # Only the newest batch ever runs again, so two alternating copies are enough.
-        return f"{scores_path}/totals_{batch_id % 2}"
+    state = State(spark, f"{scores_path}/state")
+    in_history, scored = IdSet(state, "history_ids"), IdSet(state, "scored_ids")
+    if state.version < 0:
+        history = read_parquet(spark, history_path, KEYED_SALE)
+        totals = live_lags.recent_totals(history).withColumn(PART, F.lit(0))
+        state.replace({"totals": totals} | in_history.adding(history, afresh=True))
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            opening = materialize(live_lags.recent_totals(history))
-        else:
-            opening = read_parquet(spark, totals_path(batch_id - 1), live_lags.MONTHLY_TOTAL)
-        scored = read_if_present(spark, f"{scores_path}/scores", {"row_id": "bigint", "batch_id": "bigint"})
-        unseen = unrecorded(batch, scored.where(F.col("batch_id") < batch_id))
-        known = recorded_ids(batch, history).withColumn("is_new", F.lit(False))
-        sales = materialize(unseen.join(known, "row_id", "left").fillna({"is_new": True}))
-        lagged = with_features(live_lags.with_live_lags(sales, opening)).join(codes, "town", "left")
-        write_parquet(_priced(lagged, forecaster), f"{scores_path}/scores/batch_id={batch_id}")
-        write_parquet(live_lags.recent_totals(sales.where("is_new"), opening), totals_path(batch_id))
+        # Each batch ends by storing the next version, so one that runs again is either done or finds the same state.
+        if state.version > batch_id:
+            return
+        opening = state.read("totals", live_lags.MONTHLY_TOTAL)
+        sales = materialize(in_history.flag(materialize(scored.unseen(batch)), "is_new"))
+        lagged = with_features(live_lags.with_live_lags(sales, opening))
+        coded = join_lookup(lagged, forecaster.codes_for(sales), "town")
+        requests = as_requests(coded, utc_date("registered_at"), keep=["row_id", "registered_at", "resale_price"])
+        write_parquet(forecaster.quote(requests).select(*LIVE_SCORE), f"{scores_path}/scores/batch_id={batch_id}")
+        closing = live_lags.recent_totals(sales.where("is_new"), opening).withColumn(PART, F.lit(0))
+        state.replace({"totals": closing} | scored.adding(sales))
 
     arriving = read_parquet_stream(spark, new_sales_path, REQUESTED_SALE)
     run_stream(arriving.writeStream.foreachBatch(score), progress_path(scores_path), once)
@@ -91,9 +93,3 @@ def score_with_live_lags(
 def read_live_scores(spark: SparkSession, scores_path: str) -> DataFrame:
     """The sales that ``score_with_live_lags`` has priced."""
     return read_parquet(spark, f"{scores_path}/scores", LIVE_SCORE)
-
-
-def _priced(sales: DataFrame, forecaster: Forecaster) -> DataFrame:
-    requests = as_requests(sales, utc_date("registered_at"), keep=["row_id", "registered_at", "resale_price"])
-    price = F.when(all_present(LAGS), F.bround("prediction", 2))
-    return forecaster.predict(requests).withColumn("predicted_resale_price", price).select(*LIVE_SCORE)
