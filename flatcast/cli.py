@@ -75,11 +75,15 @@ JOBS: tuple[Callable[..., DataFrame | None], ...] = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    program: str = "flatcast",
+    purpose: str = "Clean, price and forecast flat resales on Spark.",
+    jobs: Sequence[Callable[..., DataFrame | None]] = JOBS,
+) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("flatcast", description="Clean, price and forecast flat resales on Spark.")
+    parser = argparse.ArgumentParser(program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(_dashed(job.__name__), help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -88,9 +92,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job that the arguments name."""
-    parser = build_parser()
+    parser = parser or build_parser()
     options = vars(parser.parse_args(arguments))
     job = options.pop("job")
     paths = [path.rstrip("/") for name, path in options.items() if name.endswith("_path") and path]
