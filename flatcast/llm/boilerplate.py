@@ -43,7 +43,7 @@ def shown_lines(html: Column | str) -> Column:
 def drop_boilerplate_lines(
     pages: DataFrame, site: Column | str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
-    """Remove from ``text`` the lines found on more than ``max_ratio`` of the site's pages, and on ``min_pages`` at least.
+    """Remove from ``text`` the lines on over ``max_ratio`` of the site's pages, and on ``min_pages`` at least.
 
     Adds ``n_lines``, as there were, and ``n_dropped_lines``. Lines end at a line feed and compare
     without the white space around them. Blank lines stay, and so does the order. Every page
@@ -69,7 +69,7 @@ def _line_hash(line: Column) -> Column:
 
 
 def _boilerplate(rows: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Each site's sorted hashes of boilerplate lines. Every page is given a blank line, whose count is the site's size."""
+    """Each site's sorted hashes of boilerplate. Every page is given a blank line, whose count is the site's size."""
     blank = _line_hash(F.lit(""))
     hashes = F.array_union(F.transform(F.coalesce("lines", F.array()), _line_hash), F.array(blank))
     counts = rows.select("site", F.explode_outer(hashes).alias("line")).groupBy("site", "line").count()

@@ -79,7 +79,8 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: SearchSettings = Sea
     nodes = materialize(distinct.drop("vector").join(n_links, "node", "left").fillna({"n_links": 0}))
     grouped = with_components(nodes, findings.select("node", "root").toDF("a", "b"))
     # Unusable vectors match no entry, and a key of their own keeps them from piling up in one task.
-    keyed = rows.select("vec_id", F.coalesce("content", F.monotonically_increasing_id().cast("string")).alias("content"))
+    own_key = F.monotonically_increasing_id().cast("string")
+    keyed = rows.select("vec_id", F.coalesce("content", own_key).alias("content"))
     component_id = F.coalesce("component_id", "vec_id")
     return join_hot_apart(materialize(keyed), grouped, "content", uses="n_rows").select(
         "vec_id",
@@ -110,7 +111,8 @@ def build_index(distinct: DataFrame, n_shards: int, settings: SearchSettings) ->
 
     shard_of = F.pmod(F.xxhash64("content"), F.lit(n_shards)).cast("int")
     dealt = distinct.drop("first_id").withColumns({"shard": shard_of, "dimensions": F.array_size("vector")})
-    index = materialize(dealt.repartitionById(n_shards, "shard").groupBy("shard", "dimensions").applyInArrow(build, _INDEX))
+    shards = dealt.repartitionById(n_shards, "shard").groupBy("shard", "dimensions")
+    index = materialize(shards.applyInArrow(build, _INDEX))
     log.info("Widest beam %s, lowest audited recall %s", *index.agg(F.max("beam"), F.min("recall")).first())
     return index
 

@@ -108,7 +108,7 @@ class Graph:
         beam = FIRST_BEAM
         while True:
             asked, found = self.candidates(probes, threshold, beam)
-            shares = [np.isin(wanted, found[asked == probe]).mean() for probe, wanted in enumerate(truth) if len(wanted)]
+            shares = [np.isin(wanted, found[asked == n]).mean() for n, wanted in enumerate(truth) if len(wanted)]
             recall = float(np.mean(shares or [1.0]))
             if recall >= min_recall or beam >= len(self.vectors):
                 return beam, recall
@@ -180,7 +180,7 @@ class Graph:
             layer[touched[block]] = self._diverse_neighbours(touched[block], offered[block])
 
     def _diverse_neighbours(self, nodes: np.ndarray, offered: np.ndarray) -> np.ndarray:
-        """Prefer the nearest candidates that are nearer to the node than to any chosen before; fill up with the rest."""
+        """Prefer the nearest candidates that are nearer to the node than to any chosen before; then the rest."""
         cosines = np.where(offered == nodes[:, None], -np.inf, self._cosines(self.vectors[nodes], offered))
         order = np.argsort(-cosines, axis=1)
         offered, cosines = np.take_along_axis(offered, order, 1), np.take_along_axis(cosines, order, 1)

@@ -67,7 +67,8 @@ class LanguageModel:
             counts = _expected_counts(unit_counts, pieces, _log_probabilities(counts))
         learned = np.flatnonzero(counts.any(axis=1))
         log_priors = np.log(np.array(sample.sizes, float)[learned])
-        return cls(pieces, [sample.classes[place] for place in learned], log_priors, _log_probabilities(counts[learned]))
+        languages = [sample.classes[place] for place in learned]
+        return cls(pieces, languages, log_priors, _log_probabilities(counts[learned]))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the likeliest language of ``text``, and its posterior probability as ``score``.
@@ -144,8 +145,8 @@ def _expected_counts(unit_counts: DataFrame, pieces: bytes, log_probabilities: n
                 units = batch.filter(pc.equal(batch["label"], label))
                 lattice = Lattice(vocabulary_of(pieces), units["unit"])
                 shares = lattice.edge_shares(shared.value[label].take(lattice.piece))
-                uses = np.rint(shares / _COUNT_RESOLUTION).astype(np.int64) * units["n"].to_numpy()[lattice.edge_units()]
-                np.add.at(totals[label], lattice.piece, uses)
+                uses = np.rint(shares / _COUNT_RESOLUTION).astype(np.int64)
+                np.add.at(totals[label], lattice.piece, uses * units["n"].to_numpy()[lattice.edge_units()])
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "uses": totals.take(cells)})
 

@@ -72,7 +72,7 @@ class Vocabulary:
         self.log_probabilities[plain] = scores
 
     def cut(self, texts: pa.Array) -> Units:
-        """Cut texts into units, each text with the leading space that marks its first word. Null and empty have none."""
+        """Cut texts into units, each with the leading space that marks its first word. Null and empty have none."""
         data, offsets = to_bytes(texts)
         is_filled = np.diff(offsets) > 0
         data = np.insert(data, offsets[:-1][is_filled], ord(" "))
@@ -169,7 +169,7 @@ class Lattice:
 def _matches(
     vocabulary: Vocabulary, data: np.ndarray, places: np.ndarray, unit_goes_on: np.ndarray
 ) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Walk the trie from all nodes at once. For each length: the nodes where a piece starts, its last byte and its id."""
+    """Walk the trie from all nodes at once. For each length: where a piece starts, its last byte and its id."""
     matches = []
     is_unspelled = np.ones(len(data), bool)
     nodes, cursors, states = np.arange(len(data)), places, np.zeros(len(data), np.int64)

@@ -98,7 +98,7 @@ def judge_quality(
 def _closest_models(rows: DataFrame, models: DataFrame) -> DataFrame:
     """For each group, the model of the narrowest circle of peers that has one."""
     groups = rows.groupBy("circles").agg(F.count("*").alias("n_rows"))
-    offers = groups.select(F.col("circles")[0].alias("group"), "n_rows", F.posexplode("circles").alias("width", "peers"))
+    offers = groups.selectExpr("circles[0] AS group", "n_rows", "posexplode(circles) AS (width, peers)")
     offers = join_lookup(materialize(offers), models, "peers", "inner")
     closest = offers.groupBy("group", "n_rows").agg(F.min_by(F.struct(*models.columns), "width").alias("model"))
     return materialize(closest.select("group", "n_rows", "model.*"))

@@ -29,11 +29,14 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ring_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place in eight shards whose row counts are at most one apart. Equal texts share a ring key."""
-    text = F.col("text").cast("binary")
+    """Each document's place in eight shards whose row counts are at most one apart.
+
+    Equal texts share a ring key. A null text has no bytes, so its size is 1 and its checksum 0.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
     documents = read_corpus_table(spark, sf_dir, "documents").select(
         "doc_id",
-        (F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1).alias("size"),
+        (F.octet_length(text).cast("bigint") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("content"),
     )

@@ -41,6 +41,9 @@ _SAMPLE = pa.schema(
 )
 _SAMPLE_DDL = "sample int, piece_ids array<int>, log_probability double, log_inclusion double, round_trip boolean"
 
+# The rare unit of more pieces than this is finished on its own, where array operations would only be overhead.
+_STEPS_TOGETHER = 64
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _STEP, _FIRST_MIXER, _SECOND_MIXER = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 
@@ -118,7 +121,7 @@ class _Walker:
         lattice, steps = self.lattice, []
         lengths = np.zeros(len(units), np.int32)
         walking, nodes = np.arange(len(units)), units
-        while len(walking):
+        while len(walking) and len(steps) < _STEPS_TOGETHER:
             states = states + _STEP
             edges = lattice.first_edge.take(nodes)
             tickets = (_mixed(states) >> 11).view(np.int64) * 2.0**-53 - self._chances.take(edges)
@@ -134,21 +137,27 @@ class _Walker:
             nodes = lattice.target.take(edges)
             going = np.flatnonzero(nodes < lattice.n_inner)
             walking, nodes, states = walking.take(going), nodes.take(going), states.take(going)
+        tails = [self.finish_unit(node, random.Random(state)) for node, state in zip(nodes.tolist(), states.tolist())]
+        lengths[walking] = [len(steps) + len(tail) for tail in tails]
+
         offsets = offsets_of(lengths)
         path = np.empty(offsets[-1], np.int32)
         for step, (walked, edges) in enumerate(steps):
             path[offsets.take(walked) + step] = edges
+        for unit, tail in zip(walking, tails):
+            path[offsets[unit] + len(steps) : offsets[unit + 1]] = tail
         return _Walk(path, offsets)
 
-    def finish_unit(self, edge: int, noise: random.Random) -> np.ndarray:
-        """Walk from an edge to the end of its unit."""
-        edges = [edge]
-        while (node := self.lattice.target.item(edges[-1])) < self.lattice.n_inner:
+    def finish_unit(self, node: int, noise: random.Random) -> list[int]:
+        """Walk from a node to the end of its unit."""
+        edges = []
+        while node < self.lattice.n_inner:
             edge, ticket = self.lattice.first_edge.item(node), noise.random()
             while (ticket := ticket - self._chances.item(edge)) >= 0:
                 edge += 1
             edges.append(edge)
-        return np.array(edges, np.int32)
+            node = self.lattice.target.item(edge)
+        return edges
 
 
 class _Path(NamedTuple):
@@ -202,7 +211,8 @@ class _Search:
             arrival, branch = self._next_branch()
             if branch is None:
                 break
-            head = np.concatenate([branch.path.edges[: branch.step], self._walker.finish_unit(branch.edge, self._noise)])
+            rest_of_unit = self._walker.finish_unit(self._walker.lattice.target.item(branch.edge), self._noise)
+            head = np.concatenate([branch.path.edges[: branch.step], np.int32([branch.edge, *rest_of_unit])])
             next_unit, step, unit = branch.unit + 1, branch.step + 1, self._unit_after(branch.edge, branch.unit)
         return found, arrival
 

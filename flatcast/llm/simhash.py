@@ -62,7 +62,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """For each row (``doc_id``, ``text``) its ``fingerprint`` in hex, and the smallest id reachable as ``component_id``.
+    """For each row (``doc_id``, ``text``) its hex ``fingerprint``, and the smallest id reachable as ``component_id``.
 
     Null and wordless texts have fingerprint zero and link like any other. Repeated rows come
     back repeated, a null id never names a component that has another, and other columns are ignored.

@@ -35,7 +35,7 @@ _WORD_END = "."
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The fit sees about ``rows_per_grade`` labelled texts of each grade, and ``passes`` times ``candidates`` features."""
+    """The fit sees about ``rows_per_grade`` texts of each grade, and ``passes`` times ``candidates`` features."""
 
     rows_per_grade: int = 8_000
     passes: int = 2
@@ -80,7 +80,9 @@ class SeverityModel:
         for _ in range(settings.passes):
             features = sorted({*model.features, *model._promising_features(texts, row_weights, settings)})
             examples = _examples(texts, features, row_weights)
-            weights, thresholds = ordinal.fit_ordinal(examples, len(features), len(sizes), settings.lasso, settings.ridge)
+            weights, thresholds = ordinal.fit_ordinal(
+                examples, len(features), len(sizes), settings.lasso, settings.ridge
+            )
             used = np.flatnonzero(weights)
             model = replace(model, thresholds=thresholds, features=[features[n] for n in used], weights=weights[used])
         return model

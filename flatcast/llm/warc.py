@@ -119,7 +119,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc.gz").where("length > 0")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     splits = listing.select("path", F.explode(starts).alias("start"))
-    return splits.repartitionByRange(max(splits.count(), 1), "path", "start").mapInArrow(read, from_arrow_schema(RECORD))
+    one_a_task = splits.repartitionByRange(max(splits.count(), 1), "path", "start")
+    return one_a_task.mapInArrow(read, from_arrow_schema(RECORD))
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
@@ -235,7 +236,8 @@ class _Archive:
     def _read(self, offset: int, n_bytes: int) -> bytes:
         end = min(offset + n_bytes, self.size)
         if offset < self._buffer_start or end > self._buffer_start + len(self._buffer):
-            self._buffer, self._buffer_start = self._source.read_at(min(_READ_BYTES, self.size - offset), offset), offset
+            self._buffer = self._source.read_at(min(_READ_BYTES, self.size - offset), offset)
+            self._buffer_start = offset
         return self._buffer[offset - self._buffer_start : end - self._buffer_start]
 
 

@@ -14,10 +14,10 @@ def plainly_cleaned(rows, max_ratio, min_pages):
         return [] if text is None else text.split("\n")
 
     totals = Counter(site for *_, site in rows)
-    pages = Counter((site, line) for _, text, _, site in rows for line in {line.strip(" \t\v\f\r") for line in lines(text)})
+    pages = Counter(key for _, text, _, site in rows for key in {(site, line.strip()) for line in lines(text)})
     frequent = {key for key, n in pages.items() if key[1] and n >= min_pages and n / totals[key[0]] > max_ratio}
     for doc_id, text, _, site in rows:
-        kept = [line for line in lines(text) if (site, line.strip(" \t\v\f\r")) not in frequent]
+        kept = [line for line in lines(text) if (site, line.strip()) not in frequent]
         yield doc_id, text and "\n".join(kept), len(lines(text)), len(lines(text)) - len(kept)
 
 
@@ -42,5 +42,5 @@ def test_hosts(spark):
 
 
 def test_blocks_become_lines(spark):
-    page = '<!DOCTYPE html><script>t="</p>"</script><ul><li><a href="/">Home</a></li></ul><!-- a --><P>1 < <b>2</b><br>x'
+    page = '<!DOCTYPE html><script>t="</p>"</script><li><a href="/">Home</a></li><!-- a --><P>1 < <b>2</b><br>x'
     assert evaluate(spark, shown_lines, [page, "<style>open", "", None]) == ["Home\n1 < 2\nx", "", "", None]

@@ -22,10 +22,9 @@ def test_counts_are_even_and_slots_gapless_when_a_third_of_the_rows_are_one(spar
 
 def test_equal_keys_stay_together_whatever_the_order_of_the_input(spark):
     rows = [(n, f"text {n}") for n in range(6000)] + [(6000 + n, f"text {n % 5}") for n in range(15)]
-    first, second = (
-        set(assign_shards(frame(spark, some, partitions=n), "text", Ring(4, 8)).select("text", "doc_id", "shard").collect())
-        for some, n in ((rows, 2), (rows[::-1], 5))
-    )
+    inputs = frame(spark, rows, partitions=2), frame(spark, rows[::-1], partitions=5)
+    placed = (assign_shards(some, "text", Ring(4, 8)).select("text", "doc_id", "shard") for some in inputs)
+    first, second = (set(some.collect()) for some in placed)
     assert first == second and len({(text, shard) for text, _, shard in first}) == 6000
 
 

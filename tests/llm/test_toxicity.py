@@ -27,7 +27,8 @@ def test_held_out_documents_get_their_grades(spark, as_if_large):
 
     taught = [(n, text(n, prose(n, 1))) for n in range(400)]
     held_out = [(n, text(n, "zzy")) for n in range(400, 480)] + [(483, f"{prose('padding', 20_000)} vuxwamp")]
-    labels = [(n, 10 * (n % 4)) for n in range(400)] + [(3, 0), (None, 30), (5, None), (9001, 30), (9009, 0), (7777, 20)]
+    labels = [(n, 10 * (n % 4)) for n in range(400)]
+    labels += [(3, 0), (None, 30), (5, None), (9001, 30), (9009, 0), (7777, 20)]
     documents = frame(spark, taught + held_out + odd_documents())
     model = SeverityModel.fit(documents, frame(spark, labels, LABEL), TrainingSettings(rows_per_grade=80))
     assert model.grades == [0, 10, 20, 30] and (np.diff(model.thresholds) > 0).all()

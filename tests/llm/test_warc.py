@@ -69,7 +69,8 @@ def test_every_record_is_owned_once_and_nested_archives_are_not_records(spark, t
     blocks = [chance.randbytes(20_000), nested, b"\x1f\x8b\x08" * 3_000, gzip.compress(b"other"), b"", nested[:30_000]]
     members = [resource(f"outer{n}", block, level=0) for n, block in enumerate(blocks)]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
-    split_bytes = {"first record": len(members[0]), "inside the magic": len(members[0]) + 1}.get(split_bytes, split_bytes)
+    named_sizes = {"first record": len(members[0]), "inside the magic": len(members[0]) + 1}
+    split_bytes = named_sizes.get(split_bytes, split_bytes)
     rows = sorted(records(read_archives(spark, str(tmp_path), split_bytes)), key=lambda row: row["offset"])
     assert [(row["target_uri"], row["payload"]) for row in rows] == [(f"outer{n}", b) for n, b in enumerate(blocks)]
 
