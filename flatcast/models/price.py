@@ -54,7 +54,9 @@ class LabelCodes:
         """``sizes`` gives the number of codes of each label column."""
         self.table = table
         self.sizes = sizes
-        self._lookups = run_together(table.sparkSession, *(partial(Lookup, self.of(name), name) for name in LABEL_COLUMNS))
+        # Each column is measured apart, so that many towns don't force a shuffle by the few flat types.
+        measures = (partial(Lookup, self.of(name), name) for name in LABEL_COLUMNS)
+        self._lookups = run_together(table.sparkSession, *measures)
 
     @classmethod
     def learn(cls, sales: DataFrame, weight: str | None = None) -> Self:

@@ -47,7 +47,8 @@ def forecaster_path(spark, market_dir, tmp_path_factory):
 @pytest.fixture
 def shared_forecaster(monkeypatch, forecaster_path):
     """Let queries load the forecaster that the tests share instead of growing one again."""
-    monkeypatch.setattr(inputs, "saved_forecaster", lambda *_: forecaster_path)
+    for name in ("saved_forecaster", "saved_panel_forecaster"):
+        monkeypatch.setattr(inputs, name, lambda *_: forecaster_path)
     return forecaster_path
 
 

@@ -25,7 +25,7 @@ def test_options_take_the_types_and_defaults_of_the_job():
     options = vars(cli.build_parser().parse_args(line.split()))
     assert options.pop("job").__name__ == "run_extracts_to_scenario_prices"
     given = {"extract_paths": ["a", "b"], "project_path": "p", "start": day("2025-05"), "depth": 3, "resume": True}
-    assert options == given | {"trees": 100}
+    assert options == given | {"trees": 100, "multiline": True}
 
 
 @pytest.mark.parametrize(
@@ -54,15 +54,15 @@ def test_a_named_query_runs_from_the_command_line(spark, run, sample_dir, tmp_pa
         run("run-query", "--name", "unknown", "--data-path", sample_dir)
 
 
-def test_a_chain_resumes_at_the_step_that_did_not_finish(spark, tmp_path):
+def test_a_chain_resumes_at_the_step_that_did_not_finish_or_has_changed(spark, tmp_path):
     ran, broken = [], set()
 
-    def step(name):
+    def job(_spark, name):
         if name in broken:
             raise OSError(name)
         ran.append(name)
 
-    project, steps = Project(spark, str(tmp_path)), {name: lambda name=name: step(name) for name in "abc"}
+    project, steps = Project(spark, str(tmp_path)), [(job, name) for name in "abc"]
     project.run(steps, resume=True)
     broken.add("b")
     with pytest.raises(OSError):
@@ -70,4 +70,5 @@ def test_a_chain_resumes_at_the_step_that_did_not_finish(spark, tmp_path):
     broken.clear()
     project.run(steps, resume=True)
     project.run(steps, resume=True)
-    assert ran == [*"abc", "a", *"bc"]
+    project.run([(job, name) for name in "aXc"], resume=True)
+    assert ran == [*"abc", "a", *"bc", *"Xc"]

@@ -1,8 +1,9 @@
 """Exports read back as they were written. The awkward texts are made up."""
 
-import csv
 import random
 
+import pandas as pd
+
 from flatcast.sources import exports
 from tests.support import assert_same_rows, frame, part_files
 
@@ -37,10 +38,8 @@ def test_exporting_again_replaces_the_rows_and_can_give_single_files(spark, tmp_
     assert len(part_files(tmp_path / "csv")) == len(part_files(tmp_path / "json")) == 1
 
 
-def test_too_many_rows_for_one_file_become_ordered_parts(spark, tmp_path, monkeypatch, as_on_a_cluster):
-    monkeypatch.setattr(exports, "SINGLE_FILE_MAX_ROWS", 10)
-    exports.write_csv(exports.as_one_file(spark.range(50).repartition(3), ["id"]), str(tmp_path))
-    parts = part_files(tmp_path)
-    assert len(parts) > 1
-    written = [int(row["id"]) for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-    assert written == list(range(50))
+def test_one_file_is_one_ordered_file_at_any_size(spark, tmp_path):
+    rows = spark.range(5_000_100, numPartitions=4).selectExpr("int(-id) AS n")
+    exports.write_csv(exports.as_one_file(rows, ["n"]), str(tmp_path))
+    (written,) = map(pd.read_csv, part_files(tmp_path))
+    assert len(written) == 5_000_100 and written.n.is_monotonic_increasing

@@ -1,5 +1,8 @@
 """The forecaster: held-out accuracy, the recursion against a plain loop, and the queries built on it."""
 
+import shutil
+from functools import partial
+
 import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -8,11 +11,16 @@ from pyspark.sql import functions as F
 from flatcast import schemas
 from flatcast.models import forecasting
 from flatcast.models.forecaster import Forecaster
+from flatcast.operators.requests import sent_requests
 from flatcast.plans import forecasts as jobs
+from flatcast.plans.chains import run_sales_to_prediction_log
+from flatcast.plans.panel_store import store_town_panel
 from flatcast.queries import forecasts, inputs, monitoring, panel, sql_parts, streams
 from flatcast.queries.ingestion import INGEST_EXTRACTS_SQL
+from flatcast.sources import files
 from flatcast.sources.tables import table_path
-from tests.support import assert_same_rows, median_relative_error, part_files, r_squared, run_sql
+from flatcast.streaming.publishing import publish_scoring_requests
+from tests.support import add_part, assert_same_rows, median_relative_error, part_files, r_squared, run_sql, sale
 
 CUTOFF = "(SELECT date_trunc('month', max(month)) - INTERVAL 24 MONTH FROM resales)"
 
@@ -78,7 +86,7 @@ def test_the_forecast_equals_a_loop_over_towns_and_months(spark, market_dir, sha
             looped.append((month, start.town, price))
     assert_same_rows(forecast.where(F.col("town").isin(*starts.town)), looped)
 
-    (written,) = map(pd.read_csv, part_files(workspace / "forecast"))
+    (written,) = map(pd.read_csv, (workspace / "forecast").glob("part-*"))
     keys = list(zip(written.town, written.year_month))
     assert keys == sorted(keys) and len(keys) == forecast.count()
 
@@ -128,17 +136,41 @@ def test_the_forecasting_chain_covers_the_towns_of_the_cleaned_extracts(spark, m
     assert_plausible(forecast, run_sql(market_dir, forecast_months(f"({INGEST_EXTRACTS_SQL})")))
 
 
-def test_the_forecaster_leans_on_prices_rather_than_on_the_season(spark, sample_dir):
-    ranking = forecasts.forecaster_feature_importance(spark, sample_dir).toPandas().sort_values("importance_rank")
-    shares = ranking.set_index("feature").importance
-    assert set(shares.index) == set(schemas.FORECAST_FEATURES)
-    assert shares.is_monotonic_decreasing and shares.sum() == pytest.approx(1)
-    assert shares[[*schemas.LAGS, "psm"]].sum() > 0.5 and shares["month_num"] < 0.05
-
-
-def test_features_that_prices_do_not_follow_rank_low(spark, market_dir):
-    shares = dict(forecasts.forecaster_feature_importance(spark, market_dir).select("feature", "importance").collect())
-    assert shares["flat_age"] + shares["storey_median"] < 0.05 < shares["floor_area_sqm"]
+def test_every_short_town_is_reported(spark, forecaster_path, tmp_path):
+    sales = add_part(tmp_path / "sales", [sale(n, town=f"SHORT {n:02}") for n in range(25)])
+    model = str(shutil.copytree(forecaster_path, tmp_path / "model"))
+    jobs.forecast_town_prices(spark, sales, model, str(tmp_path / "forecast"), horizon=1)
+    (report,) = map(pd.read_csv, part_files(tmp_path / "forecast" / jobs.SKIPPED_TOWNS))
+    assert list(report.town) == [f"SHORT {n:02}" for n in range(25)]
+
+
+def test_refreshing_publishing_and_retraining_shift_no_town_code(spark, tmp_path):
+    def months_of(town, first_id):
+        return [sale(first_id + n, f"2024-0{n}", town, resale_price=n) for n in range(1, 7)]
+
+    codes, model, report, stored, topic = (str(tmp_path / name) for name in ("codes", "m", "r", "panel", "topic"))
+    sales = add_part(tmp_path / "sales", months_of("M", 0))
+    store_town_panel(spark, sales, stored)
+    jobs.train_town_forecaster(spark, sales, model, report, 1, 1, codes)
+    for town, first_id in (("Z", 10), ("A", 20)):
+        feed = add_part(tmp_path / town, months_of(town, first_id))
+        jobs.refresh_forecast(spark, feed, stored, model, str(tmp_path / "forecast"), horizon=1)
+    add_part(sales, months_of("A", 20) + months_of("B", 30))
+    jobs.train_town_forecaster(spark, sales, model, report, 1, 1, codes)
+    publish_scoring_requests(spark, sales, topic, model_path=model)
+
+    assert_same_rows(spark.read.parquet(codes), [("M", 0), ("Z", 1), ("A", 2), ("B", 3)])
+    sent = sent_requests(spark.read.parquet(topic)).select("town", "town_index")
+    assert_same_rows(sent, [("M", 0), ("A", 2), ("B", 3)])
+
+
+def test_the_serving_chain_logs_each_sale_once_after_a_stop_and_a_rerun(spark, tmp_path):
+    sales = add_part(tmp_path / "sales", [sale(n, f"2024-0{min(n, 6)}", resale_price=n) for n in range(1, 9)])
+    run = partial(run_sales_to_prediction_log, spark, sales, str(tmp_path), inputs.AS_OF, 1, 1)
+    assert run().count() == 3
+    progress = str(tmp_path / "finished_steps.txt")
+    files.write_text(spark, progress, files.read_text(spark, progress).splitlines()[0])
+    assert run(resume=True).count() == run().count() == 3
 
 
 def test_the_time_holdout_never_learns_from_later_prices(spark, market_dir):

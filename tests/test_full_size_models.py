@@ -14,7 +14,7 @@ USABLE_SALES = f"""WITH {sql_parts.FEATURES}
 
 @pytest.fixture(scope="module")
 def results(spark, market_dir):
-    names = ["train_price_model", "train_town_forecaster", "tune_price_model"]
+    names = ["train_price_model", "train_town_forecaster", "tune_price_model", "forecaster_feature_importance"]
     with running_queries(spark, market_dir, names) as running:
         yield running
 
@@ -46,3 +46,8 @@ def test_tuning_marks_the_size_with_the_lowest_validation_error(results, market_
     assert best.rmse == scores.rmse.min() and best.r2 == scores.r2.max() > 0.75
     assert best.n_usable == len(run_sql(market_dir, USABLE_SALES))
     assert_share(best.n_validation, best.n_usable, 0.2)
+
+
+def test_features_that_prices_do_not_follow_rank_low(results):
+    shares = results["forecaster_feature_importance"].result().to_pandas().set_index("feature").importance
+    assert shares["flat_age"] + shares["storey_median"] < 0.05 < shares["floor_area_sqm"]

@@ -5,8 +5,11 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from flatcast import schemas
+from flatcast.operators import cleaning
 from flatcast.operators.deliveries import delivered_rows
 from flatcast.plans import ingestion
 from flatcast.sources.extracts import read_extract
@@ -59,6 +62,34 @@ def test_both_copies_are_in_month_order_and_a_hot_month_spans_files(spark, tmp_p
     assert [row.get("row_id") for row in copied] == [str(place) if row_ids else None for place in range(300)]
 
 
+def test_one_large_file_is_read_once_and_cleaned_by_several_tasks(spark, tmp_path, as_on_a_cluster, monkeypatch):
+    raw = tmp_path / "raw.csv"
+    raw.write_text("month,town,flat_type,resale_price\n" + '2020-01,"UPPER\nEAST",B,1\n' * 2000)
+    seen, clean, keep = Observation(), cleaning.clean_sales, ingestion.materialize
+    figures = F.count("*").alias("n_rows"), F.max("task").alias("last_task")
+
+    def watched(rows):
+        return clean(rows).withColumn("task", F.spark_partition_id()).observe(seen, *figures)
+
+    def keep_and_empty_the_file(rows):
+        kept = keep(rows)
+        raw.write_text("")
+        return kept
+
+    monkeypatch.setattr(cleaning, "clean_sales", watched)
+    monkeypatch.setattr(ingestion, "materialize", keep_and_empty_the_file)
+    ingestion.ingest_extracts(spark, [str(raw)], str(tmp_path / "cleaned"), str(tmp_path / "copy"))
+    assert seen.get == {"n_rows": 2000, "last_task": 4}
+    assert_same_rows(spark.read.parquet(str(tmp_path / "cleaned")).groupBy("town").count(), [("UPPER\nEAST", 2000)])
+
+
+def test_a_month_of_copies_is_stored_by_several_tasks(spark, tmp_path, as_on_a_cluster):
+    sales = add_part(tmp_path / "sales", [sale()] * 900 + [sale(month="2020-01")] * 100)
+    ingestion.store_sales_by_month(spark, sales, str(tmp_path / "table"))
+    assert len(part_files(tmp_path / "table" / "sale_month=2024-01-01")) > 1
+    assert len(part_files(tmp_path / "table" / "sale_month=2020-01-01")) == 1
+
+
 def test_a_folder_of_deliveries_is_read_by_each_files_own_header_across_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
     folder = tmp_path / "delivered"

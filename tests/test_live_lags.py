@@ -7,6 +7,7 @@ from statistics import fmean
 import pyarrow.parquet as pq
 
 from flatcast import schemas
+from flatcast.functions.conditions import all_present
 from flatcast.queries import streams
 from flatcast.sources.tables import table_path
 from flatcast.streaming import town_prices
@@ -14,7 +15,7 @@ from tests.support import add_part, assert_same_rows, forget_last_commit, instan
 
 
 def walked_lags(history, batches):
-    """Each streamed sale's id and lags, and whether it has all three."""
+    """Each streamed sale's id and lags."""
     prices, known, lags = defaultdict(lambda: defaultdict(list)), set(), {}
 
     def count(row):
@@ -28,13 +29,16 @@ def walked_lags(history, batches):
         for row in sorted(batch, key=lambda row: (row["registered_at"], row["row_id"])):
             months = prices[row["town"]]
             means = [fmean(months[month]) for month in sorted(months, reverse=True)[:3]]
-            lags.setdefault(row["row_id"], (*means, *[None] * (3 - len(means)), len(means) == 3))
+            lags.setdefault(row["row_id"], (*means, *[None] * (3 - len(means))))
             count(row)
     return [(row_id, *values) for row_id, values in lags.items()]
 
 
-def lags_and_whether_priced(scores):
-    return scores.select("row_id", *schemas.LAGS, scores.predicted_resale_price.isNotNull())
+def checked_lags(scores):
+    """Every sale has a town code, and a price exactly if it has all features."""
+    is_priced = scores.predicted_resale_price.isNotNull()
+    assert scores.where(scores.town_index.isNull() | (is_priced != all_present(schemas.FORECAST_FEATURES))).isEmpty()
+    return scores.select("row_id", *schemas.LAGS)
 
 
 def test_a_hot_town_over_many_runs_and_batches_with_replays(spark, forecaster_path, tmp_path, as_on_a_cluster):
@@ -61,12 +65,12 @@ def test_a_hot_town_over_many_runs_and_batches_with_replays(spark, forecaster_pa
     town_prices.score_with_live_lags(spark, feed, history_path, forecaster_path, scores, once=True)
 
     scored = town_prices.read_live_scores(spark, scores)
-    assert_same_rows(lags_and_whether_priced(scored), walked_lags(history, [first, second]))
+    assert_same_rows(checked_lags(scored), walked_lags(history, [first, second]))
 
 
 def test_a_whole_feed_is_priced_close_to_what_was_paid(spark, market_dir, shared_forecaster):
     history, feed = (pq.read_table(table_path(market_dir, name)).to_pylist() for name in ("resales", "new_resales"))
     scored = streams.stream_score_with_live_lags(spark, market_dir)
-    assert_same_rows(lags_and_whether_priced(scored), walked_lags(history, [feed]))
+    assert_same_rows(checked_lags(scored), walked_lags(history, [feed]))
     rows = scored.toPandas()
     assert median_relative_error(rows.resale_price, rows.predicted_resale_price) < 0.25

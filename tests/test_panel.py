@@ -1,7 +1,5 @@
 """The monthly panel, its lags and splits, the model-free forecast, and the stored panel and dictionary."""
 
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from flatcast.operators import forecast, panel, splits, towns
 from flatcast.operators.features import with_features
 from flatcast.plans import panel_store
 from flatcast.plans.panel_store import PanelStore
+from flatcast.sources import files
 from flatcast.sources.tables import read_parquet
 from tests.support import add_part, assert_same_rows, day, frame, part_files, sale
 
@@ -66,18 +65,19 @@ def test_the_stored_panel_counts_each_sale_once_across_batches_and_stops(spark,
     first = [GAPPED[0], sale(10, "2024-01-20", "A", 5, floor_area_sqm=None), sale(11, "2025-01", "B", 6)]
     second = [first[1], sale(12, "2024-01", "A", 9), sale(12, "2024-01", "A", 9)]
     store = PanelStore.create(with_features(frame(spark, history)), str(tmp_path))
-    untouched = part_files(tmp_path / "panel" / "year=2020")
+    untouched = part_files(tmp_path / "totals" / f"copy={2020 * 3}")
 
     store.upsert(frame(spark, first))
     store.upsert(frame(spark, second))
-    # A stop after the sales were recorded, while their year was being replaced.
-    shutil.rmtree(tmp_path / "panel" / "year=2024")
+    # A stop after the new totals and ids were written, but before their manifest.
+    files.write_text(spark, str(tmp_path / "manifest_2.json"), "")
+    store.upsert(frame(spark, second))
     store.upsert(frame(spark, second))
     store.upsert(frame(spark, []))
 
     assert_same_rows(store.read().drop("n_added"), panel_of(spark, [*history, *first[1:], second[1]]))
     assert_same_rows(store.read().where("n_added > 0").select("town", "n_added"), [("A", 2), ("B", 1)])
-    assert part_files(tmp_path / "panel" / "year=2020") == untouched
+    assert untouched and {f"file://{part}" for part in untouched} <= set(store.read().inputFiles())
 
 
 def test_extending_the_dictionary_shifts_no_code(spark, tmp_path):
@@ -85,6 +85,5 @@ def test_extending_the_dictionary_shifts_no_code(spark, tmp_path):
     history = add_part(tmp_path / "old", [sale(town=town) for town in ("T2", "a", "T10")])
     panel_store.store_town_codes(spark, history, codes)
     feed = add_part(tmp_path / "new", [sale(town=town) for town in ("Z", "A", "T2", "A")])
-    assert panel_store.extend_town_codes(spark, feed, codes).count() == 2
-    assert panel_store.extend_town_codes(spark, feed, codes).count() == 0
+    assert [panel_store.extend_town_codes(spark, feed, codes).count() for _ in range(2)] == [5, 5]
     assert dict(read_parquet(spark, codes, schemas.TOWN_CODE).collect()) == {"T10": 0, "T2": 1, "a": 2, "A": 3, "Z": 4}

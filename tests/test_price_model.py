@@ -2,21 +2,23 @@
 
 import json
 import logging
+import shutil
 from dataclasses import replace
 
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from flatcast import schemas
 from flatcast.models import boosting, tuning
-from flatcast.models.price import PRICE_FEATURES, PRICE_TREES, LabelCodes, PriceModel
+from flatcast.models.price import PRICE_FEATURES, PRICE_TREES, LabelCodes, PriceModel, is_usable
 from flatcast.operators.features import with_features
 from flatcast.plans import pricing as jobs
 from flatcast.queries import inputs, pricing, sql_parts
 from flatcast.queries.ingestion import INGEST_EXTRACTS_SQL
 from flatcast.queries.profiles import FILL_CANDIDATE_DEFAULTS_SQL
-from flatcast.sources.tables import table_path
+from flatcast.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, frame, median_relative_error, part_files, r_squared, run_sql, sale
 
 IS_USABLE = "floor_area_sqm > -1 AND flat_age + storey_median + month_num + year IS NOT NULL"
@@ -95,12 +97,29 @@ def test_odd_flats_are_priced_unless_a_number_is_missing(spark, odd_dir, as_on_a
     assert_same_rows(flagged, run_sql(odd_dir, f"SELECT *, coalesce({IS_USABLE}, false) FROM candidate_flats"))
 
 
-def test_more_labels_than_bins_or_than_categories(spark, monkeypatch):
-    sales = [sale(row_id, town=f"T{row_id % 100:02}", resale_price=1000 * (row_id % 100)) for row_id in range(1000)]
-    features = with_features(frame(spark, sales)).withColumn("floor_area_sqm", F.col("row_id") % 7 + 60.0)
-    assert PriceModel.fit(features, SMALL_TREES).trees.getMaxBins() == 101
-    monkeypatch.setattr(boosting, "MAX_CATEGORIES", 80)
-    assert PriceModel.fit(features, SMALL_TREES).trees.getMaxBins() == 64
+def test_over_a_thousand_towns_are_still_categories(spark):
+    sales = [sale(n, town=f"T{n % 1100}", resale_price=n % 1100 * 7919 % 1100) for n in range(11_000)]
+    features = with_features(frame(spark, sales))
+    model = PriceModel.fit(features, SMALL_TREES)
+    test = model.predict(model.split_sales(features).where("split = 'test'")).toPandas()
+    assert model.trees.getMaxBins() == 1101 and r_squared(test.resale_price, test.prediction) >= 0.85
+
+
+def test_a_copy_of_the_export_prices_odd_flats_with_stock_stages(spark, odd_dir, price_model_path, tmp_path):
+    jobs.export_price_model(spark, price_model_path, str(tmp_path / "export"))
+    exported = PipelineModel.load(str(shutil.copytree(tmp_path / "export", tmp_path / "copy")))
+    assert all(type(stage).__module__.startswith("pyspark.") for stage in exported.stages)
+    flats = read_table(spark, odd_dir, "candidate_flats").where(is_usable())
+    priced = exported.transform(flats.withColumn("floor_area_log", F.log1p("floor_area_sqm")))
+    original = PriceModel.load(spark, price_model_path)
+    assert_same_rows(priced.select(*flats.columns, "prediction"), original.predict(flats))
+
+
+def test_a_model_that_saw_no_flat_model_can_be_exported(spark, tmp_path):
+    features = with_features(frame(spark, [sale(n, flat_model=None, resale_price=7) for n in range(9)]))
+    PriceModel.fit(features, SMALL_TREES).as_pipeline().save(str(tmp_path / "export"))
+    flats = features.withColumns({"flat_model": F.lit("New"), "floor_area_log": F.lit(1.0)})
+    assert PipelineModel.load(str(tmp_path / "export")).transform(flats).first().prediction == 7
 
 
 def test_merged_copies_weigh_as_much_as_the_sales_they_stand_for(spark):

@@ -1,13 +1,18 @@
 """Streams give the batch result, whatever the batch boundaries, stops and failures. The bad messages are made up."""
 
+import csv
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from flatcast import schemas
 from flatcast.models.forecaster import Forecaster
+from flatcast.plans.ingestion import register_deliveries
+from flatcast.plans.log_reviews import export_log
 from flatcast.plans.panel_store import store_town_panel
 from flatcast.queries import streams
+from flatcast.sources.state import State
 from flatcast.sources.tables import read_parquet, read_table
 from flatcast.streaming import landing, monitors, publishing, running, scoring, topics, town_prices
 from flatcast.streaming.prediction_log import PredictionLog
@@ -20,6 +25,7 @@ from tests.support import (
     instant,
     median_relative_error,
     message,
+    part_files,
     request,
     run_sql,
     sale,
@@ -123,7 +129,7 @@ def test_a_backlog_is_taken_in_several_batches_and_whole(spark, tmp_path, monkey
         topic = send(tmp_path / "topic", message(message_id, request()))
     table = str(tmp_path / "hourly")
     monitors.track_hourly_requests(spark, topic, table, once=True, state_partitions=2)
-    assert_same_rows(spark.read.parquet(table).select("batch_id", "n_requests"), [(0, 1), (1, 2), (2, 3)])
+    assert State(spark, table).version == 2 and spark.conf.get("spark.sql.shuffle.partitions") != "2"
     assert_same_rows(monitors.read_hourly_requests(spark, table).select("n_requests"), [(3,)])
 
 
@@ -163,6 +169,61 @@ def test_deliveries_land_once_each_by_its_own_header(spark, tmp_path):
     assert_same_rows(landed, [(1, "A", 1.0), (2, "B", 2.0)] * 2)
 
 
+def landed_towns(spark, table):
+    return sorted(row.town for row in read_parquet(spark, table, landing.LANDED_SALE).collect())
+
+
+def test_registering_a_grown_folder_lands_only_its_new_files(spark, tmp_path):
+    folder, paths = tmp_path / "delivered", [str(tmp_path / name) for name in ("files", "lines", "landing")]
+    folder.mkdir()
+    for town in ("T1", "T2", None):
+        if town:
+            (folder / f"{town}.csv").write_text(f"month,town,flat_type,resale_price\n2024-01,{town},X,1\n")
+        register_deliveries(spark, str(folder), *paths[:2])
+        landing.ingest_deliveries(spark, *paths, once=True)
+    assert landed_towns(spark, paths[2]) == ["T1", "T2"]
+
+
+def test_lines_that_arrive_before_their_listing_wait_for_it(spark, tmp_path):
+    files, lines, table = (str(tmp_path / name) for name in ("files", "lines", "landing"))
+    listed = {n: (n, "issue.csv", instant("2024-08-03"), "month,town,flat_type,resale_price") for n in (1, 2)}
+    add_part(lines, [(n, n, f"2024-01,T{n},X,1") for n in listed], schemas.DELIVERY_LINE)
+    for file_id, expected in ((2, ["T2"]), (1, ["T1", "T2"])):
+        add_part(files, [listed[file_id]], schemas.DELIVERY_FILE)
+        landing.ingest_deliveries(spark, files, lines, table, once=True)
+        assert landed_towns(spark, table) == expected
+    forget_last_commit(table)
+    landing.ingest_deliveries(spark, files, lines, table, once=True)
+    assert landed_towns(spark, table) == expected
+
+
+def test_a_stop_just_after_publishing_doubles_no_request(spark, tmp_path, monkeypatch):
+    history, topic = add_part(tmp_path / "history", THREE_MONTHS), str(tmp_path / "topic")
+    feed = add_part(tmp_path / "feed", [sale(10)], schemas.REGISTERED_SALE)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(State, "replace")
+        publishing.enrich_new_sales(spark, feed, history, topic, str(tmp_path), once=True)
+    publishing.enrich_new_sales(spark, feed, history, topic, str(tmp_path), once=True)
+    assert spark.read.parquet(topic).count() == 1
+
+
+def test_the_exported_log_reads_without_spark(spark, forecaster_path, tmp_path):
+    log, towns = PredictionLog(spark, str(tmp_path / "log")), [' É, "OLD"\n\\', "TWICE", "TWICE"]
+    log.add_earlier_rows(frame(spark, [request(town=town) for town in towns], schemas.LOGGED_PREDICTION))
+    for single_file in (False, True):
+        towns.append(f"NEW,\r\n{single_file}")
+        topic = send(tmp_path / "topic", message(len(towns), request(town=towns[-1])))
+        scoring.score_requests(spark, topic, forecaster_path, log.path, once=True)
+        (tmp_path / "log" / "appended" / "part-unfinished.csv").write_text("timestamp,town\n2025-05-01,LOST\n")
+        export_log(spark, log.path, str(tmp_path / "export"), single_file)
+
+        texts = (part.read_bytes().decode() for part in part_files(tmp_path / "export"))
+        parts = [csv.DictReader(text.splitlines(keepends=True)) for text in texts]
+        assert sorted(row["town"] for part in parts for row in part) == sorted(towns)
+        assert all(part.fieldnames == list(schemas.LOGGED_PREDICTION) for part in parts)
+        assert (len(parts) == 1) == single_file
+
+
 def test_the_snapshot_counts_late_and_repeated_sales_once(spark, tmp_path):
     panel, snapshot = str(tmp_path / "panel"), str(tmp_path / "snapshot")
     store_town_panel(spark, add_part(tmp_path / "history", THREE_MONTHS), panel)
@@ -191,9 +252,9 @@ def test_kafka_is_sent_only_what_the_record_lacks(spark, tmp_path, monkeypatch):
     sent = []
     monkeypatch.setattr(topics.KafkaTopic, "publish", lambda _, payloads: sent.extend(payloads.collect()))
     topic = topics.open_topic(spark, "kafka://a:9092/requests")
-    for batch in ([(1, "a"), (1, "a")], [(1, "a"), (2, "b")]):
-        topic.publish_unsent(frame(spark, batch, {"row_id": "bigint", "payload": "string"}), str(tmp_path / "sent"))
-    assert_same_rows(sent, [(1, "a"), (2, "b")])
+    for name in "aab":
+        topic.publish_once(frame(spark, [(name,)], {"payload": "string"}), name, str(tmp_path / "sent"))
+    assert_same_rows(sent, [("a",), ("b",)])
 
 
 def test_payloads_pass_through_kafka_records_as_utf8(spark):
