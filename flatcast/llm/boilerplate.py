@@ -19,6 +19,7 @@ MAX_RATIO = 0.05
 MIN_PAGES = 5
 
 _BLANKS = " \t\v\f\r"
+_TAG = "<[A-Za-z/][^<>]*>"
 # HTML elements whose content isn't shown, and those that start a line of their own.
 _HIDDEN_ELEMENTS = "script|style|template"
 _BLOCK_ELEMENTS = (
@@ -35,9 +36,10 @@ def host(url: Column | str) -> Column:
 
 def shown_lines(html: Column | str) -> Column:
     """A page without its markup, with a line for each block. Character references stay as they are written."""
-    shown = F.regexp_replace(html, rf"(?is)<(?:!--.*?(?:-->|\z)|({_HIDDEN_ELEMENTS})\b.*?(?:</\1\s*>|\z))", "")
-    broken = F.regexp_replace(shown, rf"(?i)</?(?:{_BLOCK_ELEMENTS})\b[^<>]*>", "\n")
-    return F.array_join(F.array_remove(F.split(F.regexp_replace(broken, "<[A-Za-z/!?][^<>]*>", ""), "\n"), ""), "\n")
+    hidden = rf"!--.*?(?:-->|\z)|({_HIDDEN_ELEMENTS})\b.*?(?:</\1\s*>|\z)"
+    inline_tag = rf"(?!/?(?:{_BLOCK_ELEMENTS})\b)[a-z/!?][^<>]*>"
+    with_block_tags = F.regexp_replace(html, f"<(?is:{hidden}|{inline_tag})", "")
+    return F.btrim(F.regexp_replace(with_block_tags, f"{_TAG}(?:{_TAG})*+", "\n"), F.lit("\n"))
 
 
 def drop_boilerplate_lines(

@@ -43,4 +43,5 @@ def test_hosts(spark):
 
 def test_blocks_become_lines(spark):
     page = '<!DOCTYPE html><script>t="</p>"</script><li><a href="/">Home</a></li><!-- a --><P>1 < <b>2</b><br>x'
-    assert evaluate(spark, shown_lines, [page, "<style>open", "", None]) == ["Home\n1 < 2\nx", "", "", None]
+    pages = [page, f"a{'<br>' * 50_000}b", "<style>open", "", None]
+    assert evaluate(spark, shown_lines, pages) == ["Home\n1 < 2\nx", "a\nb", "", "", None]
