@@ -1,4 +1,4 @@
-"""The corpus operators as jobs from Parquet paths to paths. A job replaces the table at its output path."""
+"""The corpus operators as jobs from Parquet paths to paths. No job writes over an existing table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,6 @@ from flatcast.llm import boilerplate, language, mixing, quality, segmentation, s
 from flatcast.llm.embedding_dedup import SearchSettings, near_duplicate_vectors
 from flatcast.llm.sharding import Ring, assign_shards
 from flatcast.llm.toxicity import SeverityModel, TrainingSettings
-from flatcast.sources.tables import write_parquet
 
 
 def write_warc(spark: SparkSession, pages_path: str, archives_path: str, min_revisit_bytes: int = 0) -> DataFrame:
@@ -17,7 +16,7 @@ def write_warc(spark: SparkSession, pages_path: str, archives_path: str, min_rev
 
 def read_warc(spark: SparkSession, archives_path: str, output_path: str) -> None:
     """Store every record of some gzipped WARC archives as a row."""
-    write_parquet(warc.read_archives(spark, archives_path), output_path)
+    warc.read_archives(spark, archives_path).write.parquet(output_path)
 
 
 def identify_languages(
@@ -30,7 +29,7 @@ def identify_languages(
 ) -> None:
     """Learn languages from labelled documents, and store other documents with the language predicted for each."""
     model = language.LanguageModel.fit(spark.read.parquet(labelled_path), model_path, sample_rows)
-    write_parquet(model.predict(spark.read.parquet(documents_path)), output_path)
+    model.predict(spark.read.parquet(documents_path)).write.parquet(output_path)
 
 
 def judge_quality(
@@ -38,7 +37,7 @@ def judge_quality(
 ) -> None:
     """Store each document's statistics, and whether it is like the others of its language and source."""
     statistics = quality.with_text_statistics(spark.read.parquet(documents_path)).drop("text")
-    write_parquet(quality.judge_quality(statistics, kept_share=kept_share), output_path)
+    quality.judge_quality(statistics, kept_share=kept_share).write.parquet(output_path)
 
 
 def grade_toxicity(
@@ -53,7 +52,7 @@ def grade_toxicity(
     documents = spark.read.parquet(documents_path)
     labels = spark.read.parquet(labels_path).select("doc_id", grade_column).toDF("doc_id", "grade")
     model = SeverityModel.fit(documents, labels, TrainingSettings(rows_per_grade))
-    write_parquet(model.predict(documents), output_path)
+    model.predict(documents).write.parquet(output_path)
 
 
 def drop_boilerplate(
@@ -66,7 +65,7 @@ def drop_boilerplate(
 ) -> None:
     """Store documents without the lines that their site repeats on too many of its pages."""
     documents = spark.read.parquet(documents_path)
-    write_parquet(boilerplate.drop_boilerplate_lines(documents, site_column, max_ratio, min_pages), output_path)
+    boilerplate.drop_boilerplate_lines(documents, site_column, max_ratio, min_pages).write.parquet(output_path)
 
 
 def drop_near_duplicates(
@@ -78,7 +77,7 @@ def drop_near_duplicates(
 ) -> None:
     """Store the first document of each group of SimHash near duplicates."""
     documents = spark.read.parquet(documents_path)
-    write_parquet(simhash.drop_near_duplicates(documents, shingle_words, max_distance), output_path)
+    simhash.drop_near_duplicates(documents, shingle_words, max_distance).write.parquet(output_path)
 
 
 def group_embeddings(
@@ -91,7 +90,7 @@ def group_embeddings(
 ) -> None:
     """Store each vector's group of near duplicates by cosine, and its number of links."""
     settings = SearchSettings(threshold, min_recall, shard_rows)
-    write_parquet(near_duplicate_vectors(spark.read.parquet(embeddings_path), settings), output_path)
+    near_duplicate_vectors(spark.read.parquet(embeddings_path), settings).write.parquet(output_path)
 
 
 def mix_sources(
@@ -106,7 +105,7 @@ def mix_sources(
     """Store a mix in which each source has its share of the words, by a table of ``source`` and ``weight``."""
     documents = mixing.with_size_and_quality(spark.read.parquet(documents_path))
     planned = mixing.plan_mix(documents, spark.read.parquet(weights_path), budget_share, max_epochs, seed)
-    write_parquet(mixing.repeat_copies(planned), output_path)
+    mixing.repeat_copies(planned).write.parquet(output_path)
 
 
 def encode(
@@ -120,12 +119,12 @@ def encode(
 ) -> None:
     """Store distinct sampled SentencePiece encodings of each document."""
     documents = spark.read.parquet(documents_path)
-    write_parquet(segmentation.sample_segmentations(documents, model_path, samples, sharpness, seed), output_path)
+    segmentation.sample_segmentations(documents, model_path, samples, sharpness, seed).write.parquet(output_path)
 
 
 def decode(spark: SparkSession, encoded_path: str, output_path: str, model_path: str | None = None) -> None:
     """Store encoded rows with the text that their pieces spell."""
-    write_parquet(segmentation.decode_pieces(spark.read.parquet(encoded_path), model_path), output_path)
+    segmentation.decode_pieces(spark.read.parquet(encoded_path), model_path).write.parquet(output_path)
 
 
 def write_shards(
@@ -133,7 +132,7 @@ def write_shards(
 ) -> None:
     """Store a table in a folder for each shard, balanced by consistent hashing with bounded loads."""
     placed = assign_shards(spark.read.parquet(table_path), key_column, Ring(shards, slack=slack))
-    write_parquet(placed, output_path, partition_by="shard")
+    placed.write.parquet(output_path, partitionBy="shard")
 
 
 JOBS = (
