@@ -12,13 +12,14 @@ from flatcast.plans import forecasts as jobs
 from flatcast.plans.panel_store import PanelStore
 from flatcast.queries import inputs
 from flatcast.queries import sql_parts as sql
-from flatcast.queries.inputs import COMPACT_FORECAST_TREES
 from flatcast.queries.panel import ORDERED_PANEL_SPLIT_SQL, forecaster_training_rows
 from flatcast.schemas import FORECAST_FEATURES
 from flatcast.sources.tables import table_path
 from flatcast.sources.workspace import materialize, new_workspace
 
-_COMPACT_SIZE = {"trees": COMPACT_FORECAST_TREES.trees, "depth": COMPACT_FORECAST_TREES.depth}
+
+def _compact_size() -> dict[str, int]:
+    return {"trees": inputs.COMPACT_FORECAST_TREES.trees, "depth": inputs.COMPACT_FORECAST_TREES.depth}
 
 
 def train_town_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,14 +55,14 @@ def refresh_forecast_with_new_sales(spark: SparkSession, sf_dir: str) -> DataFra
 
 def forecast_street_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 24-month forecast of every street, from one model for all of them."""
-    return jobs.forecast_street_prices(spark, table_path(sf_dir, "resales"), new_workspace(spark), **_COMPACT_SIZE)
+    return jobs.forecast_street_prices(spark, table_path(sf_dir, "resales"), new_workspace(spark), **_compact_size())
 
 
 def run_extracts_to_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The town forecast at the end of the whole forecasting chain, which starts from the raw extracts."""
     workspace = new_workspace(spark)
     extracts = inputs.extracts_as_csv(spark, sf_dir, workspace)
-    return chains.run_extracts_to_forecast(spark, extracts, f"{workspace}/project", **_COMPACT_SIZE)
+    return chains.run_extracts_to_forecast(spark, extracts, f"{workspace}/project", **_compact_size())
 
 
 def forecaster_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,13 +73,13 @@ def forecaster_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def forecaster_time_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest two years of every town, predicted by a forecaster that learned only from the years before."""
-    scored = forecasting.time_holdout(inputs.town_panel(spark, sf_dir), COMPACT_FORECAST_TREES)
+    scored = forecasting.time_holdout(inputs.town_panel(spark, sf_dir), inputs.COMPACT_FORECAST_TREES)
     return scored.select("town", "year_month", "actual", "lag_1", "predicted")
 
 
 def backtest_town_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training and the 24-month forecast as of two years ago, beside the prices that followed."""
-    replayed = forecasting.backtest(inputs.town_panel(spark, sf_dir), COMPACT_FORECAST_TREES)
+    replayed = forecasting.backtest(inputs.town_panel(spark, sf_dir), inputs.COMPACT_FORECAST_TREES)
     price = F.col("resale_price").alias("forecast")
     return replayed.select("town", "step", "year_month", "last_price", price, "actual")
 

@@ -12,7 +12,6 @@ from flatcast.plans import chains
 from flatcast.plans import pricing as jobs
 from flatcast.queries import inputs
 from flatcast.queries import sql_parts as sql
-from flatcast.queries.inputs import COMPACT_PRICE_TREES
 from flatcast.sources.tables import read_table, table_path
 from flatcast.sources.workspace import new_workspace
 
@@ -81,14 +80,14 @@ def tune_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def price_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The price model's nine features, ranked by their share of its error reduction."""
-    model = PriceModel.fit(inputs.sale_features(spark, sf_dir), COMPACT_PRICE_TREES)
+    model = PriceModel.fit(inputs.sale_features(spark, sf_dir), inputs.COMPACT_PRICE_TREES)
     return boosting.importance_ranking(spark, model.trees, PRICE_FEATURES)
 
 
 def price_error_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The price model's error on sales it never saw, per town and size class."""
     features = inputs.sale_features(spark, sf_dir)
-    return valuation.error_by_segment(features, PriceModel.fit(features, COMPACT_PRICE_TREES))
+    return valuation.error_by_segment(features, PriceModel.fit(features, inputs.COMPACT_PRICE_TREES))
 
 
 def price_new_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,7 +123,7 @@ def candidate_price_outlook(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted prices of what-if flats by year, town and flat type, after completing areas and ages."""
     features = inputs.sale_features(spark, sf_dir)
     flats = profiles.fill_defaults(read_table(spark, sf_dir, "candidate_flats"), features)
-    return valuation.price_outlook(flats, PriceModel.fit(features, COMPACT_PRICE_TREES))
+    return valuation.price_outlook(flats, PriceModel.fit(features, inputs.COMPACT_PRICE_TREES))
 
 
 def generate_and_price_scenarios(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,7 +138,7 @@ def generate_and_price_scenarios(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_extracts_to_scenario_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The what-if prices at the end of the whole pricing chain, which starts from the raw extracts."""
     workspace = new_workspace(spark)
-    extracts = inputs.extracts_as_csv(spark, sf_dir, workspace)
+    extracts, size = inputs.extracts_as_csv(spark, sf_dir, workspace), inputs.COMPACT_PRICE_TREES
     return chains.run_extracts_to_scenario_prices(
-        spark, extracts, f"{workspace}/project", inputs.AS_OF, COMPACT_PRICE_TREES.trees, COMPACT_PRICE_TREES.depth
+        spark, extracts, f"{workspace}/project", inputs.AS_OF, size.trees, size.depth
     )

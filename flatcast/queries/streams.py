@@ -8,7 +8,6 @@ from flatcast.operators.requests import sent_requests
 from flatcast.plans import chains, log_reviews, panel_store
 from flatcast.queries import inputs
 from flatcast.queries import sql_parts as sql
-from flatcast.queries.inputs import COMPACT_FORECAST_TREES
 from flatcast.sources.exports import read_csv
 from flatcast.sources.tables import read_parquet, read_table, table_path
 from flatcast.sources.workspace import new_workspace
@@ -117,7 +116,7 @@ def export_prediction_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def run_sales_to_prediction_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The prediction log after the latest month's sales were published as requests and scored."""
-    sales, size = table_path(sf_dir, "resales"), COMPACT_FORECAST_TREES
+    sales, size = table_path(sf_dir, "resales"), inputs.COMPACT_FORECAST_TREES
     return chains.run_sales_to_prediction_log(spark, sales, new_workspace(spark), inputs.AS_OF, size.trees, size.depth)
 
 

@@ -1,6 +1,8 @@
 """One Spark session, the data folders, and saved models that several test modules share."""
 
 import os
+from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 
@@ -34,14 +36,31 @@ def market_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("market"), market_tables())
 
 
+@contextmanager
+def growing_few_trees():
+    """For tests of what is done with a model. The accuracy tests keep the sizes that the queries really grow."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(inputs, "COMPACT_PRICE_TREES", replace(inputs.COMPACT_PRICE_TREES, trees=4))
+        patch.setattr(inputs, "COMPACT_FORECAST_TREES", replace(inputs.COMPACT_FORECAST_TREES, trees=5))
+        yield
+
+
+@pytest.fixture
+def few_trees():
+    with growing_few_trees():
+        yield
+
+
 @pytest.fixture(scope="session")
 def price_model_path(spark, market_dir, tmp_path_factory):
-    return inputs.saved_price_model(spark, table_path(market_dir, "resales"), str(tmp_path_factory.mktemp("price")))
+    with growing_few_trees():
+        return inputs.saved_price_model(spark, table_path(market_dir, "resales"), str(tmp_path_factory.mktemp("price")))
 
 
 @pytest.fixture(scope="session")
 def forecaster_path(spark, market_dir, tmp_path_factory):
-    return inputs.saved_forecaster(spark, table_path(market_dir, "resales"), str(tmp_path_factory.mktemp("forecaster")))
+    with growing_few_trees():
+        return inputs.saved_forecaster(spark, table_path(market_dir, "resales"), str(tmp_path_factory.mktemp("towns")))
 
 
 @pytest.fixture

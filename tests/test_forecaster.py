@@ -22,6 +22,8 @@ from flatcast.sources.tables import table_path
 from flatcast.streaming.publishing import publish_scoring_requests
 from tests.support import add_part, assert_same_rows, median_relative_error, part_files, r_squared, run_sql, sale
 
+pytestmark = pytest.mark.usefixtures("few_trees")
+
 CUTOFF = "(SELECT date_trunc('month', max(month)) - INTERVAL 24 MONTH FROM resales)"
 
 

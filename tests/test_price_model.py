@@ -21,6 +21,8 @@ from flatcast.queries.profiles import FILL_CANDIDATE_DEFAULTS_SQL
 from flatcast.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, frame, median_relative_error, part_files, r_squared, run_sql, sale
 
+pytestmark = pytest.mark.usefixtures("few_trees")
+
 IS_USABLE = "floor_area_sqm > -1 AND flat_age + storey_median + month_num + year IS NOT NULL"
 SMALL_TREES = replace(PRICE_TREES, trees=2, depth=3)
 
