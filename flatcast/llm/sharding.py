@@ -4,13 +4,13 @@ Each shard has many virtual nodes on a ring of 64-bit hashes. A row starts at th
 clockwise from its key and goes on past the nodes of full shards. No shard exceeds its capacity,
 and another shard count moves few rows beyond those that have to.
 
-All rows of one arc of the ring pass the same nodes, so the overflow is settled on one count per
-arc. The rows are only sorted along the ring, and each finds its shard by its position.
+All rows of one arc of the ring pass the same nodes, so the overflow is settled on the sizes of a
+few *parcels* per arc: its rows with a key of their own, its rows with repeated keys, and any key
+with more rows than an average arc. The rows are only sorted, and each finds its shard by its position.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,14 @@ class Ring:
         return [even + (shard < extra) for shard in range(self.n_shards)]
 
 
+class _Parcel(NamedTuple):
+    """Rows at consecutive positions that have come to the same virtual node."""
+
+    node: int
+    first_position: int
+    size: int
+
+
 class _Span(NamedTuple):
     """Rows that follow each other on the ring and fill consecutive slots of one shard."""
 
@@ -60,8 +68,8 @@ class _Span(NamedTuple):
 def assign_shards(rows: DataFrame, key: str, ring: Ring) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` in that shard, gapless from 0.
 
-    Rows with equal keys, null among them, go to one shard where they fit: within an arc the
-    largest groups are placed first, and one is split only if the shard fills up in its middle.
+    Rows with equal keys, null among them, stay together: they are placed first, and single rows
+    fill what is left. They are split only where no shard has room for their whole parcel.
     The result doesn't depend on the order of the input. All columns go through one sort, so pass
     ids rather than texts where only the assignment is needed.
     """
@@ -72,31 +80,59 @@ def assign_shards(rows: DataFrame, key: str, ring: Ring) -> DataFrame:
     keyed = materialize(keyed.withColumn("arc", count_at_most(integer_array(points), F.col("point")) % len(points)))
 
     groups = materialize(keyed.groupBy("point").agg(F.count("*").alias("n_equal")).where("n_equal > 1"))
-    sized = join_hot_apart(keyed, groups, "point", uses="n_equal")
-    order = ["arc", F.desc_nulls_last("n_equal"), "point", "tie", "serial"]
-    ordered, n_rows = with_position(sized, order, "position")
-
-    counts = dict(keyed.groupBy("arc").count().collect())
-    spans = _settle_overflow([counts.get(arc, 0) for arc in range(len(points))], shards, ring.capacities(n_rows))
+    is_large = F.col("n_equal") > keyed.count() / len(points)
+    parcel = {"is_single": F.col("n_equal").isNull(), "large_key": F.when(is_large, F.col("point"))}
+    sized = join_hot_apart(keyed, groups, "point", uses="n_equal").withColumns(parcel)
+    ordered, n_rows = with_position(sized, ["arc", *parcel, "point", "tie", "serial"], "position")
+
+    # Three rows a virtual node at most, since there are fewer large keys than arcs.
+    parcels = ordered.groupBy(*parcel, "arc").agg(F.min("position"), F.count("*")).collect()
+    loading = _Loading(shards, ring.capacities(n_rows))
+    too_large = loading.place_whole([_Parcel(*row[2:]) for row in parcels if not row.is_single])
+    loading.pour(sorted(_Parcel(*row[2:]) for row in parcels if row.is_single) + too_large)
+
+    spans = sorted(loading.spans)
     span = count_at_most(integer_array(span.first_position for span in spans), F.col("position")) - 1
     shard = F.get(integer_array(span.shard for span in spans), "span").cast("int")
     slot = F.col("position") + F.get(integer_array(span.first_slot - span.first_position for span in spans), "span")
     return unpacked(ordered.withColumn("span", span).withColumns({"shard": shard, "slot": slot}), "shard", "slot")
 
 
-def _settle_overflow(arc_sizes: list[int], shards: list[int], capacities: list[int]) -> list[_Span]:
-    """Offer every arc's rows to its own node, then what is left of each to the next node, and so on."""
-    spans, loads = [], [0] * len(capacities)
-    waiting = [(arc, end - size, end) for arc, (size, end) in enumerate(zip(arc_sizes, accumulate(arc_sizes))) if size]
-    while waiting:
-        overflow = []
-        for node, first, end in waiting:
-            shard = shards[node]
-            taken = min(end - first, capacities[shard] - loads[shard])
-            if taken:
-                spans.append(_Span(first, shard, loads[shard]))
-                loads[shard] += taken
-            if first + taken < end:
-                overflow.append(((node + 1) % len(shards), first + taken, end))
-        waiting = overflow
-    return sorted(spans)
+class _Loading:
+    """The shards of a ring's virtual nodes while they fill up."""
+
+    def __init__(self, shards: list[int], capacities: list[int]) -> None:
+        self.spans: list[_Span] = []
+        self._shards, self._capacities, self._room = shards, capacities, list(capacities)
+
+    def place_whole(self, parcels: list[_Parcel]) -> list[_Parcel]:
+        """Give each parcel, the largest first, to the next shard with room for all of it. Return those left over."""
+        left_over = []
+        for parcel in sorted(parcels, key=lambda parcel: (-parcel.size, parcel.first_position)):
+            if not self._fits(parcel) and parcel.size > max(self._room):
+                left_over.append(parcel)
+                continue
+            while not self._fits(parcel):
+                parcel = self._passed_on(parcel, 0)
+            self._unload(parcel)
+        return left_over
+
+    def pour(self, parcels: list[_Parcel]) -> None:
+        """Offer every parcel to its own node, then what is left of each to the next node, and so on."""
+        while parcels:
+            rests = [self._passed_on(parcel, self._unload(parcel)) for parcel in parcels]
+            parcels = [rest for rest in rests if rest.size]
+
+    def _fits(self, parcel: _Parcel) -> bool:
+        return parcel.size <= self._room[self._shards[parcel.node]]
+
+    def _unload(self, parcel: _Parcel) -> int:
+        """Let the parcel's shard take as many rows as it can, and return their number."""
+        shard = self._shards[parcel.node]
+        if taken := min(parcel.size, self._room[shard]):
+            self.spans.append(_Span(parcel.first_position, shard, self._capacities[shard] - self._room[shard]))
+            self._room[shard] -= taken
+        return taken
+
+    def _passed_on(self, parcel: _Parcel, taken: int) -> _Parcel:
+        return _Parcel((parcel.node + 1) % len(self._shards), parcel.first_position + taken, parcel.size - taken)

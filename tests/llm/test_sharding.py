@@ -47,3 +47,13 @@ def test_one_more_shard_moves_few_rows(spark):
 def test_a_ring_needs_a_shard():
     with pytest.raises(ValueError):
         Ring(0)
+
+
+@pytest.mark.parametrize("largest", [[], [700, 600, 500, 400], [3000]])
+def test_only_groups_larger_than_a_shard_are_split(spark, as_if_large, largest):
+    sizes = [*largest, *(2 + n % 9 for n in range(800)), *[1] * 300]
+    rows = list(enumerate(f"text {group}" for group, size in enumerate(sizes) for _ in range(size)))
+    placed = assign_shards(frame(spark, rows), "text", Ring(8)).select("text", "shard").toPandas()
+    loads, groups = placed.shard.value_counts(), placed.groupby("text").shard
+    assert len(loads) == 8 and loads.max() - loads.min() <= 1
+    assert ((groups.nunique() > 1) == (groups.size() > loads.max())).all()
