@@ -72,7 +72,7 @@ def fits_broadcast(table: DataFrame, n_rows: int, text_bytes: int = 0) -> bool:
 
 def _measures_small(table: DataFrame) -> bool:
     """Measure a table of flat columns and arrays of numbers."""
-    texts = [F.octet_length(name) for name, data_type in table.dtypes if data_type == "string"]
+    texts = [F.octet_length(name) for name, data_type in table.dtypes if data_type in ("string", "binary")]
     arrays = [_FIELD_BYTES * F.array_size(name) for name, data_type in table.dtypes if data_type.startswith("array")]
     n_rows, *sizes = table.agg(F.count("*"), *map(F.sum, texts + arrays)).first()
     return fits_broadcast(table, n_rows, sum(filter(None, sizes)))
