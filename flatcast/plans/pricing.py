@@ -137,8 +137,9 @@ def export_price_model(spark: SparkSession, model_path: str, export_path: str) -
     """Save the price model as one MLlib pipeline that Spark loads and applies without this library.
 
     It takes the three labels as text and the six numbers, among them ``floor_area_log``, and adds ``prediction``.
+    The export path must be new: others may be loading an earlier export, so none is ever removed.
     """
-    PriceModel.load(spark, model_path).as_pipeline().write().overwrite().save(export_path)
+    PriceModel.load(spark, model_path).as_pipeline().save(export_path)
 
 
 def price_flats(spark: SparkSession, flats_path: str, model_path: str, output_path: str) -> DataFrame:
