@@ -19,6 +19,11 @@ def read_warc(spark: SparkSession, archives_path: str, output_path: str) -> None
     warc.read_archives(spark, archives_path).write.parquet(output_path)
 
 
+def resolve_revisits(spark: SparkSession, records_path: str, output_path: str) -> None:
+    """Store the records that ``read_warc`` stored, each revisit with the payload that it refers to."""
+    warc.resolve_revisits(spark.read.parquet(records_path)).write.parquet(output_path)
+
+
 def identify_languages(
     spark: SparkSession,
     documents_path: str,
@@ -138,6 +143,7 @@ def write_shards(
 JOBS = (
     write_warc,
     read_warc,
+    resolve_revisits,
     identify_languages,
     judge_quality,
     grade_toxicity,

@@ -123,6 +123,21 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None
     return one_a_task.mapInArrow(read, from_arrow_schema(RECORD))
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """Give each revisit the ``payload`` of a response with its digest, or null if the records hold none.
+
+    The records are read several times, so pass stored ones. Responses that nothing revisits are
+    never grouped, and a payload that very many records revisit is sent to them, not they to it.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits = records.where(is_revisit).drop("payload")
+    wanted = materialize(revisits.select("payload_digest").distinct())
+    responses = records.where(F.col("record_type") == "response").select("payload_digest", "payload")
+    revisited = join_lookup(responses, wanted, "payload_digest", "inner").groupBy("payload_digest")
+    payloads = materialize(revisited.agg(F.any_value("payload").alias("payload")))
+    return records.where(~is_revisit).unionByName(join_lookup(revisits, payloads, "payload_digest"))
+
+
 def archived_pages(records: DataFrame) -> DataFrame:
     """What the records of ``write_archives`` say of each page. Size and digest are those of the full payload."""
     is_revisit = F.col("record_type") == "revisit"

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import PythonException
 
-from flatcast.llm.warc import archived_pages, read_archives, write_archives
+from flatcast.llm.warc import archived_pages, read_archives, resolve_revisits, write_archives
 from tests.llm.corpus import PAGE, frame, prose, records
 
 PAGES = [
@@ -62,6 +62,14 @@ def test_small_payloads_can_stay_responses(spark, tmp_path, as_if_large):
     assert Counter(map(tuple, pages.collect())) == Counter(expected_pages(6))
 
 
+def test_revisits_get_the_payload_of_their_response_if_it_is_there(spark, tmp_path, as_if_large):
+    write_archives(frame(spark, PAGES, PAGE), str(tmp_path))
+    stored = read_archives(spark, str(tmp_path)).where("NOT headers['page-id'] <=> '61'").cache()
+    restored = resolve_revisits(stored).selectExpr("bigint(headers['page-id'])", "string(payload)").collect()
+    # Page 60 revisits the empty payload of page 61, which was left out.
+    assert Counter(map(tuple, restored)) == Counter((page_id, html) for page_id, _, html in PAGES if page_id != 61)
+
+
 @pytest.mark.parametrize("split_bytes", [6_001, 50_000, "first record", "inside the magic"])
 def test_every_record_is_owned_once_and_nested_archives_are_not_records(spark, tmp_path, split_bytes):
     chance = random.Random(1)
