@@ -72,6 +72,19 @@ def unite(lowest: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             lowest[:] = higher_up
 
 
+def spanning_links(is_link: np.ndarray) -> Iterator[Pairs]:
+    """A few links for each row and column of a matrix, which connect whatever all of its links do."""
+    n_rows, n_columns = is_link.shape
+    lowest = np.arange(n_rows + n_columns)
+    while np.count_nonzero(is_link) > n_rows + n_columns:
+        rows, columns = np.flatnonzero(is_link.any(axis=1)), np.flatnonzero(is_link.any(axis=0))
+        a, b = np.append(rows, is_link.argmax(axis=0)[columns]), np.append(is_link.argmax(axis=1)[rows], columns)
+        yield a, b
+        unite(lowest, a, n_rows + b)
+        is_link = is_link & (lowest[:n_rows, None] != lowest[n_rows:])
+    yield np.divmod(np.flatnonzero(is_link), max(n_columns, 1))
+
+
 def gathered(blocks: Iterable[Pairs], size: int) -> Iterator[Pairs]:
     """Join small blocks of pairs into blocks of about ``size`` pairs."""
     held, n_held = [], 0

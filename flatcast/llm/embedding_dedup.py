@@ -3,8 +3,9 @@
 Equal vectors are merged and the rest are dealt to shards of bounded size by a hash, which also
 splits any large group of near copies. Each shard builds its graph and widens its beam until a
 recall audit passes. Then every vector queries every shard: a task holds two shards, searches
-each with the other's vectors, and verifies what either finds in double precision. It reports
-link counts and a spanning forest, never the pairs.
+each with the other's vectors, and verifies what either finds in double precision. A vector with
+more partners than its beam can hold is compared with the whole shard, so partners aren't capped.
+Links are counted block by block and kept only as a spanning forest; their pairs are never listed.
 
 Search work is the number of vectors times the number of shards, so make shards as large as memory allows.
 """
@@ -13,6 +14,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from flatcast.functions.draws import DEFAULT_SEED
 from flatcast.llm import hnsw
 from flatcast.llm.batches import offsets_of, prepare_workers
-from flatcast.llm.components import LINKS_PER_TASK, Pairs, gathered, unite, with_components
+from flatcast.llm.components import LINKS_PER_TASK, Pairs, gathered, spanning_links, unite, with_components
 from flatcast.operators.frames import stack
 from flatcast.operators.lookups import join_hot_apart
 from flatcast.sources.workspace import materialize
@@ -38,6 +40,10 @@ _FINDING = "node bigint, n_links bigint, root bigint"
 
 # Each shard meets twice so many others in one job, which bounds the copies of the index on the shuffle disks.
 _PARTNERS_PER_JOB = 4
+# From so many near copies on both sides, it pays to look for those that link for certain.
+_CROWD = 16
+# Far above the rounding error of a cosine in double precision.
+_COSINE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -151,43 +157,86 @@ class _Shard:
         upward = [lists[firsts[:size] + level] for level, size in enumerate(hnsw.layer_sizes(len(rows))[::-1])]
         self.graph = hnsw.Graph(self.vectors.astype(np.float32), rows["anchor"].to_numpy(), upward[::-1])
 
-    def anchors_near(self, other: "_Shard", threshold: float) -> np.ndarray:
-        """Search the other shard's graph, and pair the anchor of each query with each node found for it."""
-        asked, found = other.graph.candidates(self.graph.vectors, threshold, other.beam)
-        return np.column_stack([self.graph.anchors[asked], found])
+    def search_in(self, other: "_Shard", threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of an own anchor and a node found for one of its members, and which vectors belong to a crowd."""
+        asked, found, is_crowded = other.graph.candidates(self.graph.vectors, threshold, other.beam)
+        anchors = self.graph.anchors
+        return np.column_stack([anchors[asked], found]), np.isin(anchors, anchors[is_crowded])
+
+
+class _Links:
+    """The links between two shards, or within one, as a count for each vector. The left shard's places come first."""
+
+    def __init__(self, left: _Shard, right: _Shard, threshold: float) -> None:
+        self._left, self._right, self._threshold = left, right, threshold
+        self._shift = 0 if left is right else len(left.nodes)
+        self.counts = np.zeros(self._shift + len(right.nodes), np.int64)
+
+    def verify(self, own: np.ndarray, others: np.ndarray) -> Iterator[Pairs]:
+        """Count the links between places on the left and on the right, and yield enough of them to connect the same.
+
+        Vectors within half the threshold's angle of one centre all link, so the core of a crowd isn't compared.
+        """
+        if min(len(own), len(others)) >= _CROWD:
+            centre = self._left.vectors[own].sum(axis=0)
+            least = np.linalg.norm(centre) * (math.cos(math.acos(self._threshold) / 2) + _COSINE_MARGIN)
+            own_core = self._left.vectors[own] @ centre > least
+            other_core = self._right.vectors[others] @ centre > least
+            if own_core.any() and other_core.any():
+                yield from self._link_all(own[own_core], others[other_core])
+                yield from self._compare(own[own_core], others[~other_core])
+                own = own[~own_core]
+        yield from self._compare(own, others)
+
+    def _link_all(self, own: np.ndarray, others: np.ndarray) -> Iterator[Pairs]:
+        own_rows, ends = self._left.n_rows[own], others + self._shift
+        self.counts[own] += self._right.n_rows[others].sum() - own_rows * np.isin(own, ends)
+        if self._shift:
+            self.counts[ends] += own_rows.sum()
+        yield own, np.full(len(own), ends[0])
+        yield np.full(len(ends), own[0]), ends
+
+    def _compare(self, own: np.ndarray, others: np.ndarray) -> Iterator[Pairs]:
+        other_vectors, ends = self._right.vectors[others].T, others + self._shift
+        for block in hnsw.blocks(len(own), len(others)):
+            starts = own[block]
+            is_link = (self._left.vectors[starts] @ other_vectors >= self._threshold) & (starts[:, None] != ends)
+            self.counts[starts] += np.einsum("ij,j->i", is_link, self._right.n_rows[others])
+            if self._shift:
+                self.counts[ends] += np.einsum("ij,i->j", is_link, self._left.n_rows[starts])
+            for rows, columns in spanning_links(is_link):
+                yield starts[rows], ends[columns]
 
 
 def _findings(shards: list[_Shard], threshold: float) -> pa.Table:
     """Count the links within one shard or between two, and name for each linked vector one that stands for its set."""
     nodes = np.concatenate([shard.nodes for shard in shards])
-    n_rows = np.concatenate([shard.n_rows for shard in shards])
-    n_links, lowest = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for a, b in gathered(_verified_links(shards[0], shards[-1], threshold), LINKS_PER_TASK):
-        b += len(nodes) - len(shards[-1].nodes)
-        np.add.at(n_links, a, n_rows[b])
-        np.add.at(n_links, b, n_rows[a])
+    links, lowest = _Links(shards[0], shards[-1], threshold), np.arange(len(nodes))
+    verified = starmap(links.verify, _candidates(shards[0], shards[-1], threshold))
+    for a, b in gathered(chain.from_iterable(verified), LINKS_PER_TASK):
         unite(lowest, a, b)
-    linked = n_links > 0
-    return pa.table({"node": nodes[linked], "n_links": n_links[linked], "root": nodes[lowest[linked]]})
+    linked = links.counts > 0
+    return pa.table({"node": nodes[linked], "n_links": links.counts[linked], "root": nodes[lowest[linked]]})
+
 
+def _candidates(left: _Shard, right: _Shard, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sets of places on the left, each with those on the right that may link to them, whichever found the other.
 
-def _verified_links(left: _Shard, right: _Shard, threshold: float) -> Iterator[Pairs]:
-    """Blocks of linked places in the two shards, each link once, whichever of its ends found it."""
-    forward = left.anchors_near(right, threshold)
+    No pair comes twice, except that within one shard it comes from both of its ends.
+    """
+    forward, left_crowd = left.search_in(right, threshold)
     if left is right:
         groups = np.flatnonzero(np.bincount(left.graph.anchors) > 1)
         forward = np.vstack([forward[forward[:, 0] != forward[:, 1]], np.column_stack([groups, groups])])
-    backward = forward if left is right else right.anchors_near(left, threshold)
-    near = np.unique(np.vstack([forward, backward[:, ::-1]]), axis=0)
+    backward, right_crowd = (forward, left_crowd) if left is right else right.search_in(left, threshold)
+    yield np.flatnonzero(left_crowd), np.arange(len(right.nodes))
+    yield np.flatnonzero(~left_crowd), np.flatnonzero(right_crowd)
+
+    near = np.vstack([forward, backward[:, ::-1]])
+    near = np.unique(near[~left_crowd[near[:, 0]] & ~right_crowd[near[:, 1]]], axis=0)
     anchors, firsts = np.unique(near[:, 0], return_index=True)
     for anchor, partners in zip(anchors, np.split(near[:, 1], firsts[1:])):
-        own = left.graph.members(anchor)
-        others = np.concatenate([right.graph.members(partner) for partner in partners])
-        other_vectors = right.vectors[others].T
-        for block in hnsw.blocks(len(own), len(others)):
-            rows, columns = np.nonzero(left.vectors[own[block]] @ other_vectors >= threshold)
-            a, b = own[block][rows], others[columns]
-            yield (a[a < b], b[a < b]) if left is right else (a, b)
+        yield left.graph.members(anchor), np.concatenate([right.graph.members(partner) for partner in partners])
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:

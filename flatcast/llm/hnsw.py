@@ -11,7 +11,7 @@ beam of every search that passes by.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -41,6 +41,18 @@ def blocks(n_rows: int, values_per_row: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
+class Candidates(NamedTuple):
+    """Query ``asked[k]`` is near node ``found[k]``.
+
+    A query is crowded if such nodes fill over half its beam. It may have any number of partners,
+    so none is listed, and the caller has to compare it with the whole shard.
+    """
+
+    asked: np.ndarray
+    found: np.ndarray
+    is_crowded: np.ndarray
+
+
 @dataclass
 class Graph:
     """Single-precision unit vectors, their anchors, and each layer's neighbours, padded with the node itself."""
@@ -70,25 +82,18 @@ class Graph:
         order, offsets = self._by_anchor
         return order[offsets[anchor] : offsets[anchor + 1]]
 
-    def candidates(self, queries: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a node that is so near that one of its members may reach the threshold.
-
-        A query whose beam is half full of such nodes is searched again with a wider one, so its partners aren't capped.
-        """
+    def candidates(self, queries: np.ndarray, threshold: float, beam: int) -> Candidates:
+        """Search for the nodes that are so near to each query that one of their members may reach the threshold."""
         reach = np.cos(np.minimum(np.arccos(threshold) + self._spreads + _ANGLE_MARGIN, np.pi))
-        asked, found = [np.zeros(0, int)], [np.zeros(0, int)]
-        pending = np.arange(len(queries))
-        while len(pending):
-            is_crowded = np.zeros(len(pending), bool)
-            for block in blocks(len(pending), self._values_per_query(beam)):
-                nodes, cosines = self._search(queries[pending[block]], beam)
-                is_near = cosines >= reach[nodes]
-                is_crowded[block] = (2 * is_near.sum(axis=1) > beam) & (beam < len(self.vectors))
-                rows, places = np.nonzero(is_near & ~is_crowded[block, None])
-                asked.append(pending[block][rows])
-                found.append(self.anchors[nodes[rows, places]])
-            pending, beam = pending[is_crowded], 4 * beam
-        return np.concatenate(asked), np.concatenate(found)
+        asked, found, is_crowded = [], [], np.zeros(len(queries), bool)
+        for block in blocks(len(queries), self._values_per_query(beam)):
+            nodes, cosines = self._search(queries[block], beam)
+            is_near = cosines >= reach[nodes]
+            is_crowded[block] = 2 * is_near.sum(axis=1) > beam
+            rows, places = np.nonzero(is_near & ~is_crowded[block, None])
+            asked.append(block.start + rows)
+            found.append(self.anchors[nodes[rows, places]])
+        return Candidates(np.concatenate(asked), np.concatenate(found), is_crowded)
 
     def audited_beam(self, threshold: float, min_recall: float, seed: int) -> tuple[int, float]:
         """Widen the beam until probes find enough of what brute force finds; return it with that recall.
@@ -107,8 +112,9 @@ class Graph:
         truth = [self.anchors[self.vectors @ probe >= threshold] for probe in probes]
         beam = FIRST_BEAM
         while True:
-            asked, found = self.candidates(probes, threshold, beam)
-            shares = [np.isin(wanted, found[asked == n]).mean() for n, wanted in enumerate(truth) if len(wanted)]
+            asked, found, is_crowded = self.candidates(probes, threshold, beam)
+            judged = (n for n in np.flatnonzero(~is_crowded) if len(truth[n]))
+            shares = [np.isin(truth[n], found[asked == n]).mean() for n in judged]
             recall = float(np.mean(shares or [1.0]))
             if recall >= min_recall or beam >= len(self.vectors):
                 return beam, recall

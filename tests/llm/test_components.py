@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
-from flatcast.llm.components import lowest_reachable
+from flatcast.llm.components import lowest_reachable, spanning_links
 from tests.llm.corpus import smallest_reachable, table
 
 LINK = pa.schema({"a": pa.int64(), "b": pa.int64()})
@@ -22,3 +24,13 @@ def test_paths_stars_and_tangles_that_span_many_tasks(spark, as_if_large):
 
 def test_no_links_give_no_rows(spark):
     assert lowest_reachable(spark.createDataFrame(table([], LINK))).isEmpty()
+
+
+@pytest.mark.parametrize("density", [0, 0.02, 0.3, 1])
+def test_few_links_connect_what_a_whole_matrix_does(density):
+    chance = np.random.default_rng(1)
+    is_link = (chance.integers(0, 4, (150, 1)) == chance.integers(0, 4, 200)) & (chance.random((150, 200)) < density)
+    rows, columns = map(np.concatenate, zip(*spanning_links(is_link)))
+    assert is_link[rows, columns].all() and len(rows) <= 3 * 350
+    expected = smallest_reachable(range(350), np.argwhere(is_link) + [0, 150])
+    assert smallest_reachable(range(350), zip(rows, 150 + columns)) == expected

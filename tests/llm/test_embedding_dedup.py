@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from flatcast.llm import hnsw
 from flatcast.llm.embedding_dedup import SearchSettings, near_duplicate_vectors
@@ -48,7 +49,23 @@ def test_the_audit_widens_the_beam_until_recall_holds():
     assert narrow < wide < len(vectors) and low_recall < 0.97 <= high_recall
 
 
-def test_a_full_beam_caps_no_partners():
+def test_a_query_finds_all_its_partners_or_is_marked_as_crowded():
     vectors = unit(np.random.default_rng(3).standard_normal((600, 6))).astype(np.float32)
-    asked, found = hnsw.Graph.build(vectors, 1.0).candidates(vectors[:20], 0.5, beam=8)
+    graph = hnsw.Graph.build(vectors, 1.0)
+    assert graph.candidates(vectors[:20], 0.5, beam=8).is_crowded.all()
+    asked, found, is_crowded = graph.candidates(vectors[:20], 0.5, beam=300)
+    assert not is_crowded.any()
     assert set(map(tuple, np.argwhere(vectors[:20] @ vectors.T >= 0.5))) <= set(zip(asked, found))
+
+
+@pytest.mark.parametrize("spread, threshold", [(100, 0.5), (0.02, 0.95), (0.15, 0.95)])
+def test_a_full_beam_caps_no_partners_in_loose_or_tight_crowds(spark, spread, threshold):
+    random = np.random.default_rng(3)
+    distinct = random.choice([-1, 1], (900, 1)) + spread * random.standard_normal((900, 6))
+    vectors = np.repeat(distinct, random.integers(1, 4, 900), axis=0)
+    is_link = (unit(vectors) @ unit(vectors).T >= threshold) & ~np.eye(len(vectors), dtype=bool)
+
+    embeddings = frame(spark, list(enumerate(vectors.tolist())), EMBEDDING)
+    result = near_duplicate_vectors(embeddings, SearchSettings(threshold, min_shards=2)).sort("vec_id").toPandas()
+    assert (result.n_links == is_link.sum(axis=1)).all()
+    assert (result.component_id == smallest_reachable(range(len(vectors)), np.argwhere(is_link).tolist())).all()
