@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flatcast.functions.draws import DEFAULT_SEED
 from flatcast.llm import hnsw
@@ -33,10 +34,10 @@ from flatcast.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 _INDEX = (
-    "dimensions int, shard int, place int, node bigint, n_rows bigint, vector array<double>,"
+    "dimensions int, shard int, place int, node bigint, n_rows bigint, vector {vector_type},"
     " anchor int, neighbours array<int>, beam int, recall double"
 )
-_FINDING = "node bigint, n_links bigint, root bigint"
+_FINDING = pa.schema({"node": pa.int64(), "n_links": pa.int64(), "root": pa.int64()})
 
 # Each shard meets twice so many others in one job, which bounds the copies of the index on the shuffle disks.
 _PARTNERS_PER_JOB = 4
@@ -69,7 +70,9 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: SearchSettings = Sea
     null or non-finite component, links with nothing, and neither do vectors of different
     lengths. Repeated rows link with each other. Other columns are ignored.
     """
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is widened only inside tasks, which halves what is stored and shuffled.
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     is_usable = is_finite & F.exists(vector, lambda value: value != 0)
     content = F.when(is_usable, F.concat_ws(":", F.xxhash64(vector), F.xxhash64(F.lit("second half"), vector)))
@@ -118,28 +121,36 @@ def build_index(distinct: DataFrame, n_shards: int, settings: SearchSettings) ->
     shard_of = F.pmod(F.xxhash64("content"), F.lit(n_shards)).cast("int")
     dealt = distinct.drop("first_id").withColumns({"shard": shard_of, "dimensions": F.array_size("vector")})
     shards = dealt.repartitionById(n_shards, "shard").groupBy("shard", "dimensions")
-    index = materialize(shards.applyInArrow(build, _INDEX))
+    index = materialize(shards.applyInArrow(build, _INDEX.format(vector_type=dict(dealt.dtypes)["vector"])))
     log.info("Widest beam %s, lowest audited recall %s", *index.agg(F.max("beam"), F.min("recall")).first())
     return index
 
 
 def _search_all_shards(index: DataFrame, n_shards: int, threshold: float) -> DataFrame:
-    """Bring each pair of shards together once: every shard meets itself and the half of the others that follow it."""
+    """Bring each pair of shards together once: every shard hosts the half of the others that follow it.
+
+    A shard searches itself while it hosts the next one, which saves a copy of the index.
+    """
 
     def search(meeting: pa.Table) -> pa.Table:
         numbers = sorted(pc.unique(meeting["shard"]).to_pylist())
-        return _findings([_Shard(meeting.filter(pc.field("shard") == number)) for number in numbers], threshold)
+        shards = {number: _Shard(meeting.filter(pc.field("shard") == number)) for number in numbers}
+        searches = [list(shards.values())] if len(shards) == 2 else []
+        if meeting["gap"][0].as_py() == 1 and (host := shards.get(meeting["host"][0].as_py())):
+            searches.append([host])
+        return pa.concat_tables([_FINDING.empty_table(), *(_findings(some, threshold) for some in searches)])
 
-    gaps = list(range(n_shards // 2 + 1))
+    gaps = list(range(1, max(n_shards // 2, 1) + 1))
     findings = []
     for start in range(0, len(gaps), _PARTNERS_PER_JOB):
         some_gaps = gaps[start : start + _PARTNERS_PER_JOB]
         hosts = F.array_distinct(F.array("shard", F.pmod(F.col("shard") - F.col("gap"), F.lit(n_shards))))
         copies = index.withColumn("gap", F.explode(F.lit(some_gaps))).withColumn("host", F.explode(hosts))
-        once = copies.where((2 * F.col("gap") < n_shards) | (F.col("host") < F.col("gap")))
+        # Of two opposite shards only the lower hosts the other, but the higher may still have to search itself.
+        once = copies.where(f"2 * gap < {n_shards} OR host < gap OR (gap = 1 AND host = shard)")
         meetings = once.withColumn("meeting", (F.col("gap") - start) * n_shards + F.col("host"))
-        tasks = meetings.repartitionById(len(some_gaps) * n_shards, "meeting")
-        findings.append(materialize(tasks.groupBy("meeting", "dimensions").applyInArrow(search, _FINDING)))
+        tasks = meetings.repartitionById(len(some_gaps) * n_shards, "meeting").groupBy("meeting", "dimensions")
+        findings.append(materialize(tasks.applyInArrow(search, from_arrow_schema(_FINDING))))
     return stack(findings)
 
 
@@ -241,7 +252,7 @@ def _candidates(left: _Shard, right: _Shard, threshold: float) -> Iterator[tuple
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
     """Scaling by a power of two first is exact, and keeps the squares of huge and tiny components in range."""
-    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+    vectors = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 

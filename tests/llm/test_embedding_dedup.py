@@ -42,6 +42,15 @@ def test_odd_vectors_have_defined_results(spark, as_if_large):
     assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
+@pytest.mark.parametrize("n_shards", [1, 4])
+def test_single_precision_vectors_are_verified_in_double_precision(spark, n_shards):
+    # The cosines with the first vector lie 8e-9 below 0.8 and 6e-9 above it.
+    rows = [(0, [1.0, 0.0]), (1, [12_000_001.0, 9_000_001.0]), (2, [15_999_999.0, -11_999_999.0])]
+    embeddings = frame(spark, rows, EMBEDDING).selectExpr("vec_id", "CAST(embedding AS array<float>) AS embedding")
+    result = near_duplicate_vectors(embeddings, SearchSettings(0.8, min_shards=n_shards))
+    assert sorted(map(tuple, result.collect())) == [(0, 1, 0, True), (1, 0, 1, True), (2, 1, 0, False)]
+
+
 def test_the_audit_widens_the_beam_until_recall_holds():
     vectors = unit(np.random.default_rng(2).standard_normal((1500, 256))).astype(np.float32)
     graph = hnsw.Graph.build(vectors, 0.5)
