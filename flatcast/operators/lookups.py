@@ -44,10 +44,11 @@ def as_lookup(table: DataFrame) -> DataFrame:
 def join_hot_apart(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", uses: str | None = None
 ) -> DataFrame:
-    """Join a stored or materialized table of any size, ``left`` or ``inner``, without shuffling the rows of hot keys.
+    """Join a stored or materialized table of any size, ``left`` or ``inner``, without gathering the rows of hot keys.
 
-    The few hot entries are broadcast, and only the other rows meet the table in a shuffle. ``uses``
-    names a column of the table that says how many rows ask for each key; without it they are counted.
+    The few hot entries are broadcast, or salted if they are too large for that, and only the other
+    rows meet the table by their key. ``uses`` names a column of the table that says how many rows ask
+    for each key. The table then needs exactly one entry for every key that may be hot. Without it, rows are counted.
     """
     if uses is None:
         counts = materialize(rows.groupBy(key).agg(F.count("*").alias("uses")))
@@ -57,10 +58,14 @@ def join_hot_apart(
     limit = max(int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), total // _MAX_HOT_KEYS)
     if most <= limit:
         return rows.join(table.hint("merge"), key, how)
-    hot_keys = F.broadcast(materialize(counts.where(F.col("uses") > limit).select(F.col(key).alias("_hot_key"))))
+    hot_keys = counts.where(F.col("uses") > limit).select(key, F.ceil(F.col("uses") / limit))
+    hot_keys = F.broadcast(materialize(hot_keys.toDF("_hot_key", "_n_salts")))
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
-    hot_entries = as_lookup(table.join(hot_keys, is_hot, "left_semi"))
-    hot_rows = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, key, how)
+    hot_entries = table.join(hot_keys, is_hot, "left_semi")
+    if _measures_small(hot_entries):
+        hot_rows = rows.join(hot_keys, is_hot, "left_semi").join(F.broadcast(hot_entries), key, how)
+    else:
+        hot_rows = _join_salted(*(side.join(hot_keys, is_hot).drop("_hot_key") for side in (rows, table)), key, how)
     return hot_rows.unionByName(rows.join(hot_keys, is_hot, "left_anti").join(table.hint("merge"), key, how))
 
 
@@ -70,6 +75,16 @@ def fits_broadcast(table: DataFrame, n_rows: int, text_bytes: int = 0) -> bool:
     return n_rows * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)) + text_bytes <= limit
 
 
+def _join_salted(rows: DataFrame, entries: DataFrame, key: str, how: str) -> DataFrame:
+    """Copy each entry ``_n_salts`` times, and let the input partitions take turns among the copies.
+
+    A salt doesn't depend on the order of the rows, so a retried task sends each row where it went before.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_n_salts")).drop("_n_salts")
+    copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))).drop("_n_salts")
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
 def _measures_small(table: DataFrame) -> bool:
     """Measure a table of flat columns and arrays of numbers."""
     texts = [F.octet_length(name) for name, data_type in table.dtypes if data_type in ("string", "binary")]

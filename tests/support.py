@@ -182,3 +182,8 @@ def _sort_key(row):
     """Exact values first, so that the last digits of a double rarely decide the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.6e}") for value in row if isinstance(value, float)], repr(row)
+
+
+def largest_partition(rows):
+    """How many rows the busiest task holds."""
+    return max(count for _, count in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
