@@ -71,14 +71,18 @@ def _line_hash(line: Column) -> Column:
 
 
 def _boilerplate(rows: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Each site's sorted hashes of boilerplate. Every page is given a blank line, whose count is the site's size."""
+    """Each site's sorted hashes of boilerplate. Every page is given a blank line, whose count is the site's size.
+
+    A site without boilerplate is listed too, unless it is too small for any, so that a join sees how large it is.
+    """
     blank = _line_hash(F.lit(""))
     hashes = F.array_union(F.transform(F.coalesce("lines", F.array()), _line_hash), F.array(blank))
     counts = rows.select("site", F.explode_outer(hashes).alias("line")).groupBy("site", "line").count()
-    counts = materialize(counts.where((F.col("count") >= min_pages) | (F.col("line") == blank)))
-
-    sites = counts.where((F.col("line") == blank) & (F.col("count") >= min_pages))
-    sites = sites.select("site", F.col("count").alias("n_pages"))
-    lines = join_lookup(counts.where(F.col("line") != blank), sites, "site", uses="n_pages")
-    frequent = lines.where(F.col("count") / F.col("n_pages") > max_ratio).groupBy("site", "n_pages")
-    return materialize(frequent.agg(F.sort_array(F.collect_list("line")).alias("boilerplate")))
+    counts = materialize(counts.where(F.col("count") >= min_pages))
+
+    is_blank = F.col("line") == blank
+    sites = counts.where(is_blank).select("site", F.col("count").alias("n_pages"))
+    lines = join_lookup(counts, sites, "site", uses="n_pages")
+    frequent = lines.where(is_blank | (F.col("count") / F.col("n_pages") > max_ratio)).groupBy("site", "n_pages")
+    listed = F.sort_array(F.collect_list(F.when(~is_blank, F.col("line"))))
+    return materialize(frequent.agg(listed.alias("boilerplate")))

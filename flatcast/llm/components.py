@@ -55,10 +55,10 @@ def lowest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
         pending = materialize(_downward(links))
         n_tasks = max(1, math.ceil(pending.count() / links_per_task))
         stars = materialize(pending.coalesce(n_tasks).mapInArrow(collapse, "node bigint, root bigint").distinct())
-        unsettled = materialize(_unsettled(stars))
-        if unsettled.isEmpty():
+        junctions = materialize(_junctions(stars))
+        if junctions.where(F.col("lowest").isNotNull()).isEmpty():
             return stars
-        links = _rehung(stars, unsettled)
+        links = _rehung(stars, junctions)
 
 
 def unite(lowest: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -103,19 +103,19 @@ def _downward(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _unsettled(links: DataFrame) -> DataFrame:
-    """The nodes that have a lower neighbour and another one besides. Without them, every component is a star."""
+def _junctions(links: DataFrame) -> DataFrame:
+    """The nodes with several links, and their ``lowest`` lower neighbour. If none has one, all components are stars."""
     upper_end = F.struct("node", F.col("root").alias("lower"))
     lower_end = F.struct(F.col("root").alias("node"), F.lit(None).cast("bigint").alias("lower"))
     ends = links.select(F.inline(F.array(upper_end, lower_end)))
     nodes = ends.groupBy("node").agg(F.min("lower").alias("lowest"), F.count("*").alias("degree"))
-    return nodes.where(F.col("lowest").isNotNull() & (F.col("degree") > 1))
+    return nodes.where(F.col("degree") > 1)
 
 
-def _rehung(links: DataFrame, unsettled: DataFrame) -> DataFrame:
+def _rehung(links: DataFrame, junctions: DataFrame) -> DataFrame:
     """Move a node's lowest link one step further down, and tie its other lower neighbours to its lowest."""
     for end in ("node", "root"):
-        lookup = unsettled.toDF(end, f"below_{end}", "degree")
+        lookup = junctions.toDF(end, f"below_{end}", "degree")
         links = materialize(join_hot_apart(links, lookup, end, uses="degree").drop("degree"))
     source = F.when(F.col("below_node") < F.col("root"), F.col("below_node")).otherwise(F.col("node"))
     return links.select(source.alias("a"), F.coalesce("below_root", "root").alias("b"))

@@ -156,8 +156,10 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", F.make_valid_utf8("url"), payload, F.sha2(payload, 256))
     rows = rows.toDF("page_id", "url", "payload", "content")
-    groups = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("content")
-    repeated = groups.agg(F.max("page_id").alias("original"), F.count("*").alias("n_pages")).where("n_pages > 1")
+    # Payloads too small to revisit are counted too, so that the join knows every common one.
+    candidate = F.when(F.octet_length("payload") >= min_revisit_bytes, F.col("page_id"))
+    groups = rows.groupBy("content").agg(F.max(candidate).alias("original"), F.count("*").alias("n_pages"))
+    repeated = groups.where("n_pages > 1")
     original = F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))
     joined = join_lookup(rows, materialize(repeated), "content", uses="n_pages")
     return joined.select("page_id", "url", "payload", original.alias("original"))

@@ -9,3 +9,9 @@ from flatcast.operators.lookups import HOT_ROWS_SETTING
 def as_if_large(as_on_a_cluster, configure):
     """Nothing is broadcast or coalesced, a few rows make a key hot, and tasks get several batches."""
     configure({HOT_ROWS_SETTING: "10", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+
+
+@pytest.fixture
+def without_skew_handling(as_if_large, configure):
+    """Spark splits no partition by itself, so a hot key that an operator overlooks shows as one large task."""
+    configure({"spark.sql.adaptive.enabled": "false"})

@@ -6,7 +6,7 @@ import pytest
 
 from flatcast.llm.boilerplate import drop_boilerplate_lines, host, shown_lines
 from tests.llm.corpus import assert_extras_kept, frame, odd_documents, prose, records
-from tests.support import evaluate
+from tests.support import evaluate, largest_partition
 
 
 def plainly_cleaned(rows, max_ratio, min_pages):
@@ -36,6 +36,14 @@ def test_lines_are_judged_within_their_site(spark, request, large):
     assert_extras_kept(cleaned)
 
 
+def test_a_large_site_without_boilerplate_is_not_sent_to_one_task(spark, without_skew_handling):
+    rows = [(n, f"only {n}", "en", "large") for n in range(600)]
+    rows += [(n, f"only {n}\nfooter", "en", "small") for n in range(600, 608)]
+    cleaned = drop_boilerplate_lines(frame(spark, rows, partitions=20), "source")
+    assert sorted(cleaned.select("doc_id", "text").collect()) == [(n, f"only {n}") for n in range(608)]
+    assert largest_partition(cleaned) < 400
+
+
 def test_hosts(spark):
     urls = ["HTTP://me:pw@WWW.Site.example:80/a b?c", "https://[::1]/", "//x.example#a", "no address", None]
     assert evaluate(spark, host, urls) == ["www.site.example", "[::1]", "x.example", None, None]

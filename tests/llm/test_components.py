@@ -6,8 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from flatcast.llm import components
 from flatcast.llm.components import lowest_reachable, spanning_links
+from flatcast.operators.lookups import join_hot_apart
 from tests.llm.corpus import smallest_reachable, table
+from tests.support import largest_partition
 
 LINK = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
@@ -22,6 +25,21 @@ def test_paths_stars_and_tangles_that_span_many_tasks(spark, as_if_large):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_a_finished_star_is_not_sent_to_one_task_while_others_settle(spark, without_skew_handling, monkeypatch):
+    loads = []
+
+    def measured_join(*arguments, **options):
+        joined = join_hot_apart(*arguments, **options)
+        loads.append(largest_partition(joined))
+        return joined
+
+    monkeypatch.setattr(components, "join_hot_apart", measured_join)
+    links = [(0, n) for n in range(1, 2000)] + [(n, n + 1) for n in range(2000, 2005)]
+    found = lowest_reachable(spark.createDataFrame(table(links, LINK)), links_per_task=400)
+    assert dict(found.groupBy("root").count().collect()) == {0: 1999, 2000: 5}
+    assert max(loads) < 1500
+
+
 def test_no_links_give_no_rows(spark):
     assert lowest_reachable(spark.createDataFrame(table([], LINK))).isEmpty()
 

@@ -88,3 +88,11 @@ def test_damage_is_an_error(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(resource("a", b"first") + resource("b", b"second")[:-9] + resource("c", b"x"))
     with pytest.raises(PythonException, match="damaged"):
         read_archives(spark, str(tmp_path), split_bytes=64).collect()
+
+
+def test_a_common_payload_too_small_to_revisit_is_not_sent_to_one_task(spark, tmp_path, without_skew_handling):
+    pages = frame(spark, [(n, None, "" if n < 600 else "twice") for n in range(602)], PAGE, partitions=20)
+    listing = write_archives(pages, str(tmp_path), min_revisit_bytes=1).collect()
+    assert max(archive.n_records for archive in listing) < 400
+    read_back = read_archives(spark, str(tmp_path)).groupBy("record_type").count()
+    assert dict(read_back.collect()) == {"response": 601, "revisit": 1}
