@@ -59,8 +59,8 @@ class LanguageModel:
         pieces = read_model(model_path)
         prepare_workers(documents.sparkSession)
         labelled = documents.select("doc_id", "lang", F.make_valid_utf8("text")).toDF("key", "label", "text")
-        sample = sample_classes(labelled, sample_rows, seed)
-        unit_counts = materialize(_unit_counts(sample.rows.where(F.col("text").rlike(r"\p{L}")), pieces))
+        sample = sample_classes(labelled.where(F.col("text").rlike(r"\p{L}")), sample_rows, seed)
+        unit_counts = materialize(_unit_counts(sample.rows, pieces))
 
         counts = np.zeros((len(sample.classes), vocabulary_of(pieces).size))
         for _ in range(iterations):

@@ -54,6 +54,13 @@ def test_the_model_is_the_same_for_any_partitioning(spark, model, as_if_large):
     assert np.array_equal(again.log_probabilities, model.log_probabilities)
 
 
+def test_rows_without_letters_take_no_room_in_the_sample_and_add_nothing_to_the_priors(spark, model):
+    letterless = [(n, [None, "", "12 34"][n % 3], "ru") for n in range(1000, 4000)]
+    again = LanguageModel.fit(frame(spark, TAUGHT + letterless), sample_rows=20)
+    assert again.languages == model.languages and np.array_equal(again.log_priors, model.log_priors)
+    assert np.array_equal(again.log_probabilities, model.log_probabilities)
+
+
 def test_a_batch_without_letters_and_a_model_without_languages(spark, model):
     for some_model, text in ((model, None), (LanguageModel.fit(frame(spark, [])), "words")):
         assert some_model.predict(frame(spark, [(1, text)])).select("lang_pred", "score").collect() == [("und", 0)]
