@@ -83,25 +83,28 @@ def judge_quality(
     # Stored first, or the statistics would be computed again wherever an expression names them.
     rows = packed(materialize(statistics), base_failed=base_failed, circles=circles, **coordinates)
 
-    distinct = rows.where("NOT base_failed").select("circles", *coordinates).distinct()
-    points = materialize(distinct.select(F.explode("circles").alias("peers"), *coordinates))
-    models = robust.fit_mcd(points, list(_COORDINATES.values())).where(F.col("n_points") >= min_peers)
-
     grouped = rows.select(ROW, "base_failed", *coordinates, F.col("circles")[0].alias("group"))
-    judged = join_lookup(grouped, _closest_models(rows, models), "group", uses="n_rows")
+    judged = join_lookup(grouped, _closest_models(rows, list(coordinates), min_peers), "group", uses="n_rows")
     judged = judged.withColumn("distance", F.sqrt(robust.squared_distance(len(coordinates))))
     is_outlier = F.col("distance") > math.sqrt(robust.chi_square_quantile(kept_share, len(coordinates)))
     kept = ~F.col("base_failed") & ~is_outlier.eqNullSafe(True)
     return unpacked(judged.withColumn("kept", kept), "base_failed", "distance", "kept")
 
 
-def _closest_models(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """For each group, the model of the narrowest circle of peers that has one."""
-    groups = rows.groupBy("circles").agg(F.count("*").alias("n_rows"))
-    offers = groups.selectExpr("circles[0] AS group", "n_rows", "posexplode(circles) AS (width, peers)")
-    offers = join_lookup(materialize(offers), models, "peers", "inner")
-    closest = offers.groupBy("group", "n_rows").agg(F.min_by(F.struct(*models.columns), "width").alias("model"))
-    return materialize(closest.select("group", "n_rows", "model.*"))
+def _closest_models(rows: DataFrame, coordinates: Sequence[str], min_peers: int) -> DataFrame:
+    """For each group, the model of its narrowest circle with enough peers. A circle that none needs isn't fitted."""
+    distinct = materialize(rows.where("NOT base_failed").select("circles", *coordinates).distinct())
+    points = distinct.select(F.explode("circles").alias("peers"), *coordinates)
+    large_enough = materialize(points.groupBy("peers").count().where(F.col("count") >= min_peers))
+
+    groups = rows.groupBy("circles").agg(F.count("*").alias("n_rows"), F.bool_and("base_failed").alias("all_failed"))
+    offers = groups.selectExpr("circles[0] AS group", "n_rows", "all_failed", "posexplode(circles) AS (width, peers)")
+    offers = join_lookup(materialize(offers), large_enough, "peers", "inner")
+    narrowest = F.min_by(F.when(~F.col("all_failed"), F.col("peers")), "width").alias("peers")
+    chosen = materialize(offers.groupBy("group", "n_rows").agg(narrowest))
+
+    needed = materialize(join_lookup(points, materialize(chosen.select("peers").distinct()), "peers", "inner"))
+    return materialize(join_lookup(chosen, robust.fit_mcd(needed, list(_COORDINATES.values())), "peers"))
 
 
 def _sorted_windows(word_list: Column) -> Column:
