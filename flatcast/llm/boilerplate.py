@@ -55,9 +55,13 @@ def drop_boilerplate_lines(
     rows = packed(pages, site=F.xxhash64(site), lines=F.split("text", "\n"))
     listed = join_lookup(rows, _boilerplate(rows, max_ratio, min_pages), "site", uses="n_pages")
 
+    def is_listed(line_hash: Column) -> Column:
+        known = F.col("boilerplate")
+        return F.get(known, count_at_most(known, line_hash) - 1).eqNullSafe(line_hash)
+
     def is_content(line: Column) -> Column:
-        known, line_hash = F.col("boilerplate"), _line_hash(line)
-        return ~(F.get(known, count_at_most(known, line_hash) - 1) == line_hash).eqNullSafe(True)
+        # Bound to a variable, the hash is computed once and not at every step of the search.
+        return ~F.exists(F.array(_line_hash(line)), is_listed)
 
     n_lines, n_kept = (F.coalesce(F.array_size(name), F.lit(0)).cast("bigint") for name in ("lines", "kept"))
     cleaned = listed.withColumn("kept", F.filter("lines", is_content)).withColumns(
