@@ -16,7 +16,8 @@ from flatcast.operators.lookups import join_lookup
 from flatcast.sources.workspace import materialize
 
 MAX_RATIO = 0.05
-MIN_PAGES = 5
+# A line on a single page isn't repeated, however small its site. For all others the ratio decides.
+MIN_PAGES = 2
 
 _BLANKS = " \t\v\f\r"
 _TAG = "<[A-Za-z/][^<>]*>"
@@ -48,12 +49,13 @@ def drop_boilerplate_lines(
     """Remove from ``text`` the lines on over ``max_ratio`` of the site's pages, and on ``min_pages`` at least.
 
     Adds ``n_lines``, as there were, and ``n_dropped_lines``. Lines end at a line feed and compare
-    without the white space around them. Blank lines stay, and so does the order. Every page
-    stays and counts for its site, also a repeated one or one left empty; a null text stays null,
-    with no lines. Pages of unknown site form one site. The input is read twice.
+    without the white space around them. Blank lines stay, and so does the order. A site's pages
+    with the same set of lines count as one, so that copies don't empty each other. Every page
+    stays, also a repeated one or one left empty; a null text stays null, with no lines. Pages of
+    unknown site form one site. The input is read twice.
     """
     rows = packed(pages, site=F.xxhash64(site), lines=F.split("text", "\n"))
-    listed = join_lookup(rows, _boilerplate(rows, max_ratio, min_pages), "site", uses="n_pages")
+    listed = join_lookup(rows, _boilerplate(rows, max_ratio, min_pages), "site", uses="n_rows")
 
     def is_listed(line_hash: Column) -> Column:
         known = F.col("boilerplate")
@@ -77,16 +79,19 @@ def _line_hash(line: Column) -> Column:
 def _boilerplate(rows: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """Each site's sorted hashes of boilerplate. Every page is given a blank line, whose count is the site's size.
 
-    A site without boilerplate is listed too, unless it is too small for any, so that a join sees how large it is.
+    A site without boilerplate is listed too, unless it has too few rows for any, so that a join sees how large it is.
+    That size, ``n_rows``, includes the copies that the ratio leaves out.
     """
     blank = _line_hash(F.lit(""))
-    hashes = F.array_union(F.transform(F.coalesce("lines", F.array()), _line_hash), F.array(blank))
-    counts = rows.select("site", F.explode_outer(hashes).alias("line")).groupBy("site", "line").count()
-    counts = materialize(counts.where(F.col("count") >= min_pages))
-
     is_blank = F.col("line") == blank
-    sites = counts.where(is_blank).select("site", F.col("count").alias("n_pages"))
-    lines = join_lookup(counts, sites, "site", uses="n_pages")
-    frequent = lines.where(is_blank | (F.col("count") / F.col("n_pages") > max_ratio)).groupBy("site", "n_pages")
+    hashes = F.array_union(F.transform(F.coalesce("lines", F.array()), _line_hash), F.array(blank))
+    distinct = rows.select("site", F.sort_array(hashes).alias("hashes")).groupBy("site", "hashes").count()
+    occurrences = distinct.select("site", F.col("count").alias("copies"), F.explode_outer("hashes").alias("line"))
+    counts = occurrences.groupBy("site", "line").agg(F.count("*").alias("count"), F.sum("copies").alias("n_rows"))
+    counts = materialize(counts.where(F.when(is_blank, F.col("n_rows")).otherwise(F.col("count")) >= min_pages))
+
+    sites = counts.where(is_blank).select("site", F.col("count").alias("n_pages"), "n_rows")
+    lines = join_lookup(counts.drop("n_rows"), sites, "site", uses="n_pages")
+    frequent = lines.where(is_blank | (F.col("count") / F.col("n_pages") > max_ratio)).groupBy("site", "n_rows")
     listed = F.sort_array(F.collect_list(F.when(~is_blank, F.col("line"))))
     return materialize(frequent.agg(listed.alias("boilerplate")))

@@ -13,8 +13,9 @@ def plainly_cleaned(rows, max_ratio, min_pages):
     def lines(text):
         return [] if text is None else text.split("\n")
 
-    totals = Counter(site for *_, site in rows)
-    pages = Counter(key for _, text, _, site in rows for key in {(site, line.strip()) for line in lines(text)})
+    distinct = {(site, frozenset(line.strip() for line in lines(text)) - {""}) for _, text, _, site in rows}
+    totals = Counter(site for site, _ in distinct)
+    pages = Counter((site, line) for site, page in distinct for line in page)
     frequent = {key for key, n in pages.items() if key[1] and n >= min_pages and n / totals[key[0]] > max_ratio}
     for doc_id, text, _, site in rows:
         kept = [line for line in lines(text) if (site, line.strip()) not in frequent]
@@ -36,6 +37,34 @@ def test_lines_are_judged_within_their_site(spark, request, large):
     assert_extras_kept(cleaned)
 
 
+def test_small_sites_lose_their_shared_lines_by_default(spark):
+    sizes = {"two": (2, 2), "three": (3, 3), "over the ratio": (39, 2), "at the ratio": (40, 2)}
+    rows = [
+        (n, f"only {n}" + "\nfooter" * (n < n_footers), "en", site)
+        for site, (n_pages, n_footers) in sizes.items()
+        for n in range(n_pages)
+    ]
+    cleaned = drop_boilerplate_lines(frame(spark, rows), "source").select("source", "doc_id", "text")
+    expected = [(site, n, text if site == "at the ratio" else f"only {n}") for n, text, _, site in rows]
+    assert sorted(cleaned.collect()) == sorted(expected)
+
+
+def test_copies_of_a_page_count_once(spark):
+    rows = [(n, "story\nfooter", "en", "a") for n in range(60)] + [(60, "other\nfooter", "en", "a")]
+    rows += [(61, " story\n\nfooter", "en", "a"), *[(62, "story\nfooter", "en", "b")] * 6]
+    cleaned = drop_boilerplate_lines(frame(spark, rows), "source").select("source", "text")
+    expected = {("a", "story"): 60, ("a", "other"): 1, ("a", " story\n"): 1, ("b", "story\nfooter"): 6}
+    assert Counter(cleaned.collect()) == expected
+
+
+def test_a_large_site_of_copies_is_not_sent_to_one_task(spark, without_skew_handling):
+    rows = [(n, "copied", "en", "large") for n in range(600)]
+    rows += [(n, f"only {n}\nfooter", "en", "small") for n in range(600, 608)]
+    cleaned = drop_boilerplate_lines(frame(spark, rows, partitions=20), "source")
+    assert cleaned.where("text = 'copied'").count() == 600
+    assert largest_partition(cleaned) < 400
+
+
 def test_a_large_site_without_boilerplate_is_not_sent_to_one_task(spark, without_skew_handling):
     rows = [(n, f"only {n}", "en", "large") for n in range(600)]
     rows += [(n, f"only {n}\nfooter", "en", "small") for n in range(600, 608)]
