@@ -4,8 +4,9 @@ A feature says that a text has a certain word, or a word with a certain beginnin
 over to inflections that training never saw. Weights are sparse and never negative, so padding
 can't hide abuse, and the model reads as a weighted word list.
 
-The vocabulary of the labelled texts stays on the cluster. Each pass ranks all its features by
-how much they would mend the current model's errors, and refits on the best beside those in use.
+The vocabulary of the labelled texts stays on the cluster. Each pass ranks the features that the
+fit hasn't seen by how much they would mend the current model's errors, adds the best and refits.
+The passes end only when no such feature would earn its penalty.
 """
 
 from collections.abc import Iterator
@@ -35,10 +36,12 @@ _WORD_END = "."
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The fit sees about ``rows_per_grade`` texts of each grade, and ``passes`` times ``candidates`` features."""
+    """The fit sees about ``rows_per_grade`` texts of each grade, and every feature that would improve it.
+
+    A pass adds up to ``candidates`` features, or as many as the fit has already if that is more.
+    """
 
     rows_per_grade: int = 8_000
-    passes: int = 2
     candidates: int = 1_000
     lasso: float = 0.5
     ridge: float = 0.01
@@ -77,15 +80,18 @@ class SeverityModel:
         sampled = np.minimum(sizes, settings.rows_per_grade)
         row_weights = sizes / sampled * sampled.sum() / sizes.sum()
         model = cls(sample.classes, ordinal.base_thresholds(sizes), [], np.zeros(0))
-        for _ in range(settings.passes):
-            features = sorted({*model.features, *model._promising_features(texts, row_weights, settings)})
+        features = sorted(model._promising_features(texts, [], row_weights, settings))
+        while True:
             examples = _examples(texts, features, row_weights)
             weights, thresholds = ordinal.fit_ordinal(
                 examples, len(features), len(sizes), settings.lasso, settings.ridge
             )
             used = np.flatnonzero(weights)
             model = replace(model, thresholds=thresholds, features=[features[n] for n in used], weights=weights[used])
-        return model
+            if not (added := model._promising_features(texts, features, row_weights, settings)):
+                return model
+            # Features without weight stay in the fit, so none is added twice and the passes must end.
+            features = sorted(features + added)
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add the ``expected_severity`` of each whole ``text``, its median ``grade``, and whether it is ``toxic``.
@@ -112,15 +118,19 @@ class SeverityModel:
         rows, features = words.occurrences(pa.array(self.features, pa.string()))
         return np.bincount(rows, self.weights[features], words.n_texts).astype(float)
 
-    def _promising_features(self, texts: DataFrame, row_weights: np.ndarray, settings: TrainingSettings) -> list[str]:
-        """The features whose texts the model most clearly rates too low."""
+    def _promising_features(
+        self, texts: DataFrame, fitted: list[str], row_weights: np.ndarray, settings: TrainingSettings
+    ) -> list[str]:
+        """The features, other than the ``fitted`` ones, whose texts the model most clearly rates too low."""
 
         def sum_residuals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = pa.array(fitted, pa.string())
             for batch in batches:
                 for chunk in chunks(batch["text"]):
                     words, grades = _words(batch["text"][chunk]), batch["label"][chunk].to_numpy()
                     residuals = ordinal.score_residuals(self._scores(words), grades, self.thresholds)
                     names = words.features.unique()
+                    names = names.filter(pc.invert(pc.is_in(names, known)))
                     rows, features = words.occurrences(names)
                     pull = np.bincount(features, (row_weights[grades] * residuals)[rows], len(names)).astype(float)
                     mass = np.bincount(features, row_weights[grades][rows], len(names)).astype(float)
@@ -129,7 +139,7 @@ class SeverityModel:
         sums = texts.mapInArrow(sum_residuals, "feature string, pull double, mass double").groupBy("feature")
         promise = F.round((F.sum("pull") - settings.lasso) / F.sqrt(F.sum("mass")), 6).alias("promise")
         ranked = sums.agg(promise).where("promise > 0").orderBy(F.desc("promise"), "feature")
-        return [row.feature for row in ranked.take(settings.candidates)]
+        return [row.feature for row in ranked.take(max(settings.candidates, len(fitted)))]
 
 
 class _Words(NamedTuple):

@@ -1,5 +1,7 @@
 """The ordinal model on data with known parameters, and toxicity on held-out documents."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -42,6 +44,17 @@ def test_held_out_documents_get_their_grades(spark, as_if_large):
     assert_extras_kept(judged)
 
 
+def test_every_word_of_a_large_toxic_vocabulary_is_learned(spark):
+    # Made-up insults, 2,401 of them, of which no two share a stem.
+    insults = ["".join(letters) + "wamp" for letters in product("bgjkqvz", repeat=4)]
+    taught = [(f"you are a {word}", 1) for word in insults] * 3 + [("you are a friend", 0)] * 7_900
+    documents = frame(spark, [(n, text) for n, (text, _) in enumerate(taught)])
+    model = SeverityModel.fit(documents, frame(spark, [(n, grade) for n, (_, grade) in enumerate(taught)], LABEL))
+
+    held_out = frame(spark, list(enumerate(f"such a {word}" for word in [*insults, "friend"])))
+    assert [row.text for row in model.predict(held_out).where("NOT toxic").collect()] == ["such a friend"]
+
+
 @pytest.mark.parametrize("labels, grade", [([], 0), ([(9004, 2)], 2)])
 def test_without_two_grades_nothing_is_toxic(spark, labels, grade):
     documents = frame(spark, odd_documents())
