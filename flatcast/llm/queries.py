@@ -14,6 +14,7 @@ from flatcast.sources.workspace import materialize, new_workspace
 
 N_SHARDS = 8
 N_FOLDS = 5
+MIN_ARCHIVE_RANGES = 4
 
 
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,10 +23,13 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write all pages as WARC, repeated payloads as revisits, and report each page as it is read back."""
+    """Write all pages as WARC, repeated payloads as revisits, and report each page as it is read back.
+
+    Even a small archive is read in several ranges, so the trip also proves that the archives can be split.
+    """
     folder = f"{new_workspace(spark)}/archives"
     warc.write_archives(read_corpus_table(spark, sf_dir, "pages"), folder)
-    return warc.archived_pages(warc.read_archives(spark, folder))
+    return warc.archived_pages(warc.read_archives(spark, folder, min_ranges=MIN_ARCHIVE_RANGES))
 
 
 def ring_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -95,10 +95,11 @@ def write_archives(
     return materialize(_with_originals(pages, min_revisit_bytes).mapInArrow(write, "path string, n_records bigint"))
 
 
-def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None, min_ranges: int = 1) -> DataFrame:
     """Every record of the ``*.warc.gz`` files at a path, once, with the columns of ``RECORD``.
 
-    A task reads about ``split_bytes``, by default ``spark.sql.files.maxPartitionBytes``. Header
+    A task reads about ``split_bytes``, by default ``spark.sql.files.maxPartitionBytes``, or less
+    where that is needed to cut an archive into ``min_ranges`` ranges of about equal size. Header
     names are in lower case. ``payload_digest`` is the SHA-1, in base 32, of the payload as read;
     for a revisit, which has none, it is the declared one. A damaged archive is an error, never a silent gap.
     """
@@ -108,7 +109,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
         for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-            for row in _read_range(split["path"], split["start"], split["start"] + split_bytes):
+            for row in _read_range(split["path"], split["start"], split["start"] + split["step"]):
                 rows.append(row)
                 n_bytes += len(row["payload"]) + row["length"]
                 if n_bytes >= CHUNK_BYTES:
@@ -117,8 +118,9 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None
         yield pa.RecordBatch.from_pylist(rows, RECORD)
 
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc.gz").where("length > 0")
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
-    splits = listing.select("path", F.explode(starts).alias("start"))
+    step = F.least(F.lit(split_bytes), F.ceil(F.col("length") / min_ranges))
+    starts = F.sequence(F.lit(0), F.col("length") - 1, step)
+    splits = listing.select("path", step.alias("step"), F.explode(starts).alias("start"))
     one_a_task = splits.repartitionByRange(max(splits.count(), 1), "path", "start")
     return one_a_task.mapInArrow(read, from_arrow_schema(RECORD))
 
