@@ -1,28 +1,19 @@
 """What tasks need to work on Arrow batches of text in bounded memory."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-import flatcast
-from flatcast.sources import files
-from flatcast.sources.workspace import new_workspace
+from flatcast.sources.workspace import ship_library
 
 # Working arrays take up to a hundred times the bytes of the text that they describe.
 CHUNK_BYTES = 1024 * 1024
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_shipping = threading.Lock()
-_applications_with_library: set[str] = set()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Let the executors' Python workers import this library, even where it is installed only on this machine.
@@ -32,19 +23,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
-    context = spark.sparkContext
-    package = Path(flatcast.__file__).parent
-    with _shipping:
-        if context.applicationId in _applications_with_library or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{new_workspace(spark)}.zip"
-        files.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
-        _applications_with_library.add(context.applicationId)
+    ship_library(spark)
 
 
 def chunks(texts: pa.Array) -> Iterator[slice]:

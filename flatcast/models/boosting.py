@@ -2,15 +2,20 @@
 
 import json
 import math
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatcast.functions.draws import DEFAULT_SEED
+from flatcast.models import mllib
+from flatcast.models.growing import boost
+from flatcast.models.histograms import Binning, Block, binned_blocks
 from flatcast.operators.frames import report_frame, stack
 from flatcast.session import run_together
 from flatcast.sources import files
@@ -23,6 +28,10 @@ WEIGHT = "n_copies"
 
 # Every task ships whole histograms at each tree level, which only pays with enough rows behind them.
 _MIN_ROWS_PER_TASK = 30_000
+# About 100 MB of blocks.
+_MAX_BINNED_ROWS_PER_TASK = 4_000_000
+# Subtracting histograms spares most rows a pass but rounds a little more, which only pays with many rows.
+_MIN_ROWS_TO_SUBTRACT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -35,11 +44,6 @@ class TreeSettings:
     rate: float = 0.1
     seed: int = DEFAULT_SEED
 
-    @property
-    def trees_per_checkpoint(self) -> int:
-        """Every task carries all trees grown since the last checkpoint, so deep trees call for frequent ones."""
-        return 2 if self.depth > 8 else 5
-
 
 def merge_copies(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Merge rows with equal features into one that has their mean price and their count as its weight.
@@ -60,26 +64,46 @@ class TrainingSet:
         n_rows = rows.count()
         if n_rows == 0:
             raise ValueError("There are no complete rows to train on.")
-        self._categories = {name: size for name, size in (categories or {}).items() if size > 1}
+        codes = {name: size for name, size in (categories or {}).items() if size > 1}
         # MLlib wants as many rows as a code has values, used or not. Repeating all rows changes no split.
-        repeats = math.ceil(max(self._categories.values(), default=1) / n_rows)
-        vectors = stack([rows.select(feature_vector(features), TARGET, WEIGHT)] * repeats)
-        described = vectors.withMetadata(VECTOR, _vector_metadata(features, self._categories))
-        self._rows = described.coalesce(math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+        repeats = math.ceil(max(codes.values(), default=1) / n_rows)
+        numbers = rows.select(*(F.col(name).cast("double") for name in (*features, TARGET, WEIGHT)))
+        self._rows = stack([numbers] * repeats).coalesce(math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+        vectors = self._rows.select(feature_vector(features), TARGET, WEIGHT)
+        self._vectors = vectors.withMetadata(VECTOR, _vector_metadata(features, codes))
+        self._code_sizes = [codes.get(name) for name in features]
+        self._n_rows = n_rows
+        self._binned: dict[tuple[int, int], tuple[Binning, RDD[Block]]] = {}
+        self._binning_rows = threading.Lock()
 
     def fit(self, settings: TreeSettings) -> GBTRegressionModel:
-        """Grow the trees, with more bins than asked for if a code needs them."""
-        return GBTRegressor(
-            featuresCol=VECTOR,
-            labelCol=TARGET,
-            weightCol=WEIGHT,
-            maxIter=settings.trees,
-            maxDepth=settings.depth,
-            maxBins=max([settings.bins, *self._categories.values()]),
-            stepSize=settings.rate,
-            seed=settings.seed,
-            checkpointInterval=settings.trees_per_checkpoint,
-        ).fit(self._rows)
+        """Grow the trees that a ``GBTRegressor`` would, with more bins than asked for if a code needs them."""
+        if settings.trees < 1:
+            raise ValueError(f"A model needs at least one tree, not {settings.trees}.")
+        params = {
+            "featuresCol": VECTOR,
+            "labelCol": TARGET,
+            "weightCol": WEIGHT,
+            "maxIter": settings.trees,
+            "maxDepth": settings.depth,
+            "maxBins": max([settings.bins, *filter(None, self._code_sizes)]),
+            "stepSize": float(settings.rate),
+            "seed": settings.seed,
+        }
+        binning, blocks = self._blocks(params)
+        rates = [1.0] + [params["stepSize"]] * (settings.trees - 1)
+        trees = boost(blocks, binning, rates, settings.depth, subtract=self._n_rows >= _MIN_ROWS_TO_SUBTRACT)
+        return mllib.as_model(self._rows.sparkSession, trees, rates, binning, params)
+
+    def _blocks(self, params: Mapping) -> tuple[Binning, RDD[Block]]:
+        """Fits with the same number of bins and the same seed share their binned rows."""
+        key = params["maxBins"], params["seed"]
+        with self._binning_rows:
+            if key not in self._binned:
+                binning = mllib.find_binning(self._vectors, params, self._code_sizes)
+                n_tasks = _task_count(self._rows.sparkSession, self._n_rows, _MAX_BINNED_ROWS_PER_TASK)
+                self._binned[key] = binning, binned_blocks(self._rows, binning, n_tasks)
+            return self._binned[key]
 
 
 def feature_vector(features: Sequence[Column | str]) -> Column:
@@ -126,6 +150,12 @@ def codes_path(model_path: str) -> str:
     return f"{model_path}/codes"
 
 
+def _task_count(spark: SparkSession, n_rows: int, max_rows_per_task: int) -> int:
+    """The fewest tasks that stay within the bound and give every core as many as any other."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(n_rows / (cores * max_rows_per_task))
+
+
 def _vector_metadata(features: Sequence[str], categories: Mapping[str, int]) -> dict:
     """Tell MLlib which places of the vector hold categories."""
     places = [{"idx": place, "name": name} for place, name in enumerate(features)]
