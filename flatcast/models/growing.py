@@ -44,13 +44,8 @@ class Tree:
 
     def routes(self) -> Routes:
         """The tree as tasks read it."""
-        children = [node.children for node in self.nodes]
-        return Routes(
-            max(node.depth for node in self.nodes),
-            np.array([node.feature for node in self.nodes], np.intp),
-            np.cumsum([0, *map(len, children)], dtype=np.intp),
-            np.concatenate(children).astype(np.min_scalar_type(len(self.nodes))),
-        )
+        depths, features, children = zip(*((node.depth, node.feature, node.children) for node in self.nodes))
+        return Routes.of(max(depths), features, children)
 
     def grow(self, blocks: RDD[Block], subtract: bool) -> None:
         """Split level by level. With ``subtract``, a split's heavier side is its whole less its lighter side."""

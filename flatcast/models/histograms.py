@@ -8,7 +8,7 @@ targets and their weighted squares, and the bins of all features stand side by s
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,13 @@ class Binning(NamedTuple):
         """The smallest type that holds any bin number."""
         return np.min_scalar_type(max(self.widths) - 1)
 
+    def bins(self, features: Sequence[np.ndarray]) -> np.ndarray:
+        """Each row's bin numbers, from one array of values per feature."""
+        bins = np.empty((len(features[0]), len(features)), self.dtype)
+        for place, (values, thresholds) in enumerate(zip(features, self.thresholds)):
+            bins[:, place] = values if thresholds is None else np.searchsorted(thresholds, values)
+        return bins
+
 
 class Block(NamedTuple):
     """Some training rows. ``predictions`` are those of the trees so far, if there are any."""
@@ -71,6 +78,12 @@ class Routes(NamedTuple):
     starts: np.ndarray
     children: np.ndarray
 
+    @classmethod
+    def of(cls, depth: int, features: Sequence[int], children: Sequence[np.ndarray]) -> Self:
+        """From each node's feature and its child for each bin. A leaf is its own child."""
+        starts, node_type = np.cumsum([0, *map(len, children)], dtype=np.intp), np.min_scalar_type(len(children))
+        return cls(depth, np.array(features, np.intp), starts, np.concatenate(children).astype(node_type))
+
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The node that each row ends in."""
         row_starts = np.arange(0, bins.size, bins.shape[1])
@@ -117,9 +130,7 @@ def node_histograms(blocks: RDD[Block], binning: Binning, routes: Routes, nodes:
 def _pack(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in _regroup(batches):
         *features, prices, weights = (column.to_numpy() for column in table.columns)
-        bins = np.empty((len(prices), len(features)), binning.dtype)
-        for place, (values, thresholds) in enumerate(zip(features, binning.thresholds)):
-            bins[:, place] = values if thresholds is None else np.searchsorted(thresholds, values)
+        bins = binning.bins(features)
         yield pa.record_batch({"bins": [bins.tobytes()], "prices": [prices.tobytes()], "weights": [weights.tobytes()]})
 
 

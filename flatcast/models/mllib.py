@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.java_gateway import JavaObject, JavaPackage
@@ -74,6 +75,19 @@ def as_model(
     return GBTRegressionModel.load(path)
 
 
+def nodes_of(spark: SparkSession, trees: GBTRegressionModel) -> pd.DataFrame:
+    """A model's nodes in order, as MLlib saves them. A leaf has the ``feature`` -1.
+
+    ``cut`` holds a quantity's threshold, or those of a code's ``n_values`` values that go left.
+    """
+    path = new_workspace(spark)
+    trees.save(path)
+    stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    nodes = stored.select("treeID", "id", "prediction", "leftChild", "rightChild", "split.*")
+    named = nodes.toDF("tree", "id", "prediction", "left", "right", "feature", "cut", "n_values")
+    return named.toArrow().to_pandas().sort_values(["tree", "id"])
+
+
 def _scala_object(package: JavaPackage, name: str) -> JavaObject:
     return getattr(getattr(package, f"{name}$"), "MODULE$")
 

@@ -1,7 +1,8 @@
 """The model that prices a single flat from its labels, size, age, storey and month of sale."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.ml import PipelineModel
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from flatcast.functions.conditions import all_present
 from flatcast.models import boosting
 from flatcast.models.boosting import VECTOR, WEIGHT, TrainingSet, TreeSettings
+from flatcast.models.tree_tables import table_scorer
 from flatcast.operators.frames import select_once
 from flatcast.operators.labels import frequency_codes
 from flatcast.operators.lookups import Lookup
@@ -27,6 +29,9 @@ PRICE_FEATURES = (*CODE_FEATURES, *NUMBER_FEATURES)
 
 PRICE_TREES = TreeSettings(trees=100, depth=10, bins=64)
 
+# A smaller model fits a core's cache whole, so MLlib applies it as fast without leaving the JVM.
+_MIN_NODES_FOR_TABLES = 20_000
+
 _KIND = "price model"
 _GIVEN_NUMBERS = ("floor_area_sqm", "flat_age", "storey_median", "month_num", "year")
 
@@ -124,9 +129,16 @@ class PriceModel:
 
     def predict(self, flats: DataFrame) -> DataFrame:
         """Add ``prediction`` to every flat. It is null for a flat that isn't usable."""
-        scored = self.trees.transform(self.codes.vectorize(flats)).drop(VECTOR)
+        if self.trees.totalNumNodes < _MIN_NODES_FOR_TABLES:
+            scored = self.trees.transform(self.codes.vectorize(flats)).drop(VECTOR)
+        else:
+            scored = self.codes.encode(flats).select(*flats.columns, self._scorer(PRICE_FEATURES).alias("prediction"))
         return scored.withColumn("prediction", F.when(is_usable(), F.col("prediction")))
 
     def split_sales(self, features: DataFrame) -> DataFrame:
         """The usable sales, each with the ``split`` that it had in training."""
         return self.split.apply(usable_sales(features))
+
+    @cached_property
+    def _scorer(self) -> Callable[[Sequence[str]], Column]:
+        return table_scorer(self.codes.table.sparkSession, self.trees)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flatcast.models import boosting, growing, histograms
 from flatcast.models.boosting import TARGET, VECTOR, WEIGHT, TrainingSet, TreeSettings
+from flatcast.models.tree_tables import table_scorer
 
 FEATURES = ["town_index", "area", "age", "constant"]
 N_TOWNS = 12
@@ -76,3 +77,10 @@ def test_the_ways_of_large_tables_grow_the_same_trees(spark, monkeypatch, as_on_
     monkeypatch.setattr(growing, "_TREES_PER_CHECKPOINT", 1)
     monkeypatch.setattr(histograms, "_GATHERED_BYTES", 1)
     np.testing.assert_allclose(predictions(training_set(merged).fit(SETTINGS), rows), expected, rtol=1e-9)
+
+
+def test_trees_as_tables_predict_as_mllib_does_also_on_thresholds_and_nulls(spark):
+    trees = training_set(boosting.merge_copies(sales(spark, 500), FEATURES)).fit(replace(SETTINGS, trees=2, depth=8))
+    flats = sales(spark, 3000).withColumns({"age": F.col("age") + 0.5, "area": F.expr("if(age = 7, NULL, area)")})
+    scored = flats.select(table_scorer(spark, trees)(FEATURES).alias("prediction")).toPandas()
+    np.testing.assert_allclose(scored.prediction, predictions(trees, flats), rtol=1e-12)

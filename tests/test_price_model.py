@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from flatcast import schemas
-from flatcast.models import boosting, tuning
+from flatcast.models import boosting, price, tuning
 from flatcast.models.price import PRICE_FEATURES, PRICE_TREES, LabelCodes, PriceModel, is_usable
 from flatcast.operators.features import with_features
 from flatcast.plans import pricing as jobs
@@ -99,6 +99,17 @@ def test_odd_flats_are_priced_unless_a_number_is_missing(spark, odd_dir, as_on_a
     assert_same_rows(flagged, run_sql(odd_dir, f"SELECT *, coalesce({IS_USABLE}, false) FROM candidate_flats"))
 
 
+def test_a_large_model_prices_odd_flats_in_batches_as_mllib_does_singly(spark, odd_dir, price_model_path, monkeypatch):
+    model = PriceModel.load(spark, price_model_path)
+    known_towns = model.codes.of("town").select("town")
+    odd = read_table(spark, odd_dir, "candidate_flats")
+    flats = odd.unionByName(odd.drop("town").crossJoin(known_towns))
+    expected = model.predict(flats)
+    monkeypatch.setattr(price, "_MIN_NODES_FOR_TABLES", 0)
+    monkeypatch.setattr(model.trees, "transform", None)
+    assert_same_rows(model.predict(flats), expected)
+
+
 def test_over_a_thousand_towns_are_still_categories(spark):
     sales = [sale(n, town=f"T{n % 1100}", resale_price=n % 1100 * 7919 % 1100) for n in range(11_000)]
     features = with_features(frame(spark, sales))
