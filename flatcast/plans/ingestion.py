@@ -13,6 +13,7 @@ from flatcast.operators import cleaning, deliveries
 from flatcast.operators.features import normalize_types, with_features
 from flatcast.operators.numbering import with_position
 from flatcast.operators.sales import unrecorded
+from flatcast.session import with_settings
 from flatcast.sources import exports, tables
 from flatcast.sources.delivery_folder import read_new_deliveries
 from flatcast.sources.extracts import read_extracts
@@ -22,6 +23,9 @@ from flatcast.sources.workspace import materialize
 # The cleaned table as it is kept for reissues: by month, each sale with the delivery it came from.
 ISSUED_SALE = {**schemas.SALE, "file_id": "bigint", "delivered_at": "timestamp", "sale_month": "date"}
 
+# A task that meets more years than this sorts its remaining rows, spilling them to disk as needed.
+_OPEN_YEARS = 100
+
 
 def ingest_extracts(
     spark: SparkSession,
@@ -63,8 +67,10 @@ def build_feature_table(
     """Derive the features of every cleaned sale and store them; ``by_year`` if new sales are to be merged in.
 
     Nothing is shuffled: the cleaned table is in month order, so each task writes to few years.
+    It keeps a file open for each of them, which spares it from holding and sorting all its rows.
     """
-    sales = normalize_types(spark.read.parquet(cleaned_path))
+    session = with_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_YEARS}) if by_year else spark
+    sales = normalize_types(session.read.parquet(cleaned_path))
     tables.write_parquet(with_features(sales, age_year), features_path, partition_by="year" if by_year else None)
 
 

@@ -3,7 +3,7 @@
 The library runs in any session it is given; these are the settings it is tuned for.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -44,15 +44,19 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     return builder.config(map=JOB_SETTINGS | local_settings).getOrCreate()
 
 
-def with_shuffle_width(spark: SparkSession, partitions: int) -> SparkSession:
-    """A separate session with the settings of this one, but another number of shuffle partitions."""
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A separate session with the settings of this one, except for the given ones."""
     session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+    for key, value in [*(spark.conf.getAll.items() - session.conf.getAll.items()), *settings.items()]:
         session.conf.set(key, value)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session
 
 
+def with_shuffle_width(spark: SparkSession, partitions: int) -> SparkSession:
+    """A separate session with the settings of this one, but another number of shuffle partitions."""
+    return with_settings(spark, {"spark.sql.shuffle.partitions": partitions})
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent actions at the same time, so that each uses the cores that the others leave idle.
 

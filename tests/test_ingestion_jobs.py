@@ -122,6 +122,19 @@ def test_merging_adds_each_new_sale_once_and_leaves_other_years_alone(spark, tmp
     assert part_files(tmp_path / "features" / "year=2020") == untouched
 
 
+def test_storing_features_by_year_sorts_no_rows(spark, tmp_path):
+    add_part(tmp_path / "cleaned", [sale(n, month=f"{1990 + n * 7 % 36}-01") for n in range(108)])
+    runs = spark._jsparkSession.sharedState().statusStore()
+    ingestion.build_feature_table(spark, str(tmp_path / "cleaned"), str(tmp_path / "features"), by_year=True)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = runs.executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan and "Exchange" not in plan
+    stored = spark.read.parquet(str(tmp_path / "features"))
+    assert_same_rows(stored.select("row_id", "year"), [(n, 1990 + n * 7 % 36) for n in range(108)])
+    assert len(stored.inputFiles()) == 36
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_merging_refuses_a_table_that_is_not_stored_by_year(spark, tmp_path):
     sales = add_part(tmp_path / "sales", [sale()])
     with pytest.raises(ValueError, match="by year"):
