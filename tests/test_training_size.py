@@ -11,6 +11,7 @@ from flatcast.queries.catalog import named_queries
 
 TRAINING_QUERIES = [
     "price_candidate_flats",
+    "candidate_price_outlook",
 ]
 
 
