@@ -13,6 +13,7 @@ TRAINING_QUERIES = [
     "price_candidate_flats",
     "candidate_price_outlook",
     "check_price_model",
+    "price_error_by_segment",
 ]
 
 
