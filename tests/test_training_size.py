@@ -14,6 +14,7 @@ TRAINING_QUERIES = [
     "candidate_price_outlook",
     "check_price_model",
     "price_error_by_segment",
+    "price_feature_importance",
 ]
 
 
