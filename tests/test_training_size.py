@@ -15,6 +15,7 @@ TRAINING_QUERIES = [
     "check_price_model",
     "price_error_by_segment",
     "price_feature_importance",
+    "price_new_sales",
 ]
 
 
