@@ -17,6 +17,7 @@ TRAINING_QUERIES = [
     "price_feature_importance",
     "price_new_sales",
     "generate_and_price_scenarios",
+    "run_extracts_to_scenario_prices",
 ]
 
 
