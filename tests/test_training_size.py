@@ -18,6 +18,7 @@ TRAINING_QUERIES = [
     "price_new_sales",
     "generate_and_price_scenarios",
     "run_extracts_to_scenario_prices",
+    "tune_price_model",
 ]
 
 
