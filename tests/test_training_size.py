@@ -19,6 +19,7 @@ TRAINING_QUERIES = [
     "generate_and_price_scenarios",
     "run_extracts_to_scenario_prices",
     "tune_price_model",
+    "forecast_street_prices",
 ]
 
 
