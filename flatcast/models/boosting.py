@@ -73,9 +73,15 @@ class TrainingSet:
         self._vectors = vectors.withMetadata(VECTOR, _vector_metadata(features, codes))
         self._code_sizes = [codes.get(name) for name in features]
         self._n_rows = n_rows
+        self._n_tasks = _task_count(rows.sparkSession, n_rows, _MAX_BINNED_ROWS_PER_TASK)
         self._binned: dict[tuple[int, int], tuple[Binning, RDD[Block]]] = {}
         self._binning_rows = threading.Lock()
 
+    @property
+    def fills_cores(self) -> bool:
+        """Whether a fit has more tasks than there are cores, so that another beside it would only crowd the cache."""
+        return self._n_tasks > self._rows.sparkSession.sparkContext.defaultParallelism
+
     def fit(self, settings: TreeSettings) -> GBTRegressionModel:
         """Grow the trees that a ``GBTRegressor`` would, with more bins than asked for if a code needs them."""
         if settings.trees < 1:
@@ -101,8 +107,7 @@ class TrainingSet:
         with self._binning_rows:
             if key not in self._binned:
                 binning = mllib.find_binning(self._vectors, params, self._code_sizes)
-                n_tasks = _task_count(self._rows.sparkSession, self._n_rows, _MAX_BINNED_ROWS_PER_TASK)
-                self._binned[key] = binning, binned_blocks(self._rows, binning, n_tasks)
+                self._binned[key] = binning, binned_blocks(self._rows, binning, self._n_tasks)
             return self._binned[key]
 
 

@@ -5,6 +5,7 @@ waits for memory. One tree as a table stays in a core's cache while a whole batc
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,14 @@ from flatcast.sources.workspace import ship_library
 
 def table_scorer(spark: SparkSession, trees: GBTRegressionModel) -> Callable[[Sequence[str]], Column]:
     """A function from the model's feature columns, in order, to its prediction. Codes must be within their range."""
+    staged = staged_scorer(spark, trees, [trees.getNumTrees])
+    return lambda features: staged(features)[0]
+
+
+def staged_scorer(
+    spark: SparkSession, trees: GBTRegressionModel, tree_counts: Sequence[int]
+) -> Callable[[Sequence[str]], Column]:
+    """Like ``table_scorer``, but gives an array: for each count, the prediction of that many first trees."""
     nodes = mllib.nodes_of(spark, trees)
     binning = _binning(nodes, trees.numFeatures)
     tables = spark.sparkContext.broadcast(
@@ -30,11 +39,14 @@ def table_scorer(spark: SparkSession, trees: GBTRegressionModel) -> Callable[[Se
     )
     ship_library(spark)
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("array<double>")
     def predict(rows: pa.Array) -> pa.Array:
         values = rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(binning.widths))
         bins = binning.bins(values.T)
-        return pa.array(sum(steps.take(routes.leaves(bins)) for routes, steps in tables.value))
+        running = accumulate(steps.take(routes.leaves(bins)) for routes, steps in tables.value)
+        stages = {count: total for count, total in enumerate(running, 1) if count in tree_counts}
+        by_row = np.column_stack([stages[count] for count in tree_counts]).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(by_row) + 1, len(tree_counts), dtype=np.int32), by_row)
 
     return lambda features: predict(F.array(*(F.col(name).cast("double") for name in features)))
 

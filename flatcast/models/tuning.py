@@ -7,17 +7,17 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatcast.functions.draws import DEFAULT_SEED
 from flatcast.functions.metrics import variance
-from flatcast.models.boosting import TARGET, VECTOR, WEIGHT
-from flatcast.models.price import PRICE_TREES, LabelCodes, PriceModel, usable_sales, weighted_sales
+from flatcast.models.boosting import TARGET, WEIGHT
+from flatcast.models.price import PRICE_FEATURES, PRICE_TREES, LabelCodes, PriceModel, usable_sales, weighted_sales
+from flatcast.models.tree_tables import staged_scorer
 from flatcast.operators.frames import report_frame
 from flatcast.operators.splits import RandomSplit, side
 from flatcast.session import run_together
-from flatcast.sources.workspace import materialize
 
 DEPTHS = (4, 7, 10)
 TREE_COUNTS = (10, 20)
@@ -55,9 +55,9 @@ def tune(
 ) -> Tuning:
     """Score every depth and tree count on the same quarter of the training sales; the test sales stay unseen.
 
-    A boosted model's first trees are the smaller model, so each depth is grown once and measured
-    after every tree. The depths are grown at the same time. The lowest error wins, and ties go
-    to the lower depth, then to fewer trees.
+    A boosted model's first trees are the smaller model, so each depth is grown once, and one pass over
+    the validation sales measures all sizes. The depths are grown at the same time, unless one alone
+    keeps the cores busy. The lowest error wins, and ties go to the lower depth, then to fewer trees.
     """
     spark = features.sparkSession
     split = RandomSplit(seed=seed)
@@ -65,20 +65,27 @@ def tune(
     train = weighted_sales(side(folds, "train"))
     codes = LabelCodes.learn(train, WEIGHT)
     training = codes.training_set(train)
-    validation = materialize(codes.vectorize(side(folds, "test")).select(VECTOR, TARGET, F.lit(1).alias(WEIGHT)))
-    n_validation, price_variance = validation.agg(F.count("*"), variance(F.col(TARGET))).first()
-    if n_validation == 0:
+    validation = side(folds, "test")
+    if validation.isEmpty():
         raise ValueError("There are too few sales to hold any out for validation.")
 
     def grow(depth: int, n_trees: int) -> GBTRegressionModel:
         return training.fit(replace(PRICE_TREES, trees=n_trees, depth=depth, seed=seed))
 
-    def grow_and_measure(depth: int) -> tuple[GBTRegressionModel, list[float]]:
+    def grow_and_predict(depth: int) -> tuple[GBTRegressionModel, Column]:
         trees = grow(depth, max(tree_counts))
-        return trees, trees.evaluateEachIteration(validation, "squared")
-
-    grown = dict(zip(depths, run_together(spark, *(partial(grow_and_measure, depth) for depth in depths))))
-    mean_squares = {(depth, n): curve[n - 1] for depth, (_, curve) in grown.items() for n in tree_counts}
+        return trees, staged_scorer(spark, trees, tree_counts)(PRICE_FEATURES)
+
+    fits = [partial(grow_and_predict, depth) for depth in depths]
+    grown = dict(zip(depths, [fit() for fit in fits] if training.fills_cores else run_together(spark, *fits)))
+    errors = {
+        (depth, n): predictions[place] - F.col(TARGET)
+        for depth, (_, predictions) in grown.items()
+        for place, n in enumerate(tree_counts)
+    }
+    measures = F.count("*"), variance(F.col(TARGET)), *(F.avg(error**2) for error in errors.values())
+    n_validation, price_variance, *means = codes.encode(validation).agg(*measures).first()
+    mean_squares = dict(zip(errors, means))
     best_size = best_depth, best_count = min(sorted(mean_squares), key=mean_squares.get)
     best_trees = grown[best_depth][0] if best_count == max(tree_counts) else grow(best_depth, best_count)
 
