@@ -86,14 +86,18 @@ class Routes(NamedTuple):
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The node that each row ends in."""
-        row_starts = np.arange(0, bins.size, bins.shape[1])
-        nodes = self.children.take(bins[:, self.features[0]]).astype(np.intp)
+        row_starts, shift = np.arange(0, bins.size, bins.shape[1]), bins.shape[1].bit_length()
+        # A node's start and feature share one number, so that a level takes one lookup in the tree and not three.
+        by_node = self.starts[:-1] << shift | self.features
+        by_route = by_node.take(self.children) if len(self.children) < len(bins) * (self.depth - 1) else None
+        routes = bins[:, self.features[0]].astype(np.intp)
         for _ in range(self.depth - 1):
-            cells, routes = self.features.take(nodes), self.starts.take(nodes)
+            routes = by_node.take(self.children.take(routes)) if by_route is None else by_route.take(routes)
+            cells = routes & ((1 << shift) - 1)
             cells += row_starts
+            routes >>= shift
             routes += bins.take(cells)
-            nodes[:] = self.children.take(routes)
-        return nodes
+        return self.children.take(routes)
 
 
 def binned_blocks(rows: DataFrame, binning: Binning, n_tasks: int) -> RDD[Block]:
@@ -155,18 +159,20 @@ def _sum_blocks(blocks: Iterable[Block], binning: Binning, routes: Routes, nodes
     spans, n_bins = binning.spans, sum(binning.widths)
     node_starts = np.full(len(routes.features), -1)
     node_starts[nodes] = np.arange(len(nodes)) * n_bins
-    sums = np.zeros((N_SUMS, len(nodes) * n_bins))
+    # The two parts of a complex number are added apart, so weights and targets share one scattered addition.
+    pairs, squares = np.zeros(len(nodes) * n_bins, complex), np.zeros(len(nodes) * n_bins)
     for block in blocks:
         starts = node_starts.take(routes.leaves(block.bins))
         rows = np.flatnonzero(starts >= 0)
         starts, bins = starts.take(rows), block.bins.take(rows, axis=0)
         weights, targets = block.weights.take(rows).astype(float), block.targets(rows)
-        terms = weights, weights * targets, weights * targets * targets
+        weighted = weights * targets
+        terms = np.column_stack([weights, weighted]).view(complex).ravel(), weighted * targets
         for feature, span in enumerate(spans):
             cells = starts + bins[:, feature]
-            for total, term in zip(sums, terms):
+            for total, term in zip((pairs, squares), terms):
                 np.add.at(total[span.start :], cells, term)
-    return sums.reshape(N_SUMS, len(nodes), n_bins)
+    return np.stack([pairs.real, pairs.imag, squares]).reshape(N_SUMS, len(nodes), n_bins)
 
 
 def _sum_parts(parts: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:

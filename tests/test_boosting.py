@@ -84,3 +84,22 @@ def test_trees_as_tables_predict_as_mllib_does_also_on_thresholds_and_nulls(spar
     flats = sales(spark, 3000).withColumns({"age": F.col("age") + 0.5, "area": F.expr("if(age = 7, NULL, area)")})
     scored = flats.select(table_scorer(spark, trees)(FEATURES).alias("prediction")).toPandas()
     np.testing.assert_allclose(scored.prediction, predictions(trees, flats), rtol=1e-12)
+
+
+@pytest.mark.parametrize("n_rows", [0, 7, 500])
+def test_a_pass_gives_the_exact_sums_from_two_additions_per_feature(monkeypatch, n_rows):
+    random = np.random.default_rng(1)
+    bins, weights = random.integers(0, 3, (n_rows, 2), np.uint8), random.integers(1, 9, n_rows)
+    block = histograms.Block(bins, random.random(n_rows), weights)
+    children = np.array([[1, 2, 2], [1, 1, 1], [3, 4, 3], [3, 3, 3], [4, 4, 4]])
+    routes, leaves = histograms.Routes.of(2, [0, 0, 1, 0, 0], children), [4, 1, 3]
+    expected = np.zeros((3, len(leaves), 6))
+    for (first, second), price, weight in zip(bins, block.prices, weights):
+        leaf = leaves.index(children[children[0, first], second])
+        for cell in (first, 3 + second):
+            expected[:, leaf, cell] += weight, weight * price, weight * price * price
+
+    monkeypatch.setattr(np, "add", Mock(wraps=np.add))
+    sums = histograms._sum_blocks([block], histograms.Binning([3, 3], [None, None]), routes, leaves)
+    assert sums.tolist() == expected.tolist()
+    assert np.add.at.call_count == 2 * bins.shape[1]
