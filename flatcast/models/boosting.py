@@ -61,7 +61,7 @@ class TrainingSet:
 
     def __init__(self, rows: DataFrame, features: Sequence[str], categories: Mapping[str, int] | None = None) -> None:
         """``categories`` gives the number of values of each feature that is a code rather than a quantity."""
-        n_rows = rows.count()
+        n_rows, weight = rows.agg(F.count("*"), F.sum(WEIGHT)).first()
         if n_rows == 0:
             raise ValueError("There are no complete rows to train on.")
         codes = {name: size for name, size in (categories or {}).items() if size > 1}
@@ -73,6 +73,7 @@ class TrainingSet:
         self._vectors = vectors.withMetadata(VECTOR, _vector_metadata(features, codes))
         self._code_sizes = [codes.get(name) for name in features]
         self._n_rows = n_rows
+        self._totals = n_rows * repeats, float(weight * repeats)
         self._n_tasks = _task_count(rows.sparkSession, n_rows, _MAX_BINNED_ROWS_PER_TASK)
         self._binned: dict[tuple[int, int], tuple[Binning, RDD[Block]]] = {}
         self._binning_rows = threading.Lock()
@@ -106,7 +107,7 @@ class TrainingSet:
         key = params["maxBins"], params["seed"]
         with self._binning_rows:
             if key not in self._binned:
-                binning = mllib.find_binning(self._vectors, params, self._code_sizes)
+                binning = mllib.find_binning(self._vectors, params, self._code_sizes, *self._totals)
                 self._binned[key] = binning, binned_blocks(self._rows, binning, self._n_tasks)
             return self._binned[key]
 

@@ -35,21 +35,34 @@ _NODE = pa.struct(
     }
 )
 _ENSEMBLE_PARAMS = ("maxIter", "stepSize")
+# What MLlib's description of a training set takes after the totals, in order.
+_LAYOUT_FIELDS = """
+    numClasses maxBins featureArity unorderedFeatures numBins impurity quantileStrategy maxDepth
+    minInstancesPerNode minWeightFractionPerNode minInfoGain numTrees numFeaturesPerNode
+""".split()
 
 
-def find_binning(vectors: DataFrame, params: Mapping, code_sizes: Sequence[int | None]) -> Binning:
+def find_binning(
+    vectors: DataFrame, params: Mapping, code_sizes: Sequence[int | None], n_rows: int, weight: float
+) -> Binning:
     """The bins that a ``GBTRegressor`` with these parameters would use. Fails, as it would, on NaN and infinity.
 
-    ``code_sizes`` has the number of values of each code, and None for each quantity. MLlib has no
-    Python interface to this step, so it is called in the JVM.
+    ``code_sizes`` has the number of values of each code, and None for each quantity. ``n_rows`` and ``weight``
+    are the totals of ``vectors``. MLlib has no Python interface to this step, so it is called in the JVM.
     """
     jvm, regressor = vectors.sparkSession._jvm, GBTRegressor(**params)
     ml, estimator = jvm.org.apache.spark.ml, regressor._to_java()
-    rows = _scala_object(ml.util, "DatasetUtils").extractInstances(estimator, vectors._jdf, jvm.scala.Option.empty())
+    rows, first_rows = (
+        _scala_object(ml.util, "DatasetUtils").extractInstances(estimator, each._jdf, jvm.scala.Option.empty())
+        for each in (vectors, vectors.limit(params["maxBins"]))
+    )
     codes = ml.util.MetadataUtils.getCategoricalFeatures(vectors._jdf.schema().apply(params["featuresCol"]))
     regression = jvm.org.apache.spark.mllib.tree.configuration.Algo.Regression()
     strategy = estimator.getOldBoostingStrategy(codes, regression).treeStrategy()
-    metadata = ml.tree.impl.DecisionTreeMetadata.buildMetadata(rows, strategy, 1, "all")
+    # MLlib would build every row's vector just to count it. Only the totals depend on more than one row per bin.
+    layout = ml.tree.impl.DecisionTreeMetadata.buildMetadata(first_rows, strategy, 1, "all")
+    others = (getattr(layout, name)() for name in _LAYOUT_FIELDS)
+    metadata = ml.tree.impl.DecisionTreeMetadata(layout.numFeatures(), n_rows, weight, *others)
     splits = _scala_object(ml.tree.impl, "RandomForest").findSplits(rows, metadata, params["seed"])
     thresholds = [None if size else np.array([at.threshold() for at in cuts]) for size, cuts in zip(code_sizes, splits)]
     return Binning([size or len(cuts) + 1 for size, cuts in zip(code_sizes, thresholds)], thresholds)

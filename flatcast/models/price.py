@@ -15,7 +15,7 @@ from flatcast.functions.conditions import all_present
 from flatcast.models import boosting
 from flatcast.models.boosting import VECTOR, WEIGHT, TrainingSet, TreeSettings
 from flatcast.models.tree_tables import table_scorer
-from flatcast.operators.frames import select_once
+from flatcast.operators.frames import on_all_cores, select_once
 from flatcast.operators.labels import frequency_codes
 from flatcast.operators.lookups import Lookup
 from flatcast.operators.splits import RandomSplit, side
@@ -29,8 +29,9 @@ PRICE_FEATURES = (*CODE_FEATURES, *NUMBER_FEATURES)
 
 PRICE_TREES = TreeSettings(trees=100, depth=10, bins=64)
 
-# A smaller model fits a core's cache whole, so MLlib applies it as fast without leaving the JVM.
+# Turning trees into tables takes a moment, which pays for a model beyond a core's cache or for many rows.
 _MIN_NODES_FOR_TABLES = 20_000
+_MIN_ROWS_FOR_TABLES = 2_000_000
 
 _KIND = "price model"
 _GIVEN_NUMBERS = ("floor_area_sqm", "flat_age", "storey_median", "month_num", "year")
@@ -129,16 +130,32 @@ class PriceModel:
 
     def predict(self, flats: DataFrame) -> DataFrame:
         """Add ``prediction`` to every flat. It is null for a flat that isn't usable."""
-        if self.trees.totalNumNodes < _MIN_NODES_FOR_TABLES:
-            scored = self.trees.transform(self.codes.vectorize(flats)).drop(VECTOR)
-        else:
-            scored = self.codes.encode(flats).select(*flats.columns, self._scorer(PRICE_FEATURES).alias("prediction"))
-        return scored.withColumn("prediction", F.when(is_usable(), F.col("prediction")))
+        return self._predict(flats, by_tables=self._is_large)
+
+    def predict_scan(self, scanned: DataFrame, n_rows: float) -> DataFrame:
+        """Like ``predict``, for about ``n_rows`` flats that come straight from files.
+
+        A small model prices many flats in batches where they are read, which costs less than dealing them out.
+        """
+        if n_rows >= _MIN_ROWS_FOR_TABLES and not self._is_large:
+            return self._predict(scanned, by_tables=True)
+        return self.predict(on_all_cores(scanned))
 
     def split_sales(self, features: DataFrame) -> DataFrame:
         """The usable sales, each with the ``split`` that it had in training."""
         return self.split.apply(usable_sales(features))
 
+    def _predict(self, flats: DataFrame, by_tables: bool) -> DataFrame:
+        if by_tables:
+            scored = self.codes.encode(flats).select(*flats.columns, self._scorer(PRICE_FEATURES).alias("prediction"))
+        else:
+            scored = self.trees.transform(self.codes.vectorize(flats)).drop(VECTOR)
+        return scored.withColumn("prediction", F.when(is_usable(), F.col("prediction")))
+
+    @property
+    def _is_large(self) -> bool:
+        return self.trees.totalNumNodes >= _MIN_NODES_FOR_TABLES
+
     @cached_property
     def _scorer(self) -> Callable[[Sequence[str]], Column]:
         return table_scorer(self.codes.table.sparkSession, self.trees)

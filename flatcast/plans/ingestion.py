@@ -49,9 +49,7 @@ def ingest_extracts(
         ordered = with_position(sales, ["month", "place"], "row_id").rows.select(*schemas.KEYED_SALE)
     else:
         ordered = sales.orderBy("month", "place").select(*schemas.SALE)
-    stored = tables.store(ordered, cleaned_path)
-    as_stored = ["month", F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    exports.write_csv(stored.orderBy(*as_stored), csv_path)
+    exports.write_csv(tables.in_written_order(tables.store(ordered, cleaned_path)), csv_path)
 
 
 def quarantine_extract_rows(

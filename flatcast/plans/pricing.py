@@ -47,7 +47,7 @@ def train_price_model(
     model = PriceModel.fit(features, replace(PRICE_TREES, trees=trees, depth=depth, seed=seed))
     model.save(model_path)
 
-    scored = _keep_scores(model.predict(on_all_cores(model.split_sales(features))), "split")
+    scored = _keep_scores(model.predict_scan(model.split_sales(features), features.count()), "split")
     held_out = side(scored, "test")
     report = {
         "rows": report_sizes(scored),
@@ -69,8 +69,9 @@ def check_price_model(spark: SparkSession, features_path: str, model_path: str,
     Returns each held-out sale's price and prediction, with the ``rmse`` and ``r2`` of them all.
     """
     model = PriceModel.load(spark, model_path)
-    held_out = side(model.split_sales(read_features(spark, features_path)), "test")
-    scored = _keep_scores(model.predict(on_all_cores(held_out)))
+    features = read_features(spark, features_path)
+    held_out = side(model.split_sales(features), "test")
+    scored = _keep_scores(model.predict_scan(held_out, (1 - model.split.train_share) * features.count()))
     scores = _report_scores(scored)
     exports.write_csv(scored.select("resale_price", "prediction"), f"{report_path}/predictions")
     metrics = report_frame(spark, [list(scores.values())], dict.fromkeys(scores, "double"))

@@ -21,6 +21,9 @@ TABLE_SCHEMAS = {
     "prediction_log": schemas.LOGGED_PREDICTION,
 }
 
+# A file's number and a row's index in it share one number, since a single key sorts fastest.
+_ROW_INDEX_BITS = 40
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of parts."""
@@ -65,6 +68,21 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, dict(rows.dtypes))
 
 
+def in_written_order(stored: DataFrame) -> DataFrame:
+    """A table as ``store`` returned it, in the partitions and the order that it was written in.
+
+    A scan takes the largest files first. Their names (``part-00007-...-c000``) still tell the order,
+    which spares the pass over all rows that a sort makes to find its ranges.
+    """
+    last_part = max((int(path.rpartition("/")[2].split("-")[1]) for path in stored.inputFiles()), default=0)
+    name = F.col("_metadata.file_name")
+    part = F.substring_index(F.substring_index(name, "-", 2), "-", -1).cast("int")
+    file_of_part = F.substring_index(F.substring_index(name, "-c", -1), ".", 1).cast("bigint")
+    place = F.shiftleft(file_of_part, _ROW_INDEX_BITS) + F.col("_metadata.row_index")
+    placed = stored.withColumns({"_part": part, "_place": place})
+    return placed.repartitionById(last_part + 1, "_part").sortWithinPartitions("_place").drop("_part", "_place")
+
+
 def append_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Add files to the partitions that the rows fall in."""
     _require_partitioned(rows.sparkSession, path, partition_by)

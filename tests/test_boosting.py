@@ -67,6 +67,22 @@ def test_a_pass_reads_a_byte_per_feature_and_few_more_per_row(spark, passes):
     assert len(pickle.dumps(blocks)) < (len(FEATURES) + 18) * merged.count()
 
 
+def test_finding_the_thresholds_builds_the_vectors_in_one_pass(spark, monkeypatch):
+    built, as_vector = spark.sparkContext.accumulator(0), boosting.feature_vector
+    counted = F.udf(lambda value: built.add(1) or value, "double")
+    monkeypatch.setattr(boosting, "feature_vector", lambda names: as_vector([counted(names[0]), *names[1:]]))
+    merged = boosting.merge_copies(sales(spark, 5000), FEATURES)
+    training_set(merged).fit(replace(SETTINGS, trees=1, depth=1))
+    assert merged.count() <= built.value <= merged.count() + 2 * SETTINGS.bins
+
+
+@pytest.mark.parametrize("column", ["area", TARGET])
+def test_a_value_that_is_not_finite_fails_the_fit_also_in_the_last_row(spark, column):
+    rows = sales(spark, 500).union(sales(spark, 1).withColumn(column, F.lit(np.nan)))
+    with pytest.raises(Exception, match="NaN"):
+        training_set(rows.withColumn(WEIGHT, F.lit(1))).fit(SETTINGS)
+
+
 def test_the_ways_of_large_tables_grow_the_same_trees(spark, monkeypatch, as_on_a_cluster):
     rows = sales(spark, 6000)
     merged = boosting.merge_copies(rows, FEATURES)

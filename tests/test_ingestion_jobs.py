@@ -2,6 +2,7 @@
 
 import csv
 import shutil
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,6 +63,24 @@ def test_both_copies_are_in_month_order_and_a_hot_month_spans_files(spark, tmp_p
     assert [row.get("row_id") for row in copied] == [str(place) if row_ids else None for place in range(300)]
 
 
+@pytest.mark.parametrize("n_sales, rows_per_file", [(0, 0), (300, 0), (300, 7)])
+def test_the_csv_copy_follows_the_stored_rows_without_finding_ranges_again(
+    spark, tmp_path, as_on_a_cluster, configure, monkeypatch, n_sales, rows_per_file
+):
+    configure({"spark.sql.files.maxRecordsPerFile": rows_per_file})
+    lines = "".join(f"{2020 - block % 3}-01,A,B,{block},1\n" for block in range(n_sales))
+    (tmp_path / "raw.csv").write_text("month,town,flat_type,block,resale_price\n" + lines)
+    write_csv = Mock(wraps=ingestion.exports.write_csv)
+    monkeypatch.setattr(ingestion.exports, "write_csv", write_csv)
+    ingestion.ingest_extracts(spark, [str(tmp_path / "raw.csv")], str(tmp_path / "cleaned"), str(tmp_path / "copy"))
+
+    stored = [block for part in part_files(tmp_path / "cleaned") for block in pq.read_table(part)["block"].to_pylist()]
+    copies = [csv.DictReader(part.read_text().splitlines()) for part in part_files(tmp_path / "copy")]
+    assert {tuple(copy.fieldnames) for copy in copies} == {tuple(schemas.SALE)}
+    assert [row["block"] for copy in copies for row in copy] == stored and len(stored) == n_sales
+    assert "rangepartitioning" not in write_csv.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_large_file_is_read_once_and_cleaned_by_several_tasks(spark, tmp_path, as_on_a_cluster, monkeypatch):
     raw = tmp_path / "raw.csv"
     raw.write_text("month,town,flat_type,resale_price\n" + '2020-01,"UPPER\nEAST",B,1\n' * 2000)

@@ -220,6 +220,21 @@ def test_scenarios_are_priced_and_exported(spark, market_dir, recent_price, shar
         assert sorted(export.prediction) == pytest.approx(sorted(priced.prediction))
 
 
+def test_many_sales_are_scored_in_batches_where_they_are_read(spark, market_dir, monkeypatch, tmp_path):
+    def train_and_check():
+        paths = table_path(market_dir, "resales"), str(tmp_path / "model")
+        trained = jobs.train_price_model(spark, *paths, trees=2, depth=3)
+        checked = jobs.check_price_model(spark, *paths, str(tmp_path / "report"))
+        return [scored.orderBy("row_id").toPandas() for scored in (trained, checked)]
+
+    row_by_row = train_and_check()
+    monkeypatch.setattr(price, "_MIN_ROWS_FOR_TABLES", 100, raising=False)
+    monkeypatch.setattr(price.GBTRegressionModel, "transform", lambda *_: pytest.fail("Scored row by row."))
+    monkeypatch.setattr(type(spark.range(0)), "repartition", lambda *_: pytest.fail("Shuffled the sales."))
+    for in_batches, expected in zip(train_and_check(), row_by_row):
+        pd.testing.assert_frame_equal(in_batches, expected, rtol=1e-12, atol=0)
+
+
 def test_the_pricing_chain_draws_only_labels_of_cleaned_sales(spark, market_dir):
     priced = pricing.run_extracts_to_scenario_prices(spark, market_dir).toPandas()
     cleaned = run_sql(market_dir, INGEST_EXTRACTS_SQL).to_pandas()
